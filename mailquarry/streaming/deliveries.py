@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailquarry.operators import keywords, search, tfidf
 from mailquarry.sources import store
-from mailquarry.sources.files import child
+from mailquarry.sources.files import child, exists
 from mailquarry.sources.tables import SCHEMAS
 from mailquarry.streaming.files import start
 from mailquarry.streaming.sinks import append_deliveries
@@ -69,4 +69,5 @@ def _with_arrival_date(deliveries: DataFrame) -> DataFrame:
 
 
 def _read_daily(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, arrived_on DATE").parquet(location)
+    reader = spark.read.schema(f"{schema}, arrived_on DATE")
+    return reader.parquet(location) if exists(spark, location) else reader.parquet()

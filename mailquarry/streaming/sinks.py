@@ -1,23 +1,26 @@
 """Tables that a stream writes to. Writing a batch twice, or after half a write, does no harm."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailquarry.sources import files, store
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A stored table of ``totals`` per key, each with the aggregate that combines its parts.
+    """A stored table of ``totals``, each with the aggregate that combines its parts.
+
+    The other columns of the ``schema`` are the key.
 
     A batch appends only its own partial totals, so its cost does not grow with the table. Every
     ``compact_every`` batches the parts are folded into a new version with one row per key.
     """
 
-    keys: Sequence[str]
+    schema: str
     totals: Mapping[str, Callable[[str], Column]]
     compact_every: int = 20
 
@@ -36,20 +39,26 @@ class RunningTotals:
         elif (batch_id + 1) % self.compact_every:
             rows.write.mode("append").parquet(folder)
         else:
-            earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+            earlier = self._parts(spark, folder).where(F.col("batch_id") < batch_id)
             store.publish(self._tagged(self._fold(earlier), batch_id - 1).union(rows), location)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The current totals, one row per key."""
-        return self._fold(store.load(spark, location))
+        return self._fold(self._parts(spark, store.current_version(spark, location)))
+
+    def _parts(self, spark: SparkSession, folder: str | None) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, batch_id BIGINT")
+        return reader.parquet(folder) if folder else reader.parquet()
 
     def _tagged(self, partial: DataFrame, batch_id: int) -> DataFrame:
-        return partial.select(*self.keys, *self.totals, F.lit(batch_id).cast("long").alias("batch_id"))
+        in_shape = partial.to(StructType.fromDDL(self.schema))
+        return in_shape.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def _fold(self, parts: DataFrame) -> DataFrame:
+        keys = [name for name in parts.columns if name not in (*self.totals, "batch_id")]
         # A key has one row per batch, and a batch that ran again has left exact copies.
-        once = parts.repartition(*self.keys).distinct()
-        return once.groupBy(*self.keys).agg(
+        once = parts.repartition(*keys).distinct()
+        return once.groupBy(*keys).agg(
             *(combine(name).alias(name) for name, combine in self.totals.items())
         )
 

@@ -22,13 +22,18 @@ from mailquarry.streaming.files import start
 from mailquarry.streaming.sinks import RunningTotals
 
 SENDER_COUNTS = RunningTotals(
-    ["sender"], {"messages": F.sum, "first_sent": F.min, "last_sent": F.max}
+    "sender STRING, messages BIGINT, first_sent BIGINT, last_sent BIGINT",
+    {"messages": F.sum, "first_sent": F.min, "last_sent": F.max},
 )
 DAILY_VOLUME = RunningTotals(
-    ["sent_on", "day_name"], {"deliveries": F.sum, "late_deliveries": F.sum}
+    "sent_on DATE, day_name STRING, deliveries BIGINT, late_deliveries BIGINT",
+    {"deliveries": F.sum, "late_deliveries": F.sum},
 )
-FOLDER_COUNTS = RunningTotals(["user_name"], {"folder_count": F.sum, "new_folders": F.sum})
-TRIGRAM_COUNTS = RunningTotals(trigrams.TRIGRAM, {"n": F.sum})
+FOLDER_COUNTS = RunningTotals(
+    "user_name STRING, folder_count BIGINT, new_folders BIGINT",
+    {"folder_count": F.sum, "new_folders": F.sum},
+)
+TRIGRAM_COUNTS = RunningTotals(trigrams.MODEL_SCHEMA, {"n": F.sum})
 
 
 def start_sender_counts(
@@ -76,7 +81,7 @@ def start_folder_counts(
     if store.current_version(spark, archived) is None:
         store.publish(folders.user_folders(archive), archived)
     opening = folders.folder_counts(store.load(spark, archived, schema))
-    FOLDER_COUNTS.initialize(location, opening.withColumn("new_folders", F.lit(0).cast("long")))
+    FOLDER_COUNTS.initialize(location, opening.withColumn("new_folders", F.lit(0)))
 
     def count(batch: DataFrame) -> DataFrame:
         new = batch.join(store.load(batch.sparkSession, archived, schema), folders.FOLDER, "anti")

@@ -89,7 +89,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def final_plan(table: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString()
+    return table._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial")[0]
+
+
+def logical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().optimizedPlan().toString()
 
 
 def _columns(table: pa.Table) -> list[tuple]:

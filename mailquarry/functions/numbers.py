@@ -1,4 +1,4 @@
-"""Numeric helpers whose results do not depend on how the rows are partitioned."""
+"""Numeric orderings and aggregates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ def best_first(score: Column | str, decimals: int = 9) -> Column:
     return F.rint(column * 10.0**decimals).desc()
 
 
+def euclidean_length(component: str) -> Column:
+    """Aggregate: the length of the vector whose components are the group's values."""
+    return F.sqrt(F.sum(F.col(component) * F.col(component)))
+
+
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum of integers, as a decimal that cannot overflow."""
     return F.sum(_wide(value))

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailquarry.functions.lists import listed_by
 from mailquarry.operators.generation import MAX_WORDS
 from mailquarry.operators.trigrams import STATE, most_likely_words, state_totals
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.graphs import distances_to_end
+from mailquarry.plans.graphs import follow_pointers, trace_paths
 from mailquarry.plans.joins import lookup_join, repeated_join
 
 # The state that an empty ``w3`` leads to. The model's own states have numbers from 0.
@@ -94,42 +95,25 @@ def expected_length(model: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     return chain.states.join(final.toDF("state", "expected_words"), "state").select(*STATE, bounded)
 
 
-def best_endings(model: DataFrame) -> DataFrame:
-    """For every state, the most probable way to end: its ``words`` and ``log_probability``.
+def most_probable_completions(prompts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each prompt's most probable whole ``sentence`` and its ``log_probability``, or nulls.
 
-    A shortest-path search with no limit on length. After k steps the best endings of up to k steps
-    are known, and if none of them takes all k, no longer one can do better.
+    There is no limit on length. Only the paths from the prompts' states are spelled out.
     """
     chain = Chain.of(model)
-    entering = repeated_join(chain.with_tail(0), ["next_state"])
-    best = F.min(
-        F.struct(
-            (F.col("path.cost") - F.log("probability")).alias("cost"),
-            (F.col("path.steps") + (F.col("state") != END).cast("int")).alias("steps"),
-            F.rtrim(F.concat_ws(" ", "w3", "path.words")).alias("words"),
-        )
-    ).alias("path")
-
-    def one_more_step(paths: DataFrame) -> DataFrame:
-        return entering(paths.toDF("next_state", "path")).groupBy("state").agg(best)
-
-    paths = model.sparkSession.range(END, END + 1, numPartitions=1).selectExpr(
-        "id AS state", "struct(0D AS cost, 0 AS steps, '' AS words) AS path"
+    best = materialize(_best_steps(chain))
+    asked = materialize(chain.states.join(prompts.select(*STATE).distinct(), STATE, "semi"))
+    paths = trace_paths(
+        asked.selectExpr("state AS start"), best.selectExpr("state AS node", "next_state AS next")
     )
-    taken = 0
-    while not paths.where(F.col("path.steps") == taken).isEmpty():
-        paths = _repeat(paths, one_more_step, _STEPS_PER_CHECKPOINT)
-        taken += _STEPS_PER_CHECKPOINT
-    return chain.states.join(paths, "state").select(
-        *STATE, "path.words", (0.0 - F.col("path.cost")).alias("log_probability")
+    endings = (
+        lookup_join(paths, best.withColumnRenamed("state", "node"), ["node"])
+        .groupBy(F.col("start").alias("state"))
+        .agg(listed_by("w3", "place").alias("words"), (0 - F.max("cost")).alias("log_probability"))
     )
-
-
-def most_probable_completions(prompts: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each prompt's most probable whole ``sentence`` and its ``log_probability``, or nulls."""
     sentence = F.trim(F.concat_ws(" ", "w2", "words")).alias("sentence")
-    completions = materialize(best_endings(model).select(*STATE, sentence, "log_probability"))
-    return lookup_join(prompts, completions, STATE, "left").select(
+    completions = asked.join(endings, "state").select(*STATE, sentence, "log_probability")
+    return lookup_join(prompts, materialize(completions), STATE, "left").select(
         *prompts.columns, "sentence", "log_probability"
     )
 
@@ -140,11 +124,61 @@ def greedy_loops(model: DataFrame) -> DataFrame:
     pointers = most_likely_words(model).select(
         F.struct(*STATE).alias("node"), F.when(F.col("w3") != "", after).alias("next")
     )
-    return distances_to_end(pointers).selectExpr(
+    return follow_pointers(pointers).selectExpr(
         "node.*", "distance IS NULL AS loops", "distance AS words_to_end"
     )
 
 
+def _best_steps(chain: Chain) -> DataFrame:
+    """Each state's first step on its most probable way to the end, and that way's ``cost``, -ln p.
+
+    A run of states with a single successor costs nothing and can be as long as a message, so every
+    step is first pointed at the ``fork`` where its run ends.
+    """
+    runs = (
+        chain.with_tail(0)
+        .groupBy(F.col("state").alias("node"))
+        .agg(F.expr("if(count(*) = 1, nullif(min(next_state), min(state)), NULL) AS next"))
+    )
+    forks = follow_pointers(runs).selectExpr("node AS next_state", "end AS fork")
+    steps = materialize(
+        lookup_join(chain.with_tail(0), forks, ["next_state"]).withColumn(
+            "step_cost", 0 - F.log("probability")
+        )
+    )
+    choices = steps.where((F.col("probability") < 1) | (F.col("state") == END))
+    rest = _costs_to_end(choices).selectExpr("state AS fork", "cost AS rest")
+    return (
+        lookup_join(steps.where(F.col("state") != END), rest, ["fork"])
+        .groupBy("state")
+        .agg(F.expr("min(struct(step_cost + rest AS cost, w3, next_state)) AS best"))
+        .select("state", "best.*")
+    )
+
+
+def _costs_to_end(choices: DataFrame) -> DataFrame:
+    """The lowest ``cost`` from each ``state`` to END over steps ``(state, fork, step_cost)``.
+
+    After k relaxations the best ways of up to k steps are known. If none of them takes all k, no
+    longer way can do better.
+    """
+    entering = repeated_join(choices.select("state", "fork", "step_cost"), ["fork"])
+    best = [
+        F.expr("min(step_cost + cost) AS cost"),
+        F.expr(f"min_by(steps + int(state != {END}), step_cost + cost) AS steps"),
+    ]
+
+    def relax(ways: DataFrame) -> DataFrame:
+        return entering(ways.toDF("fork", "cost", "steps")).groupBy("state").agg(*best)
+
+    ways = choices.where(F.col("state") == END).selectExpr("state", "0D AS cost", "0 AS steps")
+    taken = 0
+    while not ways.where(F.col("steps") == taken).isEmpty():
+        ways = _repeat(ways, relax, _STEPS_PER_CHECKPOINT)
+        taken += _STEPS_PER_CHECKPOINT
+    return ways
+
+
 def _repeat(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     for done in range(1, times + 1):
         values = step(values)

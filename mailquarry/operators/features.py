@@ -1,0 +1,52 @@
+"""Messages as MLlib vectors.
+
+MLlib's models are dense matrices that every task receives, so their width must be bounded: the
+features are the most common terms.
+"""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.ordering import top_rows
+
+MAX_FEATURES = 16_384
+
+_MIN_PARTITIONS = 8
+_VECTORS_PER_PARTITION = 100_000
+
+
+def choose_features(terms: DataFrame, n: int = MAX_FEATURES) -> DataFrame:
+    """``(term, feature)`` for the ``n`` terms with the highest ``df``, numbered from 0."""
+    common = top_rows(terms, [F.desc("df"), "term"], n)
+    return F.broadcast(materialize(common.select("term", (F.col("rank") - 1).alias("feature"))))
+
+
+def sparse_vector(value: Column, size: int, length: Column | None = None) -> Column:
+    """Aggregate: each ``feature``'s value, divided by any ``length``, as MLlib stores a vector."""
+    cell = F.when(F.col("feature").isNotNull(), F.struct("feature", value.alias("value")))
+    cells = F.sort_array(F.collect_list(cell))
+    values = cells["value"] if length is None else F.transform(cells["value"], lambda x: x / length)
+    return F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        cells["feature"].alias("indices"),
+        values.alias("values"),
+    ).alias("features")
+
+
+def store_vectors(table: DataFrame) -> DataFrame:
+    """Materialize a table and read its ``sparse_vector`` back as a vector, with no Python step."""
+    fields = [
+        StructField(field.name, VectorUDT()) if field.name == "features" else field
+        for field in table.schema
+    ]
+    return materialize(table, StructType(fields))
+
+
+def in_fixed_order(vectors: DataFrame, key: str, rows: int) -> DataFrame:
+    """Lay rows out by the data alone. MLlib samples per partition, and a seed should be enough."""
+    partitions = max(_MIN_PARTITIONS, rows // _VECTORS_PER_PARTITION)
+    return vectors.repartition(partitions, key).sortWithinPartitions(key)

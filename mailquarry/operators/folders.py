@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.functions.fields import folder_name, sent_at, time_order, user_name
+from mailquarry.functions.lists import listed_by
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.ordering import running_sum
@@ -58,7 +59,7 @@ def folder_pages(mail: DataFrame, page_size: int = 1000) -> DataFrame:
     filed = filed_mail(mail, "uuid", "date_utc_epoch")
     placed = running_sum(filed, FOLDER, time_order(), F.lit(1), "pos")
     return placed.groupBy(*FOLDER, F.ceil(F.col("pos") / page_size).alias("page")).agg(
-        _listed_by("uuid", "pos").alias("uuids")
+        listed_by("uuid", "pos").alias("uuids")
     )
 
 
@@ -74,9 +75,9 @@ def folder_contents(mail: DataFrame) -> DataFrame:
         .repartitionByRange(*FOLDER, *time_order(), "origin")
         .withColumn("stretch", F.spark_partition_id())
         .groupBy(*FOLDER, "stretch")
-        .agg(_listed_by("uuid", sent_at().isNull(), sent_at()).alias("uuids"))
+        .agg(listed_by("uuid", sent_at().isNull(), sent_at()).alias("uuids"))
     )
-    whole = stretches.groupBy(*FOLDER).agg(F.flatten(_listed_by("uuids", "stretch")).alias("uuids"))
+    whole = stretches.groupBy(*FOLDER).agg(F.flatten(listed_by("uuids", "stretch")).alias("uuids"))
     return whole.select(*FOLDER, F.array_size("uuids").cast("long").alias("messages"), "uuids")
 
 
@@ -103,8 +104,3 @@ def compare_folders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return F.flatten(runs)
 
     return grouped.withColumns({f"{side}_folders": repeated(side) for side in sides}).drop("named")
-
-
-def _listed_by(value: str, *order: Column | str) -> Column:
-    """Aggregate: the values sorted by ``order`` and then by themselves."""
-    return F.sort_array(F.collect_list(F.struct(*order, value)))[value]

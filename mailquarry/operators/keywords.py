@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailquarry.functions.calendar import month_of
 from mailquarry.functions.fields import sent_at
+from mailquarry.functions.lists import listed_by
 from mailquarry.functions.numbers import best_first
 from mailquarry.plans.ordering import top_per_group
 
@@ -19,8 +20,8 @@ def top_terms(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE)
 def summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
     """One row per message: its own columns in ``scores``, and its ``summary`` as a list."""
     own = [name for name in scores.columns if name not in ("term", "tfidf")]
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    return top_terms(scores, id_column, n).groupBy(*own).agg(in_order.alias("summary"))
+    best = top_terms(scores, id_column, n)
+    return best.groupBy(*own).agg(listed_by("term", "rank").alias("summary"))
 
 
 def as_text(summarised: DataFrame) -> DataFrame:

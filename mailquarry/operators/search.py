@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailquarry.functions.calendar import DAY_MILLIS, date_of
 from mailquarry.functions.fields import sent_at
-from mailquarry.functions.numbers import best_first
+from mailquarry.functions.numbers import best_first, euclidean_length
 from mailquarry.operators import tfidf
 from mailquarry.operators.keywords import summaries, top_terms
 from mailquarry.operators.timeline import in_time_order
@@ -136,12 +136,12 @@ def similar_to_hits(
         .groupBy("term")
         .agg(F.sum("tfidf").alias("pull"))
     )
-    profile_length = profile.agg(_length("pull")).scalar()
+    profile_length = profile.agg(euclidean_length("pull")).scalar()
     scores = tfidf.score(mail, weights)
     overlaps = (
         lookup_join(scores, profile, ["term"], "left", census=tfidf.term_census(weights))
         .groupBy("uuid")
-        .agg(F.sum(F.col("tfidf") * F.col("pull")).alias("dot"), _length("tfidf").alias("length"))
+        .agg(F.expr("sum(tfidf * pull) AS dot"), euclidean_length("tfidf").alias("length"))
         .where(F.col("dot") > 0)
     )
     cosine = F.col("dot") / (F.col("length") * profile_length)
@@ -149,10 +149,6 @@ def similar_to_hits(
     return top_rows(others, [best_first("cosine"), "uuid"], n)
 
 
-def _length(component: str) -> Column:
-    return F.sqrt(F.sum(F.col(component) * F.col(component)))
-
-
 def _mentioning(mail: DataFrame, terms: Collection[str]) -> DataFrame:
     return mail.where(_all(F.lower("body").contains(term) for term in _lowered(terms)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mailquarry.functions.text import longest_run, tokens
 from mailquarry.operators.records import distinct_messages
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.joins import split_join
 from mailquarry.plans.sizing import spread
 
 WEIGHTS_SCHEMA = "term STRING, df BIGINT, idf DOUBLE"
@@ -29,11 +29,14 @@ MAX_LETTER_RUN = 4
 MIN_RECORDS = 2
 
 
+def each_distinct_token(min_length: int = MIN_TERM_LENGTH) -> Column:
+    """Generator: one ``term`` row for each distinct token of ``body``."""
+    return F.explode(F.array_distinct(tokens("body", min_length))).alias("term")
+
+
 def document_frequency(mail: DataFrame) -> DataFrame:
     """For every token, the number of ``records`` that hold it and its ``longest_run``."""
-    held = spread(mail.select("body")).select(
-        F.explode(F.array_distinct(tokens("body"))).alias("term")
-    )
+    held = spread(mail.select("body")).select(each_distinct_token(min_length=1))
     counts = held.groupBy("term").agg(F.count("*").alias("records"))
     return counts.withColumn("longest_run", longest_run("term"))
 
@@ -53,9 +56,7 @@ def fit_weights(mail: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> Da
     Stop words and other rejected tokens have a null ``idf``. They stay in the table because they
     are among the hottest keys, which joins on ``term`` need to know.
     """
-    held = distinct_messages(mail, "body").select(
-        "copies", F.explode(F.array_distinct(tokens("body", MIN_TERM_LENGTH))).alias("term")
-    )
+    held = distinct_messages(mail, "body").select("copies", each_distinct_token())
     return _fit(held, _row_count(mail), stop_words)
 
 
@@ -107,7 +108,7 @@ def postings(counted: DataFrame, weights: DataFrame, id_column: str = "uuid") ->
     """
     # The outer form keeps Spark from counting every body a second time to test for an empty list.
     counts = counted.select("*", F.inline_outer("token_counts")).drop("token_counts")
-    known = lookup_join(counts, vocabulary(weights), ["term"], census=term_census(weights))
+    known = vocabulary(split_join(counts, weights, ["term"], "df", partitioned_by=id_column))
     return known.withColumn("max_tf", F.max("tf").over(Window.partitionBy(id_column)))
 
 

@@ -1,117 +1,101 @@
 """The archive's topics, by latent Dirichlet allocation over its vocabulary terms."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mailquarry.operators import tfidf
-from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.joins import lookup_join
-from mailquarry.plans.ordering import top_rows
+from mailquarry.functions.lists import listed_by
+from mailquarry.operators import features, tfidf
+from mailquarry.operators.records import distinct_messages
 
-# The model is a dense matrix of topics by features, so the number of features is bounded. The most
-# common terms have a feature of their own, and all others share the remaining ones by hash.
-OWN_FEATURES = 12_288
-SHARED_FEATURES = 4_096
 # About this many messages are looked at in each update of the topics.
 BATCH_MESSAGES = 4_000
-
-_VECTORS = StructType().add("uuid", "string").add("features", VectorUDT())
+# A term in no more messages than this is never a stock phrase, however small the archive.
+MIN_STOCK_MESSAGES = 100
 
 
 @dataclass(frozen=True)
 class Topics:
     """``keywords`` is ``(topic_id, rank, term, weight)`` and ``mixes`` is ``(uuid, topic_mix)``."""
 
+    k: int
     keywords: DataFrame
     mixes: DataFrame
 
 
 def learn_topics(
-    mail: DataFrame, weights: DataFrame, k: int, seed: int, updates: int = 25, keywords: int = 10
+    mail: DataFrame,
+    weights: DataFrame,
+    k: int,
+    seed: int,
+    *,
+    stock_share: float = 0.03,
+    updates: int = 25,
+    keywords: int = 10,
+    max_features: int = features.MAX_FEATURES,
 ) -> Topics:
-    """Fit ``k`` topics with online variational Bayes and infer the mix of every message with terms.
+    """Fit ``k`` topics with online variational Bayes, and infer the messages' mixes.
 
-    Terms are weighted by TF-IDF instead of counted, or the stock phrases of office mail would
-    fill every topic.
+    Terms in more than a ``stock_share`` of the records are left out: they are the stock phrases of
+    office mail and would fill every topic. A term counts once per message, for the same reason.
     """
-    features = _features(tfidf.vocabulary(weights))
-    last_feature = features.agg(F.max("feature")).first()[0]
-    if last_feature is None:
-        return Topics(
-            mail.sparkSession.createDataFrame([], "topic_id INT, rank INT, term STRING, weight DOUBLE"),
-            mail.sparkSession.createDataFrame([], "uuid STRING, topic_mix ARRAY<DOUBLE>"),
-        )
-
-    scores = tfidf.score(mail, weights)
-    located = lookup_join(scores, features, ["term"], census=tfidf.term_census(weights))
-    vectors = _vectors(located, last_feature + 1)
-    batch_share = min(1.0, BATCH_MESSAGES / vectors.count())
-    lda = LDA(k=k, seed=seed, maxIter=updates, subsamplingRate=batch_share, learningOffset=4.0)
-    model = lda.fit(vectors)
-    mixes = model.transform(vectors).select(
-        "uuid", vector_to_array("topicDistribution").alias("topic_mix")
+    telling = (F.col("idf") >= -math.log(stock_share)) | (F.col("df") <= MIN_STOCK_MESSAGES)
+    terms = features.choose_features(tfidf.vocabulary(weights).where(telling), max_features)
+    width = terms.count()
+    if not width:
+        return _no_topics(mail, k)
+
+    held = distinct_messages(mail, "body").select("uuid", tfidf.each_distinct_token())
+    vectors = features.store_vectors(
+        held.join(terms, "term").groupBy("uuid").agg(features.sparse_vector(F.lit(1.0), width))
+    )
+    rows = vectors.count()
+    model = LDA(
+        k=k,
+        seed=seed,
+        maxIter=updates,
+        subsamplingRate=min(1.0, BATCH_MESSAGES / rows),
+        learningOffset=4.0,
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+    ).fit(features.in_fixed_order(vectors, "uuid", rows))
+
+    heaviest = model.describeTopics(keywords).selectExpr(
+        "topic AS topic_id", "termWeights", "posexplode(termIndices) AS (place, feature)"
+    )
+    named = heaviest.join(terms, "feature").selectExpr(
+        "topic_id", "place + 1 AS rank", "term", "termWeights[place] AS weight"
     )
-    return Topics(_keywords(model, features, keywords), mixes)
+    mix = vector_to_array("topicDistribution").alias("topic_mix")
+    return Topics(k, named, model.transform(vectors).select("uuid", mix))
 
 
 def describe_messages(mail: DataFrame, topics: Topics) -> DataFrame:
     """Every distinct message's ``topic_mix``, its ``main_topic`` and that topic's ``topic_terms``.
 
-    All three are null for a message without vocabulary terms.
+    A message with none of the model's terms has an even mix and no main topic.
     """
-    terms = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ")
+    terms = F.array_join(listed_by("term", "rank"), " ")
     names = topics.keywords.groupBy("topic_id").agg(terms).toDF("main_topic", "topic_terms")
     main_topic = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1
+    mix = F.coalesce("topic_mix", F.array_repeat(F.lit(1 / topics.k), topics.k))
     return (
-        mail.select("uuid")
-        .distinct()
+        distinct_messages(mail)
         .join(topics.mixes, "uuid", "left")
         .withColumn("main_topic", main_topic)
         .join(F.broadcast(names), "main_topic", "left")
-        .select("uuid", "topic_mix", "main_topic", "topic_terms")
+        .select("uuid", mix.alias("topic_mix"), "main_topic", "topic_terms")
     )
 
 
-def _features(vocabulary: DataFrame) -> DataFrame:
-    """``(term, df, feature)`` for the whole vocabulary."""
-    common = top_rows(vocabulary, [F.desc("df"), "term"], OWN_FEATURES).select("term", "rank")
-    feature = F.coalesce(F.col("rank") - 1, OWN_FEATURES + F.pmod(F.hash("term"), SHARED_FEATURES))
-    ranked = vocabulary.join(F.broadcast(common), "term", "left")
-    return materialize(ranked.select("term", "df", feature.alias("feature")))
-
-
-def _vectors(scores: DataFrame, size: int) -> DataFrame:
-    """One sparse vector per message, written in MLlib's storage layout and read back as vectors."""
-    cells = scores.groupBy("uuid", "feature").agg(F.sum("tfidf").alias("value"))
-    rows = cells.groupBy("uuid").agg(
-        F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("cells")
-    )
-    sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(size).alias("size"),
-        F.col("cells.feature").alias("indices"),
-        F.col("cells.value").alias("values"),
-    )
-    ordered = rows.select("uuid", sparse.alias("features")).sortWithinPartitions("uuid")
-    return materialize(ordered, _VECTORS)
-
-
-def _keywords(model: LDAModel, features: DataFrame, n: int) -> DataFrame:
-    """Each topic's heaviest features. A shared feature is named after its most common term."""
-    heaviest = model.describeTopics(n).selectExpr(
-        "topic", "termWeights", "posexplode(termIndices) AS (place, feature)"
-    )
-    return (
-        features.join(F.broadcast(heaviest), "feature")
-        .groupBy(F.col("topic").alias("topic_id"), (F.col("place") + 1).alias("rank"))
-        .agg(
-            F.min_by("term", F.struct(-F.col("df"), "term")).alias("term"),
-            F.any_value(F.get("termWeights", "place")).alias("weight"),
-        )
+def _no_topics(mail: DataFrame, k: int) -> Topics:
+    spark = mail.sparkSession
+    return Topics(
+        k,
+        spark.createDataFrame([], "topic_id INT, rank INT, term STRING, weight DOUBLE"),
+        spark.createDataFrame([], "uuid STRING, topic_mix ARRAY<DOUBLE>"),
     )

@@ -7,6 +7,7 @@ empty ``w3``. Words keep their case and punctuation, and nothing is pruned or sm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailquarry.functions.lists import with_highest
 from mailquarry.functions.text import padded_trigrams, sentence_words
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
@@ -67,7 +68,7 @@ def successor_lists(model: DataFrame) -> DataFrame:
 
 def most_likely_words(model: DataFrame) -> DataFrame:
     """Each state's most frequent ``w3`` with its ``n`` and the ``total``; ties go to the first."""
-    best = F.min_by(F.struct("w3", "n"), F.struct(-F.col("n"), "w3"))
+    best = with_highest(F.struct("w3", "n"), "n", "w3")
     grouped = model.groupBy(*STATE).agg(best.alias("best"), F.sum("n").alias("total"))
     return grouped.select(*STATE, "best.*", "total")
 

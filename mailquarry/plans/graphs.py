@@ -1,4 +1,7 @@
-"""Graph computations whose number of passes grows with the logarithm of the graph's size."""
+"""Graph computations whose number of passes grows with the logarithm of the graph's size.
+
+``pointers`` is a table ``(node, next)`` with one row per node. A null ``next`` marks an end.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +9,52 @@ from pyspark.sql import functions as F
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
 
+# Three jumps between checkpoints make every pointer reach four times as far.
+_JUMPS_PER_PASS = 3
+
 
-def distances_to_end(pointers: DataFrame) -> DataFrame:
-    """From ``(node, next)``, every node's ``distance`` to a node whose ``next`` is null.
+def follow_pointers(pointers: DataFrame) -> DataFrame:
+    """For every ``node``, the ``end`` that it leads to and the ``distance`` to it.
 
-    The distance is null for a node that is on a cycle or leads into one. Each pass doubles how far
-    the pointers reach, and once a pass brings no further node to an end, none ever will.
+    Both are null for a node that is on a cycle or leads into one. Each pass replaces pointers by
+    their targets' pointers, and once a pass brings no further node to an end, none ever will.
     """
-    unfinished = F.col("next").isNotNull()
-    table = materialize(pointers.select("node", "next", unfinished.cast("long").alias("distance")))
-    left, left_before = table.where(unfinished).count(), None
-    while left not in (0, left_before):
-        ahead = table.toDF("next", "further", "more")
-        jumped = lookup_join(table.where(unfinished), ahead, ["next"], "left").selectExpr(
-            "node", "further", "distance + coalesce(more, 0)"
+    table = materialize(
+        pointers.selectExpr(
+            "node",
+            "coalesce(next, node) AS target",
+            "bigint(next IS NOT NULL) AS distance",
+            "next IS NULL AS done",
         )
-        table = materialize(table.where(~unfinished).union(jumped))
-        left, left_before = table.where(unfinished).count(), left
-    return table.select("node", F.when(~unfinished, F.col("distance")).alias("distance"))
+    )
+    left, left_before = table.where("NOT done").count(), None
+    while left not in (0, left_before):
+        ahead = table.toDF("target", "further", "more", "arrived")
+        moving = table.where("NOT done")
+        for _ in range(_JUMPS_PER_PASS):
+            moving = lookup_join(moving, ahead, ["target"]).selectExpr(
+                "node", "further AS target", "distance + more AS distance", "arrived AS done"
+            )
+        table = materialize(table.where("done").union(moving))
+        left, left_before = table.where("NOT done").count(), left
+    return table.selectExpr("node", "if(done, target, NULL) AS end", "if(done, distance, NULL) AS distance")
+
+
+def trace_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
+    """``(start, place, node)`` for each node on the path from each ``start``, which has place 0.
+
+    The pointers must have no cycle. Each pass doubles both the known part of every path and the
+    reach of the pointers, which travel in the same table as rows without a place.
+    """
+    paths = starts.selectExpr("start", "0L AS place", "start AS node")
+    table = materialize(paths.union(pointers.dropna().selectExpr("node", "NULL", "next")))
+    on_path, reach = F.col("place").isNotNull(), 1
+    while not table.where(F.col("place") == reach - 1).isEmpty():
+        jumps = table.where(~on_path).selectExpr("start AS node", "node AS ahead")
+        moved = lookup_join(table, jumps, ["node"]).select("start", F.col("place") + reach, "ahead")
+        table = materialize(table.where(on_path).union(moved))
+        reach *= 2
+    return table.where(on_path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.plans.sizing import fits_broadcast
+from mailquarry.plans.sizing import broadcast_limit, fits_broadcast
 
 # A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows, so there cannot be more of them.
 MAX_HOT_KEYS = 1000
 # Enough pieces to bring a key that holds half of all rows below that share.
 MAX_SALTS = 512
+# What a short key or a number takes in a broadcast row.
+_BYTES_PER_COLUMN = 16
 
 
 def lookup_join(
@@ -33,6 +35,31 @@ def lookup_join(
     return salted_join(rows, lookup, keys, hot, how)
 
 
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    load: str,
+    *,
+    partitioned_by: str | None = None,
+) -> DataFrame:
+    """Inner-join ``rows`` to a stored ``lookup`` of short, unique keys, a few of them very common.
+
+    ``load`` is the lookup's column of how many rows hold each key. If the lookup is too large to
+    broadcast, only the keys with at least 1/n of the load are, where n rows fit the threshold. With
+    keys like words, that joins most rows where they are, and the shuffled rest has no hot key.
+    If ``rows`` is ``partitioned_by`` a column, the rest is moved back so that the result is too.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys)
+    n = max(MAX_HOT_KEYS, broadcast_limit(lookup) // (_BYTES_PER_COLUMN * len(lookup.columns)))
+    is_common = F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / n
+    common = F.broadcast(lookup.where(is_common))
+    rest = rows.join(common, keys, "anti").join(lookup.where(~is_common).hint("merge"), keys)
+    return rows.join(common, keys).union(rest.repartition(partitioned_by) if partitioned_by else rest)
+
+
 def repeated_join(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """For loops: a function that inner-joins a stored ``table`` to a table with unique keys.
 

@@ -11,9 +11,14 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(table: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
+    return _sql_settings(table).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return stored_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    """Whether a stored table is within the ``broadcast_limit``."""
+    return stored_bytes(table) <= broadcast_limit(table)
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -175,7 +175,16 @@ def test_chain_results_are_the_same_without_broadcasts(spark, as_on_a_cluster):
     lengths = list(enumerate(model.length_distribution(4)))
     assert_same_rows(rows(chains.length_distribution(table, 4)), lengths)
     best = [(*state, model.best_log_probability(state)) for state in model.chances]
-    assert_same_rows(rows(chains.best_endings(table).drop("words")), best)
+    completed = chains.most_probable_completions(prompts(spark, *model.chances), table)
+    assert_same_rows(rows(completed.drop("prompt_id", "sentence")), best)
+
+
+def test_a_sentence_of_thousands_of_words_is_completed_whole(spark):
+    long = " ".join(f"w{i}" for i in range(3000))
+    model = train(spark, long, long, "short")
+    best = chains.most_probable_completions(prompts(spark, ("", "")), model)
+    assert_same_rows(rows(best), [(0, "", "", long, math.log(2 / 3))])
+    assert ("", "", False, 3000) in rows(chains.greedy_loops(model))
 
 
 def test_an_empty_model_knows_no_state(spark):

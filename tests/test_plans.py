@@ -55,6 +55,13 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
         assert rows(joins.lookup_join(skewed, lookup, ["key"], how)) == expected
 
 
+def test_a_split_join_shuffles_only_the_rare_keys(skewed, as_on_a_cluster):
+    lookup = checkpoints.materialize(skewed.groupBy("key").count())
+    joined = joins.split_join(skewed, lookup, ["key"], "count")
+    assert rows(joined) == rows(skewed.join(lookup, "key"))
+    assert largest_partition_share(joined) < 0.1
+
+
 def test_hot_keys_and_null_keys_are_split_over_tasks(spark, skewed, as_on_a_cluster):
     lookup = spark.range(30_000).toDF("key")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
@@ -103,11 +110,17 @@ def test_top_per_group_limits_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(best)
 
 
-def test_distances_follow_long_paths_and_detect_cycles(spark):
+def test_pointers_are_followed_along_long_paths_and_into_cycles(spark):
     path = [(i, i - 1 if i else None) for i in range(70)]
     cycles = [(100, 101), (101, 102), (102, 100), (103, 100), (104, 104)]
-    distances = graphs.distances_to_end(frame(spark, "node LONG, next LONG", path + cycles))
-    assert rows(distances) == [(i, i) for i in range(70)] + [(node, None) for node, _ in cycles]
+    ends = graphs.follow_pointers(frame(spark, "node LONG, next LONG", path + cycles))
+    assert rows(ends) == [(i, 0, i) for i in range(70)] + [(node, None, None) for node, _ in cycles]
+
+
+def test_paths_are_traced_from_their_starts_only(spark):
+    pointers = frame(spark, "node LONG, next LONG", [(i, i - 1 if i else None) for i in range(70)])
+    paths = graphs.trace_paths(frame(spark, "start LONG", [(0,), (8,), (20,)]), pointers)
+    assert rows(paths) == [(start, i, start - i) for start in (0, 8, 20) for i in range(start + 1)]
 
 
 def test_connected_components_match_brute_force(spark):

@@ -4,9 +4,18 @@ from collections import Counter
 import pytest
 
 from mailquarry.operators import keywords, search, tfidf
+from mailquarry.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import DAY, HOUR, OTHER_BODIES, SIGNED_BODIES
-from tests.support import assert_same_rows, final_plan, logical_plan, mail_frame, rows
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    final_plan,
+    logical_plan,
+    mail_frame,
+    rows,
+    settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +87,16 @@ def test_summaries_shuffle_and_tokenize_the_mail_once(mail, weights):
     assert logical_plan(summaries).count("lower(") == 1
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(spark, small_archive):
+    mail = read_table(spark, small_archive, "mail_records")
+    weights = tfidf.fit_weights(mail)
+    expected = rows(tfidf.score(mail, weights))
+    with settings(spark, NO_BROADCAST):
+        scores = tfidf.score(mail, weights)
+        assert rows(scores) == expected
+        assert "Exchange" not in final_plan(scores).partition("Union")[0]
+
+
 def test_hits_need_every_term_in_any_order_and_case(mail, weights):
     hits = search.find_hits(mail, weights, ["Investigation", "FBI", "fbi"])
     assert rows(hits) == [("m3", ["fbi", "investigation"])]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from mailquarry.functions.text import NON_LETTERS, WHITE_SPACE
+from mailquarry.functions.text import LETTERS, WHITE_SPACE
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -14,6 +14,6 @@ def register_sql_functions(spark: SparkSession) -> None:
         CREATE OR REPLACE TEMPORARY FUNCTION letter_ratio(text STRING) RETURNS DOUBLE
         COMMENT 'Letters as a share of the characters other than white space'
         RETURN try_divide(
-            length(regexp_replace(text, r'{NON_LETTERS}', '')),
+            length(text) - length(regexp_replace(text, r'{LETTERS}', '')),
             length(regexp_replace(text, r'{WHITE_SPACE}', '')))
     """)

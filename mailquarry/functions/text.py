@@ -14,7 +14,7 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+(?=[A-Z])"
 # The width of a line of encoded attachment; longer runs of letters are not words.
 MAX_TOKEN_LENGTH = 76
 
-NON_LETTERS = r"\P{L}+"
+LETTERS = r"\p{L}+"
 WHITE_SPACE = r"\s+"
 
 # The rest of a line and the white space after it. Starting only at the start of a line, and
@@ -29,12 +29,12 @@ def has_content(text: Column | str) -> Column:
 
 def letter_count(text: Column | str) -> Column:
     """The number of Unicode letters, of any script."""
-    return F.length(F.regexp_replace(text, NON_LETTERS, "")).cast("long")
+    return (F.length(text) - F.length(_without_letters(text))).cast("long")
 
 
 def non_space_count(text: Column | str) -> Column:
     """The number of characters other than white space."""
-    return F.length(F.regexp_replace(text, WHITE_SPACE, "")).cast("long")
+    return letter_count(text) + F.length(F.regexp_replace(_without_letters(text), WHITE_SPACE, ""))
 
 
 def letter_ratio(text: Column | str) -> Column:
@@ -106,6 +106,11 @@ def _matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _without_letters(text: Column | str) -> Column:
+    """Both counts start from this, so a projection with both scans the whole text only once."""
+    return F.regexp_replace(text, LETTERS, "")
+
+
 def _quoted(text: Column) -> Column:
     """A pattern that matches exactly the text."""
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

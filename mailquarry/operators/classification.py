@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.functions.fields import folder_name
+from mailquarry.functions.lists import with_highest
 from mailquarry.functions.text import tokens
 from mailquarry.operators.records import distinct_messages
 from mailquarry.operators.senders import top_senders
@@ -56,7 +57,7 @@ class Classifier:
 
         A body with no known token gets the most common label. Ids must be unique.
         """
-        held = spread(messages).select(id_column, F.explode(_distinct_tokens()).alias("term"))
+        held = messages.select(id_column, F.explode(_distinct_tokens()).alias("term"))
         support = (
             lookup_join(held, self.evidence, ["term"], census=self.evidence.select("term", "df"))
             .groupBy(id_column, "label")
@@ -99,8 +100,9 @@ def label_deliveries(
     """
     classifier = Classifier.train(examples.select(label.alias("label"), "body"))
     labelled = deliveries.withColumn("label", label)
-    fresh = materialize(distinct_messages(labelled, "uuid", "label", "body", id_column="arrival_id"))
-    archived = lookup_join(mail.select("uuid"), fresh.select("uuid").distinct(), ["uuid"], "semi")
+    fresh = distinct_messages(labelled, "uuid", "label", "body", id_column="arrival_id")
+    delivered_ids = materialize(deliveries.select("uuid").distinct())
+    archived = lookup_join(mail.select("uuid"), delivered_ids, ["uuid"], "semi")
 
     result = classifier.predict(fresh, "arrival_id")
     for flag, key, table in (
@@ -108,7 +110,7 @@ def label_deliveries(
         ("is_known", "label", classifier.labels),
     ):
         flags = table.select(key, F.lit(True).alias(flag))
-        result = lookup_join(result, flags, [key], "left", census=fresh.select(key, F.lit(1)))
+        result = lookup_join(result, flags, [key], "left", census=labelled.select(key, F.lit(1)))
     held_out = "is_known IS NOT NULL AND is_archived IS NULL AND predicted IS NOT NULL AS held_out"
     return result.selectExpr("arrival_id", "label", held_out, "predicted")
 
@@ -123,4 +125,4 @@ def _fixed_point(value: Column) -> Column:
 
 
 def _best_label(score: Column) -> Column:
-    return F.min_by("label", F.struct(-score, "label"))
+    return with_highest("label", score, "label")

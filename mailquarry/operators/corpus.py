@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mailquarry.functions import text
 from mailquarry.operators.prose import PROSE_RATIO, letter_rich, unusually_letter_rich
+from mailquarry.plans.evaluation import with_computed
+from mailquarry.plans.sizing import spread
 
 
 def from_sender(mail: DataFrame, address: str) -> DataFrame:
@@ -57,6 +59,12 @@ def count_sentences(texts: DataFrame) -> DataFrame:
     return texts.withColumn("sentences", count).drop("text")
 
 
+def all_sentences(mail: DataFrame) -> DataFrame:
+    """The sentences of every body that is not blank, whoever wrote them."""
+    bodies = spread(mail).where(text.has_content("body"))
+    return split_sentences(bodies.withColumnRenamed("body", "text"))
+
+
 def closing_sentences(mail: DataFrame, signature: str, deviations: float = 1.0) -> DataFrame:
     """The sentences of ``closing_texts``, except those that are the bare signature."""
     pieces = split_sentences(closing_texts(mail, signature, deviations))
@@ -71,6 +79,4 @@ def own_sentences(
 
 
 def _with_text(mail: DataFrame, match: Column) -> DataFrame:
-    # Behind a generator the pattern is matched once, not again for the filter.
-    matched = mail.withColumn("text", F.explode(F.array(match)))
-    return matched.where(F.col("text").isNotNull()).drop("body")
+    return with_computed(mail, "text", match).where(F.col("text").isNotNull()).drop("body")

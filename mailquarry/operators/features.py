@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.ordering import top_rows
+from mailquarry.plans.ordering import rank_by_count, top_rows
 
 MAX_FEATURES = 16_384
 
@@ -20,7 +20,9 @@ _VECTORS_PER_PARTITION = 100_000
 
 def choose_features(terms: DataFrame, n: int = MAX_FEATURES) -> DataFrame:
     """``(term, feature)`` for the ``n`` terms with the highest ``df``, numbered from 0."""
-    common = top_rows(terms, [F.desc("df"), "term"], n)
+    # Without this cut, every task would send its own first n to the one that picks the winners.
+    contenders = rank_by_count(terms, "df", "place").where(F.col("place") <= n)
+    common = top_rows(contenders, [F.desc("df"), "term"], n)
     return F.broadcast(materialize(common.select("term", (F.col("rank") - 1).alias("feature"))))
 
 

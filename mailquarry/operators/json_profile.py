@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from mailquarry.plans.sizing import spread
 
+# Objects are decoded as tuples of pairs, which keeps every member of a repeated name.
 _JSON_TYPES = {
-    dict: "object",
+    tuple: "object",
     list: "array",
     str: "string",
     float: "number",
@@ -31,18 +32,18 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def fields_of(document: dict) -> set[tuple[str, str]]:
+    def fields_of(document: tuple) -> set[tuple[str, str]]:
         found, pending = set(), [("", document)]
         while pending:
             prefix, members = pending.pop()
-            for name, value in members.items():
+            for name, value in members:
                 found.add((prefix + name, _JSON_TYPES[type(value)]))
-                if isinstance(value, dict):
+                if isinstance(value, tuple):
                     pending.append((f"{prefix}{name}.", value))
         return found
 
     def count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=reject)
+        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=reject)
         for batch in batches:
             counts = Counter()
             for text in batch["json_text"]:
@@ -50,7 +51,7 @@ def discover_fields(lines: DataFrame) -> DataFrame:
                     document = decoder.decode(text)
                 except (ValueError, RecursionError):
                     continue
-                if isinstance(document, dict):
+                if isinstance(document, tuple):
                     counts.update(fields_of(document))
             # JSON can spell half a surrogate pair, which UTF-8 cannot carry.
             rows = [(path.encode(errors="replace"), kind, n) for (path, kind), n in counts.items()]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailquarry.functions.text import letter_count, letter_ratio, non_space_count
 from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.evaluation import with_computed
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.sizing import spread
 
@@ -24,16 +25,17 @@ def letter_counts(mail: DataFrame) -> DataFrame:
     return counts.withColumn("ratio", F.try_divide("letters", "non_space"))
 
 
-def letter_rich(mail: DataFrame, min_ratio: float = PROSE_RATIO) -> DataFrame:
+def letter_rich(mail: DataFrame, min_ratio: Column | float = PROSE_RATIO) -> DataFrame:
     """The mail whose letter ratio is strictly above ``min_ratio``."""
-    return mail.where(letter_ratio("body") > min_ratio)
+    rated = with_computed(mail, "_ratio", letter_ratio("body"))
+    return rated.where(F.col("_ratio") > min_ratio).drop("_ratio")
 
 
 def unusually_letter_rich(mail: DataFrame, deviations: float = 1.0) -> DataFrame:
     """The mail whose letter ratio is more than ``deviations`` above the mean of all of it."""
     ratios = mail.select(letter_ratio("body").alias("ratio"))
     cutoff = ratios.agg(_cutoff(deviations)).scalar()
-    return mail.where(letter_ratio("body") > cutoff + _ROUNDING_NOISE)
+    return letter_rich(mail, cutoff + _ROUNDING_NOISE)
 
 
 def letter_rich_for_sender(

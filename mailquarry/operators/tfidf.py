@@ -34,6 +34,14 @@ def each_distinct_token(min_length: int = MIN_TERM_LENGTH) -> Column:
     return F.explode(F.array_distinct(tokens("body", min_length))).alias("term")
 
 
+def token_positions(mail: DataFrame) -> DataFrame:
+    """One row per token of each record, with its ``pos`` from 1."""
+    placed = spread(mail.select("uuid", "body")).select(
+        "uuid", F.posexplode(tokens("body")).alias("pos", "term")
+    )
+    return placed.withColumn("pos", F.col("pos") + 1)
+
+
 def document_frequency(mail: DataFrame) -> DataFrame:
     """For every token, the number of ``records`` that hold it and its ``longest_run``."""
     held = spread(mail.select("body")).select(each_distinct_token(min_length=1))

@@ -39,7 +39,9 @@ def _per_owner(
     signers = owners.where(F.col("address").isNotNull() & (F.col("signature") != ""))
     voices = materialize(signers.select(*_VOICE).distinct())
     sent = spread(mail.select(F.col("sender").alias("address"), "body"))
-    result = analyse(own_texts(lookup_join(sent, voices, ["address"]), F.col("signature")))
-    return lookup_join(result, signers.select("user_name", *_VOICE), _VOICE).select(
+    signed = lookup_join(sent, voices, ["address"])
+    result = analyse(own_texts(signed, F.col("signature")))
+    census = signed.select(*_VOICE, F.lit(1))
+    return lookup_join(result, signers.select("user_name", *_VOICE), _VOICE, census=census).select(
         "user_name", *(name for name in result.columns if name not in _VOICE)
     )

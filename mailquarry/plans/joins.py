@@ -1,8 +1,9 @@
 """Joins of many rows to a lookup table that stay balanced when a few keys hold most rows."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.plans.sizing import broadcast_limit, fits_broadcast
@@ -84,19 +85,27 @@ def hot_keys(census: DataFrame) -> list[int]:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:
-    """Join with each hot key split over many tasks, every one of which gets its lookup rows.
-
-    The salt is the number of the partition that a row comes from. Unlike a hash of the row it
-    separates exact copies, and unlike a random number it is the same when a task is retried.
-    """
+    """Join with each hot key split over many tasks, every one of which gets its lookup rows."""
+    # Without the hint, Spark may broadcast exploded rows, whose size it underestimates.
+    lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    row_salt = F.when(is_hot, F.pmod(_row_hash(rows), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", row_salt)
         .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that scatters rows but, unlike a random one, is the same when a task is retried.
+
+    The source partition separates exact copies. Maps cannot be hashed, and the last bits of a
+    floating-point sum can differ between attempts, so such columns are left out.
+    """
+    stable = [name for name, kind in rows.dtypes if not re.search("map<|float|double", kind)]
+    return F.xxhash64(F.spark_partition_id(), *stable)

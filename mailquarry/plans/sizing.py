@@ -7,8 +7,14 @@ _MIN_BYTES_PER_TASK = 128 * 1024
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The planner's size of a table. It is exact for a scan and costs no Spark job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of the files that a table reads, or the planner's estimate if that is larger.
+
+    It costs no Spark job. Nothing is taken off for filters or unused columns, which are guesses.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    scanned = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+    return max(scanned, plan.stats().sizeInBytes())
 
 
 def broadcast_limit(table: DataFrame) -> int:

@@ -46,6 +46,17 @@ summaries AS (
 messages AS (SELECT DISTINCT uuid, sender, date_utc_epoch FROM mail_records)"""
 
 
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's lower-cased tokens in order, before any vocabulary rule."""
+    return tfidf.token_positions(read_table(spark, data_dir, "mail_records"))
+
+
+TOKENIZE_SQL = f"""
+SELECT uuid, generate_subscripts(tokens, 1)::INT AS pos, unnest(tokens) AS term
+FROM (SELECT uuid, {TOKENS} AS tokens FROM mail_records)
+"""
+
+
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw dictionary: how many records hold each token, and its longest run of one letter."""
     return tfidf.document_frequency(read_table(spark, data_dir, "mail_records"))

@@ -1,13 +1,10 @@
 """Queries that train trigram models, and generate and score sentences with the author's."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mailquarry.functions.text import has_content
 from mailquarry.jobs import authors
-from mailquarry.operators import chains, corpus, generation, scoring, trigrams
+from mailquarry.operators import chains, generation, scoring, trigrams
 from mailquarry.plans.checkpoints import scratch_location
-from mailquarry.plans.sizing import spread
 from mailquarry.queries import prose
 from mailquarry.queries.parameters import AUTHOR, AUTHOR_PREFIX, SEED, SIGNATURE
 from mailquarry.queries.sql_fragments import NON_SPACE, SPACE
@@ -74,8 +71,7 @@ SELECT id AS user_name, w1, w2, w3, count(*) AS n FROM trigrams GROUP BY ALL
 
 def archive_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence trigrams of the whole archive, as a model of everyone's writing."""
-    bodies = spread(read_table(spark, data_dir, "mail_records").select(F.col("body").alias("text")))
-    return trigrams.count_trigrams(corpus.split_sentences(bodies.where(has_content("text"))))
+    return trigrams.count_trigrams(prose.split_sentences(spark, data_dir))
 
 
 ARCHIVE_TRIGRAM_COUNTS_SQL = f"{_trained_sql(prose.ARCHIVE_SENTENCES)} SELECT * FROM model"

@@ -117,6 +117,38 @@ FROM mail_records
 """
 
 
+def cut_signature_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed line, name included, of each of the author's unusually letter-rich records."""
+    authored = corpus.from_sender(read_table(spark, data_dir, "mail_records"), AUTHOR)
+    return corpus.closing_texts(authored.select("uuid", "body"), SIGNATURE)
+
+
+CUT_SIGNATURE_INCLUSIVE_SQL = f"""
+WITH {RECORD_SENTENCES}
+SELECT id AS uuid, text FROM texts WHERE text <> ''
+"""
+
+
+def cut_signature_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the author wrote above their name and any forwarded part, in letter-rich JSON mail."""
+    authored = authors.read_author_json(spark, table_location(data_dir, "mail_json"), AUTHOR_PREFIX)
+    return corpus.own_texts(authored, SIGNATURE)
+
+
+CUT_SIGNATURE_EXCLUSIVE_SQL = f"""
+WITH {JSON_SENTENCES}
+SELECT id AS line_id, text FROM texts WHERE text <> ''
+"""
+
+
+def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sentence of every record that is not blank, with its place."""
+    return corpus.all_sentences(read_table(spark, data_dir, "mail_records").select("uuid", "body"))
+
+
+SPLIT_SENTENCES_SQL = f"WITH {ARCHIVE_SENTENCES} SELECT id AS uuid, pos, sentence FROM sentences"
+
+
 def author_sentences_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author's sentences from the mail records: the signed lines of letter-rich bodies."""
     mail = table_location(data_dir, "mail_records")
@@ -143,8 +175,7 @@ SELECT id AS line_id, pos, sentence FROM sentences
 
 def sentences_per_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sentences the author writes on the signed line of a message."""
-    authored = corpus.from_sender(read_table(spark, data_dir, "mail_records"), AUTHOR)
-    counted = corpus.count_sentences(corpus.closing_texts(authored, SIGNATURE))
+    counted = corpus.count_sentences(cut_signature_inclusive(spark, data_dir))
     stats = statistics.summarize(counted, "sentences")
     return stats.toDF("texts", "mean", "stdev", "min_sentences", "max_sentences")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.functions.text import has_content
+from mailquarry.plans.evaluation import with_computed
 
 # Standard JSON only, and strings of any length.
 STRICT_JSON = {
@@ -37,10 +38,9 @@ def parse_json_mail(lines: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"items":['), "json_text", F.lit(',{"seal":'), seal, F.lit("}]}"))
     message = F.get("items", 0)
     ok = message.isNotNull() & F.get("items", 1)["seal"].eqNullSafe(seal)
+    items = F.from_json(envelope, _ENVELOPE, STRICT_JSON)["items"]
     return (
-        lines.where(has_content("json_text"))
-        # Filters do not pass below a generator, so later conditions never parse a line again.
-        .select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, STRICT_JSON))))
+        with_computed(lines.where(has_content("json_text")), "items", items)
         .withColumn("ok", ok)
         .withColumn("sender", F.when(F.col("ok"), message["headers"]["From"]))
         .withColumn("body", F.when(F.col("ok"), message["payload"]))

@@ -101,5 +101,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **options)
     else:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        options |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)

@@ -50,7 +50,7 @@ def build_index(
     scores_location: str,
     stop_words: Sequence[str] = tfidf.STOP_WORDS,
 ) -> str:
-    """Store each distinct message's token counts as an index to refresh, and the scores they give."""
+    """Store each distinct message's token counts as an index to refresh, and their scores."""
     messages = versions.from_archive(read_mail(spark, mail_location).select("uuid", "body"))
     store.publish(tfidf.count_tokens(messages), index_location)
     return _score_index(spark, index_location, scores_location, stop_words)
@@ -82,7 +82,7 @@ def first_day_digest(
     mail = read_mail(spark, mail_location)
     weights = tfidf.fit_weights(mail)
     span = search.hit_span(mail, weights, terms)
-    log.info("%d hits, the first at %s and the last at %s", span.hits, span.first_hit, span.last_hit)
+    log.info("%d hits, first at %s and last at %s", span.hits, span.first_hit, span.last_hit)
     rows = search.digest(search.first_day_mail(mail, span, zone), weights)
     return Digest(span, keywords.as_text(rows))
 

@@ -36,7 +36,8 @@ class Chain:
     @classmethod
     def of(cls, model: DataFrame) -> "Chain":
         """Number and store the states and steps of a trained model."""
-        states = materialize(state_totals(model).withColumn("state", F.monotonically_increasing_id()))
+        numbered = state_totals(model).withColumn("state", F.monotonically_increasing_id())
+        states = materialize(numbered)
         targets = states.where(F.col("w2") != "").select(*STATE, "state")
         steps = lookup_join(
             lookup_join(model, states, STATE, census=states.select(*STATE, "successors")),
@@ -54,8 +55,9 @@ class Chain:
 
     def with_tail(self, length: int) -> DataFrame:
         """The steps, continued from END through END - 1 to END - ``length``, where they stay."""
-        tail = self.steps.sparkSession.range(END - length, END + 1, numPartitions=1)
-        return self.steps.union(tail.selectExpr("id", f"greatest(id - 1, {END - length})", "1D", "''"))
+        last = END - length
+        tail = self.steps.sparkSession.range(last, END + 1, numPartitions=1)
+        return self.steps.union(tail.selectExpr("id", f"greatest(id - 1, {last})", "1D", "''"))
 
 
 def length_distribution(model: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:

@@ -4,12 +4,10 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.plans.sizing import spread
-
 # Objects are decoded as tuples of pairs, which keeps every member of a repeated name.
 _JSON_TYPES = {
     tuple: "object",
@@ -42,11 +40,11 @@ def discover_fields(lines: DataFrame) -> DataFrame:
                     pending.append((f"{prefix}{name}.", value))
         return found
 
-    def count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=reject)
         for batch in batches:
             counts = Counter()
-            for text in batch["json_text"]:
+            for text in batch["json_text"].to_pylist():
                 try:
                     document = decoder.decode(text)
                 except (ValueError, RecursionError):
@@ -54,12 +52,15 @@ def discover_fields(lines: DataFrame) -> DataFrame:
                 if isinstance(document, tuple):
                     counts.update(fields_of(document))
             # JSON can spell half a surrogate pair, which UTF-8 cannot carry.
-            rows = [(path.encode(errors="replace"), kind, n) for (path, kind), n in counts.items()]
-            yield pd.DataFrame(rows, columns=["path", "json_type", "n"])
+            paths = pa.array([path.encode(errors="replace") for path, _ in counts], pa.string())
+            kinds = pa.array([kind for _, kind in counts], pa.string())
+            totals = pa.array(counts.values(), pa.int64())
+            yield pa.record_batch({"path": paths, "json_type": kinds, "n": totals})
 
     return (
-        spread(lines.select("json_text").dropna())
-        .mapInPandas(count_fields, "path BINARY, json_type STRING, n BIGINT")
-        .groupBy(F.col("path").cast("string").alias("path"), "json_type")
+        lines.select("json_text")
+        .dropna()
+        .mapInArrow(count_fields, "path STRING, json_type STRING, n BIGINT")
+        .groupBy("path", "json_type")
         .agg(F.sum("n").alias("n_lines"))
     )

@@ -47,7 +47,9 @@ def letter_rich_for_sender(
     """
     signed = spread(mail.where(F.col("sender").isNotNull()).select("uuid", "sender", "body"))
     ratios = materialize(signed.select("uuid", "sender", letter_ratio("body").alias("ratio")))
-    cutoffs = materialize(ratios.groupBy("sender").agg(_cutoff(deviations), F.count("*").alias("n")))
+    cutoffs = materialize(
+        ratios.groupBy("sender").agg(_cutoff(deviations), F.count("*").alias("n"))
+    )
     return (
         lookup_join(ratios, cutoffs, ["sender"], census=cutoffs.select("sender", "n"))
         .where(F.col("ratio") - F.col("cutoff") > margin)

@@ -91,7 +91,7 @@ def first_day_mail(mail: DataFrame, span: HitSpan, zone: str = "UTC") -> DataFra
     """The mail inside the span that was sent on the date of the first hit."""
     first, _ = span.bounds()
     # Implied by the dates, but in a form that lets the scan skip files.
-    soon_after = sent_at() < first + 2 * DAY_MILLIS
+    soon_after = sent_at() < F.try_add(first, F.lit(2 * DAY_MILLIS))
     same_date = date_of(sent_at(), zone) == date_of(first, zone)
     return mail.where(span.surrounds(sent_at()) & soon_after & same_date)
 

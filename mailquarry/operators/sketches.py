@@ -27,7 +27,7 @@ def mailbox_distincts(mail: DataFrame) -> DataFrame:
 
 
 def monthly_vocabulary(mail: DataFrame) -> DataFrame:
-    """Per UTC month, the exact ``messages`` and the estimated distinct tokens: its own, and so far."""
+    """Per UTC month, its exact ``messages`` and the estimated tokens in it and so far."""
     dated = spread(mail.select(month_of(sent_at()).alias("month_start"), "body"))
     months = (
         dated.dropna(subset="month_start")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailquarry.functions.calendar import DAY_NAMES, date_of, day_name, hour_of_week, iso_year
+from mailquarry.functions.calendar import DAY_NAMES, date_of, hour_of_week, iso_year
 from mailquarry.functions.fields import sent_at, time_order
 from mailquarry.plans.ordering import number_rows, top_rows
 

@@ -1,6 +1,7 @@
 """Graph computations whose number of passes grows with the logarithm of the graph's size.
 
-``pointers`` is a table ``(node, next)`` with one row per node. A null ``next`` marks an end.
+``pointers`` is a table ``(node, next)`` with one row per node. ``next`` is a node, or null at
+an end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             )
         table = materialize(table.where("done").union(moving))
         left, left_before = table.where("NOT done").count(), left
-    return table.selectExpr("node", "if(done, target, NULL) AS end", "if(done, distance, NULL) AS distance")
+    return table.selectExpr(
+        "node", "if(done, target, NULL) AS end", "if(done, distance, NULL) AS distance"
+    )
 
 
 def trace_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def trace_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links ``(a, b)``, a ``component`` label for every ``node`` that has a link.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of
-    its neighbourhood with the smallest hash, which shrinks the graph by a constant share per pass.
+    Each node points at the member of its neighbourhood with the smallest hash, and merges into the
+    node that a few jumps along those pointers lead to. That shrinks the graph severalfold per pass.
     """
     no_loop = F.col("a") != F.col("b")
     both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
@@ -70,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         seed = len(merges)
         leader = F.least(_by_hash("a", seed), F.min(_by_hash("b", seed)))["node"]
-        leaders = materialize(edges.groupBy("a").agg(leader.alias("leader")))
+        leaders = _jump_ahead(materialize(edges.groupBy("a").agg(leader.alias("leader"))))
         moved = edges
         for end in ("a", "b"):
             census = edges.select(end, F.lit(1))
@@ -85,5 +88,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _jump_ahead(leaders: DataFrame) -> DataFrame:
+    ahead = leaders.toDF("leader", "further")
+    for _ in range(_JUMPS_PER_PASS):
+        leaders = lookup_join(leaders, ahead, ["leader"]).selectExpr("a", "further AS leader")
+    return materialize(leaders)
+
+
 def _by_hash(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

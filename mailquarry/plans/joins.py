@@ -58,7 +58,9 @@ def split_join(
     is_common = F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / n
     common = F.broadcast(lookup.where(is_common))
     rest = rows.join(common, keys, "anti").join(lookup.where(~is_common).hint("merge"), keys)
-    return rows.join(common, keys).union(rest.repartition(partitioned_by) if partitioned_by else rest)
+    if partitioned_by:
+        rest = rest.repartition(partitioned_by)
+    return rows.join(common, keys).union(rest)
 
 
 def repeated_join(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -108,4 +110,4 @@ def _row_hash(rows: DataFrame) -> Column:
     floating-point sum can differ between attempts, so such columns are left out.
     """
     stable = [name for name, kind in rows.dtypes if not re.search("map<|float|double", kind)]
-    return F.xxhash64(F.spark_partition_id(), *stable)
+    return F.hash(F.struct(*stable)).cast("long") + F.spark_partition_id()

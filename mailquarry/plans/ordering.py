@@ -49,7 +49,9 @@ def rank_by_count(table: DataFrame, count: str, name: str = "rank") -> DataFrame
 
 def number_rows(table: DataFrame, order: Order, name: str = "pos") -> DataFrame:
     """Number all rows from 1 without gaps, with one shuffle."""
-    blocks = materialize(_in_blocks(table, order).withColumn("_id", F.monotonically_increasing_id()))
+    # These ids are consecutive within a block, so one shift per block turns them into positions.
+    ids = F.monotonically_increasing_id()
+    blocks = materialize(_in_blocks(table, order).withColumn("_id", ids))
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_block"))
     shifts = blocks.groupBy("_block").agg((rows_so_far - F.max("_id")).alias("_shift"))
     return blocks.join(F.broadcast(shifts), "_block").select(

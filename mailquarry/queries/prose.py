@@ -43,7 +43,8 @@ texts AS (
 
 ARCHIVE_SENTENCES = f"""
 texts AS (
-    SELECT uuid AS id, body AS text FROM mail_records WHERE regexp_matches(body, '{sql.NON_SPACE}')),
+    SELECT uuid AS id, body AS text
+    FROM mail_records WHERE regexp_matches(body, '{sql.NON_SPACE}')),
 {_SPLIT}"""
 
 

@@ -6,6 +6,7 @@ the table, a job may read the table that it is rewriting, a job stopped midway l
 table in force, and nothing at a caller's location is ever deleted.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,20 @@ def publish(
     return folder
 
 
+def append(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet folder.
+
+    Each write is staged under its own attempt number. With the default one, it would also publish
+    the files that a crashed write had staged.
+    """
+    (
+        rows.write.mode("append")
+        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
+
+
 def load(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the current version of a stored table, or plain Parquet files at ``location``."""
     reader = spark.read.schema(schema) if schema else spark.read

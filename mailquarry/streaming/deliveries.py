@@ -20,7 +20,9 @@ from mailquarry.streaming.sinks import append_deliveries
 _ALERT_SCHEMA = "arrival_id BIGINT, uuid STRING, sender STRING, summary STRING"
 
 
-def start_ingest(deliveries: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    deliveries: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Store arriving mail, with all its columns, in one folder per arrival date."""
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -37,7 +37,7 @@ class RunningTotals:
         if folder is None:
             store.publish(rows, location)
         elif (batch_id + 1) % self.compact_every:
-            rows.write.mode("append").parquet(folder)
+            store.append(rows, folder)
         else:
             earlier = self._parts(spark, folder).where(F.col("batch_id") < batch_id)
             store.publish(self._tagged(self._fold(earlier), batch_id - 1).union(rows), location)
@@ -81,6 +81,6 @@ def append_deliveries(deliveries: DataFrame, location: str) -> None:
             stored = spark.read.schema("arrival_id BIGINT").parquet(*paths)
             new = fresh.join(stored, "arrival_id", "anti")
         by_day = new.repartitionByRange("arrived_on", "arrival_id")
-        by_day.write.mode("append").partitionBy("arrived_on").parquet(location)
+        store.append(by_day, location, partition_by=["arrived_on"])
     finally:
         fresh.unpersist()

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the hour, so that any reliance on the session's zone shows.
@@ -55,7 +55,8 @@ def empty_archive(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def as_on_a_cluster(spark):
     """No table is broadcast and no shuffle is merged into one task, however small it is."""
-    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    no_merging = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCAST | no_merging):
         yield
 
 

@@ -78,8 +78,9 @@ def test_number_rows_has_no_gaps_and_splits_equal_rows(skewed, as_on_a_cluster):
 
 def test_running_aggregates_carry_across_blocks(spark, as_on_a_cluster):
     chance = random.Random(1)
+    pick = chance.choice
     data = [
-        (chance.choice(["hot", "hot", f"g{i % 40}"]), i, chance.choice([None, chance.randrange(99)]))
+        (pick(["hot", "hot", f"g{i % 40}"]), i, pick([None, chance.randrange(99)]))
         for i in range(4000)
     ]
     table = frame(spark, "key STRING, place INT, value LONG", data)

@@ -31,7 +31,8 @@ def output(tmp_path):
 
 
 def whole_rows(table):
-    return rows(table.withColumn("mail_fields", F.to_json(F.sort_array(F.map_entries("mail_fields")))))
+    fields = F.to_json(F.sort_array(F.map_entries("mail_fields")))
+    return rows(table.withColumn("mail_fields", fields))
 
 
 def fail_midway(spark, location):
@@ -148,7 +149,7 @@ def test_the_folder_report_is_one_file(spark, mail_location, output):
 
 @pytest.fixture
 def portions(spark, tmp_path):
-    """The awkward deliveries in two files, newer versions mostly first, and the first file again."""
+    """The awkward deliveries in two files, newer versions mostly first, and the first again."""
     deliveries = awkward.TABLES["mail_arrivals"]
     first = write_parquet(tmp_path / "1.parquet", SCHEMAS["mail_arrivals"], deliveries[::2])
     second = write_parquet(tmp_path / "2.parquet", SCHEMAS["mail_arrivals"], deliveries[1::2])

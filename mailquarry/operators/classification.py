@@ -52,12 +52,13 @@ class Classifier:
         )
         return cls(materialize(evidence), labels.drop("size"))
 
-    def predict(self, messages: DataFrame, id_column: str) -> DataFrame:
-        """Add the ``predicted`` label of each ``body``, or null for a null body.
+    def predict(self, mail: DataFrame, *columns: str, id_column: str = "uuid") -> DataFrame:
+        """The id, the given columns and the ``predicted`` label of every distinct message.
 
-        A body with no known token gets the most common label. Ids must be unique.
+        A body with no known token gets the most common label, and a null body none.
         """
-        held = messages.select(id_column, F.explode(_distinct_tokens()).alias("term"))
+        bodies = distinct_messages(mail, "body", id_column=id_column)
+        held = bodies.select(id_column, F.explode(_distinct_tokens()).alias("term"))
         support = (
             lookup_join(held, self.evidence, ["term"], census=self.evidence.select("term", "df"))
             .groupBy(id_column, "label")
@@ -70,10 +71,11 @@ class Classifier:
         )
         most_common = self.labels.agg(_best_label(F.col("prior"))).scalar()
         predicted = F.when(F.col("has_body"), F.coalesce("predicted", most_common))
+        flagged = mail.withColumn("has_body", F.col("body").isNotNull())
         return (
-            messages.withColumn("has_body", F.col("body").isNotNull())
+            distinct_messages(flagged, "has_body", *columns, id_column=id_column)
             .join(best, id_column, "left")
-            .select(*messages.columns, predicted.alias("predicted"))
+            .select(id_column, *columns, predicted.alias("predicted"))
         )
 
 
@@ -100,11 +102,10 @@ def label_deliveries(
     """
     classifier = Classifier.train(examples.select(label.alias("label"), "body"))
     labelled = deliveries.withColumn("label", label)
-    fresh = distinct_messages(labelled, "uuid", "label", "body", id_column="arrival_id")
     delivered_ids = materialize(deliveries.select("uuid").distinct())
     archived = lookup_join(mail.select("uuid"), delivered_ids, ["uuid"], "semi")
 
-    result = classifier.predict(fresh, "arrival_id")
+    result = classifier.predict(labelled, "uuid", "label", id_column="arrival_id")
     for flag, key, table in (
         ("is_archived", "uuid", materialize(archived.distinct())),
         ("is_known", "label", classifier.labels),

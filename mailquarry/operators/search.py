@@ -6,7 +6,7 @@ A *hit* is a message whose summary holds every search term; having them in the b
 
 import functools
 import operator
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,11 @@ class HitSpan:
         return (millis > first) & (millis < last)
 
 
+def mentioning(mail: DataFrame, terms: Collection[str]) -> DataFrame:
+    """The mail whose body contains all the terms anywhere. No other mail can be a hit."""
+    return mail.where(_all(F.lower("body").contains(term) for term in _lowered(terms)))
+
+
 def matching(summarised: DataFrame, terms: Collection[str]) -> DataFrame:
     """The rows whose ``summary`` list holds all the terms."""
     return summarised.where(_all(F.array_contains("summary", term) for term in _lowered(terms)))
@@ -53,18 +58,15 @@ def find_hits(
     *columns: str,
     id_column: str = "uuid",
 ) -> DataFrame:
-    """One row per hit: its id, the given columns and its ``summary``.
-
-    Only a body that contains the terms can have them in its summary, so no other is scored.
-    """
-    scores = tfidf.score(_mentioning(mail, terms), weights, *columns, id_column=id_column)
+    """One row per hit: its id, the given columns and its ``summary``. Only mentions are scored."""
+    scores = tfidf.score(mentioning(mail, terms), weights, *columns, id_column=id_column)
     return matching(summaries(scores, id_column), terms)
 
 
 def hits_with_mail(mail: DataFrame, weights: DataFrame, terms: Collection[str]) -> DataFrame:
     """Every record of a hit, copies included, with its ``summary``."""
     hits = materialize(find_hits(mail, weights, terms))
-    return lookup_join(_mentioning(mail, terms), hits, ["uuid"])
+    return lookup_join(mentioning(mail, terms), hits, ["uuid"])
 
 
 def measure_hits(hits: DataFrame, *keys: str) -> DataFrame:
@@ -129,7 +131,7 @@ def similar_to_hits(
     mail: DataFrame, weights: DataFrame, terms: Collection[str], n: int = 100
 ) -> DataFrame:
     """The ``n`` other messages with the highest positive ``cosine`` to the sum of the hits."""
-    mentions = materialize(tfidf.score(_mentioning(mail, terms), weights))
+    mentions = materialize(tfidf.score(mentioning(mail, terms), weights))
     hits = materialize(matching(summaries(mentions), terms).select("uuid"))
     profile = materialize(
         lookup_join(mentions, hits, ["uuid"], "semi")
@@ -149,14 +151,11 @@ def similar_to_hits(
     return top_rows(others, [best_first("cosine"), "uuid"], n)
 
 
-def _mentioning(mail: DataFrame, terms: Collection[str]) -> DataFrame:
-    return mail.where(_all(F.lower("body").contains(term) for term in _lowered(terms)))
-
-
 def _lowered(terms: Collection[str]) -> list[str]:
     if isinstance(terms, str) or not terms:
         raise ValueError("A search needs a list of at least one term")
     return sorted({term.lower() for term in terms})
 
 
-_all = functools.partial(functools.reduce, operator.and_)
+def _all(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.and_, conditions)

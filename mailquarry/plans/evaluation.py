@@ -1,4 +1,7 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Control over how often an expensive expression or table is computed."""
+
+import contextlib
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +14,15 @@ def with_computed(table: DataFrame, name: str, value: Column) -> DataFrame:
     between. So the value is passed through a generator of one row.
     """
     return table.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+@contextlib.contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block. Lost parts are computed again.
+
+    For streams, where a checkpoint for every batch would pile up.
+    """
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

@@ -54,7 +54,7 @@ def split_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys)
-    n = max(MAX_HOT_KEYS, broadcast_limit(lookup) // (_BYTES_PER_COLUMN * len(lookup.columns)))
+    n = _broadcast_rows(lookup)
     is_common = F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / n
     common = F.broadcast(lookup.where(is_common))
     rest = rows.join(common, keys, "anti").join(lookup.where(~is_common).hint("merge"), keys)
@@ -63,6 +63,20 @@ def split_join(
     return rows.join(common, keys).union(rest)
 
 
+def narrow_to(lookup: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Cut a large stored ``lookup`` down to the ``wanted`` keys, if a count shows them to be few.
+
+    A job that joins a few rows to the lookup again and again then only scans it each time, instead
+    of shuffling it. In every other case the lookup is returned whole.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    keys = wanted.distinct()
+    if keys.count() > _broadcast_rows(keys):
+        return lookup
+    return lookup.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def repeated_join(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """For loops: a function that inner-joins a stored ``table`` to a table with unique keys.
 
@@ -103,6 +117,11 @@ def salted_join(
     )
 
 
+def _broadcast_rows(table: DataFrame) -> int:
+    """How many rows of a table of short keys and numbers may be broadcast."""
+    return max(MAX_HOT_KEYS, broadcast_limit(table) // (_BYTES_PER_COLUMN * len(table.columns)))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows but, unlike a random one, is the same when a task is retried.
 

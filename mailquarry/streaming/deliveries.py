@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailquarry.operators import keywords, search, tfidf
+from mailquarry.plans.joins import narrow_to
 from mailquarry.sources import store
 from mailquarry.sources.files import child, exists
 from mailquarry.sources.tables import SCHEMAS
@@ -53,8 +54,10 @@ def start_keyword_alerts(
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         weights = store.load(batch.sparkSession, frozen, tfidf.WEIGHTS_SCHEMA)
+        used = search.mentioning(batch, terms).select(tfidf.each_distinct_token())
+        columns = ("arrived_on", "uuid", "sender")
         hits = search.find_hits(
-            batch, weights, terms, "arrived_on", "uuid", "sender", id_column="arrival_id"
+            batch, narrow_to(weights, used), terms, *columns, id_column="arrival_id"
         )
         append_deliveries(keywords.as_text(hits), child(location, "alerts"))
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailquarry.plans.evaluation import cached
+from mailquarry.plans.joins import narrow_to
 from mailquarry.sources import files, store
 
 
@@ -70,17 +72,13 @@ def append_deliveries(deliveries: DataFrame, location: str) -> None:
     are all that has to be checked, however late a copy comes, and the stream keeps no state.
     """
     spark = deliveries.sparkSession
-    fresh = deliveries.dropDuplicates(["arrival_id"]).persist()
-    try:
-        days = fresh.agg(F.collect_set(F.col("arrived_on").cast("string"))).first()[0]
+    with cached(deliveries.dropDuplicates(["arrival_id"])) as new:
+        days = new.agg(F.collect_set(F.col("arrived_on").cast("string"))).first()[0]
         touched = {f"arrived_on={day}" for day in days}
         folders = touched.intersection(files.names(spark, location, "arrived_on=*"))
-        new = fresh
         if folders:
             paths = (files.child(location, folder) for folder in folders)
             stored = spark.read.schema("arrival_id BIGINT").parquet(*paths)
-            new = fresh.join(stored, "arrival_id", "anti")
+            new = new.join(narrow_to(stored, new.select("arrival_id")), "arrival_id", "anti")
         by_day = new.repartitionByRange("arrived_on", "arrival_id")
         store.append(by_day, location, partition_by=["arrived_on"])
-    finally:
-        fresh.unpersist()

@@ -15,6 +15,8 @@ from mailquarry.functions.calendar import DAY_MILLIS, date_of, day_name, epoch_m
 from mailquarry.functions.fields import sent_at
 from mailquarry.operators import corpus, folders, trigrams
 from mailquarry.operators.senders import sending_period
+from mailquarry.plans.evaluation import cached
+from mailquarry.plans.joins import narrow_to
 from mailquarry.sources import store
 from mailquarry.sources.files import child
 from mailquarry.sources.json_lines import parse_json_mail
@@ -83,11 +85,13 @@ def start_folder_counts(
     opening = folders.folder_counts(store.load(spark, archived, schema))
     FOLDER_COUNTS.initialize(location, opening.withColumn("new_folders", F.lit(0)))
 
-    def count(batch: DataFrame) -> DataFrame:
-        new = batch.join(store.load(batch.sparkSession, archived, schema), folders.FOLDER, "anti")
-        return folders.folder_counts(new).withColumn("new_folders", F.col("folder_count"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as first_sightings:
+            known = narrow_to(store.load(batch.sparkSession, archived, schema), first_sightings)
+            new = folders.folder_counts(first_sightings.join(known, folders.FOLDER, "anti"))
+            FOLDER_COUNTS.add(location, new.withColumn("new_folders", new.folder_count), batch_id)
 
-    return _keep(FOLDER_COUNTS, folders.user_folders(deliveries), count, location, interval)
+    return start(folders.user_folders(deliveries), location, write_batch, interval)
 
 
 def start_trigram_counts(

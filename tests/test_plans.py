@@ -62,6 +62,12 @@ def test_a_split_join_shuffles_only_the_rare_keys(skewed, as_on_a_cluster):
     assert largest_partition_share(joined) < 0.1
 
 
+def test_a_large_lookup_is_narrowed_only_by_few_keys(spark, skewed, as_on_a_cluster):
+    lookup = spark.range(30_000).toDF("key")
+    assert rows(joins.narrow_to(lookup, skewed.where("key < 5"))) == [(0,), (2,), (4,)]
+    assert joins.narrow_to(lookup, skewed) is lookup
+
+
 def test_hot_keys_and_null_keys_are_split_over_tasks(spark, skewed, as_on_a_cluster):
     lookup = spark.range(30_000).toDF("key")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):

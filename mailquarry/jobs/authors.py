@@ -9,7 +9,8 @@ from mailquarry.plans.sizing import spread
 from mailquarry.sources import store
 from mailquarry.sources.json_lines import parse_json_mail
 from mailquarry.sources.mail import read_json_lines, read_mail
-from mailquarry.sources.tables import SCHEMAS, read_checked
+from mailquarry.sources.tables import SCHEMAS, read_checked, require_fields
+from mailquarry.streaming.totals import TRIGRAM_COUNTS
 
 
 def sentences_from_records(
@@ -59,8 +60,10 @@ def train_from_json(
 
 
 def read_model(spark: SparkSession, model_location: str) -> DataFrame:
-    """A stored ``(w1, w2, w3, n)`` model."""
-    return store.load(spark, model_location, trigrams.MODEL_SCHEMA)
+    """The ``(w1, w2, w3, n)`` model that a training job or a stream has stored."""
+    stored = store.load(spark, model_location)
+    require_fields(stored, [*trigrams.TRIGRAM, "n"], model_location)
+    return TRIGRAM_COUNTS.read(spark, model_location) if "batch_id" in stored.columns else stored
 
 
 def train_owners(

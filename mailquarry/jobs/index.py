@@ -34,7 +34,7 @@ def build_scores(
 
 def read_scores(spark: SparkSession, scores_location: str) -> DataFrame:
     """The stored ``(uuid, term, tfidf)`` scores."""
-    return store.load(spark, scores_location, tfidf.SCORES_SCHEMA)
+    return read_checked(spark, scores_location, tfidf.SCORES_SCHEMA)
 
 
 def search_scores(spark: SparkSession, scores_location: str, terms: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that follow a folder of arriving Parquet files.
+"""Jobs that follow a folder of arriving files.
 
 With an ``interval`` such as "1 minute" a job runs until it is stopped. Without one it catches up
 with the folder and returns. Either way it resumes from what ``output_location`` holds.
@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailquarry.sources.mail import read_mail
 from mailquarry.sources.tables import SCHEMAS
 from mailquarry.streaming import deliveries, totals
-from mailquarry.streaming.files import read_stream
-
-# A backlog is worked off in batches of this many files, so that a failure loses little work.
-FILES_PER_BATCH = 1000
+from mailquarry.streaming.files import stream_json_lines, stream_parquet
 
 
 def follow_mail(
@@ -79,13 +76,22 @@ def follow_author(
     signature: str,
     output_location: str,
     interval: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Keep training an author's trigram model as JSON mail lines arrive."""
-    lines = read_stream(spark, lines_location, SCHEMAS["mail_json"], FILES_PER_BATCH)
+    """Keep training an author's trigram model as JSON mail lines arrive.
+
+    The format is "parquet" for tables of lines, or "json" for plain or gzipped JSON-lines files.
+    """
+    if file_format == "json":
+        lines = stream_json_lines(spark, lines_location)
+    elif file_format == "parquet":
+        lines = stream_parquet(spark, lines_location, SCHEMAS["mail_json"])
+    else:
+        raise ValueError(f"Unknown file format {file_format!r}")
     query = totals.start_trigram_counts(lines, sender_prefix, signature, output_location, interval)
     query.awaitTermination()
     return totals.TRIGRAM_COUNTS.read(spark, output_location)
 
 
 def _arrivals(spark: SparkSession, location: str) -> DataFrame:
-    return read_stream(spark, location, SCHEMAS["mail_arrivals"], FILES_PER_BATCH)
+    return stream_parquet(spark, location, SCHEMAS["mail_arrivals"])

@@ -26,16 +26,15 @@ def choose_features(terms: DataFrame, n: int = MAX_FEATURES) -> DataFrame:
     return F.broadcast(materialize(common.select("term", (F.col("rank") - 1).alias("feature"))))
 
 
-def sparse_vector(value: Column, size: int, length: Column | None = None) -> Column:
-    """Aggregate: each ``feature``'s value, divided by any ``length``, as MLlib stores a vector."""
+def sparse_vector(value: Column, size: int) -> Column:
+    """Aggregate: each ``feature``'s value in the layout in which MLlib stores a vector."""
     cell = F.when(F.col("feature").isNotNull(), F.struct("feature", value.alias("value")))
     cells = F.sort_array(F.collect_list(cell))
-    values = cells["value"] if length is None else F.transform(cells["value"], lambda x: x / length)
     return F.struct(
         F.lit(0).cast("byte").alias("type"),
         F.lit(size).alias("size"),
         cells["feature"].alias("indices"),
-        values.alias("values"),
+        cells["value"].alias("values"),
     ).alias("features")
 
 

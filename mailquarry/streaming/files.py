@@ -1,25 +1,24 @@
-"""Reading a growing folder of Parquet files as a stream, and running a stream batch by batch."""
+"""Reading a growing folder of files as a stream, and running a stream batch by batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from mailquarry.sources import files
 
+# A backlog is worked off in batches of this many files, so that a failure loses little work.
+FILES_PER_BATCH = 1000
 
-def read_stream(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of a folder, or a single file, at most so many per batch."""
-    if files.is_file(spark, location):
-        # The file source takes a folder or a pattern, so name the file by a pattern.
-        folder, slash, name = location.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+
+def stream_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, or a single file."""
+    return _reader(spark).schema(schema).parquet(_streamable(spark, location))
+
+
+def stream_json_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Stream plain or gzipped JSON-lines files as ``json_text``."""
+    return _reader(spark).text(_streamable(spark, location), lineSep="\n").toDF("json_text")
 
 
 def start(
@@ -40,3 +39,15 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+
+
+def _streamable(spark: SparkSession, location: str) -> str:
+    """The file source takes a folder or a pattern, so a single file is named by a pattern."""
+    if not files.is_file(spark, location):
+        return location
+    folder, slash, name = location.rpartition("/")
+    return f"{folder}{slash}{{{name}}}"

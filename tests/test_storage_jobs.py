@@ -94,6 +94,12 @@ def test_parquet_mail_that_lacks_a_column_is_refused(spark, tmp_path):
         read_mail(spark, location)
 
 
+@pytest.mark.parametrize("read", [authors.read_model, index.read_scores])
+def test_another_table_is_not_mistaken_for_a_model_or_scores(spark, mail_location, read):
+    with pytest.raises(MissingFieldsError):
+        read(spark, mail_location)
+
+
 def test_gzipped_json_is_loaded_with_a_quarantine(spark, tmp_path, output):
     # Made-up lines, some deliberately broken.
     good = json.dumps({"headers": {"From": AUTHOR}, "payload": "Thé end is near.\nUlvan"})

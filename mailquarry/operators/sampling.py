@@ -33,7 +33,7 @@ def weighted_draws(requests: DataFrame, items: DataFrame) -> DataFrame:
     )
 
     draw = F.when((F.col("draw") >= 0) & (F.col("draw") < 1), F.col("draw"))
-    targets = lookup_join(requests, totals, ["list_id"], "left").select(
+    targets = lookup_join(requests, totals, ["list_id"], "left", row_id="draw_id").select(
         "list_id", (draw * F.col("total").cast("double")).alias("place"), "draw_id"
     )
     valid = F.col("place").isNotNull()

@@ -24,7 +24,8 @@ def line_words(mail: DataFrame) -> DataFrame:
 def remove_stop_words(mail: DataFrame, stop_words: Collection[str] = SMALL_WORDS) -> DataFrame:
     """Each body's lower-cased words without the stop words, and how many were kept and removed."""
     stops = [word.lower() for word in stop_words]
-    lowered = F.transform(words("body"), lambda word: F.lower(word))
+    # Other characters go first, because a few of them have an ASCII letter as their lower case.
+    lowered = words(F.lower(F.regexp_replace("body", r"\P{ASCII}", " ")))
     return (
         spread(mail.select("uuid", "body"))
         .select("uuid", lowered.alias("words"))

@@ -33,7 +33,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         ahead = table.toDF("target", "further", "more", "arrived")
         moving = table.where("NOT done")
         for _ in range(_JUMPS_PER_PASS):
-            moving = lookup_join(moving, ahead, ["target"]).selectExpr(
+            moving = lookup_join(moving, ahead, ["target"], row_id="node").selectExpr(
                 "node", "further AS target", "distance + more AS distance", "arrived AS done"
             )
         table = materialize(table.where("done").union(moving))
@@ -54,7 +54,8 @@ def trace_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
     on_path, reach = F.col("place").isNotNull(), 1
     while not table.where(F.col("place") == reach - 1).isEmpty():
         jumps = table.where(~on_path).selectExpr("start AS node", "node AS ahead")
-        moved = lookup_join(table, jumps, ["node"]).select("start", F.col("place") + reach, "ahead")
+        moved = lookup_join(table, jumps, ["node"], row_id="start")
+        moved = moved.select("start", F.col("place") + reach, "ahead")
         table = materialize(table.where(on_path).union(moved))
         reach *= 2
     return table.where(on_path)
@@ -91,7 +92,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _jump_ahead(leaders: DataFrame) -> DataFrame:
     ahead = leaders.toDF("leader", "further")
     for _ in range(_JUMPS_PER_PASS):
-        leaders = lookup_join(leaders, ahead, ["leader"]).selectExpr("a", "further AS leader")
+        jumped = lookup_join(leaders, ahead, ["leader"], row_id="a")
+        leaders = jumped.selectExpr("a", "further AS leader")
     return materialize(leaders)
 
 

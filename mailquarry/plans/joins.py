@@ -1,9 +1,8 @@
 """Joins of many rows to a lookup table that stay balanced when a few keys hold most rows."""
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.plans.sizing import broadcast_limit, fits_broadcast
@@ -23,17 +22,19 @@ def lookup_join(
     how: str = "inner",
     *,
     census: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored or materialized ``lookup``: inner, left, semi or anti.
 
     A lookup within the broadcast threshold is broadcast. A larger one is joined by shuffle, with
     the hot keys of ``rows`` salted. Finding those takes a pass over ``rows``, unless the caller has
     a ``census``: the key columns, followed by a column that tells how many rows hold each key.
+    For ``row_id``, see ``salted_join``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows.select(*keys, F.lit(1)) if census is None else census)
-    return salted_join(rows, lookup, keys, hot, how)
+    return salted_join(rows, lookup, keys, hot, how, row_id)
 
 
 def split_join(
@@ -99,16 +100,27 @@ def hot_keys(census: DataFrame) -> list[int]:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Join with each hot key split over many tasks, every one of which gets its lookup rows."""
+    """Join with each hot key split over many tasks, every one of which gets its lookup rows.
+
+    The salt is the partition that a row comes from. That separates even exact copies and, unlike a
+    random number, is the same when a task is retried. Rows that pass through join after join also
+    need a ``row_id`` column, or pieces that have once met in a task would stay together.
+    """
     # Without the hint, Spark may broadcast exploded rows, whose size it underestimates.
     lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    row_salt = F.when(is_hot, F.pmod(_row_hash(rows), salts)).otherwise(0)
+    scatter = F.spark_partition_id() + (F.hash(row_id) % salts if row_id else 0)
+    row_salt = F.when(is_hot, F.pmod(scatter, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", row_salt)
@@ -120,13 +132,3 @@ def salted_join(
 def _broadcast_rows(table: DataFrame) -> int:
     """How many rows of a table of short keys and numbers may be broadcast."""
     return max(MAX_HOT_KEYS, broadcast_limit(table) // (_BYTES_PER_COLUMN * len(table.columns)))
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows but, unlike a random one, is the same when a task is retried.
-
-    The source partition separates exact copies. Maps cannot be hashed, and the last bits of a
-    floating-point sum can differ between attempts, so such columns are left out.
-    """
-    stable = [name for name, kind in rows.dtypes if not re.search("map<|float|double", kind)]
-    return F.hash(F.struct(*stable)).cast("long") + F.spark_partition_id()

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailquarry.jobs import archive, authors, index, streams
+from mailquarry.jobs import archive, authors, index, learning, streams
 from mailquarry.queries.catalog import all_queries
 from mailquarry.session import build_session
 from mailquarry.sources import store
@@ -41,6 +41,8 @@ COMMANDS: dict[str, Callable] = {
     "build-index": index.build_index,
     "refresh-index": index.refresh_index,
     "digest": digest,
+    "rank-searches": index.rank_searches,
+    "suggest-spellings": index.suggest_spellings,
     "sentences-from-records": authors.sentences_from_records,
     "sentences-from-json": authors.sentences_from_json,
     "train-from-records": authors.train_from_records,
@@ -49,6 +51,11 @@ COMMANDS: dict[str, Callable] = {
     "generate-random": authors.generate_random,
     "generate-greedy": authors.generate_greedy,
     "score-sentences": authors.score_sentences,
+    "learn-authors": learning.learn_authors,
+    "learn-folders": learning.learn_folders,
+    "label-mail": learning.label_mail,
+    "find-clusters": learning.find_clusters,
+    "find-topics": learning.find_topics,
     "follow-mail": streams.follow_mail,
     "follow-keywords": streams.follow_keywords,
     "follow-senders": streams.follow_senders,

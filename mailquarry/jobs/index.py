@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailquarry.operators import keywords, search, tfidf, versions
+from mailquarry.operators import bulk_search, keywords, search, spelling, tfidf, versions
 from mailquarry.sources import store
 from mailquarry.sources.mail import read_mail
 from mailquarry.sources.tables import SCHEMAS, read_checked
@@ -87,6 +87,25 @@ def first_day_digest(
     return Digest(span, keywords.as_text(rows))
 
 
+def rank_searches(
+    spark: SparkSession, mail_location: str, requests_location: str, results: int = 10
+) -> DataFrame:
+    """Find the best messages for every search request."""
+    mail = read_mail(spark, mail_location)
+    requests = read_checked(spark, requests_location, SCHEMAS["search_requests"])
+    weights = tfidf.fit_weights(mail)
+    return bulk_search.ranked_search(requests, tfidf.score(mail, weights), weights, results)
+
+
+def suggest_spellings(
+    spark: SparkSession, mail_location: str, probes_location: str, max_edits: int = 2
+) -> DataFrame:
+    """Suggest the nearest term of the archive's vocabulary for every probe word."""
+    probes = read_checked(spark, probes_location, SCHEMAS["term_probes"])
+    vocabulary = tfidf.vocabulary(tfidf.fit_weights(read_mail(spark, mail_location)))
+    return spelling.suggest_spellings(probes, vocabulary, max_edits)
+
+
 def _score_index(
     spark: SparkSession, index_location: str, scores_location: str, stop_words: Sequence[str]
 ) -> str:

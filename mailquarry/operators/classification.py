@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.functions.fields import folder_name
-from mailquarry.functions.lists import with_highest
 from mailquarry.functions.text import tokens
 from mailquarry.operators.records import distinct_messages
 from mailquarry.operators.senders import top_senders
@@ -22,6 +21,8 @@ from mailquarry.plans.sizing import spread
 # The share of a label's token frequencies that is taken from all labels together.
 SMOOTHING = 0.7
 
+CLASSIFIER_SCHEMA = "term STRING, label STRING, weight BIGINT, df BIGINT"
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -52,10 +53,22 @@ class Classifier:
         )
         return cls(materialize(evidence), labels.drop("size"))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Classifier":
+        """The classifier that ``as_table`` gave."""
+        priors = table.where(F.col("term").isNull()).selectExpr("label", "weight AS prior")
+        return cls(table.dropna(subset="term"), materialize(priors))
+
+    def as_table(self) -> DataFrame:
+        """The whole classifier as one table to store. A prior is the weight of no term."""
+        priors = self.labels.withColumnRenamed("prior", "weight")
+        return self.evidence.unionByName(priors, allowMissingColumns=True)
+
     def predict(self, mail: DataFrame, *columns: str, id_column: str = "uuid") -> DataFrame:
         """The id, the given columns and the ``predicted`` label of every distinct message.
 
-        A body with no known token gets the most common label, and a null body none.
+        Only labels that some token supports compete. A body with no known token gets the most
+        common label, and a null body none.
         """
         bodies = distinct_messages(mail, "body", id_column=id_column)
         held = bodies.select(id_column, F.explode(_distinct_tokens()).alias("term"))
@@ -67,10 +80,10 @@ class Classifier:
         best = (
             lookup_join(support, self.labels, ["label"], census=self.evidence.select("label", "df"))
             .groupBy(id_column)
-            .agg(_best_label(F.col("prior") + F.col("support")).alias("predicted"))
+            .agg(_best(F.col("prior") + F.col("support")).alias("best"))
         )
-        most_common = self.labels.agg(_best_label(F.col("prior"))).scalar()
-        predicted = F.when(F.col("has_body"), F.coalesce("predicted", most_common))
+        most_common = self.labels.agg(_best(F.col("prior"))).scalar()
+        predicted = F.when(F.col("has_body"), F.coalesce("best", most_common)["label"])
         flagged = mail.withColumn("has_body", F.col("body").isNotNull())
         return (
             distinct_messages(flagged, "has_body", *columns, id_column=id_column)
@@ -79,28 +92,27 @@ class Classifier:
         )
 
 
-def attribute_authors(mail: DataFrame, deliveries: DataFrame, authors: int = 5) -> DataFrame:
-    """``label_deliveries`` with the archive's most active senders as labels."""
+def learn_authors(mail: DataFrame, authors: int = 5) -> Classifier:
+    """A classifier whose labels are the archive's most active senders."""
     active = F.broadcast(materialize(top_senders(mail, authors)))
-    known = spread(mail).join(active, "sender", "semi")
-    return label_deliveries(known, mail, deliveries, F.col("sender"))
+    examples = spread(mail).join(active, "sender", "semi")
+    return Classifier.train(examples.select(F.col("sender").alias("label"), "body"))
 
 
-def suggest_folders(mail: DataFrame, deliveries: DataFrame, prefix: str = "projects/") -> DataFrame:
-    """``label_deliveries`` with the archive's folders that start with ``prefix`` as labels."""
-    known = spread(mail.where(folder_name().startswith(prefix)))
-    return label_deliveries(known, mail, deliveries, folder_name())
+def learn_folders(mail: DataFrame, prefix: str = "projects/") -> Classifier:
+    """A classifier whose labels are the archive's folder names that start with ``prefix``."""
+    examples = spread(mail.where(folder_name().startswith(prefix)))
+    return Classifier.train(examples.select(folder_name().alias("label"), "body"))
 
 
 def label_deliveries(
-    examples: DataFrame, mail: DataFrame, deliveries: DataFrame, label: Column
+    classifier: Classifier, mail: DataFrame, deliveries: DataFrame, label: Column
 ) -> DataFrame:
-    """Train on archived ``examples`` and label each distinct delivery.
+    """Label each distinct delivery, beside its true ``label``.
 
-    Returns its ``arrival_id``, true ``label``, ``predicted`` label, and ``held_out``: whether it is
-    a fair test, because it has a body and a known label and is not in the archive ``mail``.
+    Returns ``(arrival_id, label, held_out, predicted)``. A held-out delivery is a fair test: it has
+    a body and a known label, and is not in the ``mail`` that the classifier learnt from.
     """
-    classifier = Classifier.train(examples.select(label.alias("label"), "body"))
     labelled = deliveries.withColumn("label", label)
     delivered_ids = materialize(deliveries.select("uuid").distinct())
     archived = lookup_join(mail.select("uuid"), delivered_ids, ["uuid"], "semi")
@@ -125,5 +137,6 @@ def _fixed_point(value: Column) -> Column:
     return F.rint(value * 1e6).cast("long")
 
 
-def _best_label(score: Column) -> Column:
-    return with_highest("label", score, "label")
+def _best(score: Column) -> Column:
+    """Aggregate: the ``label`` with the highest score, in a struct that is smaller if better."""
+    return F.min(F.struct((-score).alias("cost"), "label"))

@@ -65,8 +65,8 @@ def find_hits(
 
 def hits_with_mail(mail: DataFrame, weights: DataFrame, terms: Collection[str]) -> DataFrame:
     """Every record of a hit, copies included, with its ``summary``."""
-    hits = materialize(find_hits(mail, weights, terms))
-    return lookup_join(mentioning(mail, terms), hits, ["uuid"])
+    mentions = materialize(mentioning(mail, terms))
+    return lookup_join(mentions, materialize(find_hits(mentions, weights, terms)), ["uuid"])
 
 
 def measure_hits(hits: DataFrame, *keys: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.jobs import archive
 from mailquarry.operators import folders, statistics
-from mailquarry.plans.checkpoints import scratch_location
+from mailquarry.plans.checkpoints import materialize, scratch_location
 from mailquarry.queries.sql_fragments import FOLDER_NAME, USER_NAME
 from mailquarry.sources.tables import read_table, table_location
 
@@ -68,8 +68,9 @@ GROUP BY ALL
 
 def top_filer_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders, in order, of whoever keeps the most."""
-    top_filers = folders.users_with_folder_count(_folder_counts(spark, data_dir))
-    listed = folders.list_folders(_user_folders(spark, data_dir), top_filers)
+    pairs = materialize(_user_folders(spark, data_dir))
+    top_filers = folders.users_with_folder_count(folders.folder_counts(pairs))
+    listed = folders.list_folders(pairs, top_filers)
     return listed.select("user_name", "folder_name", "pos", "folder_count")
 
 

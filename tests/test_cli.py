@@ -1,9 +1,11 @@
 import pytest
 
 from mailquarry import cli
+from mailquarry.operators.classification import learn_authors
 from mailquarry.queries.parameters import AUTHOR, AUTHOR_PREFIX, SIGNATURE
 from mailquarry.sources import store
 from mailquarry.sources.tables import table_location
+from tests.support import rows
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -27,6 +29,30 @@ def test_train_then_generate_and_score(spark, awkward_archive, tmp_path):
     assert store.load(spark, scored).count() == 10
 
 
+def test_a_stored_classifier_labels_mail_like_a_fresh_one(spark, awkward_archive, tmp_path):
+    classifier, labelled = str(tmp_path / "classifier"), str(tmp_path / "labelled")
+    location = table_location(awkward_archive, "mail_records")
+    cli.main(["learn-authors", location, classifier, "--authors", "3"])
+    cli.main(["label-mail", classifier, location, "--save", labelled])
+    mail = spark.read.parquet(location)
+    assert rows(store.load(spark, labelled)) == rows(learn_authors(mail, 3).predict(mail))
+
+
+@pytest.mark.parametrize(
+    ("arguments", "printed"),
+    [
+        ("digest {}/mail_records.parquet fbi investigation --zone Asia/Tokyo", "onlyhere"),
+        ("rank-searches {}/mail_records.parquet {}/search_requests.parquet --results 1", "score"),
+        ("suggest-spellings {}/mail_records.parquet {}/term_probes.parquet", "price"),
+        ("find-clusters {}/mail_records.parquet 3", "cluster_id"),
+        ("find-topics {}/mail_records.parquet 3", "main_topic"),
+    ],
+)
+def test_a_job_prints_its_result(spark, awkward_archive, capsys, arguments, printed):
+    cli.main([argument.format(awkward_archive) for argument in arguments.split()])
+    assert printed in capsys.readouterr().out
+
+
 def test_a_query_prints_its_rows(spark, awkward_archive, capsys):
     cli.main(["query", "top_senders", awkward_archive])
     assert AUTHOR in capsys.readouterr().out

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailquarry.operators import chains, generation, scoring, trigrams
 from mailquarry.plans.checkpoints import materialize
@@ -82,6 +83,13 @@ def test_a_greedy_cycle_stops_at_the_limit_while_the_best_completion_ends(spark)
     assert_same_rows(rows(best), [(0, "", "", "a b", math.log(1 / 3))])
 
 
+def test_a_walk_can_follow_any_step_rule(spark, likes):
+    rarest = materialize(likes.groupBy("w1", "w2").agg(F.min_by("w3", "n").alias("w3")))
+    starts = generation.start_walks(prompts(spark, ("", "I")))
+    walked = generation.walk(starts, rarest, lambda w, m: w.join(m, ["w1", "w2"], "left"), 5)
+    assert rows(walked) == [(0, "", "I", "I like oil.", 2, "end")]
+
+
 def test_the_word_limit_must_be_positive(spark, likes):
     with pytest.raises(ValueError, match="max_words"):
         generation.greedy_sentences(prompts(spark, ("", "")), likes, max_words=0)

@@ -30,7 +30,9 @@ def test_only_needed_columns_are_read(spark, tiny_archive, as_on_a_cluster, quer
     assert set(re.findall(r"(\w+):", " ".join(schemas))) == columns
 
 
-def test_the_author_and_the_span_are_pushed_to_the_scan(spark, tiny_archive):
+def test_the_author_and_the_span_are_pushed_to_the_scan(spark, tiny_archive, monkeypatch):
+    # Without its checkpoint, the plan shows the scan of the archive.
+    monkeypatch.setattr("mailquarry.operators.prose.materialize", lambda table: table)
     sentences = final_plan(prose.author_sentences_avro(spark, tiny_archive))
     assert f"EqualTo(sender,{AUTHOR})" in sentences
     during = final_plan(search.mail_during_span(spark, tiny_archive))

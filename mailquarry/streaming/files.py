@@ -35,6 +35,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", files.child(location, "progress"))
+        .outputMode("update")
         .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()

@@ -7,7 +7,7 @@ stream keeps its table and its progress under one ``location``, and resumes from
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,13 +42,15 @@ def start_sender_counts(
     deliveries: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SENDER_COUNTS``: each sender's distinct messages and first and last sending time."""
-    first_sightings = deliveries.select("sender", "uuid").distinct()
     # A new version of a message is not counted again, but may carry another time.
-    times = deliveries.select("sender", "date_utc_epoch")
-    stream = first_sightings.unionByName(times, allowMissingColumns=True)
+    stream = _sightings(deliveries, ["sender", "uuid"], *sending_period())
 
     def count(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("sender").agg(F.count("uuid").alias("messages"), *sending_period())
+        return batch.groupBy("sender").agg(
+            F.count_if("is_new").alias("messages"),
+            F.min("first_sent").alias("first_sent"),
+            F.max("last_sent").alias("last_sent"),
+        )
 
     return _keep(SENDER_COUNTS, stream, count, location, interval)
 
@@ -57,17 +59,13 @@ def start_daily_volume(
     deliveries: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_VOLUME``: deliveries per UTC sending date, and those over a day late."""
-    stream = (
-        deliveries.withColumn("sent_on", date_of(sent_at()))
-        .select("arrival_id", "arrived_at", "date_utc_epoch", "sent_on")
-        .dropna(subset="sent_on")
-        .dropDuplicates(["arrival_id"])
-    )
+    dated = deliveries.withColumn("sent_on", date_of(sent_at())).dropna(subset="sent_on")
+    late = epoch_micros(F.col("arrived_at")) > (sent_at() + DAY_MILLIS) * 1000
+    stream = _first_sightings(dated.select("arrival_id", "sent_on", late.alias("late")))
 
     def count(batch: DataFrame) -> DataFrame:
-        late = epoch_micros(F.col("arrived_at")) > (sent_at() + DAY_MILLIS) * 1000
         return batch.groupBy("sent_on", day_name("sent_on").alias("day_name")).agg(
-            F.count("*").alias("deliveries"), F.count_if(late).alias("late_deliveries")
+            F.count("*").alias("deliveries"), F.count_if("late").alias("late_deliveries")
         )
 
     return _keep(DAILY_VOLUME, stream, count, location, interval)
@@ -86,12 +84,12 @@ def start_folder_counts(
     FOLDER_COUNTS.initialize(location, opening.withColumn("new_folders", F.lit(0)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as first_sightings:
-            known = narrow_to(store.load(batch.sparkSession, archived, schema), first_sightings)
-            new = folders.folder_counts(first_sightings.join(known, folders.FOLDER, "anti"))
+        with cached(batch) as pairs:
+            known = narrow_to(store.load(batch.sparkSession, archived, schema), pairs)
+            new = folders.folder_counts(pairs.join(known, folders.FOLDER, "anti"))
             FOLDER_COUNTS.add(location, new.withColumn("new_folders", new.folder_count), batch_id)
 
-    return start(folders.user_folders(deliveries), location, write_batch, interval)
+    return start(_first_sightings(folders.filed_mail(deliveries)), location, write_batch, interval)
 
 
 def start_trigram_counts(
@@ -103,6 +101,20 @@ def start_trigram_counts(
     return _keep(TRIGRAM_COUNTS, sentences, trigrams.count_trigrams, location, interval)
 
 
+def _sightings(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Each batch's distinct keys, with the aggregates so far and whether the key ``is_new``.
+
+    Unlike ``dropDuplicates``, an aggregation collapses a hot key's rows before the shuffle.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return timed.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    return _sightings(stream, stream.columns).where("is_new").drop("is_new")
+
+
 def _keep(
     table: RunningTotals,
     stream: DataFrame,

@@ -18,11 +18,11 @@ def distinct_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -
 
 
 def fetch_messages(requests: DataFrame, mail: DataFrame, *columns: str) -> DataFrame:
-    """Answer every request for a ``uuid`` with its ``copies``, 0 if unknown, and the columns."""
+    """Answer every ``(lookup_id, uuid)`` with its ``copies``, 0 if unknown, and the columns."""
     wanted = materialize(requests.select("uuid").dropna().distinct())
     requested = lookup_join(mail.select("uuid", *columns), wanted, ["uuid"], "semi")
     found = materialize(distinct_messages(requested, *columns))
-    return lookup_join(requests, found, ["uuid"], "left").select(
+    return lookup_join(requests, found, ["uuid"], "left", row_id="lookup_id").select(
         *requests.columns, F.coalesce("copies", F.lit(0)).alias("copies"), *columns
     )
 

@@ -35,9 +35,10 @@ def sentence_probability(sentences: DataFrame, model: DataFrame) -> DataFrame:
     Returns ``n_trigrams``, ``n_unseen``, ``probability`` and ``log_probability``. A single unseen
     trigram makes the probability 0 and its logarithm null.
     """
+    trigrams = _trigrams(sentences)
     chances = with_probabilities(model).select(*TRIGRAM, F.log("probability").alias("log_p"))
     sums = (
-        lookup_join(_trigrams(sentences), materialize(chances), TRIGRAM, "left")
+        lookup_join(trigrams, materialize(chances), TRIGRAM, "left", row_id="sentence_id")
         .groupBy("sentence_id")
         .agg(
             F.count("*").cast("int").alias("n_trigrams"),
@@ -60,7 +61,7 @@ def smoothed_scores(sentences: DataFrame, model: DataFrame) -> DataFrame:
     trigrams = _trigrams(sentences)
     chances = _interpolate(materialize(trigrams.select(*TRIGRAM).distinct()), model)
     scores = (
-        lookup_join(trigrams, materialize(chances), TRIGRAM)
+        lookup_join(trigrams, materialize(chances), TRIGRAM, row_id="sentence_id")
         .groupBy("sentence_id")
         .agg(F.count("*").cast("int").alias("n_trigrams"), F.sum("log_p").alias("log_probability"))
         .withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_trigrams")))

@@ -110,8 +110,8 @@ def salted_join(
     """Join with each hot key split over many tasks, every one of which gets its lookup rows.
 
     The salt is the partition that a row comes from. That separates even exact copies and, unlike a
-    random number, is the same when a task is retried. Rows that pass through join after join also
-    need a ``row_id`` column, or pieces that have once met in a task would stay together.
+    random number, is the same when a task is retried. A ``row_id`` column also splits the rows of
+    one partition, which matters for tables of few files and for rows that pass join after join.
     """
     # Without the hint, Spark may broadcast exploded rows, whose size it underestimates.
     lookup = lookup.hint("merge")

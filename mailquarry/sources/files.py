@@ -8,6 +8,12 @@ def child(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, which means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailquarry.functions.lists import listed_by
 from mailquarry.operators.generation import MAX_WORDS
 from mailquarry.operators.trigrams import STATE, most_likely_words, state_totals
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.checkpoints import materialize, supersede
 from mailquarry.plans.graphs import follow_pointers, trace_paths
 from mailquarry.plans.joins import lookup_join, repeated_join
 
@@ -182,8 +182,9 @@ def _costs_to_end(choices: DataFrame) -> DataFrame:
 
 
 def _repeat(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    stored = values
     for done in range(1, times + 1):
         values = step(values)
         if done % _STEPS_PER_CHECKPOINT == 0 or done == times:
-            values = materialize(values)
+            values = stored = supersede(stored, values)
     return values

@@ -1,10 +1,15 @@
-"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss.
+
+Only folders that ``materialize`` made in this run are ever removed, and all of them are at exit.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from mailquarry.sources import files
 
@@ -12,9 +17,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"mailquarry-{uuid.uuid4().hex}"
 _made: set[str] = set()
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_by_products: ContextVar[list[DataFrame]] = ContextVar("by_products")
 
 
-def materialize(table: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now, write it to the checkpoint folder and return a scan of the files.
 
     This cuts the lineage like ``checkpoint()``. Written files also give the planner the table's
@@ -23,7 +30,37 @@ def materialize(table: DataFrame, schema: StructType | None = None) -> DataFrame
     spark = table.sparkSession
     location = scratch_location(spark)
     table.write.parquet(location)
-    return spark.read.schema(schema or table.schema).parquet(location)
+    stored = spark.read.schema(table.schema).parquet(location)
+    _folders[stored] = location
+    _by_products.get([]).append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            files.remove_own_folder(table.sparkSession, folder)
+
+
+def supersede(earlier: DataFrame, table: DataFrame) -> DataFrame:
+    """For loops: materialize the next pass, then release the one that it was computed from."""
+    stored = materialize(table)
+    release(earlier)
+    return stored
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release all that it materialized on the way."""
+    by_products: list[DataFrame] = []
+    outer = _by_products.set(by_products)
+    try:
+        table = build()
+    finally:
+        _by_products.reset(outer)
+    stored = materialize(table)
+    release(*by_products)
+    return stored
 
 
 def scratch_location(spark: SparkSession) -> str:

@@ -4,10 +4,12 @@
 an end.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.checkpoints import materialize, release, supersede
 from mailquarry.plans.joins import lookup_join
 
 # Three jumps between checkpoints make every pointer reach four times as far.
@@ -36,29 +38,30 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             moving = lookup_join(moving, ahead, ["target"], row_id="node").selectExpr(
                 "node", "further AS target", "distance + more AS distance", "arrived AS done"
             )
-        table = materialize(table.where("done").union(moving))
+        table = supersede(table, table.where("done").union(moving))
         left, left_before = table.where("NOT done").count(), left
     return table.selectExpr(
         "node", "if(done, target, NULL) AS end", "if(done, distance, NULL) AS distance"
     )
 
 
-def trace_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
+def trace_paths(starts: DataFrame, pointers: DataFrame, steps: float = math.inf) -> DataFrame:
     """``(start, place, node)`` for each node on the path from each ``start``, which has place 0.
 
-    The pointers must have no cycle. Each pass doubles both the known part of every path and the
-    reach of the pointers, which travel in the same table as rows without a place.
+    Paths end after ``steps``, which must be finite if there may be a cycle. Each pass doubles both
+    the known part of every path and the reach of the pointers, which travel in the same table as
+    rows without a place.
     """
     paths = starts.selectExpr("start", "0L AS place", "start AS node")
     table = materialize(paths.union(pointers.dropna().selectExpr("node", "NULL", "next")))
     on_path, reach = F.col("place").isNotNull(), 1
-    while not table.where(F.col("place") == reach - 1).isEmpty():
+    while reach <= steps and not table.where(F.col("place") == reach - 1).isEmpty():
         jumps = table.where(~on_path).selectExpr("start AS node", "node AS ahead")
         moved = lookup_join(table, jumps, ["node"], row_id="start")
         moved = moved.select("start", F.col("place") + reach, "ahead")
-        table = materialize(table.where(on_path).union(moved))
+        table = supersede(table, table.where(on_path).union(moved))
         reach *= 2
-    return table.where(on_path)
+    return table.where(F.col("place") <= steps)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -79,22 +82,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             census = edges.select(end, F.lit(1))
             moved = lookup_join(moved, leaders.toDF(end, f"new_{end}"), [end], census=census)
-        edges = materialize(moved.selectExpr("new_a AS a", "new_b AS b").where(no_loop).distinct())
+        moved = moved.selectExpr("new_a AS a", "new_b AS b")
+        edges = supersede(edges, moved.where(no_loop).distinct())
         merges.append(leaders)
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(merges):
         known = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(known.selectExpr("a AS node", "nvl(component, leader) AS component"))
+        known = known.selectExpr("a AS node", "nvl(component, leader) AS component")
+        labels = supersede(labels, known)
+        release(leaders)
     return labels
 
 
 def _jump_ahead(leaders: DataFrame) -> DataFrame:
-    ahead = leaders.toDF("leader", "further")
+    ahead, jumped = leaders.toDF("leader", "further"), leaders
     for _ in range(_JUMPS_PER_PASS):
-        jumped = lookup_join(leaders, ahead, ["leader"], row_id="a")
-        leaders = jumped.selectExpr("a", "further AS leader")
-    return materialize(leaders)
+        jumped = lookup_join(jumped, ahead, ["leader"], row_id="a")
+        jumped = jumped.selectExpr("a", "further AS leader")
+    return supersede(leaders, jumped)
 
 
 def _by_hash(node: str, seed: int) -> Column:

@@ -1,11 +1,13 @@
 """Joins of many rows to a lookup table that stay balanced when a few keys hold most rows."""
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.plans.sizing import broadcast_limit, fits_broadcast
+from mailquarry.plans.evaluation import cached
+from mailquarry.plans.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 
 # A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows, so there cannot be more of them.
 MAX_HOT_KEYS = 1000
@@ -31,7 +33,7 @@ def lookup_join(
     a ``census``: the key columns, followed by a column that tells how many rows hold each key.
     For ``row_id``, see ``salted_join``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, keys):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows.select(*keys, F.lit(1)) if census is None else census)
     return salted_join(rows, lookup, keys, hot, how, row_id)
@@ -53,7 +55,7 @@ def split_join(
     If ``rows`` is ``partitioned_by`` a column, the rest is moved back so that the result is too.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, keys):
         return rows.join(F.broadcast(lookup), keys)
     n = _broadcast_rows(lookup)
     is_common = F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / n
@@ -70,7 +72,7 @@ def narrow_to(lookup: DataFrame, wanted: DataFrame) -> DataFrame:
     A job that joins a few rows to the lookup again and again then only scans it each time, instead
     of shuffling it. In every other case the lookup is returned whole.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, wanted.columns):
         return lookup
     keys = wanted.distinct()
     if keys.count() > _broadcast_rows(keys):
@@ -83,13 +85,30 @@ def repeated_join(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame]
 
     The size check and the search for hot keys happen once, here.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, keys):
         small = F.broadcast(table)
         return lambda values: values.join(small, list(keys))
     hot = hot_keys(table.select(*keys, F.lit(1)))
     return lambda values: salted_join(table, values, keys, hot)
 
 
+@contextlib.contextmanager
+def standing_join(
+    lookup: DataFrame, keys: Sequence[str], is_hot: Column, row_id: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that left-joins rows to a large stored ``lookup`` and moves only them.
+
+    The lookup is salted, partitioned and sorted once, and stays on the executors during the block.
+    """
+    salted = [*keys, "_salt"]
+    placed = _with_every_salt(lookup, is_hot).repartition(shuffle_partitions(lookup), *salted)
+    with cached(placed.sortWithinPartitions(*salted)) as standing:
+        # Plans rely on a cached table's layout only once it has been computed.
+        standing.count()
+        merged = standing.hint("merge")
+        yield lambda rows: _with_salt(rows, is_hot, row_id).join(merged, salted, "left").drop("_salt")
+
+
 def hot_keys(census: DataFrame) -> list[int]:
     """The hashes of the at most ``MAX_HOT_KEYS`` hot keys in a table of keys and a row count."""
     *keys, count = census.columns
@@ -117,16 +136,20 @@ def salted_join(
     lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.xxhash64(*keys).isin(list(hot))
+    salted = _with_salt(rows, is_hot, row_id)
+    return salted.join(_with_every_salt(lookup, is_hot), [*keys, "_salt"], how).drop("_salt")
+
+
+def _with_salt(rows: DataFrame, is_hot: Column, row_id: str | None) -> DataFrame:
+    salts = min(MAX_SALTS, shuffle_partitions(rows))
     scatter = F.spark_partition_id() + (F.hash(row_id) % salts if row_id else 0)
-    row_salt = F.when(is_hot, F.pmod(scatter, salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    return rows.withColumn("_salt", F.when(is_hot, F.pmod(scatter, salts)).otherwise(0))
+
+
+def _with_every_salt(lookup: DataFrame, is_hot: Column) -> DataFrame:
+    last = F.when(is_hot, min(MAX_SALTS, shuffle_partitions(lookup)) - 1).otherwise(0)
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def _broadcast_rows(table: DataFrame) -> int:

@@ -1,9 +1,15 @@
 """Decisions that depend on how large a stored table is."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Below this many stored bytes per task, a shuffle costs more than the extra cores save.
 _MIN_BYTES_PER_TASK = 128 * 1024
+# The broadcast threshold is meant for files, which ordinarily decode to a few times their size.
+_EXPANSION = 4
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -22,9 +28,21 @@ def broadcast_limit(table: DataFrame) -> int:
     return _sql_settings(table).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the ``broadcast_limit``."""
-    return stored_bytes(table) <= broadcast_limit(table)
+def fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
+    """Whether a stored table is within the ``broadcast_limit``, also once it is decoded.
+
+    Files can hold a long value that many rows repeat in next to no space. So if they are small, the
+    texts and lists beside the distinct ``keys`` are measured as well, in one task.
+    """
+    limit = broadcast_limit(table)
+    if stored_bytes(table) > limit:
+        return False
+    sizes = [
+        F.sum(F.octet_length(F.col(name).cast("string")))
+        for name, kind in table.dtypes
+        if name not in keys and re.search("string|array|map", kind)
+    ]
+    return not sizes or sum(filter(None, table.coalesce(1).agg(*sizes).first())) <= _EXPANSION * limit
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -39,5 +57,10 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if tasks >= 2 * splits else table
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sql_settings(table: DataFrame):
     return table.sparkSession._jsparkSession.sessionState().conf()

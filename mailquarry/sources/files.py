@@ -47,6 +47,18 @@ def make_run_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made inside its ``make_run_folder``."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create a new, empty file."""
+    system, path = _resolve(spark, location)
+    system.create(path, False).close()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

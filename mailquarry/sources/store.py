@@ -7,7 +7,7 @@ table in force, and nothing at a caller's location is ever deleted.
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from mailquarry.sources import files
 
 _DIGITS = 8
+_COMPLETE = "_SUCCESS"
 
 
 def publish(
@@ -25,16 +26,36 @@ def publish(
     partition_by: Sequence[str] = (),
 ) -> str:
     """Store ``table`` as the newest version at ``location`` and return that version's folder."""
-    earlier = _versions(table.sparkSession, location)
-    number = int(earlier[-1][-_DIGITS:]) + 1 if earlier else 1
-    folder = files.child(location, f"v{number:0{_DIGITS}d}")
+    folder = _next_version(table.sparkSession, location)
+    write_folder(table, folder, file_format=file_format, partition_by=partition_by)
+    return folder
+
+
+def publish_together(tables: Mapping[str, DataFrame], location: str) -> str:
+    """Store several tables as named folders of one version, which counts once all are written."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = _next_version(spark, location)
+    for name, table in tables.items():
+        write_folder(table, files.child(folder, name))
+    files.make_marker(spark, files.child(folder, _COMPLETE))
+    return folder
+
+
+def write_folder(
+    table: DataFrame, folder: str, *, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Write a table to a new folder, and have Spark mark it complete."""
     (
         table.write.format(file_format)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .save(folder)
     )
-    return folder
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder has finished."""
+    return files.exists(spark, files.child(folder, _COMPLETE))
 
 
 def append(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
@@ -70,7 +91,7 @@ def resolve(spark: SparkSession, location: str) -> str:
 def current_version(spark: SparkSession, location: str) -> str | None:
     """The folder of the newest complete version, or None if there is none yet."""
     for folder in reversed(_versions(spark, location)):
-        if files.exists(spark, files.child(folder, "_SUCCESS")):
+        if is_complete(spark, folder):
             return folder
     return None
 
@@ -81,6 +102,12 @@ def superseded_versions(spark: SparkSession, location: str) -> list[str]:
     return [folder for folder in _versions(spark, location) if current and folder < current]
 
 
+def _next_version(spark: SparkSession, location: str) -> str:
+    earlier = _versions(spark, location)
+    number = int(earlier[-1][-_DIGITS:]) + 1 if earlier else 1
+    return files.child(location, f"v{number:0{_DIGITS}d}")
+
+
 def _versions(spark: SparkSession, location: str) -> list[str]:
     pattern = "v" + "[0-9]" * _DIGITS
     return [files.child(location, name) for name in files.names(spark, location, pattern)]

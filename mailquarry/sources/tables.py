@@ -35,8 +35,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS`` from an archive folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
+    """Read one of the tables in ``SCHEMAS`` from an archive folder, plain or as a job stored it."""
+    return store.load(spark, table_location(data_dir, name), SCHEMAS[name])
 
 
 def read_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -3,9 +3,8 @@ import os
 import pytest
 
 from mailquarry.session import build_session
-from mailquarry.sources.tables import SCHEMAS, table_location
 from tests import awkward
-from tests.support import NO_BROADCAST, settings, write_parquet
+from tests.support import NO_BROADCAST, settings, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -44,12 +43,12 @@ def large_archive() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_archive(spark, tmp_path_factory) -> str:
-    return _write_archive(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
+    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
 
 
 @pytest.fixture(scope="session")
 def empty_archive(spark, tmp_path_factory) -> str:
-    return _write_archive(tmp_path_factory.mktemp("empty"), {})
+    return write_archive(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -58,9 +57,3 @@ def as_on_a_cluster(spark):
     no_merging = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, NO_BROADCAST | no_merging):
         yield
-
-
-def _write_archive(folder, tables: dict[str, list]) -> str:
-    for name, schema in SCHEMAS.items():
-        write_parquet(table_location(str(folder), name), schema, tables.get(name, []))
-    return str(folder)

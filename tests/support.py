@@ -2,7 +2,8 @@
 
 import contextlib
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows as tuples, or as dicts that may leave columns out."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -57,6 +69,13 @@ def write_parquet(path: Path | str, schema: str, rows: list) -> str:
     return str(path)
 
 
+def write_archive(folder: Path, **tables: list) -> str:
+    """An archive folder with the given rows, and with all other tables empty."""
+    for name, schema in SCHEMAS.items():
+        write_parquet(table_location(str(folder), name), schema, tables.get(name, []))
+    return str(folder)
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_location(data_dir, table)).to_pylist()
 

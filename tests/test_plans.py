@@ -5,10 +5,12 @@ import random
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailquarry.plans import checkpoints, graphs, joins, ordering, sizing
+from mailquarry.plans import checkpoints, graphs, joins, ordering, sieve, sizing
+from mailquarry.sources import files
 from tests import brute_force
 from tests.support import NO_BROADCAST, final_plan, frame, rows, settings
 
@@ -32,6 +34,32 @@ def test_materialize_writes_to_the_folder_that_the_session_names(spark):
     assert all(root.removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_only_superseded_tables_and_by_products_are_released(spark, tmp_path):
+    def is_there(table):
+        return all(files.exists(spark, path) for path in table.inputFiles())
+
+    def build():
+        by_products.append(checkpoints.materialize(second))
+        return by_products[0]
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, by_products = spark.read.parquet(str(tmp_path / "given")), []
+    first = checkpoints.supersede(given, given)
+    second = checkpoints.supersede(first, first)
+    result = checkpoints.materialize_only(build)
+    assert all(map(is_there, [given, second, result])) and result.count() == 3
+    assert not any(map(is_there, [first, *by_products]))
+
+
+def test_small_files_that_decode_to_a_large_table_are_not_broadcast(spark):
+    repeated = spark.range(2000, numPartitions=1).selectExpr("id", "repeat('x', 5000) AS body")
+    lookup = checkpoints.materialize(repeated)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert sizing.stored_bytes(lookup) < 50_000
+        assert not sizing.fits_broadcast(lookup, ["id"])
+        assert sizing.fits_broadcast(lookup.drop("body"), ["id"])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -76,6 +104,35 @@ def test_hot_keys_and_null_keys_are_split_over_tasks(spark, skewed, as_on_a_clus
         assert largest_partition_share(joins.repeated_join(skewed, ["key"])(lookup)) < 0.1
 
 
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    numbers = spark.range(60_000).select("id", F.xxhash64("id").alias("hash"))
+    built = sieve.build_sieve(numbers.where("id % 3 = 0"), F.col("hash"))
+    marked = built.mark(numbers, F.col("hash"), "passes").toPandas()
+    assert marked.passes[marked.id % 3 == 0].all()
+    assert marked.passes[marked.id % 3 > 0].mean() < 0.001
+    assert (built.for_tasks()(marked.hash.to_numpy().view(np.uint64)) == marked.passes).all()
+
+
+def test_a_sparse_join_is_exact_even_with_an_overfull_sieve(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", 4)
+    table = spark.range(1000).selectExpr("nullif(id % 700, 5) AS key", "id")
+    lookup = checkpoints.materialize(spark.range(0, 700, 7).selectExpr("id AS key", "-id AS value"))
+    assert rows(sieve.sparse_left_join(table, lookup, "key")) == rows(table.join(lookup, "key", "left"))
+
+
+def test_a_standing_join_shuffles_only_the_rows_and_splits_hot_keys(spark, skewed, as_on_a_cluster):
+    lookup = checkpoints.materialize(spark.range(30_000).selectExpr("id AS key", "-id AS value"))
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": "32"}),
+        joins.standing_join(lookup, ["key"], F.expr("coalesce(key, 0) = 0"), "key") as join,
+    ):
+        joined = join(skewed)
+        assert rows(joined) == rows(skewed.join(lookup, "key", "left"))
+        assert largest_partition_share(joined) < 0.1
+        above_the_cache, found, _ = final_plan(joined).partition("InMemoryTableScan")
+        assert found and above_the_cache.count("Exchange") == above_the_cache.count("Sort [") == 1
+
+
 def test_number_rows_has_no_gaps_and_splits_equal_rows(skewed, as_on_a_cluster):
     numbered = ordering.number_rows(skewed, [F.asc_nulls_last("key")])
     assert rows(numbered) == [(pos, key) for pos, (key,) in enumerate(rows(skewed), 1)]

@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 DAY_MILLIS = 24 * 60 * 60 * 1000
 
-# 280,000 years: just inside Spark's timestamp range, and a whole number of the 400-year cycles
-# after which dates fall on the same weekdays again.
-_RANGE_MILLIS = 700 * 146_097 * DAY_MILLIS
+# After 400 years, dates fall on the same weekdays again.
+_CYCLE_MILLIS = 146_097 * DAY_MILLIS
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-
-def wall_clock(millis: Column, zone: Column | str = "UTC") -> Column:
-    """What a clock in ``zone`` shows at that time. Null if no timestamp can hold it."""
-    in_range = F.when(millis.between(-_RANGE_MILLIS, _RANGE_MILLIS), millis)
-    utc = F.timestamp_add("MILLISECOND", in_range, F.expr(_EPOCH))
-    if isinstance(zone, str) and zone == "UTC":
-        return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_HEADER_DATE = (
+    r"^\s*(?:[A-Za-z]{3},\s*)?(\d\d?)\s+([A-Za-z]{3})\s+(\d{4})\s+(\d\d):(\d\d)(?::([0-5]\d))?"
+    r"\s+([+-])([01]\d|2[0-3])([0-5]\d)\s*+(?:\(.*\)\s*)?$"
+)
 
 
 def epoch_micros(utc_clock: Column) -> Column:
@@ -26,14 +22,32 @@ def epoch_micros(utc_clock: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), utc_clock)
 
 
+def floor_divide(number: Column, unit: int) -> Column:
+    """Whole division that rounds down, also below zero, and cannot overflow."""
+    return F.call_function("div", number, F.lit(unit)) - (number % unit < 0).cast("int")
+
+
 def date_of(millis: Column, zone: Column | str = "UTC") -> Column:
-    """The date in ``zone``."""
-    return wall_clock(millis, zone).cast("date")
+    """The date in ``zone``. Null only if no DATE can hold it, over 5.8 million years from 1970."""
+    if _is_utc(zone):
+        days = floor_divide(millis, DAY_MILLIS)
+    else:
+        skipped = floor_divide(millis - _in_near_cycle(millis), DAY_MILLIS)
+        days = skipped + F.unix_date(_near_clock(millis, zone).cast("date"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def month_of(millis: Column, zone: Column | str = "UTC") -> Column:
     """The first day of the month in ``zone``."""
-    return F.trunc(date_of(millis, zone), "month")
+    date = date_of(millis, zone)
+    return F.date_from_unix_date(F.try_subtract(F.unix_date(date), F.dayofmonth(date) - 1))
+
+
+def weekday_number(weekday: str) -> int:
+    """0 for "Monday" up to 6 for "Sunday"."""
+    if weekday not in DAY_NAMES:
+        raise ValueError(f"{weekday!r} is not one of {', '.join(DAY_NAMES)}")
+    return DAY_NAMES.index(weekday)
 
 
 def day_name(date: Column | str) -> Column:
@@ -48,5 +62,37 @@ def iso_year(date: Column | str) -> Column:
 
 def hour_of_week(millis: Column, zone: Column | str = "UTC") -> list[Column]:
     """``day_name`` and ``hour_of_day`` in ``zone``. Every time has them, however far off it is."""
-    clock = wall_clock(millis % _RANGE_MILLIS, zone)
+    clock = _near_clock(millis, zone)
     return [day_name(clock).alias("day_name"), F.hour(clock).alias("hour_of_day")]
+
+
+def header_millis(header: Column) -> Column:
+    """The time of a mail header such as "Tue, 5 Mar 2019 09:14:00 -0600"; null if it is no date.
+
+    The weekday is not checked, and may be missing like the seconds. A comment may follow.
+    """
+    day, month, year, hour, minute, second, sign, zone_hours, zone_minutes = (
+        F.regexp_extract(header, _HEADER_DATE, group) for group in range(1, 10)
+    )
+    numbers = (year, F.array_position(F.lit(list(_MONTHS)), month), day, hour, minute)
+    seconds = F.zeroifnull(second.try_cast("int"))
+    clock = F.try_make_timestamp_ntz(*(number.try_cast("int") for number in numbers), seconds)
+    offset = 60 * zone_hours.try_cast("long") + zone_minutes.try_cast("long")
+    ahead = F.when(sign == "-", -offset).otherwise(offset)
+    return floor_divide(epoch_micros(clock), 1000) - 60_000 * ahead
+
+
+def _near_clock(millis: Column, zone: Column | str) -> Column:
+    """What a clock in ``zone`` shows, give or take whole cycles of 400 years."""
+    utc = F.timestamp_add("MILLISECOND", _in_near_cycle(millis), F.expr(_EPOCH))
+    return utc if _is_utc(zone) else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def _in_near_cycle(millis: Column) -> Column:
+    """Move a far time to 400 to 800 years from 1970, where zones follow their first or last rule."""
+    cycles = F.call_function("div", millis, F.lit(_CYCLE_MILLIS))
+    return millis % _CYCLE_MILLIS + F.signum(cycles).cast("long") * _CYCLE_MILLIS
+
+
+def _is_utc(zone: Column | str) -> bool:
+    return isinstance(zone, str) and zone == "UTC"

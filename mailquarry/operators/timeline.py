@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailquarry.functions.calendar import DAY_NAMES, date_of, hour_of_week, iso_year
+from mailquarry.functions.calendar import date_of, hour_of_week, iso_year, weekday_number
 from mailquarry.functions.fields import sent_at, time_order
 from mailquarry.plans.ordering import number_rows, top_rows
 
@@ -46,9 +46,7 @@ def busiest_hours(mail: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def sent_on_weekday(mail: DataFrame, weekday: str, zone: str = "UTC") -> DataFrame:
     """The mail sent on a weekday, given by its English name."""
-    if weekday not in DAY_NAMES:
-        raise ValueError(f"{weekday!r} is not one of {', '.join(DAY_NAMES)}")
-    return mail.where(F.weekday(date_of(sent_at(), zone)) == DAY_NAMES.index(weekday))
+    return mail.where(F.weekday(date_of(sent_at(), zone)) == weekday_number(weekday))
 
 
 def weekday_series(mail: DataFrame, weekday: str = "Monday", zone: str = "UTC") -> DataFrame:

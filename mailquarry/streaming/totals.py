@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailquarry.functions.calendar import DAY_MILLIS, date_of, day_name, epoch_micros
+from mailquarry.functions.calendar import DAY_MILLIS, date_of, day_name, epoch_micros, floor_divide
 from mailquarry.functions.fields import sent_at
 from mailquarry.operators import corpus, folders, trigrams
 from mailquarry.operators.senders import sending_period
@@ -60,7 +60,8 @@ def start_daily_volume(
 ) -> StreamingQuery:
     """Keep ``DAILY_VOLUME``: deliveries per UTC sending date, and those over a day late."""
     dated = deliveries.withColumn("sent_on", date_of(sent_at())).dropna(subset="sent_on")
-    late = epoch_micros(F.col("arrived_at")) > (sent_at() + DAY_MILLIS) * 1000
+    # Compared in milliseconds, because a far sending time has too many microseconds for 64 bits.
+    late = floor_divide(epoch_micros(F.col("arrived_at")) - 1, 1000) - DAY_MILLIS >= sent_at()
     stream = _first_sightings(dated.select("arrival_id", "sent_on", late.alias("late")))
 
     def count(batch: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Discovering the fields of JSON lines about which nothing is known."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+# A whole string, or one that is cut off, or a bracket.
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]', re.DOTALL)
 
 
 def discover_fields(lines: DataFrame) -> DataFrame:
@@ -26,41 +29,79 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     skipped. Column expressions cannot recurse, so lines are walked in Python, in a single pass,
     and each Arrow batch passes on only its counts.
     """
-
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(document: tuple) -> set[tuple[str, str]]:
-        found, pending = set(), [("", document)]
-        while pending:
-            prefix, members = pending.pop()
-            for name, value in members:
-                found.add((prefix + name, _JSON_TYPES[type(value)]))
-                if isinstance(value, tuple):
-                    pending.append((f"{prefix}{name}.", value))
-        return found
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=reject)
-        for batch in batches:
-            counts = Counter()
-            for text in batch["json_text"].to_pylist():
-                try:
-                    document = decoder.decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, tuple):
-                    counts.update(fields_of(document))
-            # JSON can spell half a surrogate pair, which UTF-8 cannot carry.
-            paths = pa.array([path.encode(errors="replace") for path, _ in counts], pa.string())
-            kinds = pa.array([kind for _, kind in counts], pa.string())
-            totals = pa.array(counts.values(), pa.int64())
-            yield pa.record_batch({"path": paths, "json_type": kinds, "n": totals})
-
     return (
         lines.select("json_text")
         .dropna()
-        .mapInArrow(count_fields, "path STRING, json_type STRING, n BIGINT")
+        .mapInArrow(_count_fields, "path STRING, json_type STRING, n BIGINT")
         .groupBy("path", "json_type")
         .agg(F.sum("n").alias("n_lines"))
     )
+
+
+class _Decoder:
+    """Decodes standard JSON of any depth, and raises ``ValueError`` for anything else."""
+
+    def __init__(self) -> None:
+        self._inner: list = []
+        self._decode = json.JSONDecoder(
+            object_pairs_hook=tuple, parse_int=float, parse_constant=self._next_inner
+        ).decode
+
+    def decode(self, text: str) -> object:
+        self._inner = []
+        try:
+            return self._decode(text)
+        except RecursionError:
+            return self._decode_inside_out(text)
+
+    def _decode_inside_out(self, text: str) -> object:
+        """Decode each container by itself, with NaN standing in for those that it holds."""
+        unclosed, done = [([], [])], 0
+        for token in _STRING_OR_BRACKET.finditer(text):
+            if token[0] in ("[", "{"):
+                unclosed[-1][0].append(text[done : token.start()])
+                unclosed.append(([], []))
+                done = token.start()
+            elif token[0] in ("]", "}") and len(unclosed) > 1:
+                value = self._decode_flat(*unclosed.pop(), text[done : token.end()])
+                unclosed[-1][1].append(value)
+                done = token.end()
+        return self._decode_flat(*unclosed[-1], text[done:])
+
+    def _decode_flat(self, pieces: list[str], inner: list, last_piece: str) -> object:
+        self._inner = inner[::-1]
+        return self._decode("NaN".join([*pieces, last_piece]))
+
+    def _next_inner(self, constant: str) -> object:
+        if not self._inner:
+            raise ValueError(f"{constant} is not JSON")
+        return self._inner.pop()
+
+
+def _fields_of(document: tuple) -> set[tuple[str, str]]:
+    found, pending = set(), [("", document)]
+    while pending:
+        prefix, members = pending.pop()
+        for name, value in members:
+            found.add((prefix + name, _JSON_TYPES[type(value)]))
+            if isinstance(value, tuple):
+                pending.append((f"{prefix}{name}.", value))
+    return found
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = _Decoder()
+    for batch in batches:
+        counts = Counter()
+        for text in batch["json_text"].to_pylist():
+            try:
+                document = decoder.decode(text)
+            except ValueError:
+                continue
+            if isinstance(document, tuple):
+                counts.update(_fields_of(document))
+        # JSON can spell half a surrogate pair, which UTF-8 cannot carry.
+        paths = pa.array([path.encode(errors="replace") for path, _ in counts], pa.string())
+        kinds = pa.array([kind for _, kind in counts], pa.string())
+        totals = pa.array(counts.values(), pa.int64())
+        yield pa.record_batch({"path": paths, "json_type": kinds, "n": totals})

@@ -1,48 +1,89 @@
 """Mail as JSON lines: ``{"headers": {"From": ...}, "payload": ...}``, one message per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailquarry.functions.calendar import header_millis
 from mailquarry.functions.text import has_content
 from mailquarry.plans.evaluation import with_computed
+from mailquarry.plans.ordering import number_rows
 
-# Standard JSON only, and strings of any length.
+# Standard JSON only, with strings, numbers and nesting of any size.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
-_ENVELOPE = "items ARRAY<STRUCT<headers: STRUCT<From: STRING>, payload: STRING, seal: BIGINT>>"
+_MESSAGE = "headers: STRUCT<From: STRING>, payload: STRING"
+_RECORD = "headers: STRUCT<`Message-ID`: STRING, From: STRING, Date: STRING>, payload: STRING"
+# Any JSON string. Group 1 is a member's name without its last quote, and group 2 a value's first.
+_STRING = r'''("(?:[^"\\]++|\\.)*+)"(?=\s*+:)|(")(?:[^"\\]++|\\.)*+"'''
 
 
 def read_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read plain or gzipped JSON-lines files as ``(line_id, json_text)``.
+    """Read plain or gzipped JSON-lines files as ``json_text``.
 
     A gzip file cannot be split, so the lines are rebalanced before any work is done on them.
     """
-    lines = spark.read.text(location, lineSep="\n")
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("json_text")
-    ).hint("rebalance")
+    return spark.read.text(location, lineSep="\n").selectExpr("value AS json_text").hint("rebalance")
+
+
+def read_numbered_json_files(spark: SparkSession, location: str) -> DataFrame:
+    """As ``read_json_files``, with a ``line_id`` that counts from 1 through the files by name."""
+    lines = spark.read.text(location, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS read_as",
+        "value AS json_text",
+    )
+    return number_rows(lines, lines.columns[:-1], "line_id").select("line_id", "json_text")
 
 
 def parse_json_mail(lines: DataFrame) -> DataFrame:
     """Add ``ok``, ``sender`` and ``body`` to every line of ``json_text`` that is not blank.
 
     ``ok`` says that the line is exactly one complete JSON object; otherwise the other two are null.
+    """
+    return _with_message(lines, _MESSAGE).select(
+        *lines.columns,
+        F.col("message").isNotNull().alias("ok"),
+        F.col("message.headers.From").alias("sender"),
+        F.col("message.payload").alias("body"),
+    )
+
+
+def parse_json_records(lines: DataFrame) -> DataFrame:
+    """Add ``uuid``, ``sender``, ``date_utc_epoch`` and ``body`` to every line that is not blank.
+
+    They come from the headers Message-ID, From and Date and from the payload, and are null where
+    that member is no string or the line is not one JSON object. An empty id is null too.
+    """
+    # Spark reads any value as text. With all strings emptied, only what was a string is empty.
+    emptied = F.when(F.col("message").isNotNull(), F.regexp_replace("json_text", _STRING, '$1$2"'))
+    parsed = _with_message(lines, _RECORD)
+    parsed = with_computed(parsed, "shape", F.from_json(emptied, f"STRUCT<{_RECORD}>", STRICT_JSON))
+
+    def string_at(path: str) -> Column:
+        return F.when(F.col(f"shape.{path}") == "", F.col(f"message.{path}"))
+
+    return parsed.select(
+        *lines.columns,
+        F.nullif(string_at("headers.`Message-ID`"), F.lit("")).alias("uuid"),
+        string_at("headers.From").alias("sender"),
+        header_millis(F.col("message.headers.Date")).alias("date_utc_epoch"),
+        string_at("payload").alias("body"),
+    )
+
+
+def _with_message(lines: DataFrame, members: str) -> DataFrame:
+    """Add ``message``, the wanted members of a sound line, to the lines that are not blank.
+
     Spark's parser ignores whatever follows the first value, so each line is parsed inside a list
     that ends with a seal, the line's own hash. The seal comes out second only for a sound line.
     """
     seal = F.xxhash64("json_text")
     envelope = F.concat(F.lit('{"items":['), "json_text", F.lit(',{"seal":'), seal, F.lit("}]}"))
-    message = F.get("items", 0)
-    ok = message.isNotNull() & F.get("items", 1)["seal"].eqNullSafe(seal)
-    items = F.from_json(envelope, _ENVELOPE, STRICT_JSON)["items"]
-    return (
-        with_computed(lines.where(has_content("json_text")), "items", items)
-        .withColumn("ok", ok)
-        .withColumn("sender", F.when(F.col("ok"), message["headers"]["From"]))
-        .withColumn("body", F.when(F.col("ok"), message["payload"]))
-        .drop("items")
-    )
+    items = F.from_json(envelope, f"items ARRAY<STRUCT<{members}, seal: BIGINT>>", STRICT_JSON)
+    parsed = with_computed(lines.where(has_content("json_text")), "items", items["items"])
+    return parsed.withColumn("message", F.when(F.get("items", 1)["seal"] == seal, F.get("items", 0)))

@@ -4,10 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def best_first(score: Column | str, decimals: int = 9) -> Column:
-    """Descending order of a rounded score, so that rounding noise does not decide between ties."""
+def rounded(score: Column | str, decimals: int = 9) -> Column:
+    """A score in units of its last decimal, so that rounding noise does not decide between ties."""
     column = F.col(score) if isinstance(score, str) else score
-    return F.rint(column * 10.0**decimals).desc()
+    return F.rint(column * 10.0**decimals)
+
+
+def best_first(score: Column | str, decimals: int = 9) -> Column:
+    """Descending order of a ``rounded`` score."""
+    return rounded(score, decimals).desc()
 
 
 def euclidean_length(component: str) -> Column:

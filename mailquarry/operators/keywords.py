@@ -19,9 +19,14 @@ def top_terms(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE)
 
 def summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
     """One row per message: its own columns in ``scores``, and its ``summary`` as a list."""
+    return scored_summaries(scores, id_column, n).drop("summary_scores")
+
+
+def scored_summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
+    """``summaries`` with the ``summary_scores`` of their terms, in the same order."""
     own = [name for name in scores.columns if name not in ("term", "tfidf")]
-    best = top_terms(scores, id_column, n)
-    return best.groupBy(*own).agg(listed_by("term", "rank").alias("summary"))
+    lists = listed_by("term", "rank").alias("summary"), listed_by("tfidf", "rank").alias("summary_scores")
+    return top_terms(scores, id_column, n).groupBy(*own).agg(*lists)
 
 
 def as_text(summarised: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.ordering import top_rows
 
+_COPIES_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class HitSpan:
@@ -31,6 +33,11 @@ class HitSpan:
     first_hit: int | None
     last_hit: int | None
 
+    @classmethod
+    def of(cls, hits: DataFrame) -> "HitSpan":
+        """Measure a table of hits with their sending times."""
+        return cls(*measure_hits(hits).first())
+
     def bounds(self) -> tuple[Column, Column]:
         """The first and last time as constants, which a Parquet scan can filter on."""
         return F.lit(self.first_hit).cast("long"), F.lit(self.last_hit).cast("long")
@@ -69,18 +76,23 @@ def hits_with_mail(mail: DataFrame, weights: DataFrame, terms: Collection[str])
     return lookup_join(mentions, materialize(find_hits(mentions, weights, terms)), ["uuid"])
 
 
-def measure_hits(hits: DataFrame, *keys: str) -> DataFrame:
-    """The number of ``hits`` and the times of the ``first_hit`` and ``last_hit``, per key."""
-    return hits.groupBy(*keys).agg(
+def hit_measures() -> list[Column]:
+    """Aggregates: the number of ``hits`` and the times of the ``first_hit`` and ``last_hit``."""
+    return [
         F.count("*").alias("hits"),
         F.min(sent_at()).alias("first_hit"),
         F.max(sent_at()).alias("last_hit"),
-    )
+    ]
+
+
+def measure_hits(hits: DataFrame) -> DataFrame:
+    """One row with the ``hit_measures`` of a table of hits."""
+    return hits.agg(*hit_measures())
 
 
 def hit_span(mail: DataFrame, weights: DataFrame, terms: Collection[str]) -> HitSpan:
     """Run the search and return the three numbers of its span."""
-    return HitSpan(*measure_hits(find_hits(mail, weights, terms, "date_utc_epoch")).first())
+    return HitSpan.of(find_hits(mail, weights, terms, "date_utc_epoch"))
 
 
 def mail_during(mail: DataFrame, span: HitSpan) -> DataFrame:
@@ -104,15 +116,25 @@ def digest(mail: DataFrame, weights: DataFrame) -> DataFrame:
     return in_time_order(lookup_join(mail.select("uuid", "date_utc_epoch"), summarised, ["uuid"]))
 
 
-def keyword_lift(mail: DataFrame, weights: DataFrame, span: HitSpan) -> DataFrame:
-    """For each keyword used inside the span, how many times more common it was there.
+def digest_of_summaries(summarised: DataFrame) -> DataFrame:
+    """The same from one row per message, with its ``summary`` and its number of ``copies``."""
+    # A message with very many copies is expanded by many tasks.
+    firsts = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE)))
+    blocks = summarised.withColumn("first", firsts).repartition("uuid", "first")
+    last = F.least(F.col("first") + _COPIES_AT_ONCE - 1, "copies")
+    records = blocks.withColumn("copy", F.explode(F.sequence("first", last)))
+    return in_time_order(records.select("uuid", "date_utc_epoch", "summary"))
+
+
+def keyword_lift(mail: tfidf.CountedMail, terms: Collection[str]) -> DataFrame:
+    """For each keyword used inside the search's span, how many times more common it was there.
 
     ``inside`` and ``overall`` count the distinct dated messages with the term in their summary.
     """
-    dated = mail.where(sent_at().isNotNull())
-    within, leading = span.surrounds(sent_at()), F.col("rank") == 1
+    hits = matching(summaries(_holding(mail, terms).scores("date_utc_epoch")), terms)
+    within, leading = HitSpan.of(hits).surrounds(sent_at()), F.col("rank") == 1
     counts = materialize(
-        top_terms(tfidf.score(dated, weights, "date_utc_epoch"))
+        top_terms(mail.scores("date_utc_epoch").where(sent_at().isNotNull()))
         .groupBy("term")
         .agg(
             F.count_if(within).alias("inside"),
@@ -127,11 +149,9 @@ def keyword_lift(mail: DataFrame, weights: DataFrame, span: HitSpan) -> DataFram
     return counts.where(F.col("inside") > 0).select("term", "inside", "overall", lift.alias("lift"))
 
 
-def similar_to_hits(
-    mail: DataFrame, weights: DataFrame, terms: Collection[str], n: int = 100
-) -> DataFrame:
+def similar_to_hits(mail: tfidf.CountedMail, terms: Collection[str], n: int = 100) -> DataFrame:
     """The ``n`` other messages with the highest positive ``cosine`` to the sum of the hits."""
-    mentions = materialize(tfidf.score(mentioning(mail, terms), weights))
+    mentions = materialize(_holding(mail, terms).scores())
     hits = materialize(matching(summaries(mentions), terms).select("uuid"))
     profile = materialize(
         lookup_join(mentions, hits, ["uuid"], "semi")
@@ -139,9 +159,9 @@ def similar_to_hits(
         .agg(F.sum("tfidf").alias("pull"))
     )
     profile_length = profile.agg(euclidean_length("pull")).scalar()
-    scores = tfidf.score(mail, weights)
+    census = tfidf.term_census(mail.weights)
     overlaps = (
-        lookup_join(scores, profile, ["term"], "left", census=tfidf.term_census(weights))
+        lookup_join(mail.scores(), profile, ["term"], "left", census=census)
         .groupBy("uuid")
         .agg(F.expr("sum(tfidf * pull) AS dot"), euclidean_length("tfidf").alias("length"))
         .where(F.col("dot") > 0)
@@ -151,6 +171,12 @@ def similar_to_hits(
     return top_rows(others, [best_first("cosine"), "uuid"], n)
 
 
+def _holding(mail: tfidf.CountedMail, terms: Collection[str]) -> tfidf.CountedMail:
+    """The counted messages that have all the terms among their tokens."""
+    has_all = _all(F.array_contains("token_counts.term", term) for term in _lowered(terms))
+    return mail._replace(counted=mail.counted.where(has_all))
+
+
 def _lowered(terms: Collection[str]) -> list[str]:
     if isinstance(terms, str) or not terms:
         raise ValueError("A search needs a list of at least one term")

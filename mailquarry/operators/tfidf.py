@@ -1,13 +1,15 @@
 """The term dictionary, the inverted index and TF-IDF scores.
 
-``fit_weights`` learns the vocabulary from an archive. ``postings`` and ``score`` then apply it to
-any messages: the archive's own, only those that a search needs, or mail that arrives later.
+``count_mail`` tokenises an archive once, for its vocabulary and all its scores. Where only a few
+messages are scored, such as those that a search needs or mail that arrives later, ``fit_weights``
+learns the vocabulary without storing any counts and ``score`` applies it.
 
 A score is ``(0.5 + 0.5 * tf / max_tf) * ln(N / df)``. ``N`` counts all records, copies and empty
 ones too, while ``df`` counts distinct messages.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from mailquarry.plans.sizing import spread
 
 WEIGHTS_SCHEMA = "term STRING, df BIGINT, idf DOUBLE"
 SCORES_SCHEMA = "uuid STRING, term STRING, tfidf DOUBLE"
+COUNTS_SCHEMA = "uuid STRING, token_counts ARRAY<STRUCT<term: STRING, tf: INT>>"
 
 # What makes a token a vocabulary term. The stop words are the commonest English words and the
 # pieces of the company's own addresses.
@@ -29,6 +32,31 @@ MAX_LETTER_RUN = 4
 MIN_RECORDS = 2
 
 
+class CountedMail(NamedTuple):
+    """One stored row per message with its ``token_counts``, and the ``weights`` fitted to them."""
+
+    counted: DataFrame
+    weights: DataFrame
+
+    def postings(self) -> DataFrame:
+        """The ``postings`` of all messages."""
+        return postings(self._by_message(), self.weights)
+
+    def scores(self, *columns: str) -> DataFrame:
+        """``uuid``, the given columns, ``term`` and ``tfidf`` for every message and term."""
+        return score_counts(self._by_message(*columns), self.weights)
+
+    def _by_message(self, *columns: str) -> DataFrame:
+        # One row per message is shuffled here, instead of one per term further on.
+        return self.counted.select("uuid", *columns, "token_counts").repartition("uuid")
+
+
+def count_mail(mail: DataFrame, *columns: str, stop_words: Collection[str] = STOP_WORDS) -> CountedMail:
+    """Shuffle and tokenise each body once. The counts keep ``copies`` and the given columns."""
+    counted = materialize(count_tokens(distinct_messages(mail, *columns, "body")))
+    return CountedMail(counted, fit_weights_to_counts(counted, stop_words))
+
+
 def each_distinct_token(min_length: int = MIN_TERM_LENGTH) -> Column:
     """Generator: one ``term`` row for each distinct token of ``body``."""
     return F.explode(F.array_distinct(tokens("body", min_length))).alias("term")
@@ -71,9 +99,9 @@ def fit_weights(mail: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> Da
 def fit_weights_to_counts(
     counted: DataFrame, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """As ``fit_weights``, from the stored ``count_tokens`` of distinct messages."""
-    held = counted.select(F.lit(1).alias("copies"), F.explode("token_counts.term").alias("term"))
-    return _fit(held, _row_count(counted), stop_words)
+    """As ``fit_weights``, from the stored ``token_counts`` and ``copies`` of distinct messages."""
+    held = counted.select("copies", F.explode("token_counts.term").alias("term"))
+    return _fit(held, counted.agg(F.sum("copies")).scalar(), stop_words)
 
 
 def vocabulary(weights: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Whole records: collapsing copies, fetching by id and flattening the field map."""
+"""Whole records: collapsing copies, fetching by id, flattening the field map and joining exports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import likely_matches
 
 
 def distinct_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -> DataFrame:
@@ -19,9 +20,9 @@ def distinct_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -
 
 def fetch_messages(requests: DataFrame, mail: DataFrame, *columns: str) -> DataFrame:
     """Answer every ``(lookup_id, uuid)`` with its ``copies``, 0 if unknown, and the columns."""
-    wanted = materialize(requests.select("uuid").dropna().distinct())
-    requested = lookup_join(mail.select("uuid", *columns), wanted, ["uuid"], "semi")
-    found = materialize(distinct_messages(requested, *columns))
+    wanted = requests.select("uuid")
+    requested = distinct_messages(likely_matches(mail, wanted), *columns)
+    found = materialize(requested.join(wanted.distinct(), "uuid", "semi"))
     return lookup_join(requests, found, ["uuid"], "left", row_id="lookup_id").select(
         *requests.columns, F.coalesce("copies", F.lit(0)).alias("copies"), *columns
     )
@@ -31,3 +32,16 @@ def field_entries(mail: DataFrame) -> DataFrame:
     """One row per entry of each record's field map, with the length of its value."""
     entries = mail.select("uuid", F.explode("mail_fields").alias("field_name", "field_value"))
     return entries.withColumn("value_length", F.length("field_value"))
+
+
+def unify_exports(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per ``uuid`` with all mail columns and its ``source``, "records" or "json".
+
+    ``lines`` are parsed JSON lines with an id. A record beats them, and then the first line wins.
+    """
+    both = records.withColumn("source", F.lit("records")).unionByName(
+        lines.withColumn("source", F.lit("json")), allowMissingColumns=True
+    )
+    content = F.struct(*(name for name in records.columns if name != "uuid"), "source")
+    winner = F.min_by(content, F.struct(F.col("source") == "json", "line_id"))
+    return both.groupBy("uuid").agg(winner.alias("winner")).select("uuid", "winner.*")

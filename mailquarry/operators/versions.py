@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
-from mailquarry.plans.sizing import fits_broadcast
+from mailquarry.plans.ordering import running_sum
+from mailquarry.plans.sieve import build_sieve
 
 
 def from_archive(mail: DataFrame) -> DataFrame:
@@ -27,17 +28,33 @@ def from_archive(mail: DataFrame) -> DataFrame:
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Merge deliveries into a versioned table. The latest wins whole; ties go to the higher id.
 
-    If the delivered ids can be broadcast, the untouched rows are passed on without a shuffle.
+    Only the rows that pass a filter of the delivered ids are shuffled. The rest go straight on.
     """
     delivered = deliveries.withColumn("in_archive", F.lit(False)).select(*stored.columns)
-    changed = materialize(deliveries.select("uuid").distinct())
-    if not fits_broadcast(changed):
-        return _newest(stored.union(delivered))
-    touched = lookup_join(stored, changed, ["uuid"], "semi")
-    untouched = lookup_join(stored, changed, ["uuid"], "anti")
+    marked = build_sieve(deliveries, F.xxhash64("uuid")).mark(stored, F.xxhash64("uuid"), "touched")
+    touched, untouched = (marked.where(test).drop("touched") for test in ("touched", "NOT touched"))
     return untouched.unionByName(_newest(touched.unionByName(delivered)))
 
 
+def answer_with_history(requests: DataFrame, found: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each request ``(lookup_id, uuid)`` with the given columns of every distinct version ``found``.
+
+    ``version`` counts from 1, beginning with the archived record, and ``is_latest`` marks the last.
+    A request without any has one row with version 0.
+    """
+    order = ["arrived_at", "arrival_id"]
+    narrow = materialize(found.select("uuid", *order, F.struct(*columns).alias("content")))
+    counts = materialize(narrow.groupBy("uuid").count())
+    numbered = running_sum(narrow, ["uuid"], order, F.lit(1), "version")
+    history = materialize(lookup_join(numbered, counts, ["uuid"], census=counts).drop(*order))
+    return lookup_join(requests, history, ["uuid"], "left", row_id="lookup_id").selectExpr(
+        *requests.columns,
+        "coalesce(version, 0) AS version",
+        "coalesce(version = count, false) AS is_latest",
+        "content.*",
+    )
+
+
 def outcome() -> Column:
     """What merging did to a row of a versioned table: "kept", "updated" or "inserted"."""
     return (

@@ -1,17 +1,22 @@
 """Open mail at a location, whichever of the supported formats it is in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mailquarry.sources import files, store
 from mailquarry.sources.avro import read_avro_mail
-from mailquarry.sources.json_lines import read_json_files
+from mailquarry.sources.json_lines import read_numbered_json_files
+from mailquarry.sources.message_store import MessageStore
 from mailquarry.sources.tables import MAIL_SCHEMA, SCHEMAS, read_checked
 
 
 def read_mail(spark: SparkSession, location: str) -> DataFrame:
-    """The mail table, from Avro files, Parquet files or a stored table."""
+    """The mail table, from Avro files, Parquet files, a stored table or a message store."""
     if files.holds(spark, location, ".avro"):
         return read_avro_mail(spark, location)
+    messages = MessageStore(spark, location, MAIL_SCHEMA)
+    if messages.exists():
+        return messages.latest().select(StructType.fromDDL(MAIL_SCHEMA).names)
     return read_checked(spark, location, MAIL_SCHEMA)
 
 
@@ -19,4 +24,4 @@ def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     """Unparsed JSON mail ``(line_id, json_text)``, from JSON-lines files or a table of lines."""
     if files.holds(spark, store.resolve(spark, location), ".parquet"):
         return read_checked(spark, location, SCHEMAS["mail_json"])
-    return read_json_files(spark, location)
+    return read_numbered_json_files(spark, location)

@@ -1,16 +1,22 @@
 """Jobs that load, update, export and report on the mail archive."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailquarry.operators import folders, versions
-from mailquarry.sources import store
+from mailquarry.functions.fields import folder_name
+from mailquarry.operators import folders, timeline, versions
+from mailquarry.operators.records import unify_exports
+from mailquarry.plans.checkpoints import materialize, release
+from mailquarry.plans.sizing import spread
+from mailquarry.sources import files, store
 from mailquarry.sources.avro import read_avro_mail
-from mailquarry.sources.json_lines import parse_json_mail, read_json_files
-from mailquarry.sources.mail import read_mail
+from mailquarry.sources.json_lines import parse_json_mail, parse_json_records, read_json_files
+from mailquarry.sources.mail import read_json_lines, read_mail
+from mailquarry.sources.message_store import MessageStore
 from mailquarry.sources.tables import MAIL_SCHEMA, SCHEMAS, read_checked
 from mailquarry.sources.text_export import write_mail_text
 
@@ -73,16 +79,79 @@ def export_text(spark: SparkSession, mail_location: str, output_location: str) -
     return write_mail_text(read_mail(spark, mail_location), output_location)
 
 
+def unify_mail(
+    spark: SparkSession, mail_location: str, json_location: str, output_location: str
+) -> str:
+    """Store the records and the JSON mail as one mail table, with one row per message.
+
+    JSON lines without a usable Message-ID go to the table ``quarantine`` inside the output
+    location, unless they are blank.
+    """
+    parsed = parse_json_records(spread(read_json_lines(spark, json_location)))
+    lines = materialize(parsed.withColumn("json_text", F.expr("if(uuid IS NULL, json_text, NULL)")))
+    unusable = lines.where("uuid IS NULL").select("line_id", "json_text")
+    store.publish(unusable, files.child(output_location, "quarantine"))
+    unified = unify_exports(read_mail(spark, mail_location), lines.where("uuid IS NOT NULL"))
+    folder = store.publish(unified, output_location)
+    release(lines)
+    return folder
+
+
+def open_archive(spark: SparkSession, archive_location: str) -> MessageStore:
+    """The archive that ``store_archive`` has started."""
+    return MessageStore(spark, archive_location, MAIL_SCHEMA)
+
+
 def store_archive(spark: SparkSession, mail_location: str, archive_location: str) -> str:
     """Store the mail with one row per message, as a table that deliveries can be merged into."""
-    return store.publish(versions.from_archive(read_mail(spark, mail_location)), archive_location)
+    return open_archive(spark, archive_location).create(read_mail(spark, mail_location))
 
 
 def merge_arrivals(spark: SparkSession, arrivals_location: str, archive_location: str) -> str:
-    """Merge deliveries into a stored archive. Safe to run again, in portions and in any order."""
+    """Merge deliveries into a stored archive. Safe to run again, in portions and in any order.
+
+    Only the deliveries are written, and every version of a message is kept.
+    """
     deliveries = read_checked(spark, arrivals_location, SCHEMAS["mail_arrivals"])
-    merged = versions.merge_deliveries(store.load(spark, archive_location), deliveries)
-    return store.publish(merged, archive_location)
+    return open_archive(spark, archive_location).add(deliveries)
+
+
+def fetch_history(spark: SparkSession, archive_location: str, requests_location: str) -> DataFrame:
+    """Answer a table of requests by id with all versions of each message in a stored archive."""
+    requests = read_checked(spark, requests_location, SCHEMAS["message_requests"])
+    return _history(open_archive(spark, archive_location), requests)
+
+
+def fetch_ids(spark: SparkSession, archive_location: str, uuids: Sequence[str]) -> DataFrame:
+    """Fetch all versions of a few messages from a stored archive, reading only their buckets."""
+    listed = F.lit(list(uuids)).cast("ARRAY<STRING>")
+    requests = spark.tvf.posexplode(listed).selectExpr("bigint(pos) AS lookup_id", "col AS uuid")
+    return _history(open_archive(spark, archive_location), requests)
+
+
+def drill_down(
+    spark: SparkSession,
+    mail_location: str,
+    report_location: str,
+    weekday: str = "Monday",
+    user: str | None = None,
+    folder_count: int | None = None,
+) -> DataFrame:
+    """Profile the folders of one user, of the users with so many folders, or of everyone.
+
+    Those users' mail by hour of the week, and their series for the weekday, are stored as the tables
+    ``hours`` and ``series`` inside the report location.
+    """
+    kept = materialize(folders.mail_of_users(read_mail(spark, mail_location), user, folder_count))
+    store.publish(timeline.weekday_series(kept, weekday), files.child(report_location, "series"))
+    store.publish(timeline.busiest_hours(kept), files.child(report_location, "hours"))
+    return folders.folder_profiles(kept, weekday)
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """List the folders of a stored table or archive that a retention job may expire."""
+    messages = open_archive(spark, location)
+    return messages.superseded() if messages.exists() else store.superseded_versions(spark, location)
 
 
 def report_folder_totals(spark: SparkSession, mail_location: str, report_location: str) -> str:
@@ -98,5 +167,10 @@ def read_folder_totals(spark: SparkSession, report_location: str) -> DataFrame:
     return spark.read.schema(_REPORT_SCHEMA).json(store.resolve(spark, report_location))
 
 
+def _history(messages: MessageStore, requests: DataFrame) -> DataFrame:
+    columns = ("arrival_id", "sender", "date_utc_epoch", folder_name(), "body")
+    return versions.answer_with_history(requests, messages.versions_of(requests), *columns)
+
+
 def _read_json_load(spark: SparkSession, location: str) -> DataFrame:
     return store.load(spark, location, "sender STRING, body STRING, bad_line STRING, kind STRING")

@@ -1,14 +1,22 @@
-"""Jobs that store TF-IDF scores, keep them up to date and search the archive."""
+"""Jobs that store TF-IDF scores, keep them up to date and search the archive.
+
+A job with a plain ``location`` takes raw mail there, or a stored search index, from which it works
+without reading a body or fitting the weights again.
+"""
 
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailquarry.operators import bulk_search, keywords, search, spelling, tfidf, versions
+from mailquarry.jobs.search_index import open_search_index
+from mailquarry.operators import bulk_search, keywords, search, spelling, tfidf
+from mailquarry.plans.checkpoints import release
 from mailquarry.sources import store
 from mailquarry.sources.mail import read_mail
+from mailquarry.sources.message_store import MessageStore
 from mailquarry.sources.tables import SCHEMAS, read_checked
 
 log = logging.getLogger(__name__)
@@ -28,19 +36,23 @@ def build_scores(
     stop_words: Sequence[str] = tfidf.STOP_WORDS,
 ) -> str:
     """Score every vocabulary term of every message, replacing the stored scores."""
-    mail = read_mail(spark, mail_location)
-    return store.publish(tfidf.score(mail, tfidf.fit_weights(mail, stop_words)), scores_location)
+    mail = tfidf.count_mail(read_mail(spark, mail_location), stop_words=stop_words)
+    folder = store.publish(mail.scores(), scores_location)
+    release(*mail)
+    return folder
 
 
 def read_scores(spark: SparkSession, scores_location: str) -> DataFrame:
-    """The stored ``(uuid, term, tfidf)`` scores."""
-    return read_checked(spark, scores_location, tfidf.SCORES_SCHEMA)
+    """The ``(uuid, term, tfidf)`` scores that are stored by themselves or in a search index."""
+    index = open_search_index(spark, scores_location)
+    return index.scores if index else read_checked(spark, scores_location, tfidf.SCORES_SCHEMA)
 
 
 def search_scores(spark: SparkSession, scores_location: str, terms: Sequence[str]) -> DataFrame:
     """Find the messages whose summary holds all the terms, from stored scores alone."""
-    summaries = keywords.summaries(read_scores(spark, scores_location))
-    return keywords.as_text(search.matching(summaries, terms))
+    index = open_search_index(spark, scores_location)
+    summaries = index.summaries if index else keywords.summaries(read_scores(spark, scores_location))
+    return keywords.as_text(search.matching(summaries.select("uuid", "summary"), terms))
 
 
 def build_index(
@@ -51,8 +63,7 @@ def build_index(
     stop_words: Sequence[str] = tfidf.STOP_WORDS,
 ) -> str:
     """Store each distinct message's token counts as an index to refresh, and their scores."""
-    messages = versions.from_archive(read_mail(spark, mail_location).select("uuid", "body"))
-    store.publish(tfidf.count_tokens(messages), index_location)
+    _token_index(spark, index_location).create(tfidf.count_messages(read_mail(spark, mail_location)))
     return _score_index(spark, index_location, scores_location, stop_words)
 
 
@@ -65,50 +76,59 @@ def refresh_index(
 ) -> str:
     """Apply new and replaced messages to a stored index, and replace the scores.
 
-    Only the delivered bodies are read. Every score is written anew, because each depends on the
-    number of messages. A refresh that was stopped can simply be run again.
+    Only the delivered bodies are read, and only their counts added. Every score is written anew,
+    because each depends on the number of messages. A stopped refresh can simply be run again.
     """
     deliveries = read_checked(spark, arrivals_location, SCHEMAS["mail_arrivals"])
     counted = tfidf.count_messages(deliveries, "arrived_at", "uuid", id_column="arrival_id")
-    merged = versions.merge_deliveries(store.load(spark, index_location), counted)
-    store.publish(merged, index_location)
+    _token_index(spark, index_location).add(counted)
     return _score_index(spark, index_location, scores_location, stop_words)
 
 
 def first_day_digest(
-    spark: SparkSession, mail_location: str, terms: Sequence[str], zone: str = "UTC"
+    spark: SparkSession, location: str, terms: Sequence[str], zone: str = "UTC"
 ) -> Digest:
-    """From raw mail, summarise what followed the first hit for the terms on the same day."""
-    mail = read_mail(spark, mail_location)
-    weights = tfidf.fit_weights(mail)
-    span = search.hit_span(mail, weights, terms)
+    """Summarise what followed the first hit for the terms on the same day."""
+    if index := open_search_index(spark, location):
+        span = search.HitSpan.of(search.matching(index.summaries, terms))
+        rows = search.digest_of_summaries(search.first_day_mail(index.summaries, span, zone))
+    else:
+        mail = read_mail(spark, location)
+        weights = tfidf.fit_weights(mail)
+        span = search.hit_span(mail, weights, terms)
+        rows = search.digest(search.first_day_mail(mail, span, zone), weights)
     log.info("%d hits, first at %s and last at %s", span.hits, span.first_hit, span.last_hit)
-    rows = search.digest(search.first_day_mail(mail, span, zone), weights)
     return Digest(span, keywords.as_text(rows))
 
 
 def rank_searches(
-    spark: SparkSession, mail_location: str, requests_location: str, results: int = 10
+    spark: SparkSession, location: str, requests_location: str, results: int = 10
 ) -> DataFrame:
     """Find the best messages for every search request."""
-    mail = read_mail(spark, mail_location)
     requests = read_checked(spark, requests_location, SCHEMAS["search_requests"])
-    weights = tfidf.fit_weights(mail)
-    return bulk_search.ranked_search(requests, tfidf.score(mail, weights), weights, results)
+    if index := open_search_index(spark, location):
+        return bulk_search.ranked_search(requests, index.scores, index.weights, results)
+    mail = tfidf.count_mail(read_mail(spark, location))
+    return bulk_search.ranked_search(requests, mail.scores(), mail.weights, results)
 
 
 def suggest_spellings(
-    spark: SparkSession, mail_location: str, probes_location: str, max_edits: int = 2
+    spark: SparkSession, location: str, probes_location: str, max_edits: int = 2
 ) -> DataFrame:
     """Suggest the nearest term of the archive's vocabulary for every probe word."""
     probes = read_checked(spark, probes_location, SCHEMAS["term_probes"])
-    vocabulary = tfidf.vocabulary(tfidf.fit_weights(read_mail(spark, mail_location)))
-    return spelling.suggest_spellings(probes, vocabulary, max_edits)
+    index = open_search_index(spark, location)
+    weights = index.weights if index else tfidf.fit_weights(read_mail(spark, location))
+    return spelling.suggest_spellings(probes, tfidf.vocabulary(weights), max_edits)
+
+
+def _token_index(spark: SparkSession, index_location: str) -> MessageStore:
+    return MessageStore(spark, index_location, tfidf.COUNTS_SCHEMA, keeps_history=False)
 
 
 def _score_index(
     spark: SparkSession, index_location: str, scores_location: str, stop_words: Sequence[str]
 ) -> str:
-    counted = store.load(spark, index_location).select("uuid", "token_counts")
-    weights = tfidf.fit_weights_to_counts(counted, stop_words)
-    return store.publish(tfidf.score_counts(counted.repartition("uuid"), weights), scores_location)
+    counted = _token_index(spark, index_location).latest().withColumn("copies", F.lit(1))
+    mail = tfidf.CountedMail(counted, tfidf.fit_weights_to_counts(counted, stop_words))
+    return store.publish(mail.scores(), scores_location)

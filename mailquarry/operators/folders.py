@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailquarry.functions.calendar import DAY_NAMES, hour_of_week, weekday_number
 from mailquarry.functions.fields import folder_name, sent_at, time_order, user_name
 from mailquarry.functions.lists import listed_by
 from mailquarry.plans.checkpoints import materialize
@@ -51,6 +52,47 @@ def list_folders(folders: DataFrame, users: DataFrame | None = None) -> DataFram
     return running_sum(folders, ["user_name"], ["folder_name"], F.lit(1), "pos")
 
 
+def mail_of_users(
+    mail: DataFrame, user: str | None = None, folder_count: int | None = None
+) -> DataFrame:
+    """The dated or undated ``filed_mail`` of one user, of those with so many folders, or of all."""
+    filed = filed_mail(mail, "date_utc_epoch")
+    if user is not None:
+        filed = filed.where(F.col("user_name") == user)
+    if folder_count is None:
+        return filed
+    sizes = filed.groupBy("user_name").agg(
+        F.count_distinct("folder_name").alias("folder_count"), F.count("*").alias("messages")
+    )
+    users = materialize(users_with_folder_count(sizes, folder_count).drop("folder_count"))
+    return lookup_join(filed, users, ["user_name"], "semi", census=users)
+
+
+def folder_profiles(filed: DataFrame, weekday: str = "Monday") -> DataFrame:
+    """Per folder of ``mail_of_users``: its user's ``folder_count`` and its ``messages``.
+
+    ``by_weekday`` counts its dated mail by UTC weekday, Monday first. ``peak_hour`` is its busiest
+    hour on ``weekday``, the earliest among equals, or null if it has no mail on that day.
+    """
+    on_weekday = F.col("day_name") == DAY_NAMES[weekday_number(weekday)]
+    per_day = (F.sum(F.when(F.col("day_name") == day, F.col("count")).otherwise(0)) for day in DAY_NAMES)
+    busiest = F.min(F.when(on_weekday, F.struct(-F.col("count"), "hour_of_day")))
+    profiles = materialize(
+        filed.groupBy(*FOLDER, *hour_of_week(sent_at()))
+        .count()
+        .groupBy(*FOLDER)
+        .agg(
+            F.sum("count").alias("messages"),
+            F.array(*per_day).alias("by_weekday"),
+            busiest["hour_of_day"].alias("peak_hour"),
+        )
+    )
+    counts = materialize(folder_counts(profiles))
+    return lookup_join(profiles, counts, ["user_name"], census=counts).select(
+        *FOLDER, "folder_count", "messages", "by_weekday", "peak_hour"
+    )
+
+
 def folder_pages(mail: DataFrame, page_size: int = 1000) -> DataFrame:
     """Every folder's message ids in time order, as ``uuids`` lists in ``page`` 1, 2, and so on.
 

@@ -7,6 +7,7 @@ from mailquarry.jobs import index
 from mailquarry.operators import keywords, tfidf
 from mailquarry.plans.checkpoints import scratch_location
 from mailquarry.plans.ordering import number_rows
+from mailquarry.queries.parameters import EXTRA_STOP_WORDS
 from mailquarry.queries.records import MAIL_UPSERT_SQL
 from mailquarry.queries.sql_fragments import SENT_AT, TOKENS
 from mailquarry.sources.tables import read_table, table_location
@@ -14,7 +15,7 @@ from mailquarry.sources.tables import read_table, table_location
 _LONG_RUN = "|".join(letter * 5 for letter in "abcdefghijklmnopqrstuvwxyz")
 
 
-def _scoring_sql(archive: str) -> str:
+def _scoring_sql(archive: str, stop_words: tuple[str, ...] = tfidf.STOP_WORDS) -> str:
     return f"""
 archive AS ({archive}),
 counts AS (
@@ -25,7 +26,7 @@ counts AS (
 dictionary AS (SELECT term, sum(copies)::BIGINT AS records, count(*) AS df FROM counts GROUP BY 1),
 vocabulary AS (
     SELECT term, df, ln((SELECT count(*) FROM archive) / df) AS idf FROM dictionary
-    WHERE length(term) >= 3 AND records > 1 AND term NOT IN {tfidf.STOP_WORDS}
+    WHERE length(term) >= 3 AND records > 1 AND term NOT IN {stop_words}
       AND NOT regexp_matches(term, '{_LONG_RUN}')),
 postings AS (
     SELECT term, uuid, tf, max(tf) OVER (PARTITION BY uuid) AS max_tf, df, idf
@@ -33,8 +34,7 @@ postings AS (
 scores AS (SELECT uuid, term, (0.5 + 0.5::DOUBLE * tf / max_tf) * idf AS tfidf FROM postings)"""
 
 
-# The archive's dictionary, vocabulary, postings, scores, keywords, summaries and messages.
-INDEXED = f"""{_scoring_sql("SELECT * FROM mail_records")},
+_SUMMARISED = """
 keywords AS (
     SELECT uuid,
            (row_number() OVER (PARTITION BY uuid ORDER BY round(tfidf, 9) DESC, term))::INT AS rank,
@@ -45,6 +45,11 @@ summaries AS (
     FROM keywords GROUP BY uuid),
 messages AS (SELECT DISTINCT uuid, sender, date_utc_epoch FROM mail_records)"""
 
+# The archive's dictionary, vocabulary, postings, scores, keywords, summaries and messages.
+INDEXED = f"{_scoring_sql('FROM mail_records')},{_SUMMARISED}"
+ALL_STOP_WORDS = tfidf.STOP_WORDS + EXTRA_STOP_WORDS
+INDEXED_WITH_EXTRA_STOPS = f"{_scoring_sql('FROM mail_records', ALL_STOP_WORDS)},{_SUMMARISED}"
+
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's lower-cased tokens in order, before any vocabulary rule."""
@@ -98,8 +103,8 @@ SELECT term, row_number() OVER (ORDER BY term) AS pos, df FROM vocabulary
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index: which messages hold each vocabulary term, and how often."""
-    mail = read_table(spark, data_dir, "mail_records")
-    return tfidf.postings(tfidf.count_messages(mail), tfidf.fit_weights(mail)).select(
+    mail = tfidf.count_mail(read_table(spark, data_dir, "mail_records"))
+    return mail.postings().select(
         "term", "uuid", F.col("tf").cast("long"), F.col("max_tf").cast("long"), "df"
     )
 
@@ -138,9 +143,8 @@ KEYWORD_SUMMARIES_SQL = f"WITH {INDEXED} SELECT * FROM keywords"
 
 def sender_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's ten terms with the highest total score."""
-    mail = read_table(spark, data_dir, "mail_records")
-    scores = tfidf.score(mail.dropna(subset="sender"), tfidf.fit_weights(mail), "sender")
-    return keywords.sender_keywords(scores)
+    mail = tfidf.count_mail(read_table(spark, data_dir, "mail_records"), "sender")
+    return keywords.sender_keywords(mail.scores("sender").dropna(subset="sender"))
 
 
 SENDER_KEYWORDS_SQL = f"""
@@ -155,8 +159,8 @@ GROUP BY sender, term QUALIFY rank <= 10
 
 def keyword_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each keyword first and last came up, and in which month it peaked."""
-    mail = read_table(spark, data_dir, "mail_records")
-    return keywords.keyword_history(tfidf.score(mail, tfidf.fit_weights(mail), "date_utc_epoch"))
+    mail = tfidf.count_mail(read_table(spark, data_dir, "mail_records"), "date_utc_epoch")
+    return keywords.keyword_history(mail.scores("date_utc_epoch"))
 
 
 KEYWORD_FIRST_SEEN_SQL = f"""

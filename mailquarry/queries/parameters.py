@@ -6,5 +6,6 @@ SIGNATURE = "Ulvan"
 
 KEYWORD = "investigation"
 SUBJECT = ("fbi", "investigation")
+EXTRA_STOP_WORDS = ("example", "forwarded", "our", "your")
 
 SEED = 42

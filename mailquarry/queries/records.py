@@ -60,10 +60,8 @@ FROM members WHERE path IS NOT NULL GROUP BY 1, 2
 
 def mail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, merge the later deliveries into it and return the stored table."""
-    location = scratch_location(spark)
-    archive.store_archive(spark, table_location(data_dir, "mail_records"), location)
-    archive.merge_arrivals(spark, table_location(data_dir, "mail_arrivals"), location)
-    return store.load(spark, location).select(
+    merged = archive.open_archive(spark, _merged_archive(spark, data_dir)).latest()
+    return merged.select(
         "uuid", versions.outcome(), "arrival_id", "sender", "date_utc_epoch", folder_name(), "body"
     )
 
@@ -80,8 +78,59 @@ QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY arrived_at DESC, arrival_i
 """
 
 
+def message_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive and its deliveries, then answer every request by id with all versions."""
+    requests = table_location(data_dir, "message_requests")
+    return archive.fetch_history(spark, _merged_archive(spark, data_dir), requests)
+
+
+MESSAGE_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT *, count(*) OVER (PARTITION BY uuid) AS n,
+           row_number() OVER (PARTITION BY uuid ORDER BY arrived_at NULLS FIRST, arrival_id) AS place
+    FROM (SELECT DISTINCT * EXCLUDE (mail_fields), {FOLDER_NAME} AS folder_name
+          FROM (FROM mail_records UNION ALL BY NAME FROM mail_arrivals)))
+SELECT lookup_id, uuid, coalesce(place, 0) AS version, coalesce(place = n, false) AS is_latest,
+       arrival_id, sender, date_utc_epoch, folder_name, body
+FROM message_requests LEFT JOIN versions USING (uuid)
+"""
+
+
+def unify_mail_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records and the JSON mail as one archive with ids and times, and read it back."""
+    exports = (table_location(data_dir, name) for name in ("mail_records", "mail_json"))
+    unified = store.load(spark, archive.unify_mail(spark, *exports, scratch_location(spark)))
+    return unified.select("uuid", "source", "sender", "date_utc_epoch", "body")
+
+
+def _string_at(path: str) -> str:
+    return f"if(json_type(json_text, '{path}') = 'VARCHAR', json_text ->> '{path}', NULL)"
+
+
+UNIFY_MAIL_EXPORTS_SQL = f"""
+WITH {JSON_MAIL},
+objects AS MATERIALIZED (SELECT line_id, json_text FROM json_mail WHERE ok),
+usable AS (
+    SELECT line_id, {_string_at("/headers/Message-ID")} AS uuid,
+           {_string_at("/headers/From")} AS sender, {_string_at("/payload")} AS body,
+           try_strptime(json_text ->> '/headers/Date', '%a, %d %b %Y %H:%M:%S %z') AS sent
+    FROM objects WHERE uuid <> '')
+SELECT DISTINCT uuid, 'records' AS source, sender, date_utc_epoch, body FROM mail_records
+UNION ALL
+SELECT uuid, 'json', sender, epoch_ms(sent), body FROM usable ANTI JOIN mail_records USING (uuid)
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY line_id) = 1
+"""
+
+
 def export_mail_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as text files with one line per record, and read the lines back."""
     location = scratch_location(spark)
     archive.export_text(spark, table_location(data_dir, "mail_records"), location)
     return read_mail_text(spark, location)
+
+
+def _merged_archive(spark: SparkSession, data_dir: str) -> str:
+    location = scratch_location(spark)
+    archive.store_archive(spark, table_location(data_dir, "mail_records"), location)
+    archive.merge_arrivals(spark, table_location(data_dir, "mail_arrivals"), location)
+    return location

@@ -104,3 +104,38 @@ class Model:
             taken.append((state, word))
             state = (state[1], word)
         return taken
+
+
+class Index:
+    """TF-IDF scores and summaries in dictionaries, from records with a ``uuid`` and a ``body``."""
+
+    def __init__(self, records: list[dict], stop_words):
+        held = Counter(token for record in records for token in set(tokens(record["body"])))
+        terms = {t for t in held if len(t) > 2 and held[t] > 1 and not re.search(r"(.)\1{4}", t)}
+        self.messages = {record["uuid"]: record for record in records}
+        counts = {
+            uuid: Counter(t for t in tokens(record["body"]) if t in terms and t not in stop_words)
+            for uuid, record in self.messages.items()
+        }
+        self.df = Counter(term for own in counts.values() for term in own)
+        idf = {term: math.log(len(records) / df) for term, df in self.df.items()}
+        self.scores = {
+            uuid: {t: (0.5 + 0.5 * tf / max(own.values())) * idf[t] for t, tf in own.items()}
+            for uuid, own in counts.items()
+            if own
+        }
+        self.summaries = {uuid: best(scores, 10) for uuid, scores in self.scores.items()}
+
+    def totals(self, terms, among: dict) -> dict[str, float]:
+        """The summed scores of the messages whose entry in ``among`` holds all the terms."""
+        holders = [uuid for uuid, own in among.items() if terms and set(terms) <= set(own)]
+        return {uuid: sum(self.scores[uuid][term] for term in terms) for uuid in holders}
+
+    def times(self, uuids) -> list[int]:
+        """The messages' sending times in order, without the missing ones."""
+        return sorted(t for uuid in uuids if (t := self.messages[uuid]["date_utc_epoch"]) is not None)
+
+
+def best(scores: dict, n: int, decimals: int = 9) -> list:
+    """The keys with the ``n`` highest rounded scores; ties go to the smallest key."""
+    return sorted(scores, key=lambda key: (-round(scores[key], decimals), key))[:n]

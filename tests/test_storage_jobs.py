@@ -41,6 +41,14 @@ def fail_midway(spark, location):
         store.publish(doomed, location)
 
 
+def fail_merging(messages, arrivals_location):
+    """Leave behind what a merge leaves that is killed just before its folder is marked complete."""
+    wrong = messages.spark.read.parquet(arrivals_location).withColumn("uuid", F.lit("never stored"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(messages), "_compact", lambda self: None)
+        (Path(messages.add(wrong)) / "_SUCCESS").unlink()
+
+
 def test_a_failed_write_leaves_the_previous_table_in_force(spark, output):
     fail_midway(spark, output)
     with pytest.raises(FileNotFoundError):
@@ -169,10 +177,11 @@ def test_merging_in_portions_equals_merging_at_once(spark, awkward_archive, port
     archive.merge_arrivals(spark, table_location(awkward_archive, "mail_arrivals"), at_once)
 
     archive.store_archive(spark, mail, stepwise)
-    fail_midway(spark, stepwise)
+    fail_merging(archive.open_archive(spark, stepwise), portions[0])
     for portion in portions:
         archive.merge_arrivals(spark, portion, stepwise)
-    assert whole_rows(store.load(spark, stepwise)) == whole_rows(store.load(spark, at_once))
+    merged = [archive.open_archive(spark, location).latest() for location in (stepwise, at_once)]
+    assert whole_rows(merged[0]) == whole_rows(merged[1])
 
 
 def test_a_refreshed_index_equals_one_built_afresh(
@@ -181,7 +190,7 @@ def test_a_refreshed_index_equals_one_built_afresh(
     counts, refreshed, merged, rebuilt = (str(tmp_path / name) for name in "abcd")
     index.build_index(spark, mail_location, counts, refreshed)
     assert index.read_scores(spark, refreshed).where("term = 'brandnew'").isEmpty()
-    fail_midway(spark, counts)
+    fail_merging(archive.open_archive(spark, counts), portions[0])
     archive.store_archive(spark, mail_location, merged)
     for portion in portions:
         index.refresh_index(spark, portion, counts, refreshed)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailquarry.jobs import archive, authors, index, learning, streams
+from mailquarry.jobs import archive, authors, index, learning, search_index, streams
 from mailquarry.queries.catalog import all_queries
 from mailquarry.session import build_session
 from mailquarry.sources import store
@@ -22,24 +22,28 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
-def digest(
-    spark: SparkSession, mail_location: str, terms: Sequence[str], zone: str = "UTC"
-) -> DataFrame:
+def digest(spark: SparkSession, location: str, terms: Sequence[str], zone: str = "UTC") -> DataFrame:
     """Summarise the mail that followed the first hit for the terms on the same day."""
-    return index.first_day_digest(spark, mail_location, terms, zone).rows.orderBy("pos")
+    return index.first_day_digest(spark, location, terms, zone).rows.orderBy("pos")
 
 
 COMMANDS: dict[str, Callable] = {
     "load-avro": archive.load_avro,
     "load-json": archive.load_json,
+    "unify-mail": archive.unify_mail,
     "export-text": archive.export_text,
     "store-archive": archive.store_archive,
     "merge-arrivals": archive.merge_arrivals,
+    "fetch": archive.fetch_ids,
+    "fetch-history": archive.fetch_history,
+    "drill-down": archive.drill_down,
     "folder-report": archive.report_folder_totals,
     "build-scores": index.build_scores,
     "search-scores": index.search_scores,
     "build-index": index.build_index,
     "refresh-index": index.refresh_index,
+    "build-search-index": search_index.build_search_index,
+    "answer-searches": search_index.answer_searches,
     "digest": digest,
     "rank-searches": index.rank_searches,
     "suggest-spellings": index.suggest_spellings,
@@ -56,13 +60,16 @@ COMMANDS: dict[str, Callable] = {
     "label-mail": learning.label_mail,
     "find-clusters": learning.find_clusters,
     "find-topics": learning.find_topics,
+    "learn-topics": learning.learn_topics,
+    "topic-keywords": learning.topic_keywords,
+    "topic-mixes": learning.topic_mixes,
     "follow-mail": streams.follow_mail,
     "follow-keywords": streams.follow_keywords,
     "follow-senders": streams.follow_senders,
     "follow-daily-volume": streams.follow_daily_volume,
     "follow-folders": streams.follow_folders,
     "follow-author": streams.follow_author,
-    "superseded-versions": store.superseded_versions,
+    "superseded-versions": archive.superseded_folders,
     "query": run_query,
 }
 
@@ -102,7 +109,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
-    options = {"type": kind if kind in (int, float) else str}
+    numbers = [number for number in (int, float) if number in (kind, *typing.get_args(kind))]
+    options = {"type": numbers[0] if numbers else str}
     if typing.get_origin(kind) is Sequence:
         options["nargs"] = "+"
     if parameter.default is parameter.empty:

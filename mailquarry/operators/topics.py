@@ -1,101 +1,150 @@
-"""The archive's topics, by latent Dirichlet allocation over its vocabulary terms."""
+"""The archive's topics, learnt from every message and every vocabulary term.
 
-import math
-from dataclasses import dataclass
+A message is a mix of topics, and each of its distinct terms comes from one of them. The model is a
+table with one row per term, ``(term, df, emphasis, topic_0, topic_1, ...)``, that says how many of
+the term's uses each topic explains. Expectation maximisation fits it: a join hands the messages
+their terms' rows, each message works out its own mix, and a sum by term gives the next model.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.functions.lists import listed_by
-from mailquarry.operators import features, tfidf
-from mailquarry.operators.records import distinct_messages
-
-# About this many messages are looked at in each update of the topics.
-BATCH_MESSAGES = 4_000
-# A term in no more messages than this is never a stock phrase, however small the archive.
-MIN_STOCK_MESSAGES = 100
-
-
-@dataclass(frozen=True)
-class Topics:
-    """``keywords`` is ``(topic_id, rank, term, weight)`` and ``mixes`` is ``(uuid, topic_mix)``."""
-
-    k: int
-    keywords: DataFrame
-    mixes: DataFrame
-
-
-def learn_topics(
-    mail: DataFrame,
-    weights: DataFrame,
-    k: int,
-    seed: int,
-    *,
-    stock_share: float = 0.03,
-    updates: int = 25,
-    keywords: int = 10,
-    max_features: int = features.MAX_FEATURES,
-) -> Topics:
-    """Fit ``k`` topics with online variational Bayes, and infer the messages' mixes.
-
-    Terms in more than a ``stock_share`` of the records are left out: they are the stock phrases of
-    office mail and would fill every topic. A term counts once per message, for the same reason.
+from mailquarry.functions.numbers import best_first
+from mailquarry.operators import tfidf
+from mailquarry.plans.checkpoints import materialize, supersede
+from mailquarry.plans.joins import split_join
+from mailquarry.plans.ordering import top_per_group
+
+# An epoch visits all messages in this many folds, and the model moves most of the way to each.
+_FOLDS, _STEP = 4, 0.9
+# A term is judged as if it had this many more uses, spread evenly, so rare ones start no topic.
+_EVEN_USES = 30
+# A message refines its mix this often, and keeps a little weight on every topic while it does.
+_REFINEMENTS, _MIX_FLOOR = 30, 0.002
+# Uses are counted in whole ten-thousandths, which add up the same in any order.
+_UNIT = 10_000
+
+
+def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) -> DataFrame:
+    """Fit a model of ``k`` topics. After the ``epochs``, one pass counts all messages alike.
+
+    No term is left out. Each has an ``emphasis`` that grows with the square of its idf, which keeps
+    the stock phrases of office mail from filling every topic. The same seed gives the same model.
     """
-    telling = (F.col("idf") >= -math.log(stock_share)) | (F.col("df") <= MIN_STOCK_MESSAGES)
-    terms = features.choose_features(tfidf.vocabulary(weights).where(telling), max_features)
-    width = terms.count()
-    if not width:
-        return _no_topics(mail, k)
-
-    held = distinct_messages(mail, "body").select("uuid", tfidf.each_distinct_token())
-    vectors = features.store_vectors(
-        held.join(terms, "term").groupBy("uuid").agg(features.sparse_vector(F.lit(1.0), width))
-    )
-    rows = vectors.count()
-    model = LDA(
-        k=k,
-        seed=seed,
-        maxIter=updates,
-        subsamplingRate=min(1.0, BATCH_MESSAGES / rows),
-        learningOffset=4.0,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-    ).fit(features.in_fixed_order(vectors, "uuid", rows))
-
-    heaviest = model.describeTopics(keywords).selectExpr(
-        "topic AS topic_id", "termWeights", "posexplode(termIndices) AS (place, feature)"
-    )
-    named = heaviest.join(terms, "feature").selectExpr(
-        "topic_id", "place + 1 AS rank", "term", "termWeights[place] AS weight"
+    if k < 1:
+        raise ValueError("A model needs at least one topic")
+    names = [f"topic_{j}" for j in range(k)]
+    draws = (1 + F.pmod(F.xxhash64(F.lit(seed), F.lit(j), "term"), 2 * _UNIT // k) for j in range(k))
+    model = materialize(
+        tfidf.vocabulary(mail.weights).select(
+            "term",
+            "df",
+            ((F.col("idf") + 0.01) ** 2).alias("emphasis"),
+            *((F.col("df") * draw).alias(name) for draw, name in zip(draws, names)),
+        )
     )
-    mix = vector_to_array("topicDistribution").alias("topic_mix")
-    return Topics(k, named, model.transform(vectors).select("uuid", mix))
+    fold = F.pmod(F.xxhash64(F.lit(seed), "uuid"), _FOLDS)
+    for update in range(epochs * _FOLDS):
+        messages = mail.counted.where(fold == update % _FOLDS)
+        model = supersede(model, _update(model, messages, 1 - _STEP, _STEP * _FOLDS))
+    return supersede(model, _update(model, mail.counted, 0, 1))
+
+
+def topic_keywords(model: DataFrame, n: int = 10) -> DataFrame:
+    """``(topic_id, rank, term, weight)``: the terms with the largest share of each topic."""
+    shares = (F.col(name) * F.col("emphasis") / size for name, size in _sizes(model).items())
+    weights = model.select("term", F.posexplode(F.array(*shares)).alias("topic_id", "weight"))
+    heaviest = top_per_group(weights, ["topic_id"], [best_first("weight", 12), "term"], n)
+    return heaviest.select("topic_id", "rank", "term", "weight")
 
 
-def describe_messages(mail: DataFrame, topics: Topics) -> DataFrame:
-    """Every distinct message's ``topic_mix``, its ``main_topic`` and that topic's ``topic_terms``.
+def describe_messages(counted: DataFrame, model: DataFrame, keywords: int = 10) -> DataFrame:
+    """Every counted message's ``topic_mix``, its ``main_topic`` and that topic's ``topic_terms``.
 
-    A message with none of the model's terms has an even mix and no main topic.
+    Only a message without any vocabulary term has an even mix and no main topic.
     """
+    k = len(_topic_columns(model))
     terms = F.array_join(listed_by("term", "rank"), " ")
-    names = topics.keywords.groupBy("topic_id").agg(terms).toDF("main_topic", "topic_terms")
-    main_topic = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1
-    mix = F.coalesce("topic_mix", F.array_repeat(F.lit(1 / topics.k), topics.k))
+    names = topic_keywords(model, keywords).groupBy("topic_id").agg(terms)
+    mixes = _with_evidence(counted, model).mapInArrow(_mixes, "uuid STRING, mix ARRAY<DOUBLE>")
+    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / k), k))
     return (
-        distinct_messages(mail)
-        .join(topics.mixes, "uuid", "left")
-        .withColumn("main_topic", main_topic)
-        .join(F.broadcast(names), "main_topic", "left")
+        counted.join(mixes.hint("merge"), "uuid", "left")
+        .withColumn("main_topic", F.array_position("mix", F.array_max("mix")).cast("int") - 1)
+        .join(F.broadcast(names.toDF("main_topic", "topic_terms")), "main_topic", "left")
         .select("uuid", mix.alias("topic_mix"), "main_topic", "topic_terms")
     )
 
 
-def _no_topics(mail: DataFrame, k: int) -> Topics:
-    spark = mail.sparkSession
-    return Topics(
-        k,
-        spark.createDataFrame([], "topic_id INT, rank INT, term STRING, weight DOUBLE"),
-        spark.createDataFrame([], "uuid STRING, topic_mix ARRAY<DOUBLE>"),
+def _update(model: DataFrame, counted: DataFrame, old_weight: float, new_weight: float) -> DataFrame:
+    """Blend the model with the uses that it attributes to each topic in the messages."""
+    names = _topic_columns(model)
+    schema = ", ".join(["term STRING", *(f"new_{name} BIGINT" for name in names)])
+    uses = _with_evidence(counted, model).mapInArrow(_attributed_uses, schema)
+    blends = (old_weight * F.sum(n) + new_weight * F.zeroifnull(F.sum(f"new_{n}")) for n in names)
+    return (
+        model.unionByName(uses, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            *(F.max(name).alias(name) for name in ("df", "emphasis")),
+            *(F.ceil(blend).alias(name) for blend, name in zip(blends, names)),
+        )
+    )
+
+
+def _with_evidence(counted: DataFrame, model: DataFrame) -> DataFrame:
+    """Per message, its ``terms`` in order, each with the model's row as shares of the topics."""
+    shares = [(F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()]
+    held = counted.select("uuid", "token_counts.term").repartition("uuid")
+    held = held.withColumn("term", F.explode("term"))
+    return (
+        split_join(held, model, ["term"], "df", partitioned_by="uuid")
+        .groupBy("uuid")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "df", "emphasis", *shares))).alias("terms"))
     )
+
+
+def _topic_columns(model: DataFrame) -> list[str]:
+    return [name for name in model.columns if name.startswith("topic_")]
+
+
+def _sizes(model: DataFrame) -> dict[str, float]:
+    """Each topic's uses, weighted by emphasis."""
+    names = _topic_columns(model)
+    sizes = model.agg(*(F.sum(F.col(name) * F.col("emphasis")) for name in names)).first()
+    return {name: size or 1.0 for name, size in zip(names, sizes)}
+
+
+def _infer(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One row per topic of each message's mix, and of each term use's split among the topics."""
+    lengths = messages.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    df, emphasis, *shares = (c.to_numpy().astype(np.float32) for c in messages.flatten().flatten()[1:])
+    affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
+    say = emphasis / np.add.reduceat(emphasis, starts).repeat(lengths)
+    mix = np.ones((len(shares), len(lengths)), np.float32)
+    for _ in range(_REFINEMENTS):
+        split = mix.repeat(lengths, axis=1) * affinity
+        split /= split.sum(axis=0)
+        mix = np.add.reduceat(split * say, starts, axis=1) + _MIX_FLOOR
+    return mix / mix.sum(axis=0, dtype=np.float64), split
+
+
+def _attributed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = batch["terms"].flatten().field("term").dictionary_encode()
+        uses = {
+            f"new_topic_{j}": np.bincount(terms.indices, np.rint(part * _UNIT)).astype(np.int64)
+            for j, part in enumerate(_infer(batch["terms"])[1])
+        }
+        yield pa.record_batch({"term": terms.dictionary, **uses})
+
+
+def _mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"uuid": batch["uuid"], "mix": list(_infer(batch["terms"])[0].T)})

@@ -53,6 +53,22 @@ def test_a_job_prints_its_result(spark, awkward_archive, capsys, arguments, prin
     assert printed in capsys.readouterr().out
 
 
+def test_a_stored_topic_model_names_its_topics_and_describes_new_mail(
+    spark, awkward_archive, tmp_path, capsys
+):
+    model = str(tmp_path / "model")
+    cli.main(["learn-topics", table_location(awkward_archive, "mail_records"), model, "2"])
+    cli.main(["topic-keywords", model, "--terms", "1"])
+    cli.main(["topic-mixes", model, table_location(awkward_archive, "mail_arrivals")])
+    printed = capsys.readouterr().out
+    assert "topic_id" in printed and "n2" in printed
+
+
+def test_optional_numbers_are_parsed_as_numbers():
+    parsed = cli.build_parser().parse_args(["drill-down", "mail", "out", "--folder-count", "3"])
+    assert (parsed.folder_count, parsed.user) == (3, None)
+
+
 def test_a_query_prints_its_rows(spark, awkward_archive, capsys):
     cli.main(["query", "top_senders", awkward_archive])
     assert AUTHOR in capsys.readouterr().out

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.operators.corpus import count_sentences, own_texts, split_sentences
+from mailquarry.operators.holdout import leave_one_out
 from mailquarry.operators.statistics import fit_count_distributions
 from mailquarry.operators.trigrams import count_trigrams
 from mailquarry.plans.checkpoints import materialize
@@ -33,15 +34,25 @@ def owner_sentence_fits(mail: DataFrame, owners: DataFrame) -> DataFrame:
     return _per_owner(mail, owners, fit).withColumnRenamed("n", "texts")
 
 
+def owner_holdout_scores(mail: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner, ``leave_one_out`` over their texts. Equal bodies of a sender count once."""
+    return _per_owner(mail, owners, lambda texts: leave_one_out(texts, _VOICE), distinct=True)
+
+
 def _per_owner(
-    mail: DataFrame, owners: DataFrame, analyse: Callable[[DataFrame], DataFrame]
+    mail: DataFrame,
+    owners: DataFrame,
+    analyse: Callable[[DataFrame], DataFrame],
+    distinct: bool = False,
 ) -> DataFrame:
     signers = owners.where(F.col("address").isNotNull() & (F.col("signature") != ""))
-    voices = materialize(signers.select(*_VOICE).distinct())
-    sent = spread(mail.select(F.col("sender").alias("address"), "body"))
-    signed = lookup_join(sent, voices, ["address"])
+    sent = mail.select(F.col("sender").alias("address"), "body")
+    # Each address is counted once, and that count finds the hot keys of both joins.
+    voices = materialize(signers.select(*_VOICE).distinct().join(sent.groupBy("address").count(), "address"))
+    bodies = sent.dropna().distinct() if distinct else spread(sent)
+    census = voices.select("address", "count")
+    signed = lookup_join(bodies, voices.drop("count"), ["address"], census=census)
     result = analyse(own_texts(signed, F.col("signature")))
-    census = signed.select(*_VOICE, F.lit(1))
-    return lookup_join(result, signers.select("user_name", *_VOICE), _VOICE, census=census).select(
+    return lookup_join(result, signers.select("user_name", *_VOICE), _VOICE, census=voices).select(
         "user_name", *(name for name in result.columns if name not in _VOICE)
     )

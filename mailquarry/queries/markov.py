@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.jobs import authors
-from mailquarry.operators import chains, generation, scoring, trigrams
+from mailquarry.operators import chains, generation, scoring, trigrams, voices
 from mailquarry.plans.checkpoints import scratch_location
 from mailquarry.queries import prose
 from mailquarry.queries.parameters import AUTHOR, AUTHOR_PREFIX, SEED, SIGNATURE
@@ -69,6 +69,35 @@ SELECT id AS user_name, w1, w2, w3, count(*) AS n FROM trigrams GROUP BY ALL
 """
 
 
+def markov_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each owner's model predicts each of their messages when trained without it."""
+    mail = read_table(spark, data_dir, "mail_records")
+    return voices.owner_holdout_scores(mail, read_table(spark, data_dir, "mailbox_owners"))
+
+
+MARKOV_HOLDOUT_CHECK_SQL = f"""
+WITH {prose.DISTINCT_OWNER_SENTENCES},
+uses AS (
+    SELECT id[1][1] AS user_name, id[1][2] AS text_id, id[2] AS pos, w1, w2, w3
+    FROM ({_trigrams_sql("(SELECT (s.id, pos) AS id, sentence FROM sentences s)")})),
+judged AS (
+    SELECT *, count(*) OVER (PARTITION BY user_name, w1, w2, w3)
+              - count(*) OVER (PARTITION BY user_name, text_id, w1, w2, w3) AS n,
+           count(*) OVER (PARTITION BY user_name, w1, w2)
+           - count(*) OVER (PARTITION BY user_name, text_id, w1, w2) AS total
+    FROM uses),
+per_sentence AS (
+    SELECT user_name, text_id, count(*) AS size, count(*) FILTER (n = 0) AS unseen,
+           sum(ln(nullif(n, 0) / total)) AS log_chance
+    FROM judged GROUP BY user_name, text_id, pos)
+SELECT user_name, count(DISTINCT text_id) AS texts, count(*) AS sentences,
+       sum(size)::BIGINT AS trigrams, sum(unseen)::BIGINT AS unseen_trigrams,
+       count(*) FILTER (unseen = 0) AS scored_sentences,
+       exp(-sum(log_chance) FILTER (unseen = 0) / sum(size) FILTER (unseen = 0)) AS perplexity
+FROM per_sentence GROUP BY user_name
+"""
+
+
 def archive_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence trigrams of the whole archive, as a model of everyone's writing."""
     return trigrams.count_trigrams(prose.split_sentences(spark, data_dir))

@@ -33,14 +33,22 @@ texts AS (
     FROM json_mail WHERE starts_with(sender, '{AUTHOR_PREFIX}') AND {sql.LETTER_RATIO} > 0.8),
 {_SPLIT}"""
 
-OWNER_SENTENCES = f"""
+
+def _owner_sentences_sql(text_id: str, mail: str) -> str:
+    return f"""
 texts AS (
-    SELECT user_name AS id, regexp_extract({sql.BEFORE_FORWARD},
+    SELECT {text_id} AS id, regexp_extract({sql.BEFORE_FORWARD},
         '({sql.LINE_CHARACTER}*?{sql.SPACE}+)' || regexp_escape(signature), 1) AS text
-    FROM mail_records JOIN mailbox_owners ON sender = address
+    FROM {mail} JOIN mailbox_owners ON sender = address
     WHERE signature <> '' AND {sql.LETTER_RATIO} > 0.8),
 {_SPLIT}"""
 
+
+OWNER_SENTENCES = _owner_sentences_sql("user_name", "mail_records")
+DISTINCT_OWNER_SENTENCES = _owner_sentences_sql(
+    "(user_name, sha256(body))", "(SELECT DISTINCT sender, body FROM mail_records)"
+)
+
 ARCHIVE_SENTENCES = f"""
 texts AS (
     SELECT uuid AS id, body AS text

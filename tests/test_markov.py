@@ -4,11 +4,20 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from mailquarry.operators import chains, generation, scoring, trigrams
+from mailquarry.operators import chains, generation, scoring, trigrams, voices
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.queries import markov
 from tests.brute_force import Model
-from tests.support import NO_BROADCAST, assert_same_rows, frame, read_rows, rows, settings
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    counting_jobs,
+    frame,
+    mail_frame,
+    read_rows,
+    rows,
+    settings,
+)
 
 
 def sentences(spark, *texts):
@@ -86,7 +95,7 @@ def test_a_greedy_cycle_stops_at_the_limit_while_the_best_completion_ends(spark)
 def test_a_walk_can_follow_any_step_rule(spark, likes):
     rarest = materialize(likes.groupBy("w1", "w2").agg(F.min_by("w3", "n").alias("w3")))
     starts = generation.start_walks(prompts(spark, ("", "I")))
-    walked = generation.walk(starts, rarest, lambda w, m: w.join(m, ["w1", "w2"], "left"), 5)
+    walked = generation.walk(starts, lambda walks: walks.join(rarest, ["w1", "w2"], "left"), 5)
     assert rows(walked) == [(0, "", "I", "I like oil.", 2, "end")]
 
 
@@ -103,6 +112,31 @@ def test_random_sentences_depend_on_the_seed_but_not_on_the_plan(spark, likes):
         assert rows(generation.random_sentences(asked.repartition(5), likes, seed=1)) == first
 
 
+def test_a_large_model_gives_the_same_long_sentences_in_few_jobs(spark):
+    model = train(spark, "a b " * 40, "a b c", "rare way " + " ".join(map(str, range(40))))
+    asked = prompts(spark, *[("", "")] * 50, ("b", "c"), ("c", ""), ("no", "such"), (None, ""))
+    drawn = rows(generation.random_sentences(asked, model, seed=1))
+    greedy = [rows(generation.greedy_sentences(asked, model, limit)) for limit in (1, 30)]
+    assert {row[-1] for row in drawn} == {"end", "limit", "unknown_state"}
+    with settings(spark, NO_BROADCAST):
+        with counting_jobs(spark) as jobs:
+            assert rows(generation.random_sentences(asked, model, seed=1)) == drawn
+        assert jobs() < 150
+        assert [rows(generation.greedy_sentences(asked, model, n)) for n in (1, 30)] == greedy
+
+
+def test_each_text_is_judged_by_the_owners_other_texts(spark):
+    bodies = ["We like gas. Bye now. Ann", "We like gas. Ann", "We like gas. Ann", "We like oil. Ann"]
+    records = [{"sender": "ann", "body": body} for body in [*bodies, "Not signed", None]]
+    mail = mail_frame(spark, *records, {"sender": "bob", "body": "Same again. Same again. Bob"})
+    directory = [("a", "ann", "Ann"), ("twin", "ann", "Ann"), ("b", "bob", "Bob"), ("c", "cy", "Cy")]
+    owners = frame(spark, "user_name STRING, address STRING, signature STRING", directory)
+    # Each "We like gas." meets one choice of two in its five trigrams.
+    ann = (3, 4, 19, 7, 2, 2 ** (1 / 5))
+    expected = [("a", *ann), ("twin", *ann), ("b", 1, 2, 8, 8, 0, None)]
+    assert_same_rows(rows(voices.owner_holdout_scores(mail, owners)), expected)
+
+
 def test_draws_follow_the_counts_and_are_independent(spark):
     texts = [f"w{i % 40} x y {'ab'[i % 3 > 0]}" for i in range(120)] + ["big x y b"] * 300
     table = train(spark, *texts)

@@ -16,6 +16,7 @@ from mailquarry.operators.records import distinct_messages
 from mailquarry.operators.senders import top_senders
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import likely_matches
 from mailquarry.plans.sizing import spread
 
 # The share of a label's token frequencies that is taken from all labels together.
@@ -114,8 +115,7 @@ def label_deliveries(
     a body and a known label, and is not in the ``mail`` that the classifier learnt from.
     """
     labelled = deliveries.withColumn("label", label)
-    delivered_ids = materialize(deliveries.select("uuid").distinct())
-    archived = lookup_join(mail.select("uuid"), delivered_ids, ["uuid"], "semi")
+    archived = likely_matches(mail.select("uuid"), deliveries.select("uuid"))
 
     result = classifier.predict(labelled, "uuid", "label", id_column="arrival_id")
     for flag, key, table in (

@@ -25,7 +25,7 @@ def letter_counts(mail: DataFrame) -> DataFrame:
     return counts.withColumn("ratio", F.try_divide("letters", "non_space"))
 
 
-def letter_rich(mail: DataFrame, min_ratio: float = PROSE_RATIO) -> DataFrame:
+def letter_rich(mail: DataFrame, min_ratio: Column | float = PROSE_RATIO) -> DataFrame:
     """The mail whose letter ratio is strictly above ``min_ratio``."""
     rated = with_computed(mail, "_ratio", letter_ratio("body"))
     return rated.where(F.col("_ratio") > min_ratio).drop("_ratio")
@@ -34,11 +34,10 @@ def letter_rich(mail: DataFrame, min_ratio: float = PROSE_RATIO) -> DataFrame:
 def unusually_letter_rich(mail: DataFrame, deviations: float = 1.0) -> DataFrame:
     """The mail whose letter ratio is more than ``deviations`` above the mean of all of it.
 
-    Meant for one author's mail, which is set aside so that the archive is scanned only once.
+    Meant for one author's mail, which is scanned once for the cut-off and once to apply it.
     """
-    rated = materialize(mail.withColumn("ratio", letter_ratio("body")))
-    cutoff = rated.agg(_cutoff(deviations)).scalar()
-    return rated.where(F.col("ratio") > cutoff + _ROUNDING_NOISE).drop("ratio")
+    cutoff = mail.select(letter_ratio("body").alias("ratio")).agg(_cutoff(deviations)).scalar()
+    return letter_rich(mail, cutoff + _ROUNDING_NOISE)
 
 
 def letter_rich_for_sender(

@@ -32,11 +32,13 @@ def monthly_vocabulary(mail: DataFrame) -> DataFrame:
     months = (
         dated.dropna(subset="month_start")
         .select("month_start", F.posexplode_outer(tokens("body")).alias("place", "term"))
-        .groupBy("month_start")
+        .groupBy("month_start", _merge_group())
         .agg(
             F.count_if(F.zeroifnull("place") == 0).alias("messages"),
             _distinct_sketch("term").alias("sketch"),
         )
+        .groupBy("month_start")
+        .agg(F.sum("messages").alias("messages"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
     return months.select(
@@ -57,7 +59,7 @@ def frequent_terms(mail: DataFrame, share: float = 0.002) -> DataFrame:
     groups = (
         spread(mail.select("body"))
         .select(F.explode(tokens("body")).alias("term"))
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy(_merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", "term", entries).alias("sketch"),
             F.count("*").alias("tokens"),
@@ -79,15 +81,23 @@ def letter_ratio_quantiles(
 ) -> DataFrame:
     """For each ``pct``, an occurring letter ``ratio`` within ``error * bodies`` of that rank."""
     ratios = spread(mail.select("body")).select(letter_ratio("body").alias("ratio"))
-    shares = [percent / 100 for percent in percents]
-    summary = ratios.agg(
-        F.percentile_approx("ratio", shares, round(1 / error)).alias("ratio"),
-        F.count("ratio").alias("bodies"),
+    # A KLL sketch of size k errs by less than 4 / k, all but very rarely.
+    size = round(4 / error)
+    summary = (
+        ratios.groupBy(_merge_group())
+        .agg(F.kll_sketch_agg_double("ratio", size).alias("sketch"), F.count("ratio").alias("n"))
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"), F.sum("n").alias("bodies"))
+        .where(F.col("bodies") > 0)
     )
-    pairs = F.arrays_zip(F.lit(list(percents)), "ratio")
+    shares = F.lit([percent / 100 for percent in percents])
+    pairs = F.arrays_zip(F.lit(list(percents)), F.kll_sketch_get_quantile_double("sketch", shares))
     return summary.select(F.inline(pairs).alias("pct", "ratio"), "bodies")
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+
+
 def _distinct_sketch(name: str) -> Column:
     # Hashed first because the sketch would skip empty strings, which are values here.
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)

@@ -3,10 +3,3 @@
 Three rules hold for all of them. A null text is an empty text. Every text is processed whole. An
 operator that adds columns replaces input columns of the same names and keeps all the others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -92,12 +92,14 @@ def _expression(text: str, at: int, shell_style: bool, constants: dict) -> tuple
     parts, end = [], at
     while operand := _OPERAND.match(text, at):
         bare, end = operand["bare"], operand.end()
+        if operand["call"]:
+            break
         if bare is None:
             parts.append(_template(text, *operand.span("quoted"), constants))
         elif all(name.lstrip("$") in constants for name in bare.split("+") if name):
             parts += [constants[name.lstrip("$")] for name in bare.split("+") if name]
         # Plain words are prose or unknown names, except in NAME=value.
-        elif not operand["call"] and (shell_style or re.search(r"[\d@#%^*/=]|\$\{", bare)):
+        elif shell_style or re.search(r"[\d@#%^*/=]|\$\{", bare):
             parts.append(_template(text, *operand.span("bare"), constants))
         if not (joiner := _JOINER.match(text, end)):
             break

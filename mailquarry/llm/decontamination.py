@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.llm.batches import text_slices
-from mailquarry.llm.rows import packed, whole_text
-from mailquarry.llm.sieve import build_sieve, sparse_left_join
+from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.llm.words import as_lists, bounds_of, owners, ranges, split_terms, window_hashes
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import build_sieve, sparse_left_join
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -110,19 +110,19 @@ def mark_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id")
         )
     )
     rows = docs.select(packed(docs, _ADDED), F.col(key).alias("id"))
-    return sparse_left_join(rows, per_document, "id").selectExpr(
-        "row.*",
-        "leaked_items IS NOT NULL AS contaminated",
-        "coalesce(leaked_items, 0) AS leaked_items",
+    return unpacked(
+        sparse_left_join(rows, per_document, "id"),
+        F.expr("leaked_items IS NOT NULL AS contaminated"),
+        F.expr("coalesce(leaked_items, 0) AS leaked_items"),
         "item_id",
-        "coalesce(coverage, 0) AS coverage",
+        F.expr("coalesce(coverage, 0) AS coverage"),
     )
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id") -> DataFrame:
     """Keep the rows whose key has no leak."""
     rows = docs.select(packed(docs), key)
-    return mark_contaminated(rows, leaks, key=key).where("NOT contaminated").select("row.*")
+    return unpacked(mark_contaminated(rows, leaks, key=key).where("NOT contaminated"))
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
@@ -213,7 +213,7 @@ def _cut_excerpts(width: int, is_seed: Callable, min_tokens: int, batches: Batch
         bounds = np.searchsorted(places, terms.bounds)
         excerpts = {
             "id": docs["id"],
-            "places": as_lists(places, bounds),
+            "places": as_lists(places - terms.bounds[owner[places]], bounds),
             "tokens": as_lists(tokens[places].view(np.int64), bounds),
             "seeds": as_lists(windows[starts].view(np.int64), np.searchsorted(starts, terms.bounds)),
         }

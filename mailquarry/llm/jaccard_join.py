@@ -32,12 +32,13 @@ from mailquarry.llm.minhash import (
     shingle_sets,
     signatures,
 )
-from mailquarry.llm.rows import packed, whole_text
-from mailquarry.llm.sieve import build_sieve, sparse_left_join
+from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.llm.words import as_lists, bounds_of
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.graphs import connected_components
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import likely_matches, sparse_left_join
+from mailquarry.plans.sizing import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -87,7 +88,7 @@ def drop_near_duplicates(
     repeated = F.expr("stays AND count > 1")
     if not verdicts.where(repeated).isEmpty():
         kept = kept.union(judged.where(repeated).dropDuplicates(["doc"]))
-    return kept.select("row.*")
+    return unpacked(kept)
 
 
 def _identity(key: str, text: str) -> Column:
@@ -126,9 +127,8 @@ def _link_texts(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """Per tile and linked text, the number of ``linked`` documents and a connected ``root``."""
     tiles = _tile_members(texts, similarity.block_texts).join(texts.hint("merge"), "fingerprint")
     suspects = materialize(_by_tile(tiles).mapInArrow(partial(_prune, similarity), tiles.schema))
-    wanted = build_sieve(suspects, F.xxhash64("doc")).mark(docs, F.xxhash64("doc"), "wanted")
     shingles = (
-        wanted.where("wanted")
+        likely_matches(docs, suspects.select("doc"))
         .select("text")
         .mapInArrow(partial(_shingle, similarity), "fingerprint BINARY, shingles ARRAY<BIGINT>")
         .dropDuplicates(["fingerprint"])
@@ -149,8 +149,7 @@ def _tile_members(texts: DataFrame, block_texts: int) -> DataFrame:
         .agg(F.count("*").alias("texts"), blocks.alias("blocks"))
         .where("texts > 1")
     )
-    bucket_hash = F.xxhash64("band", "bucket")
-    shared = build_sieve(buckets, bucket_hash).mark(bands, bucket_hash, "shared").where("shared")
+    shared = likely_matches(bands, buckets.select("band", "bucket"))
     return (
         lookup_join(shared, buckets, ["band", "bucket"], census=buckets.drop("blocks"))
         .withColumn("block", F.pmod(F.hash("fingerprint"), "blocks"))
@@ -168,8 +167,8 @@ def _tile_members(texts: DataFrame, block_texts: int) -> DataFrame:
 
 def _by_tile(members: DataFrame) -> DataFrame:
     # A tile's work is not in proportion to its bytes, so Spark must not merge partitions by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(partitions, *TILE).sortWithinPartitions(*TILE, "block")
+    dealt = members.repartition(shuffle_partitions(members), *TILE)
+    return dealt.sortWithinPartitions(*TILE, "block")
 
 
 def _name_classes(texts: DataFrame, links: DataFrame) -> DataFrame:

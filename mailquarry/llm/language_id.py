@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.llm.batches import text_function, text_slices
-from mailquarry.llm.rows import packed, whole_text
+from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.llm.scripts import (
     GRAM_LENGTHS,
     GRAM_SLOTS,
@@ -93,7 +93,7 @@ def identify_languages(
     """
     label = text_function(partial(_label_slice, model, switch_penalty), _RESULT)
     labelled = docs.select(packed(docs, _ADDED), label(whole_text(text)).alias("result"))
-    return labelled.select("row.*", "result.*")
+    return unpacked(labelled, "result.*")
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:

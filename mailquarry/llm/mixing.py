@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailquarry.llm.rows import packed
+from mailquarry.llm.rows import packed, unpacked
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.evaluation import with_computed
 from mailquarry.plans.joins import lookup_join
@@ -92,13 +92,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column, *, key: str = "
         .groupBy("path", "last_epoch")
         .agg(F.min("shuffle_key").alias("cut_off"))
     )
-    return (
+    uses = (
         lookup_join(rows, cut_offs, ["path"], census=census)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
         .select("*", shuffle_key("epoch"))
         .where("epoch < last_epoch OR shuffle_key < cut_off")
-        .select("row.*", *_ADDED)
     )
+    return unpacked(uses, *_ADDED)
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

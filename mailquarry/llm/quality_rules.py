@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm.rows import packed, whole_text
+from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
 
@@ -71,8 +71,8 @@ def remove_boilerplate(
     left = F.col("n_words") - F.col("lost")
     depleted = (left < limits.min_words) | (left < limits.min_share * F.col("n_words"))
     cleaned = F.when(F.col("gone").isNotNull(), _without_lines(F.col("text"), F.col("gone")))
-    return rows.join(losses.hint("merge"), "doc", "left").select(
-        "row.*",
+    return unpacked(
+        rows.join(losses.hint("merge"), "doc", "left"),
         cleaned.otherwise(F.col("text")).alias("clean_text"),
         F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("removed_lines"),
         F.coalesce("lost", F.lit(0)).alias("removed_words"),
@@ -97,7 +97,7 @@ def text_statistics(docs: DataFrame, *, text: str = "text", window: int = 8) ->
         F.size("lines") - F.size(F.array_distinct("lines")),
         _repeated_words(F.col("words"), window),
     )
-    return rows.select("row.*", *(n.cast("long").alias(name) for n, name in zip(counts, _STATISTICS)))
+    return unpacked(rows, *(n.cast("long").alias(name) for n, name in zip(counts, _STATISTICS)))
 
 
 def _hashed_lines(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def packed(table: DataFrame, without: Sequence[str] = ()) -> Column:
-    """The table's columns as one struct called ``row``, to be restored by selecting ``row.*``.
+    """The table's columns as one struct called ``row``, to be restored by ``unpacked``.
 
     Inside the struct they cannot clash with working columns. ``without`` names the columns that the
     operator is going to add, in lower case.
@@ -16,6 +16,12 @@ def packed(table: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*(f"`{name.replace('`', '``')}`" for name in kept)).alias("row")
 
 
+def unpacked(table: DataFrame, *added: Column | str) -> DataFrame:
+    """The ``packed`` columns followed by the ``added`` ones, which see only working columns."""
+    finished = table.select("row", *added)
+    return finished.select("row.*", *finished.columns[1:])
+
+
 def whole_text(column: str) -> Column:
     """A text column with null made empty and invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

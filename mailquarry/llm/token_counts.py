@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mailquarry.llm.batches import text_function
-from mailquarry.llm.rows import packed, whole_text
+from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.llm.words import split_words
 
 _ADDED = ("n_words", "n_tokens", "n_unknown")
@@ -111,7 +111,7 @@ def count_tokens(docs: DataFrame, automaton: Automaton, *, text: str = "text") -
     counts = ", ".join(f"{name} BIGINT" for name in _ADDED)
     counter = text_function(partial(_count_slice, automaton), counts)
     counted = docs.select(packed(docs, _ADDED), counter(whole_text(text)).alias("counts"))
-    return counted.select("row.*", "counts.*")
+    return unpacked(counted, "counts.*")
 
 
 def _count_slice(automaton: Automaton, texts: pa.Array) -> pa.Array:

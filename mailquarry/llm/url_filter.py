@@ -10,10 +10,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm.rows import packed
-from mailquarry.llm.sieve import sparse_left_join
+from mailquarry.llm.rows import packed, unpacked
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import sparse_left_join
 
 _ADDED = ("host", "path", "rule", "rule_kind", "verdict")
 _TOKEN = "[a-z0-9]+"
@@ -69,8 +68,8 @@ def judge_urls(
     addresses = materialize(rows.groupBy("address").agg(F.count("*").alias("pages")))
     winners = materialize(_winning_rules(addresses, materialize(rules)))
     census = winners.select("address", "pages")
-    return sparse_left_join(rows, winners.drop("pages"), "address", census).select(
-        "row.*",
+    return unpacked(
+        sparse_left_join(rows, winners.drop("pages"), "address", census),
         F.regexp_extract("address", "^[^/?#]*", 0).alias("host"),
         F.regexp_extract("address", "^[^/?#]*([^?#]*)", 1).alias("path"),
         "rule",

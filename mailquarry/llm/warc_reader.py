@@ -25,6 +25,7 @@ from mailquarry.llm.zip_directory import (
 )
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sizing import shuffle_partitions
 from mailquarry.sources import files, store
 
 # The headers that become columns.
@@ -108,7 +109,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:
     """Spread small rows that stand for large reads, which Spark would otherwise merge by size."""
-    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return work.repartition(shuffle_partitions(work), *keys)
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

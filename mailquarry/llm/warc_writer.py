@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm.sieve import sparse_left_join
 from mailquarry.llm.zip_directory import locate
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.evaluation import with_computed
+from mailquarry.plans.sieve import sparse_left_join
 from mailquarry.sources import files, store
 
 MANIFEST = "manifest"

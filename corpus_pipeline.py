@@ -4,12 +4,13 @@
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.llm import stages
 from mailquarry.llm.tables import read_corpus
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.checkpoints import materialize_only, release
 from mailquarry.session import build_session
 from mailquarry.sources import store
 
@@ -26,11 +27,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a corpus folder's documents.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read from there by
-    the next, so a lost executor never sends work back beyond the current stage.
+    the next, so a lost executor never sends work back beyond the current stage. A finished stage frees
+    its working tables and the result before it.
     """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 

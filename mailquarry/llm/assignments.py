@@ -1,8 +1,8 @@
 """Finding the literals that source code or configuration text assigns to sensitive names.
 
-The lexer knows the forms that common languages and formats share: ``name = value``, ``name: value``,
-``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value`` and
-``<name>value</name>``. A value joins literals, earlier names and ``${name}`` references.
+The lexer knows the forms that common languages and formats share: ``name = value``,
+``name: value``, ``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value``
+and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` references.
 """
 
 import math

@@ -30,7 +30,9 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from map(batch.take, _slice_rows(batch["text"]))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by integer ``keys``, so that no group straddles two."""
     unfinished = []
     for batch in batches:

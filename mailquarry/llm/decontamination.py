@@ -4,7 +4,8 @@ Greedy string tiling (Wise, 1993) covers an item with the longest runs of tokens
 a document, using no token of either twice. An item has leaked if the tiles cover enough of it.
 
 Every tile starts with a *seed*: a window of the shortest tile length. So a document is first cut
-down to an *excerpt* of the tokens that lie in the benchmark's seeds, and only excerpts are shuffled.
+down to an *excerpt* of the tokens that lie in the benchmark's seeds, and only excerpts are
+shuffled.
 """
 
 import heapq
@@ -71,7 +72,9 @@ def find_leaks(
     seeds = items.select(F.explode("seeds").alias("seed"))
     is_seed = build_sieve(seeds, F.col("seed")).for_tasks()
     shortest = items.agg(F.min(F.size("tokens"))).first()[0] or 0
-    cut = partial(_cut_excerpts, tiling.min_tile, is_seed, math.floor(shortest * tiling.min_coverage))
+    cut = partial(
+        _cut_excerpts, tiling.min_tile, is_seed, math.floor(shortest * tiling.min_coverage)
+    )
     excerpts = materialize(
         docs.select(F.col(key).alias("id"), whole_text(text).alias("text"))
         .where("id IS NOT NULL")
@@ -99,8 +102,8 @@ def find_leaks(
 def mark_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id") -> DataFrame:
     """Add ``contaminated``, the number of ``leaked_items``, and the best covered one of them.
 
-    That is ``item_id``, the smallest among equals, with its ``coverage``. A clean row has a null item
-    and a coverage of 0.
+    That is ``item_id``, the smallest among equals, with its ``coverage``. A clean row has a null
+    item and a coverage of 0.
     """
     per_document = materialize(
         leaks.groupBy(F.col(key).alias("id")).agg(
@@ -151,7 +154,7 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tupl
 
 
 def _maximal_matches(item: np.ndarray, text: np.ndarray, width: int) -> Iterator[tuple]:
-    """Common runs that cannot be extended, found by equal Karp-Rabin fingerprints of their starts."""
+    """Common runs that cannot be extended, found by the Karp-Rabin hashes of their starts."""
     starts = defaultdict(list)
     for i, fingerprint in enumerate(window_hashes(item, width).tolist()):
         starts[fingerprint].append(i)
@@ -184,7 +187,9 @@ def _candidate_pairs(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> D
         .distinct()
     )
     probes = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    return lookup_join(probes, index, ["seed"], row_id="excerpt").select("excerpt", "item").distinct()
+    return (
+        lookup_join(probes, index, ["seed"], row_id="excerpt").select("excerpt", "item").distinct()
+    )
 
 
 def _seed_items(width: int, batches: Batches) -> Batches:
@@ -215,7 +220,9 @@ def _cut_excerpts(width: int, is_seed: Callable, min_tokens: int, batches: Batch
             "id": docs["id"],
             "places": as_lists(places - terms.bounds[owner[places]], bounds),
             "tokens": as_lists(tokens[places].view(np.int64), bounds),
-            "seeds": as_lists(windows[starts].view(np.int64), np.searchsorted(starts, terms.bounds)),
+            "seeds": as_lists(
+                windows[starts].view(np.int64), np.searchsorted(starts, terms.bounds)
+            ),
         }
         yield pa.record_batch(excerpts).filter(np.diff(bounds) >= max(min_tokens, width))
 
@@ -231,7 +238,9 @@ def _tile_pairs(min_tile: int, batches: Batches) -> Batches:
             tiles.append([(i, places[j], n) for i, j, n in greedy_tiles(item, tokens, min_tile)])
             coverage.append(sum(n for _, _, n in tiles[-1]) / len(item))
         tile_type = pa.struct([(name, pa.int64()) for name in _TILE_FIELDS])
-        laid = as_lists(pa.array(itertools.chain(*tiles), tile_type), bounds_of(list(map(len, tiles))))
+        laid = as_lists(
+            pa.array(itertools.chain(*tiles), tile_type), bounds_of(list(map(len, tiles)))
+        )
         yield pa.record_batch(
             {"id": pairs["id"], "item_id": pairs["item_id"], "coverage": coverage, "tiles": laid}
         )

@@ -64,7 +64,11 @@ class Similarity:
 
 
 def duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """``(key, class_id, n_links)`` for every row that has a key.
 
@@ -73,11 +77,17 @@ def duplicate_classes(
     table gives no rows.
     """
     classes = _classify(_identified(docs, key, text), similarity)
-    return classes.select(F.col("doc.id").alias(key), F.col("first.id").alias("class_id"), "n_links")
+    return classes.select(
+        F.col("doc.id").alias(key), F.col("first.id").alias("class_id"), "n_links"
+    )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Keep one row of each class, the one with the smallest key. Rows without a key all stay."""
     linked = _classify(_identified(docs, key, text), similarity).where("n_links > 0")
@@ -139,7 +149,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _tile_members(texts: DataFrame, block_texts: int) -> DataFrame:
-    """Put each text of a shared bucket in one block, and so in that block's tile with each other."""
+    """Put each text of a shared bucket in one block, and so in every tile of that block."""
     bands = texts.select("fingerprint", "size", F.posexplode("signature").alias("band", "bucket"))
     # However long a text is, it takes no more room than one block.
     room = F.least(F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)), F.lit(block_texts))

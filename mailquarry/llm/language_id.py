@@ -85,8 +85,8 @@ def identify_languages(
     """Add each row's ``lang_pred``, its ``score`` and the ``spans``. Nothing is shuffled.
 
     Spans are ``(start, end, lang)`` in code points, from a first word to the end of a last one.
-    ``lang_pred`` is the language with the most letters, the first by name among equals. ``score`` is
-    its share of the letters, each weighted by the posterior probability of its span's language.
+    ``lang_pred`` is the language with the most letters, the first by name among equals. ``score``
+    is its share of the letters, each weighted by the posterior probability of its span's language.
 
     A text without a letter, or any text if the model has no language, is ``und`` with a score of 0
     and no span. In a script that no language is written in, all languages are candidates.
@@ -141,8 +141,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total[:GRAM_SLOTS] += np.bincount(slots, uses, GRAM_SLOTS)
     for lang, total in totals.items():
         slots = np.flatnonzero(total)
-        counts = {"lang": pa.repeat(lang, len(slots)), "slot": slots, "n": total[slots].astype("i8")}
-        yield pa.record_batch(counts)
+        columns = [pa.repeat(lang, len(slots)), slots, total[slots].astype(np.int64)]
+        yield pa.record_batch(columns, ["lang", "slot", "n"])
 
 
 def _word_scores(model: LanguageModel, words: ScriptWords) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +160,9 @@ def _word_scores(model: LanguageModel, words: ScriptWords) -> tuple[np.ndarray,
     return candidates, np.where(possible, margins, -np.inf).T.take(words.entry, axis=0)
 
 
-def _label_spans(model: LanguageModel, penalty: float, words: ScriptWords) -> tuple[np.ndarray, ...]:
+def _label_spans(
+    model: LanguageModel, penalty: float, words: ScriptWords
+) -> tuple[np.ndarray, ...]:
     """Each span's first word, its language and the posterior probability of that language."""
     if not len(words.entry):
         return tuple(np.zeros((3, 0), np.int64))

@@ -55,7 +55,9 @@ class Recipe:
     seed: int = 0
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column, *, key: str = "doc_id") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, recipe: Recipe, tokens: Column, *, key: str = "doc_id"
+) -> DataFrame:
     """One row per use of a document, with its ``n_tokens``, ``epoch`` (from 0) and ``shuffle_key``.
 
     A leaf gives the longest prefix of its epochs that fits its budget, and ``shuffle_key`` is the

@@ -161,7 +161,9 @@ def _choose_examples(
     )
     # Only a few more draws than are needed reach the task that picks the smallest.
     share = (2 * training.max_examples + 100) / max(targets.count(), 1)
-    return targets.where(F.col("draw") / 2.0**63 < share).orderBy("draw").limit(training.max_examples)
+    return (
+        targets.where(F.col("draw") / 2.0**63 < share).orderBy("draw").limit(training.max_examples)
+    )
 
 
 def _average_descent(

@@ -45,8 +45,8 @@ def remove_boilerplate(
 
     Lines end at line feeds. They are compared by a 64-bit hash after lower-casing, turning each
     number into 0 and evening out white space. Lines without a word always stay, so null and empty
-    texts are unchanged and not depleted. Rows that are equal in key, host and text are one document,
-    and each gets its result. Null is a key and a host like any other.
+    texts are unchanged and not depleted. Rows that are equal in key, host and text are one
+    document, and each gets its result. Null is a key and a host like any other.
 
     Only hashes are shuffled for counting. Texts are shuffled once, if the caller keeps any.
     """
@@ -57,12 +57,12 @@ def remove_boilerplate(
         F.xxhash64(host).alias("host"),
         F.col(text).alias("text"),
     )
-    documents = materialize(
-        rows.select("doc", "host", _hashed_lines(F.col("text")).alias("lines")).dropDuplicates(["doc"])
-    )
+    hashed = rows.select("doc", "host", _hashed_lines(F.col("text")).alias("lines"))
+    documents = materialize(hashed.dropDuplicates(["doc"]))
     frequent = materialize(_frequent_lines(documents, limits))
     n_words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, words: total + words)
-    lines = documents.withColumn("n_words", n_words).select("doc", "host", "n_words", F.inline("lines"))
+    sized = documents.withColumn("n_words", n_words)
+    lines = sized.select("doc", "host", "n_words", F.inline("lines"))
     losses = (
         lookup_join(lines, frequent, ["host", "line"], "semi", census=frequent)
         .groupBy("doc", "n_words")
@@ -115,7 +115,9 @@ def _hashed_lines(text: Column) -> Column:
 def _frequent_lines(documents: DataFrame, limits: LineLimits) -> DataFrame:
     """``(host, line, documents)`` for the lines above their host's limit."""
     limit = limits.max_documents + limits.max_share * F.count_if(F.array_size("lines") > 0)
-    hosts = materialize(documents.groupBy("host").agg(F.count("*").alias("n"), limit.alias("limit")))
+    hosts = materialize(
+        documents.groupBy("host").agg(F.count("*").alias("n"), limit.alias("limit"))
+    )
     counts = (
         documents.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
@@ -135,7 +137,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """Sorting brings equal windows together, and each repeated one adds its words not yet counted."""
+    """Sorting brings equal windows together, and each repeated one adds its new words."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -145,7 +147,9 @@ def _repeated_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(width)))
+        new = F.transform(
+            starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(width))
+        )
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as a function of ``(spark, data_dir)``.
+"""Each operator on a whole table of a corpus folder, as a function of ``(spark, data_dir)``.
 
 The operators return texts, spans and files. These queries boil them down to one narrow row per
 input row, for reports and audits. Some stand beside the DuckDB statement that they are tested with.
@@ -83,7 +83,9 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.draw_training_mix(spark, docs, data_dir).drop("text", "n_chars")
 
 
-def word_piece_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def word_piece_counts(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Every document's words and tokens. The default vocabulary is in the folder TOKENIZER_DIR."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], settings.VOCABULARY_FILE)
     counted = count_tokens(_documents(spark, data_dir), build_automaton(read_pieces(path)))
@@ -125,7 +127,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a checksum of the patterns'."""
+    """Every document's secrets as ``kind:start:end``, with the patterns' counts and checksum."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -143,7 +145,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each document unless it is too short, repeats itself or is mostly its host's boilerplate."""
+    """Keep each document unless it is too short, repeats itself or is mostly boilerplate."""
     too_short = F.col("n_words") < settings.MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > settings.MAX_REPEAT_PERCENT * F.col("n_words")
     return remove_boilerplate(text_statistics(_documents(spark, data_dir))).select(

@@ -40,8 +40,8 @@ _MIXER = np.uint32(0x9E3779B1)
 class ScriptWords(NamedTuple):
     """The words of some texts. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
 
-    Per word there are its ``start`` in its text, its ``length``, its ``script`` and its ``entry`` in
-    ``vocabulary``, which holds the distinct words in lower case as UTF-32.
+    Per word there are its ``start`` in its text, its ``length``, its ``script`` and its ``entry``
+    in ``vocabulary``, which holds the distinct words in lower case as UTF-32.
     """
 
     bounds: np.ndarray
@@ -83,7 +83,7 @@ def gram_bounds(vocabulary: pa.Array) -> np.ndarray:
 
 
 def gram_slots(vocabulary: pa.Array) -> Iterator[np.ndarray]:
-    """For each gram length, the slot of the gram that ends at each letter and at each word's end."""
+    """For each gram length, the slot of the gram that ends at each letter and after each word."""
     bounds = gram_bounds(vocabulary)
     in_word = np.ones(bounds[-1], bool)
     in_word[bounds[1:] - 1] = False

@@ -88,7 +88,9 @@ def _redact_slice(min_score: float, marker: str, texts: pa.Array) -> pa.Array:
         return marker.join([*kept, text[done:]])
 
     pairs = zip(texts, _find(texts, min_score))
-    return pa.array([redacted(t.as_py(), found) if found else None for t, found in pairs], pa.string())
+    return pa.array(
+        [redacted(t.as_py(), found) if found else None for t, found in pairs], pa.string()
+    )
 
 
 def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
@@ -96,7 +98,9 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for row, text in _holding(texts, pattern):
             spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            found[row] += [Finding(kind, start, end) for start, end in spans if end - start >= shortest]
+            found[row] += [
+                Finding(kind, start, end) for start, end in spans if end - start >= shortest
+            ]
     for row, text in _holding(texts, f"(?i){NAME_STEMS}"):
         known = {(finding.start, finding.end) for finding in found[row]}
         lexed = map(Finding._make, sensitive_literals(text, min_score))
@@ -105,6 +109,6 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
 
 
 def _holding(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
-    """The few texts in which a pattern occurs, with their rows. Only these become Python strings."""
+    """The few texts in which a pattern occurs, with their rows. Only these are decoded."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())

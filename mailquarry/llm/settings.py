@@ -26,7 +26,7 @@ BLOCKED_PATTERNS = (
 
 MIN_QUALITY = 0.3
 QUALITY_METADATA = ("n_chars",)
-# As (folds, fold): the documents that a model does not learn from, so that it can be judged on them.
+# As (folds, fold): the documents that a model is judged on, and so does not learn from.
 QUALITY_HOLDOUT = (5, 0)
 LANGUAGE_HOLDOUT = (3, 1)
 

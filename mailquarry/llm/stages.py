@@ -30,7 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more, in any order."""
-    return drop_contaminated(docs, find_leaks(spread(docs), read_corpus(spark, data_dir, "benchmark")))
+    leaks = find_leaks(spread(docs), read_corpus(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, leaks)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -123,7 +123,4 @@ def _count_slice(automaton: Automaton, texts: pa.Array) -> pa.Array:
 
 
 def _word_pieces(pieces: Iterable[str], continuation: str) -> list[bytes]:
-    return [
-        (piece.removeprefix(continuation) if piece.startswith(continuation) else f" {piece}").encode()
-        for piece in pieces
-    ]
+    return [f" {piece}".removeprefix(f" {continuation}").encode() for piece in pieces]

@@ -86,7 +86,9 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     rule = ["rule", "rule_kind", "verdict", "regex"]
     choices = rules.select(*rule, F.explode("tokens").alias("token"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)).alias("urls"), "token")
-    rarest = choices.join(token_counts, "token", "left").groupBy(*rule).agg(F.min(rarity).alias("by"))
+    rarest = (
+        choices.join(token_counts, "token", "left").groupBy(*rule).agg(F.min(rarity).alias("by"))
+    )
     return rarest.select(*rule, "by.*").where("urls > 0")
 
 
@@ -108,7 +110,9 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _compiled(rules: DataFrame, kind: str, name: Column, regex: Column, literal: Column) -> DataFrame:
+def _compiled(
+    rules: DataFrame, kind: str, name: Column, regex: Column, literal: Column
+) -> DataFrame:
     tokens = F.regexp_extract_all(_lower(literal), F.lit(_WHOLE_TOKEN), 0)
     return rules.select(
         name.alias("rule"),

@@ -45,7 +45,7 @@ _STRETCH_BYTES, _GAP_BYTES = 4 << 20, 64 << 10
 
 
 def find_packages(spark: SparkSession, location: str) -> DataFrame:
-    """The ``package`` locations in a folder's manifest or, without one, its .wacz and .zip files."""
+    """The ``package`` locations in a folder's manifest, or else its .wacz and .zip files."""
     manifest = files.child(location, MANIFEST)
     if files.exists(spark, manifest):
         return store.load(spark, manifest, "package STRING")
@@ -56,16 +56,20 @@ def find_packages(spark: SparkSession, location: str) -> DataFrame:
 def read_index(packages: DataFrame) -> DataFrame:
     """``(url, timestamp, mime, status, package, start, length)`` for each indexed record.
 
-    Indexes are the CDXJ members under ``indexes/``, which may be gzipped or deflated. An entry fails
-    the job unless it lies within a member under ``archive/`` that is stored uncompressed.
+    Indexes are the CDXJ members under ``indexes/``, which may be gzipped or deflated. An entry
+    fails the job unless it lies within a member under ``archive/`` that is stored uncompressed.
     """
     members = materialize(list_members(packages))
     indexes = members.where(F.col("member").rlike(r"^indexes/.*\.cdxj?(\.gz)?$"))
-    lines = _dealt(indexes, "package", "member").mapInArrow(_read_lines, "package STRING, line STRING")
+    lines = (
+        _dealt(indexes, "package", "member").mapInArrow(_read_lines, "package STRING, line STRING")
+    )
     parts = F.split("line", " ", 3)
     entries = (
         lines.where(F.col("line").rlike(r"^[^!\s]"))
-        .select("package", parts[1].alias("timestamp"), F.inline(F.array(F.from_json(parts[2], _CDXJ))))
+        .select(
+            "package", parts[1].alias("timestamp"), F.inline(F.array(F.from_json(parts[2], _CDXJ)))
+        )
         .withColumn("member", F.concat(F.lit("archive/"), "filename"))
     )
     offset, length = F.col("offset").cast("long"), F.col("length").cast("long")
@@ -73,10 +77,11 @@ def read_index(packages: DataFrame) -> DataFrame:
     complaint = F.format_string("%s indexes what no stored member %s holds", "package", "member")
     start = F.when(sound, F.col("start") + offset).otherwise(F.raise_error(complaint))
     census = members.select("package", "member", "stored_size")
-    located = lookup_join(entries, members, ["package", "member"], "left", census=census, row_id="offset")
-    return located.select(
-        "url", "timestamp", "mime", "status", "package", start.alias("start"), length.alias("length")
+    located = lookup_join(
+        entries, members, ["package", "member"], "left", census=census, row_id="offset"
     )
+    ranges = located.withColumns({"start": start, "length": length})
+    return ranges.select("url", "timestamp", "mime", "status", "package", "start", "length")
 
 
 def read_records(entries: DataFrame) -> DataFrame:
@@ -86,7 +91,9 @@ def read_records(entries: DataFrame) -> DataFrame:
     ``payload``, which is what follows any HTTP headers. A missing header is null, and a repeated
     entry gives its record again. Many tasks share a large package.
     """
-    ranges = entries.selectExpr("package", "start", "length", f"start div {_STRETCH_BYTES} AS stretch")
+    ranges = entries.selectExpr(
+        "package", "start", "length", f"start div {_STRETCH_BYTES} AS stretch"
+    )
     in_order = _dealt(ranges, "package", "stretch").sortWithinPartitions("package", "start")
     return in_order.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
@@ -104,7 +111,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         .join(census, "refers_to", "semi")
         .dropDuplicates(["refers_to"])
     )
-    return others.unionByName(lookup_join(revisits, originals, ["refers_to"], "left", census=census))
+    return others.unionByName(
+        lookup_join(revisits, originals, ["refers_to"], "left", census=census)
+    )
 
 
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:

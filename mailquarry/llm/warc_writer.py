@@ -30,7 +30,9 @@ MANIFEST = "manifest"
 RECORD_PREFIX = "urn:page:"
 
 _ARCHIVE, _INDEX = "data.warc.gz", "index.cdxj"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _GZIP = 16 + zlib.MAX_WBITS
 # A task holds a package's index in memory, and ends the package when the index has this size.
 _INDEX_BYTES = 32 << 20
@@ -47,13 +49,14 @@ def write_packages(
     """Store ``pages`` ``(page_id, url, html)`` and return the table of new ``package`` locations.
 
     Every row gives one record, whose id is ``urn:page:`` and the page id, if there is one. Among
-    equal payloads of at least ``min_revisit_bytes``, the largest page id is the response and smaller
-    ones are revisits of it. Null html is an empty payload, a null or empty URL is ``about:blank``,
-    and what a header cannot hold of a URL is percent-encoded. No rows give no package.
+    equal payloads of at least ``min_revisit_bytes``, the largest page id is the response and
+    smaller ones are revisits of it. Null html is an empty payload, a null or empty URL is
+    ``about:blank``, and what a header cannot hold of a URL is percent-encoded. No rows give no
+    package.
 
     Each attempt of a task writes under new names, and only the names from attempts that Spark
-    accepts enter the location's manifest. So readers never see a lost executor's or an earlier run's
-    files. A package is ended once it passes ``package_bytes``.
+    accepts enter the location's manifest. So readers never see a lost executor's or an earlier
+    run's files. A package is ended once it passes ``package_bytes``.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.col("url").cast("binary"), payload.alias("payload"))

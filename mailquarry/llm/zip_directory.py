@@ -107,7 +107,7 @@ def _members(file: pa.NativeFile) -> Iterator[dict]:
 
 
 def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
-    """The central directory's size and offset. A comment may follow, and imitate, the end record."""
+    """The central directory's size and offset. A final comment may imitate the end record."""
     end_size, locator_size = _END.size, _ZIP64_LOCATOR.size
     tail_size = min(file.size(), locator_size + end_size + _MAX_COMMENT)
     tail = file.read_at(tail_size, file.size() - tail_size)

@@ -21,14 +21,18 @@ CLASHING = (
 def prose(seed: int, words: int) -> list[str]:
     """Random words. Different seeds share no run of them."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(3, 8))) for _ in range(words)]
+    return [
+        "".join(chance.choices("abcdefghijklmnop", k=chance.randint(3, 8))) for _ in range(words)
+    ]
 
 
 def documents(spark: SparkSession, *records: dict | list[str] | str | None) -> DataFrame:
-    """A documents table from texts, word lists or partial records. Ids default to 0, 1, and so on."""
+    """A documents table from texts, word lists or partial records. Ids count from 0 by default."""
     texts = (" ".join(record) if isinstance(record, list) else record for record in records)
     partial = (text if isinstance(text, dict) else {"text": text} for text in texts)
-    return frame(spark, SCHEMAS["documents"], [{"doc_id": i} | row for i, row in enumerate(partial)])
+    return frame(
+        spark, SCHEMAS["documents"], [{"doc_id": i} | row for i, row in enumerate(partial)]
+    )
 
 
 def with_clashes(table: DataFrame, *replaced: str) -> DataFrame:
@@ -37,7 +41,7 @@ def with_clashes(table: DataFrame, *replaced: str) -> DataFrame:
 
 
 def without_clashes(table: DataFrame) -> list[dict]:
-    """Collect a result, checking that each name occurs once and the ``CLASHING`` ones are intact."""
+    """Collect a result, checking that no name repeats and the ``CLASHING`` ones are intact."""
     assert len(set(table.columns)) == len(table.columns)
     result = [row.asDict(recursive=True) for row in table.collect()]
     assert all(row.pop(name) == "mine" for row in result for name in CLASHING)

@@ -37,7 +37,9 @@ def plain_tiles(item: list, text: list, min_tile: int) -> list[tuple]:
 
 
 def benchmark(spark, *items):
-    return frame(spark, SCHEMAS["benchmark"], [(i, words and " ".join(words)) for i, words in items])
+    return frame(
+        spark, SCHEMAS["benchmark"], [(i, words and " ".join(words)) for i, words in items]
+    )
 
 
 @given(TOKENS, TOKENS, st.integers(1, 4))
@@ -50,11 +52,19 @@ def test_tiling_matches_the_exhaustive_search(item, text, min_tile):
 def test_the_seed_join_loses_no_leak_of_all_pairs(spark, as_on_a_cluster):
     chance = random.Random(6)
     items = [chance.choices("abcde", k=chance.randint(2, 16)) for _ in range(12)]
-    texts = [chance.choices("abcdef", [5, 5, 5, 5, 5, 2], k=chance.randint(0, 60)) for _ in range(40)]
-    tiled = [(d, i, plain_tiles(item, text, 3)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    texts = [
+        chance.choices("abcdef", [5, 5, 5, 5, 5, 2], k=chance.randint(0, 60)) for _ in range(40)
+    ]
+    tiled = [
+        (d, i, plain_tiles(item, text, 3))
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+    ]
     covered = [(d, i, sum(n for *_, n in tiles) / len(items[i]), tiles) for d, i, tiles in tiled]
     expected = [pair for pair in covered if pair[2] >= 0.5]
-    leaks = find_leaks(documents(spark, *texts), benchmark(spark, *enumerate(items)), Tiling(3, 0.5))
+    leaks = find_leaks(
+        documents(spark, *texts), benchmark(spark, *enumerate(items)), Tiling(3, 0.5)
+    )
     assert 20 < len(expected) < 200
     assert rows(leaks) == expected
 
@@ -77,7 +87,11 @@ def test_reordered_passages_and_odd_rows(spark):
     docs = with_clashes(docs, "item_id", "coverage")
     leaks = materialize(find_leaks(docs, with_clashes(items, "doc_id")))
     marked = without_clashes(mark_contaminated(docs, leaks))
-    found = [(r["doc_id"], r["leaked_items"], r["item_id"], r["coverage"]) for r in marked if r["contaminated"]]
+    found = [
+        (r["doc_id"], r["leaked_items"], r["item_id"], r["coverage"])
+        for r in marked
+        if r["contaminated"]
+    ]
     assert sorted(found) == [(0, 1, 7, 1.0), (0, 1, 7, 1.0), (1, 2, 5, 1.0), (2, 1, 7, 0.5)]
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns

@@ -32,7 +32,7 @@ def test_viterbi_finds_the_best_of_all_paths():
         labels = viterbi(scores, bounds, 1.5)
         for own, found in zip(np.split(scores, bounds[1:-1]), np.split(labels, bounds[1:-1])):
             totals = {
-                path: sum(own[i, c] for i, c in enumerate(path)) - 1.5 * np.count_nonzero(np.diff(path))
+                path: sum(map(np.take, own, path)) - 1.5 * np.count_nonzero(np.diff(path))
                 for path in itertools.product(range(3), repeat=len(own))
             }
             assert totals[tuple(found)] == pytest.approx(max(totals.values()))
@@ -50,15 +50,21 @@ def test_mixed_text_is_cut_into_spans_but_one_foreign_word_is_not(spark, model):
     assert [(text[start:end], lang) for start, end, lang in result.spans] == parts
     letters = [len(words.replace(" ", "")) for words, _ in parts]
     assert (result.lang_pred, result.score) == ("en", pytest.approx(letters[0] / sum(letters)))
-    assert len(identify_languages(documents(spark, text), model, switch_penalty=1).first().spans) == 6
+    assert (
+        len(identify_languages(documents(spark, text), model, switch_penalty=1).first().spans) == 6
+    )
 
 
 def test_odd_rows(spark, model):
     assert model.languages == sorted(SAMPLES)
     long = f"{SAMPLES['en']} " * 1000 + f"{SAMPLES['de']} " * 1500
-    docs = documents(spark, None, "", "12 \u0301?!", "天気", long, {"doc_id": None, "text": "ПОГОДА", "lang": "de"})
+    docs = documents(
+        spark, None, "", "12 \u0301?!", "天気", long, {"doc_id": None, "text": "ПОГОДА", "lang": "de"}
+    )
     labelled = without_clashes(identify_languages(with_clashes(docs.union(docs), "score"), model))
-    results = {r["doc_id"]: (r["lang_pred"], round(r["score"], 2), len(r["spans"])) for r in labelled}
+    results = {
+        r["doc_id"]: (r["lang_pred"], round(r["score"], 2), len(r["spans"])) for r in labelled
+    }
     assert len(labelled) == 12
     assert results[0] == results[1] == results[2] == ("und", 0, 0)
     assert results[3][0] in SAMPLES and results[3][1] < 0.5

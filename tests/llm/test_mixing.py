@@ -35,7 +35,10 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, changes, epochs, ex
 
 def test_each_leaf_gives_the_longest_prefix_of_its_epochs_that_fits(spark, as_on_a_cluster):
     chance = random.Random(3)
-    records = [{"source": "small" if i % 20 == 0 else "hot", "n_chars": chance.randint(1, 50)} for i in range(900)]
+    records = [
+        {"source": "small" if i % 20 == 0 else "hot", "n_chars": chance.randint(1, 50)}
+        for i in range(900)
+    ]
     docs = documents(spark, *records)
     recipe = Recipe([Level("source", {"hot": 3})], total_tokens=12_000, max_epochs=4, seed=8)
     mixed = mix_sources(docs.repartition(7), recipe, F.col("n_chars"))
@@ -53,7 +56,9 @@ def test_each_leaf_gives_the_longest_prefix_of_its_epochs_that_fits(spark, as_on
 
 def test_odd_rows_and_an_empty_table(spark):
     sized = [{"n_chars": n} for n in (5, 0, None, 2**40)]
-    docs = documents(spark, *sized, {"doc_id": 0, "n_chars": 5}, {"doc_id": None, "n_chars": 1, "lang": "en"})
+    docs = documents(
+        spark, *sized, {"doc_id": 0, "n_chars": 5}, {"doc_id": None, "n_chars": 1, "lang": "en"}
+    )
     recipe = Recipe([Level("lang"), Level("source")], corpus_share=5, max_epochs=2)
     mixed = without_clashes(mix_sources(with_clashes(docs, "epoch"), recipe, F.col("n_chars")))
     uses = Counter((row["doc_id"], row["epoch"]) for row in mixed)

@@ -28,7 +28,10 @@ def outputs(spark, tmp_path_factory) -> list[list[dict]]:
         80: prose(80, 100_000),
         None: prose(90, 80),
     }
-    docs = [(i, " ".join(words), "en" if i else None, f"src{i % 6}" if i else None) for i, words in texts.items()]
+    docs = [
+        (i, " ".join(words), "en" if i else None, f"src{i % 6}" if i else None)
+        for i, words in texts.items()
+    ]
     folder = write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[*docs, docs[3], (91, None), (92, "")],
@@ -54,7 +57,8 @@ def test_each_stage_removes_just_its_own_cases(outputs):
 
 def test_only_the_secret_is_changed(outputs):
     (changed,) = (row for row in outputs[3] if row not in outputs[2])
-    assert changed["text"].endswith(" token=[REDACTED]") and changed["n_chars"] == len(changed["text"])
+    assert changed["text"].endswith(" token=[REDACTED]")
+    assert changed["n_chars"] == len(changed["text"])
 
 
 def test_the_mix_repeats_what_the_stages_before_kept(outputs):

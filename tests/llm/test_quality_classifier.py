@@ -34,7 +34,11 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     scores, _ = quality_classifier.predict(parameters, Features(slots, values, bounds))
     for score, start, end in zip(scores, bounds, bounds[1:]):
         terms = [parameters[:, slots[i]] * values[i] for i in range(start, end)]
-        margin = sum(t[0] for t in terms) + sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2))
+        margin = (
+            sum(t[0] for t in terms) + sum(
+                a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2)
+            )
+        )
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
@@ -56,7 +60,8 @@ def test_an_interaction_of_a_word_and_metadata_is_learnt(spark):
     truth = [0, 1, 1, 0] * 8
     docs = documents(spark, *cases)
     fitted = fit_quality_model(docs, labels(spark, enumerate(truth)), metadata=["source"])
-    assert [round(score) for _, score in rows(score_quality(docs, fitted).select("doc_id", "score"))] == truth
+    scores = rows(score_quality(docs, fitted).select("doc_id", "score"))
+    assert [round(score) for _, score in scores] == truth
 
 
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):

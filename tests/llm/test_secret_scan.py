@@ -104,7 +104,9 @@ def plain_spans(text: str) -> list[str]:
 
 
 def test_the_query_matches_plain_patterns(spark, tmp_path):
-    pieces = ["Token=", "api_KEY' : \"", "to\u212aen=", "AKIA", "ABCDEFG", "0123abcd", "1234567", " ", "😀"]
+    pieces = [
+        "Token=", "api_KEY' : \"", "to\u212aen=", "AKIA", "ABCDEFG", "0123abcd", "1234567", " ", "😀"
+    ]
     chance = random.Random(9)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(300)] + ["", None]
     write_parquet(tmp_path / "documents.parquet", SCHEMAS["documents"], list(enumerate(texts)))
@@ -119,7 +121,14 @@ def test_the_query_matches_plain_patterns(spark, tmp_path):
 
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     filler, leak = "é word " * 300_000, f"token = zz{'ab12' * 5}zz, pwd: '{FAKE}'"
-    docs = documents(spark, filler + leak, {"text": "clean", "n_chars": 77}, None, "", {"doc_id": None, "text": leak})
+    docs = documents(
+        spark,
+        filler + leak,
+        {"text": "clean", "n_chars": 77},
+        None,
+        "",
+        {"doc_id": None, "text": leak},
+    )
     docs = with_clashes(docs.union(docs), "findings")
     redacted = without_clashes(redact_secrets(docs, length="n_chars"))
     blanked = "token = [REDACTED], pwd: '[REDACTED]'"
@@ -131,6 +140,8 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
         3: ("", None),
         None: (blanked, len(blanked)),
     }
-    kinds = {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in without_clashes(scan_secrets(docs))}
+    kinds = {
+        r["doc_id"]: [f["kind"] for f in r["findings"]] for r in without_clashes(scan_secrets(docs))
+    }
     assert kinds[0] == kinds[None] == ["assign", "hex", "literal"] and kinds[2] == kinds[3] == []
     assert rows(scan_secrets(documents(spark))) == []

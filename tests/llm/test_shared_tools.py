@@ -30,7 +30,9 @@ def test_words_and_terms_match_plain_splitting(texts):
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 100)
     texts = ["x" * size for size in (0, 500, 30, 30, 30, 30, 99, 1)]
-    slices = [part["text"].to_pylist() for part in batches.text_slices([pa.record_batch({"text": texts})])]
+    slices = [
+        part["text"].to_pylist() for part in batches.text_slices([pa.record_batch({"text": texts})])
+    ]
     assert sum(slices, []) == sorted(texts, key=len)
     assert all(len("".join(part[1:])) < 100 for part in slices)
 
@@ -44,8 +46,8 @@ def test_groups_stay_whole_across_batches():
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps((minhash.shingle_sets, pa.array(["one two three"])))
     script = (
-        "import pickle, sys; sys.modules['mailquarry'] = None; f, x = pickle.load(sys.stdin.buffer);"
-        "pickle.dump(f(x, 2), sys.stdout.buffer)"
+        "import pickle, sys; sys.modules['mailquarry'] = None;"
+        "f, x = pickle.load(sys.stdin.buffer); pickle.dump(f(x, 2), sys.stdout.buffer)"
     )
     done = subprocess.run(
         [sys.executable, "-c", script],
@@ -55,4 +57,6 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
         env=os.environ | {"PYTHONHASHSEED": "7"},
         check=True,
     )
-    np.testing.assert_equal(pickle.loads(done.stdout), minhash.shingle_sets(pa.array(["one two three"]), 2))
+    np.testing.assert_equal(
+        pickle.loads(done.stdout), minhash.shingle_sets(pa.array(["one two three"]), 2)
+    )

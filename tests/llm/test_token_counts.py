@@ -32,7 +32,8 @@ def public_vocabulary(name: str) -> str:
 )
 @settings(max_examples=400, deadline=None, database=None)
 def test_the_automaton_counts_what_backtracking_finds(pieces, single_bytes, word):
-    assert build_automaton(pieces | single_bytes).count(word) == greedy_pieces(word, pieces | single_bytes)
+    vocabulary = pieces | single_bytes
+    assert build_automaton(vocabulary).count(word) == greedy_pieces(word, vocabulary)
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
@@ -57,12 +58,16 @@ def test_odd_rows_and_a_word_that_would_make_backtracking_quadratic(spark):
     docs = documents(spark, None, "", " \n", "a" * 1_000_000, "aa z", {"doc_id": 4, "text": "aa z"})
     counted = without_clashes(count_tokens(with_clashes(docs, "n_tokens"), automaton))
     counts = sorted((r["doc_id"], r["n_words"], r["n_tokens"], r["n_unknown"]) for r in counted)
-    assert counts == [(0, 0, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 1, 1_000_001, 0), *[(4, 2, 4, 1)] * 2]
+    assert counts == [
+        (0, 0, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 1, 1_000_001, 0), *[(4, 2, 4, 1)] * 2
+    ]
     assert rows(count_tokens(documents(spark), automaton)) == []
 
 
 def test_both_files_of_a_byte_level_vocabulary_give_the_same_pieces():
-    ranks, listed = (read_pieces(public_vocabulary(f"byte_bpe_50k.{e}")) for e in ("tiktoken", "json"))
+    ranks, listed = (
+        read_pieces(public_vocabulary(f"byte_bpe_50k.{e}")) for e in ("tiktoken", "json")
+    )
     assert set(listed) == set(ranks)
     with pytest.raises(ValueError, match="starts of words"):
         read_pieces(public_vocabulary("word_bpe_49k.json"))

@@ -28,16 +28,27 @@ def test_odd_urls_are_parsed_and_the_longest_rule_wins(spark):
         ("http://x.net/a.com/de/", "x.net", "/a.com/de/", None, "allow"),
         ("a?b://É.com/de/\n://c", "É.com", "/de/\n://c", "com/de/", "block"),
         ("http://casino.com/fr/", "casino.com", "/fr/", "com/fr/", "allow"),
-        ("http://x.net/" + "a/" * 50_000 + "?Casino", "x.net", "/" + "a/" * 50_000, "^casino^", "block"),
+        (
+            "http://x.net/" + "a/" * 50_000 + "?Casino",
+            "x.net",
+            "/" + "a/" * 50_000,
+            "^casino^",
+            "block",
+        ),
         ("example.org/es/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
     broken = [(None, "/", "block"), ("net", "/", None)]
-    rules = compiled(spark, [*settings.SITE_RULES * 2, *broken], [("^casino^", "block"), (None, "block")])
+    rules = compiled(
+        spark, [*settings.SITE_RULES * 2, *broken], [("^casino^", "block"), (None, "block")]
+    )
     table = pages(spark, [row[0] for row in expected])
     judged = without_clashes(judge_urls(with_clashes(table.union(table), "host", "verdict"), rules))
-    found = [tuple(row[c] for c in ("page_id", "url", "host", "path", "rule", "verdict")) for row in judged]
+    found = [
+        tuple(row[c] for c in ("page_id", "url", "host", "path", "rule", "verdict"))
+        for row in judged
+    ]
     assert sorted(found) == sorted([(i, *row) for i, row in enumerate(expected)] * 2)
 
 
@@ -76,8 +87,11 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 def test_block_wins_a_tie_and_empty_tables_are_fine(spark):
     rules = compiled(spark, [("a.org", None, "allow"), ("A.org", "", "block")])
     table = pages(spark, ["http://a.org", "http://a.organ"])
-    assert rows(judge_urls(table, rules).select("page_id", "verdict")) == [(0, "block"), (1, "allow")]
-    assert rows(judge_urls(table, compiled(spark), default="block").select("verdict")) == [("block",)] * 2
+    assert rows(judge_urls(table, rules).select("page_id", "verdict")) == [
+        (0, "block"), (1, "allow")
+    ]
+    unruled = judge_urls(table, compiled(spark), default="block")
+    assert rows(unruled.select("verdict")) == [("block",)] * 2
     assert rows(judge_urls(pages(spark, []), rules)) == []
 
 

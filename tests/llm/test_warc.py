@@ -47,7 +47,9 @@ def foreign_package(path: Path, compression: int = zipfile.ZIP_STORED) -> None:
         package.writestr("archive/é.warc", archive, compression)
 
 
-def test_pages_come_back_whole_from_packages_that_zip_tools_accept(spark, tmp_path, as_on_a_cluster):
+def test_pages_come_back_whole_from_packages_that_zip_tools_accept(
+    spark, tmp_path, as_on_a_cluster
+):
     location = str(tmp_path / "my crawl")
     pages = with_clashes(frame(spark, SCHEMAS["pages"], PAGES), "payload", "digest")
     write_packages(pages.where("page_id = 4"), location)
@@ -65,7 +67,9 @@ def test_pages_come_back_whole_from_packages_that_zip_tools_accept(spark, tmp_pa
         with zipfile.ZipFile(path) as package:
             assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
             for member in json.loads(package.read("datapackage.json"))["resources"]:
-                assert member["hash"][7:] == hashlib.sha256(package.read(member["path"])).hexdigest()
+                assert (
+                    member["hash"][7:] == hashlib.sha256(package.read(member["path"])).hexdigest()
+                )
 
 
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])

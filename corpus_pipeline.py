@@ -27,8 +27,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a corpus folder's documents.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read from there by
-    the next, so a lost executor never sends work back beyond the current stage. A finished stage frees
-    its working tables and the result before it.
+    the next, so a lost executor never sends work back beyond the current stage. A finished stage
+    frees its working tables and the result before it.
     """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
@@ -40,7 +40,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     """Run the pipeline and store the mix as a table."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("corpus", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="where to store the mix")
     arguments = parser.parse_args()
     print(store.publish(run(build_session(), arguments.corpus), arguments.output))

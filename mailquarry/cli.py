@@ -22,7 +22,9 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
-def digest(spark: SparkSession, location: str, terms: Sequence[str], zone: str = "UTC") -> DataFrame:
+def digest(
+    spark: SparkSession, location: str, terms: Sequence[str], zone: str = "UTC"
+) -> DataFrame:
     """Summarise the mail that followed the first hit for the terms on the same day."""
     return index.first_day_digest(spark, location, terms, zone).rows.orderBy("pos")
 

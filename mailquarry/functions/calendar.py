@@ -89,7 +89,7 @@ def _near_clock(millis: Column, zone: Column | str) -> Column:
 
 
 def _in_near_cycle(millis: Column) -> Column:
-    """Move a far time to 400 to 800 years from 1970, where zones follow their first or last rule."""
+    """Move a far time to 400 to 800 years from 1970, where zone rules no longer change."""
     cycles = F.call_function("div", millis, F.lit(_CYCLE_MILLIS))
     return millis % _CYCLE_MILLIS + F.signum(cycles).cast("long") * _CYCLE_MILLIS
 

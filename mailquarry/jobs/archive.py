@@ -139,8 +139,8 @@ def drill_down(
 ) -> DataFrame:
     """Profile the folders of one user, of the users with so many folders, or of everyone.
 
-    Those users' mail by hour of the week, and their series for the weekday, are stored as the tables
-    ``hours`` and ``series`` inside the report location.
+    Those users' mail by hour of the week, and their series for the weekday, are stored as the
+    tables ``hours`` and ``series`` inside the report location.
     """
     kept = materialize(folders.mail_of_users(read_mail(spark, mail_location), user, folder_count))
     store.publish(timeline.weekday_series(kept, weekday), files.child(report_location, "series"))
@@ -151,7 +151,9 @@ def drill_down(
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """List the folders of a stored table or archive that a retention job may expire."""
     messages = open_archive(spark, location)
-    return messages.superseded() if messages.exists() else store.superseded_versions(spark, location)
+    if messages.exists():
+        return messages.superseded()
+    return store.superseded_versions(spark, location)
 
 
 def report_folder_totals(spark: SparkSession, mail_location: str, report_location: str) -> str:

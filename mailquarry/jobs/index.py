@@ -50,8 +50,10 @@ def read_scores(spark: SparkSession, scores_location: str) -> DataFrame:
 
 def search_scores(spark: SparkSession, scores_location: str, terms: Sequence[str]) -> DataFrame:
     """Find the messages whose summary holds all the terms, from stored scores alone."""
-    index = open_search_index(spark, scores_location)
-    summaries = index.summaries if index else keywords.summaries(read_scores(spark, scores_location))
+    if index := open_search_index(spark, scores_location):
+        summaries = index.summaries
+    else:
+        summaries = keywords.summaries(read_scores(spark, scores_location))
     return keywords.as_text(search.matching(summaries.select("uuid", "summary"), terms))
 
 
@@ -63,7 +65,8 @@ def build_index(
     stop_words: Sequence[str] = tfidf.STOP_WORDS,
 ) -> str:
     """Store each distinct message's token counts as an index to refresh, and their scores."""
-    _token_index(spark, index_location).create(tfidf.count_messages(read_mail(spark, mail_location)))
+    counted = tfidf.count_messages(read_mail(spark, mail_location))
+    _token_index(spark, index_location).create(counted)
     return _score_index(spark, index_location, scores_location, stop_words)
 
 

@@ -75,7 +75,9 @@ def folder_profiles(filed: DataFrame, weekday: str = "Monday") -> DataFrame:
     hour on ``weekday``, the earliest among equals, or null if it has no mail on that day.
     """
     on_weekday = F.col("day_name") == DAY_NAMES[weekday_number(weekday)]
-    per_day = (F.sum(F.when(F.col("day_name") == day, F.col("count")).otherwise(0)) for day in DAY_NAMES)
+    per_day = (
+        F.sum(F.when(F.col("day_name") == day, F.col("count")).otherwise(0)) for day in DAY_NAMES
+    )
     busiest = F.min(F.when(on_weekday, F.struct(-F.col("count"), "hour_of_day")))
     profiles = materialize(
         filed.groupBy(*FOLDER, *hour_of_week(sent_at()))

@@ -22,10 +22,15 @@ def summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE)
     return scored_summaries(scores, id_column, n).drop("summary_scores")
 
 
-def scored_summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
+def scored_summaries(
+    scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE
+) -> DataFrame:
     """``summaries`` with the ``summary_scores`` of their terms, in the same order."""
     own = [name for name in scores.columns if name not in ("term", "tfidf")]
-    lists = listed_by("term", "rank").alias("summary"), listed_by("tfidf", "rank").alias("summary_scores")
+    lists = (
+        listed_by("term", "rank").alias("summary"),
+        listed_by("tfidf", "rank").alias("summary_scores"),
+    )
     return top_terms(scores, id_column, n).groupBy(*own).agg(*lists)
 
 

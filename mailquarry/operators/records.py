@@ -1,4 +1,4 @@
-"""Whole records: collapsing copies, fetching by id, flattening the field map and joining exports."""
+"""Whole records: collapsing copies, fetching by id, flattening fields and joining exports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

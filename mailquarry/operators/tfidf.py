@@ -51,7 +51,9 @@ class CountedMail(NamedTuple):
         return self.counted.select("uuid", *columns, "token_counts").repartition("uuid")
 
 
-def count_mail(mail: DataFrame, *columns: str, stop_words: Collection[str] = STOP_WORDS) -> CountedMail:
+def count_mail(
+    mail: DataFrame, *columns: str, stop_words: Collection[str] = STOP_WORDS
+) -> CountedMail:
     """Shuffle and tokenise each body once. The counts keep ``copies`` and the given columns."""
     counted = materialize(count_tokens(distinct_messages(mail, *columns, "body")))
     return CountedMail(counted, fit_weights_to_counts(counted, stop_words))

@@ -1,8 +1,8 @@
 """The archive's topics, learnt from every message and every vocabulary term.
 
 A message is a mix of topics, and each of its distinct terms comes from one of them. The model is a
-table with one row per term, ``(term, df, emphasis, topic_0, topic_1, ...)``, that says how many of
-the term's uses each topic explains. Expectation maximisation fits it: a join hands the messages
+table with one row per term, ``(term, df, emphasis, topic_0, topic_1, ...)``, that says how much of
+the term's weighted use each topic explains. Expectation maximisation fits it: a join hands messages
 their terms' rows, each message works out its own mix, and a sum by term gives the next model.
 """
 
@@ -26,26 +26,31 @@ _FOLDS, _STEP = 4, 0.9
 _EVEN_USES = 30
 # A message refines its mix this often, and keeps a little weight on every topic while it does.
 _REFINEMENTS, _MIX_FLOOR = 30, 0.002
-# Uses are counted in whole ten-thousandths, which add up the same in any order.
-_UNIT = 10_000
+# Uses are counted in whole parts of this many, which add up the same in any order.
+_UNIT = 100_000
 
 
 def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) -> DataFrame:
     """Fit a model of ``k`` topics. After the ``epochs``, one pass counts all messages alike.
 
     No term is left out. Each has an ``emphasis`` that grows with the square of its idf, which keeps
-    the stock phrases of office mail from filling every topic. The same seed gives the same model.
+    the stock phrases of office mail from filling every topic. A message weighs the square root of
+    its terms' emphasis, so that a few huge ones cannot. The same seed gives the same model.
     """
     if k < 1:
         raise ValueError("A model needs at least one topic")
     names = [f"topic_{j}" for j in range(k)]
-    draws = (1 + F.pmod(F.xxhash64(F.lit(seed), F.lit(j), "term"), 2 * _UNIT // k) for j in range(k))
+    emphasis = (F.col("idf") + 0.01) ** 2
+    draws = (1 + F.pmod(F.xxhash64(F.lit(seed), F.lit(j), "term"), 100) for j in range(k))
     model = materialize(
         tfidf.vocabulary(mail.weights).select(
             "term",
             "df",
-            ((F.col("idf") + 0.01) ** 2).alias("emphasis"),
-            *((F.col("df") * draw).alias(name) for draw, name in zip(draws, names)),
+            emphasis.alias("emphasis"),
+            *(
+                F.ceil(F.col("df") * emphasis * draw).alias(name)
+                for draw, name in zip(draws, names)
+            ),
         )
     )
     fold = F.pmod(F.xxhash64(F.lit(seed), "uuid"), _FOLDS)
@@ -57,7 +62,7 @@ def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) ->
 
 def topic_keywords(model: DataFrame, n: int = 10) -> DataFrame:
     """``(topic_id, rank, term, weight)``: the terms with the largest share of each topic."""
-    shares = (F.col(name) * F.col("emphasis") / size for name, size in _sizes(model).items())
+    shares = (F.col(name) / size for name, size in _sizes(model).items())
     weights = model.select("term", F.posexplode(F.array(*shares)).alias("topic_id", "weight"))
     heaviest = top_per_group(weights, ["topic_id"], [best_first("weight", 12), "term"], n)
     return heaviest.select("topic_id", "rank", "term", "weight")
@@ -81,7 +86,9 @@ def describe_messages(counted: DataFrame, model: DataFrame, keywords: int = 10)
     )
 
 
-def _update(model: DataFrame, counted: DataFrame, old_weight: float, new_weight: float) -> DataFrame:
+def _update(
+    model: DataFrame, counted: DataFrame, old_weight: float, new_weight: float
+) -> DataFrame:
     """Blend the model with the uses that it attributes to each topic in the messages."""
     names = _topic_columns(model)
     schema = ", ".join(["term STRING", *(f"new_{name} BIGINT" for name in names)])
@@ -99,13 +106,17 @@ def _update(model: DataFrame, counted: DataFrame, old_weight: float, new_weight:
 
 def _with_evidence(counted: DataFrame, model: DataFrame) -> DataFrame:
     """Per message, its ``terms`` in order, each with the model's row as shares of the topics."""
-    shares = [(F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()]
+    shares = [
+        (F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()
+    ]
     held = counted.select("uuid", "token_counts.term").repartition("uuid")
     held = held.withColumn("term", F.explode("term"))
     return (
         split_join(held, model, ["term"], "df", partitioned_by="uuid")
         .groupBy("uuid")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "df", "emphasis", *shares))).alias("terms"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("term", "df", "emphasis", *shares))).alias("terms")
+        )
     )
 
 
@@ -113,33 +124,34 @@ def _topic_columns(model: DataFrame) -> list[str]:
     return [name for name in model.columns if name.startswith("topic_")]
 
 
-def _sizes(model: DataFrame) -> dict[str, float]:
-    """Each topic's uses, weighted by emphasis."""
+def _sizes(model: DataFrame) -> dict[str, int]:
     names = _topic_columns(model)
-    sizes = model.agg(*(F.sum(F.col(name) * F.col("emphasis")) for name in names)).first()
-    return {name: size or 1.0 for name, size in zip(names, sizes)}
+    sizes = model.agg(*map(F.sum, names)).first()
+    return {name: size or 1 for name, size in zip(names, sizes)}
 
 
 def _infer(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row per topic of each message's mix, and of each term use's split among the topics."""
+    """One row per topic of each message's mix, and of each term use's weight in the topics."""
     lengths = messages.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
-    df, emphasis, *shares = (c.to_numpy().astype(np.float32) for c in messages.flatten().flatten()[1:])
+    _, *numbers = messages.flatten().flatten()
+    df, emphasis, *shares = (column.to_numpy().astype(np.float32) for column in numbers)
     affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
-    say = emphasis / np.add.reduceat(emphasis, starts).repeat(lengths)
+    message_emphasis = np.add.reduceat(emphasis, starts).repeat(lengths)
+    say = emphasis / message_emphasis
     mix = np.ones((len(shares), len(lengths)), np.float32)
     for _ in range(_REFINEMENTS):
         split = mix.repeat(lengths, axis=1) * affinity
         split /= split.sum(axis=0)
         mix = np.add.reduceat(split * say, starts, axis=1) + _MIX_FLOOR
-    return mix / mix.sum(axis=0, dtype=np.float64), split
+    return mix / mix.sum(axis=0, dtype=np.float64), split * say * np.sqrt(message_emphasis)
 
 
 def _attributed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = batch["terms"].flatten().field("term").dictionary_encode()
         uses = {
-            f"new_topic_{j}": np.bincount(terms.indices, np.rint(part * _UNIT)).astype(np.int64)
+            f"new_topic_{j}": np.bincount(terms.indices, np.ceil(part * _UNIT)).astype(np.int64)
             for j, part in enumerate(_infer(batch["terms"])[1])
         }
         yield pa.record_batch({"term": terms.dictionary, **uses})

@@ -37,7 +37,7 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def answer_with_history(requests: DataFrame, found: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each request ``(lookup_id, uuid)`` with the given columns of every distinct version ``found``.
+    """Each request ``(lookup_id, uuid)`` with the given columns of every version ``found``.
 
     ``version`` counts from 1, beginning with the archived record, and ``is_latest`` marks the last.
     A request without any has one row with version 0.

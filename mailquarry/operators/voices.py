@@ -48,7 +48,9 @@ def _per_owner(
     signers = owners.where(F.col("address").isNotNull() & (F.col("signature") != ""))
     sent = mail.select(F.col("sender").alias("address"), "body")
     # Each address is counted once, and that count finds the hot keys of both joins.
-    voices = materialize(signers.select(*_VOICE).distinct().join(sent.groupBy("address").count(), "address"))
+    voices = materialize(
+        signers.select(*_VOICE).distinct().join(sent.groupBy("address").count(), "address")
+    )
     bodies = sent.dropna().distinct() if distinct else spread(sent)
     census = voices.select("address", "count")
     signed = lookup_join(bodies, voices.drop("count"), ["address"], census=census)

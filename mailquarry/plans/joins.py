@@ -106,7 +106,11 @@ def standing_join(
         # Plans rely on a cached table's layout only once it has been computed.
         standing.count()
         merged = standing.hint("merge")
-        yield lambda rows: _with_salt(rows, is_hot, row_id).join(merged, salted, "left").drop("_salt")
+
+        def join(rows: DataFrame) -> DataFrame:
+            return _with_salt(rows, is_hot, row_id).join(merged, salted, "left").drop("_salt")
+
+        yield join
 
 
 def hot_keys(census: DataFrame) -> list[int]:

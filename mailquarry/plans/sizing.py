@@ -42,7 +42,8 @@ def fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
         for name, kind in table.dtypes
         if name not in keys and re.search("string|array|map", kind)
     ]
-    return not sizes or sum(filter(None, table.coalesce(1).agg(*sizes).first())) <= _EXPANSION * limit
+    decoded = table.coalesce(1).agg(*sizes).first() if sizes else ()
+    return sum(size or 0 for size in decoded) <= _EXPANSION * limit
 
 
 def spread(table: DataFrame) -> DataFrame:

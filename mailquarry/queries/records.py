@@ -87,7 +87,7 @@ def message_history(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_HISTORY_SQL = f"""
 WITH versions AS (
     SELECT *, count(*) OVER (PARTITION BY uuid) AS n,
-           row_number() OVER (PARTITION BY uuid ORDER BY arrived_at NULLS FIRST, arrival_id) AS place
+           row_number() OVER (PARTITION BY uuid ORDER BY arrived_at NULLS FIRST, arrival_id) place
     FROM (SELECT DISTINCT * EXCLUDE (mail_fields), {FOLDER_NAME} AS folder_name
           FROM (FROM mail_records UNION ALL BY NAME FROM mail_arrivals)))
 SELECT lookup_id, uuid, coalesce(place, 0) AS version, coalesce(place = n, false) AS is_latest,

@@ -26,7 +26,8 @@ def read_json_files(spark: SparkSession, location: str) -> DataFrame:
 
     A gzip file cannot be split, so the lines are rebalanced before any work is done on them.
     """
-    return spark.read.text(location, lineSep="\n").selectExpr("value AS json_text").hint("rebalance")
+    lines = spark.read.text(location, lineSep="\n")
+    return lines.selectExpr("value AS json_text").hint("rebalance")
 
 
 def read_numbered_json_files(spark: SparkSession, location: str) -> DataFrame:
@@ -86,4 +87,6 @@ def _with_message(lines: DataFrame, members: str) -> DataFrame:
     envelope = F.concat(F.lit('{"items":['), "json_text", F.lit(',{"seal":'), seal, F.lit("}]}"))
     items = F.from_json(envelope, f"items ARRAY<STRUCT<{members}, seal: BIGINT>>", STRICT_JSON)
     parsed = with_computed(lines.where(has_content("json_text")), "items", items["items"])
-    return parsed.withColumn("message", F.when(F.get("items", 1)["seal"] == seal, F.get("items", 0)))
+    return parsed.withColumn(
+        "message", F.when(F.get("items", 1)["seal"] == seal, F.get("items", 0))
+    )

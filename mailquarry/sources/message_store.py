@@ -39,8 +39,9 @@ class _Segment(NamedTuple):
 class MessageStore:
     """The versioned table at ``location`` whose rows have the columns of ``schema``.
 
-    Deliveries are merged in when they exceed ``merge_share`` of the base, and folded into one folder
-    when there are over ``max_deltas``. Replaced versions survive a merge if it ``keeps_history``.
+    Deliveries are merged in when they exceed ``merge_share`` of the base, and folded into one
+    folder when there are over ``max_deltas``. Replaced versions survive a merge if it
+    ``keeps_history``.
     """
 
     spark: SparkSession
@@ -86,7 +87,7 @@ class MessageStore:
         return distinct.join(wanted, "uuid", "semi")
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for a retention job to expire in this order."""
+        """The folders that new readers no longer use, for a retention job to expire."""
         live = self._live()
         used = live + self._history()
         return [s.folder for s in self._segments() if s not in used and s.number < live[-1].number]
@@ -136,11 +137,13 @@ class MessageStore:
         rows = rows.withColumn("bucket", _bucket(buckets))
         if buckets > 1:
             rows = rows.hint("rebalance", "bucket")
-        store.write_folder(rows.sortWithinPartitions("bucket", "uuid"), folder, partition_by=["bucket"])
+        store.write_folder(
+            rows.sortWithinPartitions("bucket", "uuid"), folder, partition_by=["bucket"]
+        )
         return folder
 
     def _read(self, segments: list[_Segment], buckets: list[int] | None = None) -> DataFrame:
-        """Bucket counts are powers of two, so a fine bucket lies within one of every coarser kind."""
+        """Bucket counts are powers of two, so a fine bucket lies within one coarser bucket."""
         tables = []
         for segment in segments:
             reader = self.spark.read.schema(f"{self.schema}, {_VERSION_COLUMNS}, bucket INT")

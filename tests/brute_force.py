@@ -133,7 +133,9 @@ class Index:
 
     def times(self, uuids) -> list[int]:
         """The messages' sending times in order, without the missing ones."""
-        return sorted(t for uuid in uuids if (t := self.messages[uuid]["date_utc_epoch"]) is not None)
+        return sorted(
+            t for uuid in uuids if (t := self.messages[uuid]["date_utc_epoch"]) is not None
+        )
 
 
 def best(scores: dict, n: int, decimals: int = 9) -> list:

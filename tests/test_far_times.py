@@ -25,13 +25,15 @@ def far(spark, tmp_path_factory):
         for word, time in zip(("ancient", "future"), TIMES)
     ]
     arrived_at = datetime(2019, 10, 1)
-    deliveries = [{"arrival_id": i, "arrived_at": arrived_at, **row} for i, row in enumerate(records)]
+    deliveries = [
+        {"arrival_id": i, "arrived_at": arrived_at, **row} for i, row in enumerate(records)
+    ]
     folder = tmp_path_factory.mktemp("far")
     return write_archive(folder, mail_records=records * 2, mail_arrivals=deliveries)
 
 
 def by_day(table, column):
-    """The rows with a date as its number of days since 1970, which Python's dates could not hold."""
+    """The rows with a date as days since 1970, because Python's dates cannot hold it."""
     return rows(table.withColumn(column, F.unix_date(column)).distinct())
 
 

@@ -53,6 +53,16 @@ def test_training_counts_padded_trigrams(likes):
     assert rows(trigrams.top_start_words(likes)) == [(1, "I", 3), (2, "We", 1)]
 
 
+def test_transitions_lie_end_to_end_in_the_order_of_their_words(likes):
+    choices = trigrams.transition_distribution(likes).where("probability < 1")
+    assert rows(choices.select("w3", "probability", "low", "high")) == [
+        ("I", 3 / 4, 0, 3),
+        ("We", 1 / 4, 3, 4),
+        ("gas.", 2 / 3, 0, 2),
+        ("oil.", 1 / 3, 2, 3),
+    ]
+
+
 def test_sentence_probabilities(spark, likes):
     asked = sentences(spark, "I like gas.", "I like oil.", "We like oil.", "They like gas.", None)
     assert_same_rows(
@@ -125,14 +135,28 @@ def test_a_large_model_gives_the_same_long_sentences_in_few_jobs(spark):
         assert [rows(generation.greedy_sentences(asked, model, n)) for n in (1, 30)] == greedy
 
 
+def test_a_crowd_of_prompts_on_a_rare_way_is_foreseen(spark):
+    states, moves = generation._lottery(train(spark, *["usual"] * 99, "a rare way out"))
+    asked = prompts(spark, *[("a", "rare")] * 5, *[("", "")] * 5)
+    starts = generation.start_walks(asked).join(states, ["w1", "w2"])
+    crowded = F.xxhash64("w1", "w2").isin(generation._crowded_states(starts, states, moves, 30))
+    usual = [("", ""), ("", "usual"), ("usual", "")]
+    rare = [("a", "rare"), ("rare", "way"), ("way", "out"), ("out", "")]
+    assert rows(states.where(crowded).select("w1", "w2")) == sorted(usual + rare)
+
+
 def test_each_text_is_judged_by_the_owners_other_texts(spark):
-    bodies = ["We like gas. Bye now. Ann", "We like gas. Ann", "We like gas. Ann", "We like oil. Ann"]
+    bodies = [
+        "We like gas. Bye now. Ann", "We like gas. Ann", "We like gas. Ann", "We like oil. Ann"
+    ]
     records = [{"sender": "ann", "body": body} for body in [*bodies, "Not signed", None]]
     mail = mail_frame(spark, *records, {"sender": "bob", "body": "Same again. Same again. Bob"})
-    directory = [("a", "ann", "Ann"), ("twin", "ann", "Ann"), ("b", "bob", "Bob"), ("c", "cy", "Cy")]
+    directory = [
+        ("a", "ann", "Ann"), ("twin", "ann", "Ann"), ("b", "bob", "Bob"), ("c", "cy", "Cy")
+    ]
     owners = frame(spark, "user_name STRING, address STRING, signature STRING", directory)
-    # Each "We like gas." meets one choice of two in its five trigrams.
-    ann = (3, 4, 19, 7, 2, 2 ** (1 / 5))
+    # "We like gas." is scored twice, with chances of 1/2 and 2/3 * 1/2, over ten trigrams in all.
+    ann = (3, 4, 19, 7, 2, 6 ** (1 / 10))
     expected = [("a", *ann), ("twin", *ann), ("b", 1, 2, 8, 8, 0, None)]
     assert_same_rows(rows(voices.owner_holdout_scores(mail, owners)), expected)
 

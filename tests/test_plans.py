@@ -117,7 +117,8 @@ def test_a_sparse_join_is_exact_even_with_an_overfull_sieve(spark, as_on_a_clust
     monkeypatch.setattr(sieve, "_MAX_WORDS", 4)
     table = spark.range(1000).selectExpr("nullif(id % 700, 5) AS key", "id")
     lookup = checkpoints.materialize(spark.range(0, 700, 7).selectExpr("id AS key", "-id AS value"))
-    assert rows(sieve.sparse_left_join(table, lookup, "key")) == rows(table.join(lookup, "key", "left"))
+    expected = rows(table.join(lookup, "key", "left"))
+    assert rows(sieve.sparse_left_join(table, lookup, "key")) == expected
 
 
 def test_a_standing_join_shuffles_only_the_rows_and_splits_hot_keys(spark, skewed, as_on_a_cluster):

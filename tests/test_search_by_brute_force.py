@@ -19,12 +19,16 @@ from tests.awkward import DAY, HOUR
 from tests.brute_force import best
 from tests.support import NO_BROADCAST, assert_same_rows, final_plan, rows, settings, write_archive
 
-WORDS = [*SUBJECT, *"gas gap oil price prize meter valve court flight hotel audit lease our the".split()]
+WORDS = [
+    *SUBJECT, *"gas gap oil price prize meter valve court flight hotel audit lease our the".split()
+]
 
 
 def make_records() -> list[dict]:
     chance = random.Random(11)
-    bodies = [" ".join(chance.choices(WORDS, k=chance.choice([2, 4, 25]))) + " regards" for _ in range(70)]
+    bodies = [
+        " ".join(chance.choices(WORDS, k=chance.choice([2, 4, 25]))) + " regards" for _ in range(70)
+    ]
     times = [None, *(day * DAY + hour * HOUR for day in (-1, 0, 40, 70) for hour in (0, 5, 23))]
     records = [
         {
@@ -101,7 +105,9 @@ def test_stored_index_search(spark, archive, either_plan):
     plain = brute_force.Index(RECORDS, stops)
 
     def corrected(word):
-        edits, _, term = min((brute_force.edit_distance(word, t), -n, t) for t, n in plain.df.items())
+        edits, _, term = min(
+            (brute_force.edit_distance(word, t), -n, t) for t, n in plain.df.items()
+        )
         return term if edits <= 2 else word
 
     expected, sent = [], plain.times(plain.summaries)
@@ -109,7 +115,9 @@ def test_stored_index_search(spark, archive, either_plan):
         terms = sorted(set(map(corrected, terms_of(request) - stops)))
         hits = plain.totals(terms, plain.summaries)
         (first, last), (winner,) = span(plain.times(hits)), best(hits, 1) or [None]
-        digest = sum(first is not None and first < t < last and t // DAY == first // DAY for t in sent)
+        digest = sum(
+            first is not None and first < t < last and t // DAY == first // DAY for t in sent
+        )
         expected.append((number, terms, len(hits), winner, hits.get(winner), first, last, digest))
     assert_same_rows(rows(search.stored_index_search(spark, archive)), expected)
 
@@ -180,8 +188,12 @@ def test_span_keyword_lift(spark, archive):
     first, last = span(PLAIN.times(HITS))
     dated = [uuid for uuid in PLAIN.summaries if PLAIN.times([uuid])]
     within = [uuid for uuid in dated if first < PLAIN.times([uuid])[0] < last]
-    inside, overall = (Counter(t for u in group for t in PLAIN.summaries[u]) for group in (within, dated))
-    expected = [(t, n, overall[t], n / len(within) / (overall[t] / len(dated))) for t, n in inside.items()]
+    inside, overall = (
+        Counter(t for u in group for t in PLAIN.summaries[u]) for group in (within, dated)
+    )
+    expected = [
+        (t, n, overall[t], n / len(within) / (overall[t] / len(dated))) for t, n in inside.items()
+    ]
     assert_same_rows(rows(search.span_keyword_lift(spark, archive)), expected)
 
 
@@ -191,7 +203,9 @@ def test_sender_keywords(spark, archive):
         own = [s for uuid, s in PLAIN.scores.items() if PLAIN.messages[uuid]["sender"] == sender]
         totals = sum(map(Counter, own), Counter())
         for rank, term in enumerate(best(totals, 10, decimals=6), 1):
-            expected.append((sender, rank, term, totals[term], sum(term in scores for scores in own)))
+            expected.append(
+                (sender, rank, term, totals[term], sum(term in scores for scores in own))
+            )
     assert_same_rows(rows(index.sender_keywords(spark, archive)), expected)
 
 

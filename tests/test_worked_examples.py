@@ -47,7 +47,10 @@ MAILBOX_RESULTS = {
         (4, None, 0, None, None, None),
         (5, "c", 1, None, 7, None),
     ],
-    words.line_words: [("a", 1, 1, "It"), ("a", 1, 2, "is"), ("a", 3, 1, "it_s"), ("a", 3, 2, "9")] * 2,
+    words.line_words: [
+        *[("a", 1, 1, "It"), ("a", 1, 2, "is")] * 2,
+        *[("a", 3, 1, "it_s"), ("a", 3, 2, "9")] * 2,
+    ],
     words.character_counts: [("I", 2), ("t", 4), ("i", 4), ("s", 4), ("_", 2), ("9", 2)],
     words.word_length_distribution: [(1, 2), (2, 4), (4, 2)],
     senders.mail_with_owner: [
@@ -97,7 +100,10 @@ WRITING_RESULTS = {
     markov.markov_train_avro: [
         ("", "", ["Go", "Go!"], [1, 1], 2),
         ("", "Go", ["on."], [1], 1),
-        *((*state, [""], [1], 1) for state in (("Go", "on."), ("on.", ""), ("", "Go!"), ("Go!", ""))),
+        *(
+            (*state, [""], [1], 1)
+            for state in (("Go", "on."), ("on.", ""), ("", "Go!"), ("Go!", ""))
+        ),
     ],
     prose.sql_letter_ratio: [(0, "é Ulvan!", 6 / 7), (1, "é Ulvan!", 6 / 7)],
     prose.sentences_per_text_stats: [(1, 3.0, 0.0, 3, 3)],
@@ -128,7 +134,9 @@ def test_writing_examples(spark, writing, query):
     ("choice", "users", "mondays"),
     [({}, {"", "ann"}, [3, 1]), ({"user": ""}, {""}, [1]), ({"folder_count": 2}, {"ann"}, [2, 1])],
 )
-def test_drilling_down_keeps_the_chosen_users_rows_unchanged(spark, tmp_path, choice, users, mondays):
+def test_drilling_down_keeps_the_chosen_users_rows_unchanged(
+    spark, tmp_path, choice, users, mondays
+):
     filed = [("ann", "in", hours * HOUR) for hours in (9, 4, 7 * 24 + 20, -1)]
     filed += [("ann", "in", None), ("ann", "out", DAY), ("", "", 1), ("ann", None, 1)]
     mail = [

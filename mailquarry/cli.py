@@ -76,11 +76,11 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A job's required parameters become positional arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="mailquarry", description="Mail analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="mailquarry", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         signature = inspect.signature(job)
@@ -92,10 +92,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] = COMMANDS) -> None:
     """Run one job, and print or store its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = COMMANDS[arguments.pop("command")]
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[arguments.pop("command")]
     save, show = arguments.pop("save", None), arguments.pop("show", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mailquarry").setLevel(logging.INFO)

@@ -3,14 +3,12 @@
 Greedy string tiling (Wise, 1993) covers an item with the longest runs of tokens that it shares with
 a document, using no token of either twice. An item has leaked if the tiles cover enough of it.
 
-Every tile starts with a *seed*: a window of the shortest tile length. So a document is first cut
-down to an *excerpt* of the tokens that lie in the benchmark's seeds, and only excerpts are
-shuffled.
+Tiles are made of *seeds*: windows of the shortest tile length. So only a document's windows that
+may be seeds of the benchmark leave the scan, and each item is tiled with just the seeds that it
+shares.
 """
 
 import heapq
-import itertools
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -18,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.llm.batches import text_slices
@@ -31,7 +29,10 @@ from mailquarry.plans.sieve import build_sieve, sparse_left_join
 Batches = Iterator[pa.RecordBatch]
 
 _ADDED = ("contaminated", "leaked_items", "item_id", "coverage")
-_TILE_FIELDS = ("item_start", "doc_start", "length")
+_TILE = pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")])
+_TILED = "coverage DOUBLE, tiles ARRAY<STRUCT<item_start BIGINT, doc_start BIGINT, length BIGINT>>"
+_SEEDED = "tokens ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
+_WINDOWS = "windows ARRAY<STRUCT<seed BIGINT, place BIGINT, window ARRAY<BIGINT>>>"
 
 
 class Tiling(NamedTuple):
@@ -61,37 +62,28 @@ def find_leaks(
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     key_type = docs.schema[key].dataType.simpleString()
-    arrays = "tokens ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
     items = materialize(
         benchmark.select("item_id", whole_text("text").alias("text"))
         .distinct()
-        .mapInArrow(partial(_seed_items, tiling.min_tile), f"item_id {item_type}, {arrays}")
+        .mapInArrow(partial(_seed_items, tiling.min_tile), f"item_id {item_type}, {_SEEDED}")
         .where("size(seeds) > 0")
         .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("needed", _seeds_needed(tiling))
     )
-    seeds = items.select(F.explode("seeds").alias("seed"))
-    is_seed = build_sieve(seeds, F.col("seed")).for_tasks()
-    shortest = items.agg(F.min(F.size("tokens"))).first()[0] or 0
-    cut = partial(
-        _cut_excerpts, tiling.min_tile, is_seed, math.floor(shortest * tiling.min_coverage)
-    )
-    excerpts = materialize(
+    is_seed = build_sieve(items.select(F.explode("seeds").alias("seed")), F.col("seed")).for_tasks()
+    fewest = items.agg(F.min("needed")).first()[0] or 1
+    find_windows = partial(_find_windows, tiling.min_tile, is_seed, fewest)
+    windows = materialize(
         docs.select(F.col(key).alias("id"), whole_text(text).alias("text"))
         .where("id IS NOT NULL")
-        .mapInArrow(cut, f"id {key_type}, places ARRAY<BIGINT>, {arrays}")
-        .withColumn("excerpt", F.monotonically_increasing_id())
-    )
-
-    pairs = materialize(_candidate_pairs(excerpts, items, tiling))
-    with_excerpt = pairs.join(excerpts.drop("seeds"), "excerpt")
-    item_tokens = items.selectExpr("item", "item_id", "tokens AS item_tokens")
-    both = lookup_join(
-        with_excerpt, item_tokens, ["item"], census=pairs.select("item", F.lit(1)), row_id="excerpt"
+        .mapInArrow(find_windows, f"id {key_type}, {_WINDOWS}")
+        .withColumn("doc", F.monotonically_increasing_id())
+        .select("id", "doc", F.inline("windows"))
     )
-    tile_type = ", ".join(f"{name} BIGINT" for name in _TILE_FIELDS)
-    schema = f"id {key_type}, item_id {item_type}, coverage DOUBLE, tiles ARRAY<STRUCT<{tile_type}>>"
+    schema = f"id {key_type}, item_id {item_type}, {_TILED}"
     return (
-        both.mapInArrow(partial(_tile_pairs, tiling.min_tile), schema)
+        _shared_windows(windows, items)
+        .mapInArrow(partial(_tile_pairs, tiling.min_tile), schema)
         .where(F.col("coverage") >= tiling.min_coverage)
         .groupBy("id", "item_id")
         .agg(F.max(F.struct("coverage", "tiles")).alias("best"))
@@ -168,28 +160,47 @@ def _maximal_matches(item: np.ndarray, text: np.ndarray, width: int) -> Iterator
                     yield i, j, length
 
 
-def _candidate_pairs(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each ``(excerpt, item)`` that shares a seed, leaving out seeds that no leak depends on.
+def _seeds_needed(tiling: Tiling) -> Column:
+    """Tiles that cover c tokens hold at least c / min_tile windows of the item and the document."""
+    covered = F.floor(F.size("tokens") * tiling.min_coverage)
+    return F.greatest(F.ceil(covered / tiling.min_tile), F.lit(1))
+
 
-    Tiles that cover c tokens hold at least c / min_tile of the item's seeds. So one fewer than that
-    can be spared, and sparing those that the most items have keeps stock phrases from pairing every
-    item with every document.
+def _candidate_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``(doc, item)`` that shares a seed, leaving out seeds that no leak depends on.
+
+    An item can spare one seed fewer than it needs. Sparing those that the most items have keeps
+    stock phrases from pairing every item with every document.
     """
-    spare = F.ceil(F.floor(F.size("tokens") * tiling.min_coverage) / tiling.min_tile) - 1
-    seeds = items.select("item", spare.alias("spare"), F.explode("seeds").alias("seed"))
+    seeds = items.select("item", "needed", F.explode("seeds").alias("seed"))
     uses = materialize(seeds.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
     most_used_first = Window.partitionBy("item").orderBy(F.desc("uses"), "seed")
     index = materialize(
         lookup_join(seeds, uses, ["seed"], "left", census=uses)
-        .withColumn("place", F.row_number().over(most_used_first))
-        .where("place > spare")
+        .withColumn("rank", F.row_number().over(most_used_first))
+        .where("rank >= needed")
         .select("item", "seed")
         .distinct()
     )
-    probes = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    return (
-        lookup_join(probes, index, ["seed"], row_id="excerpt").select("excerpt", "item").distinct()
+    return lookup_join(windows, index, ["seed"], row_id="doc").select("doc", "item").distinct()
+
+
+def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Per candidate pair with enough of them, the document's ``windows`` that the item has too.
+
+    So a document that lists a whole benchmark is not copied once for every item.
+    """
+    pairs = materialize(_candidate_pairs(windows, items))
+    with_item = partial(lookup_join, keys=["item"], census=pairs.select("item", F.lit(1)))
+    asked = with_item(pairs, items.select("item", "seeds"), row_id="doc")
+    shared = (
+        asked.select("doc", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+        .join(windows.hint("merge"), ["doc", "seed"])
+        .groupBy("doc", "id", "item")
+        .agg(F.collect_list(F.struct("place", "window")).alias("windows"))
     )
+    both = with_item(shared, items.drop("seeds"), row_id="doc")
+    return both.where("size(windows) >= needed")
 
 
 def _seed_items(width: int, batches: Batches) -> Batches:
@@ -206,41 +217,42 @@ def _seed_items(width: int, batches: Batches) -> Batches:
         )
 
 
-def _cut_excerpts(width: int, is_seed: Callable, min_tokens: int, batches: Batches) -> Batches:
-    """The tokens inside seeds with their ``places``, for documents that have enough of them."""
+def _find_windows(width: int, is_seed: Callable, fewest: int, batches: Batches) -> Batches:
+    """Each document's windows that pass for seeds, if it has at least the ``fewest``."""
     for docs in text_slices(batches):
         terms = split_terms(docs["text"])
         tokens, owner = terms.hashes(), owners(terms.bounds)
-        windows = window_hashes(tokens, width)
-        starts = np.flatnonzero(is_seed(windows))
+        seeds = window_hashes(tokens, width)
+        starts = np.flatnonzero(is_seed(seeds))
         starts = starts[owner[starts] == owner[starts + width - 1]]
-        places = np.unique(starts[:, None] + np.arange(width))
-        bounds = np.searchsorted(places, terms.bounds)
-        excerpts = {
-            "id": docs["id"],
-            "places": as_lists(places - terms.bounds[owner[places]], bounds),
-            "tokens": as_lists(tokens[places].view(np.int64), bounds),
-            "seeds": as_lists(
-                windows[starts].view(np.int64), np.searchsorted(starts, terms.bounds)
-            ),
+        inside = tokens[starts[:, None] + np.arange(width)].view(np.int64)
+        fields = {
+            "seed": seeds[starts].view(np.int64),
+            "place": starts - terms.bounds[owner[starts]],
+            "window": as_lists(inside.ravel(), width * np.arange(len(starts) + 1)),
         }
-        yield pa.record_batch(excerpts).filter(np.diff(bounds) >= max(min_tokens, width))
+        bounds = np.searchsorted(starts, terms.bounds)
+        windows = as_lists(pa.record_batch(fields).to_struct_array(), bounds)
+        found = pa.record_batch({"id": docs["id"], "windows": windows})
+        yield found.filter(np.diff(bounds) >= fewest)
 
 
-def _tile_pairs(min_tile: int, batches: Batches) -> Batches:
+def _tile_pairs(width: int, batches: Batches) -> Batches:
     for pairs in batches:
         coverage, tiles = [], []
-        for lists in zip(pairs["item_tokens"], pairs["tokens"], pairs["places"]):
-            item, tokens, places = (entry.values.to_numpy().view(np.uint64) for entry in lists)
-            # A filler token in each gap of the excerpt keeps tiles from spanning it.
-            gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            tokens, places = np.insert(tokens, gaps, 0), np.insert(places, gaps, 0).tolist()
-            tiles.append([(i, places[j], n) for i, j, n in greedy_tiles(item, tokens, min_tile)])
-            coverage.append(sum(n for _, _, n in tiles[-1]) / len(item))
-        tile_type = pa.struct([(name, pa.int64()) for name in _TILE_FIELDS])
-        laid = as_lists(
-            pa.array(itertools.chain(*tiles), tile_type), bounds_of(list(map(len, tiles)))
-        )
-        yield pa.record_batch(
-            {"id": pairs["id"], "item_id": pairs["item_id"], "coverage": coverage, "tiles": laid}
-        )
+        for item, windows in zip(pairs["tokens"], pairs["windows"]):
+            tokens, places = _excerpt(windows.values, width)
+            laid = greedy_tiles(item.values.to_numpy().view(np.uint64), tokens, width)
+            tiles.append([(i, int(places[j]), length) for i, j, length in laid])
+            coverage.append(sum(length for *_, length in laid) / len(item))
+        columns = [pairs["id"], pairs["item_id"], coverage, pa.array(tiles, pa.list_(_TILE))]
+        yield pa.record_batch(columns, ["id", "item_id", "coverage", "tiles"])
+
+
+def _excerpt(windows: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens inside the windows and their places, with a filler token in each gap."""
+    starts, tokens = windows.flatten()
+    places, first = np.unique(starts.to_numpy()[:, None] + np.arange(width), return_index=True)
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    in_order = tokens.flatten().to_numpy().view(np.uint64)[first]
+    return np.insert(in_order, gaps, 0), np.insert(places, gaps, 0)

@@ -99,6 +99,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         "record_type",
         "refers_to",
+        "digest",
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
     )

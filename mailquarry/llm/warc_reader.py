@@ -25,6 +25,7 @@ from mailquarry.llm.zip_directory import (
 )
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import likely_matches
 from mailquarry.plans.sizing import shuffle_partitions
 from mailquarry.sources import files, store
 
@@ -99,21 +100,16 @@ def read_records(entries: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
-    """In a stored table of records, give each revisit those ``columns`` of its response.
+    """In a stored table of records, give each revisit those ``columns`` of its payload's record.
 
-    They are null if the response is not in the table.
+    That record is found by the payload's ``digest``. If there is none, the columns are null.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit).drop(*columns), records.where(~is_revisit)
-    census = revisits.groupBy("refers_to").count()
-    originals = materialize(
-        others.select(F.col("record_id").alias("refers_to"), *columns)
-        .join(census, "refers_to", "semi")
-        .dropDuplicates(["refers_to"])
-    )
-    return others.unionByName(
-        lookup_join(revisits, originals, ["refers_to"], "left", census=census)
-    )
+    census = materialize(revisits.groupBy("digest").count())
+    wanted = likely_matches(others.select("digest", *columns), census.select("digest"))
+    originals = materialize(wanted.dropDuplicates(["digest"]))
+    return others.unionByName(lookup_join(revisits, originals, ["digest"], "left", census=census))
 
 
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:

@@ -4,8 +4,10 @@ A token budget flows from the root through levels such as domain, language and s
 then supplies its share from its documents, laid out epoch after epoch in seeded orders.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +57,12 @@ class Recipe:
     seed: int = 0
 
 
+def read_recipe(path: str) -> Recipe:
+    """Read a JSON object with the fields of ``Recipe``, whose levels have those of ``Level``."""
+    fields = json.loads(Path(path).read_text(encoding="utf-8"))
+    return Recipe([Level(**level) for level in fields.pop("levels")], **fields)
+
+
 def mix_sources(
     docs: DataFrame, recipe: Recipe, tokens: Column, *, key: str = "doc_id"
 ) -> DataFrame:

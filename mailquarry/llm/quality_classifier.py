@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -129,6 +129,20 @@ def drop_low_quality(
     return docs.where(_score(docs, model, text) >= min_score)
 
 
+def model_table(spark: SparkSession, model: QualityModel) -> DataFrame:
+    """A model as a table of one row, to be stored."""
+    metadata = pa.array([model.metadata], pa.list_(pa.string()))
+    return spark.createDataFrame(
+        pa.table({"parameters": [model.parameters.ravel()], "metadata": metadata})
+    )
+
+
+def model_of(table: DataFrame) -> QualityModel:
+    """The model that ``model_table`` gave."""
+    parameters, metadata = table.select("parameters", "metadata").first()
+    return QualityModel(np.array(parameters, np.float32).reshape(-1, _BIAS + 1), tuple(metadata))
+
+
 def predict(parameters: np.ndarray, features: Features) -> tuple[np.ndarray, np.ndarray]:
     """Each document's score, and its sums of value times parameter, which gradients reuse."""
     terms = parameters.take(features.slots, axis=1) * features.values

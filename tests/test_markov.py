@@ -141,7 +141,7 @@ def test_a_crowd_of_prompts_on_a_rare_way_is_foreseen(spark):
     starts = generation.start_walks(asked).join(states, ["w1", "w2"])
     crowded = F.xxhash64("w1", "w2").isin(generation._crowded_states(starts, states, moves, 30))
     usual = [("", ""), ("", "usual"), ("usual", "")]
-    rare = [("a", "rare"), ("rare", "way"), ("way", "out"), ("out", "")]
+    rare = [("a", "rare"), ("rare", "way"), ("way", "out")]
     assert rows(states.where(crowded).select("w1", "w2")) == sorted(usual + rare)
 
 

@@ -116,10 +116,17 @@ def standing_join(
 def hot_keys(census: DataFrame) -> list[int]:
     """The hashes of the at most ``MAX_HOT_KEYS`` hot keys in a table of keys and a row count."""
     *keys, count = census.columns
-    loads = census.groupBy(F.xxhash64(*keys).alias("key")).agg(F.sum(count).alias("load"))
-    total = loads.agg(F.sum("load")).scalar()
-    hot = loads.where((F.col("load") > 1) & (F.col("load") >= total / MAX_HOT_KEYS))
-    return [row.key for row in hot.collect()]
+    loads = (
+        census.select(F.xxhash64(*keys).alias("key"), F.col(count).alias("n"))
+        .rollup("key")
+        .agg(F.sum("n").alias("load"))
+        .where("load > 1")
+    )
+    # The grand total comes out of the same aggregation, as the largest load of all.
+    largest = loads.orderBy(F.desc("load")).limit(MAX_HOT_KEYS + 1)
+    found = largest.agg(F.collect_list(F.struct("key", "load"))).first()[0]
+    total = max((load for _, load in found), default=0)
+    return [key for key, load in found if key is not None and load >= total / MAX_HOT_KEYS]
 
 
 def salted_join(

@@ -60,7 +60,9 @@ def build_sieve(keys: DataFrame, hashed: Column) -> Sieve:
 
 
 def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of the stored ``keys`` in its columns, and a few that do not."""
+    """The rows that equal a row of the stored ``keys`` in its columns, and maybe a few more."""
+    if fits_broadcast(keys, keys.columns):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
     hashed = F.xxhash64(*keys.columns)
     return build_sieve(keys, hashed).mark(rows, hashed, "_passes").where("_passes").drop("_passes")
 

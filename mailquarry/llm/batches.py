@@ -1,16 +1,19 @@
 """Running array code over texts in slices, so that a task's memory does not follow its input."""
 
+import contextlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A slice holds at most this much text, plus one text of any length.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Make a column function of ``compute(texts, *others)``, which gives one value per text."""
@@ -23,6 +26,17 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     return F.arrow_udf(apply, result_type)
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand over a few slices at a time in this block, for jobs whose rows are large."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a non-null ``text`` column into slices. The rows change their order."""
     for batch in batches:

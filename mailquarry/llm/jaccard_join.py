@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm.batches import group_bounds, text_slices, whole_groups
+from mailquarry.llm.batches import group_bounds, small_batches, text_slices, whole_groups
 from mailquarry.llm.minhash import (
     BANDS,
     TILE,
@@ -33,8 +33,8 @@ from mailquarry.llm.minhash import (
     signatures,
 )
 from mailquarry.llm.rows import packed, unpacked, whole_text
-from mailquarry.llm.words import as_lists, bounds_of
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.llm.words import as_lists
+from mailquarry.plans.checkpoints import materialize, materialize_only, release
 from mailquarry.plans.graphs import connected_components
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.sieve import likely_matches, sparse_left_join
@@ -124,8 +124,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.first("signature").alias("signature"),
         )
     )
-    links = materialize(_link_texts(docs, texts, similarity))
-    classes = materialize(_name_classes(texts, links))
+    with small_batches(docs.sparkSession):
+        links = materialize_only(lambda: _link_texts(docs, texts, similarity))
+    classes = materialize_only(lambda: _name_classes(texts, links))
+    release(texts, links)
     rows = sketches.select("doc", "fingerprint")
     census = classes.select("fingerprint", "copies")
     return lookup_join(rows, classes, ["fingerprint"], "left", census=census).selectExpr(
@@ -140,7 +142,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     shingles = (
         likely_matches(docs, suspects.select("doc"))
         .select("text")
-        .mapInArrow(partial(_shingle, similarity), "fingerprint BINARY, shingles ARRAY<BIGINT>")
+        .mapInArrow(partial(_shingle, similarity), "fingerprint BINARY, shingles BINARY")
         .dropDuplicates(["fingerprint"])
     )
     return _by_tile(suspects.drop("doc").join(shingles.hint("merge"), "fingerprint")).mapInArrow(
@@ -183,16 +185,23 @@ def _by_tile(members: DataFrame) -> DataFrame:
 
 def _name_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """``(fingerprint, copies, first, n_links)`` for the texts that have a copy or a link."""
-    components = connected_components(links.selectExpr("fingerprint AS a", "root AS b"))
-    degrees = links.groupBy("fingerprint").agg(F.sum("linked").alias("linked"))
-    linked = degrees.join(components.toDF("fingerprint", "component"), "fingerprint")
+    # Each text stands behind one of its roots, which leaves only the far fewer roots to connect.
+    per_text = materialize(
+        links.groupBy("fingerprint").agg(
+            F.sum("linked").alias("linked"),
+            F.min("root").alias("root"),
+            F.collect_set("root").alias("roots"),
+        )
+    )
+    components = connected_components(per_text.selectExpr("root AS a", "explode(roots) AS b"))
+    linked = lookup_join(per_text, components.toDF("root", "component"), ["root"], "left")
     members = materialize(
         texts.join(linked, "fingerprint", "left")
         .selectExpr(
             "fingerprint",
             "doc",
             "copies",
-            "coalesce(component, fingerprint) AS component",
+            "coalesce(component, root, fingerprint) AS component",
             "coalesce(linked, 0) + copies - 1 AS n_links",
         )
         .where("n_links > 0")
@@ -220,7 +229,7 @@ def _sketch(similarity: Similarity, batches: Batches) -> Batches:
 def _shingle(similarity: Similarity, batches: Batches) -> Batches:
     for docs in text_slices(batches):
         sets = shingle_sets(docs["text"], similarity.shingle_words)
-        shingles = as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+        shingles = [hashes.tobytes() for hashes in sets]
         yield pa.record_batch({"fingerprint": _fingerprints(sets), "shingles": shingles})
 
 
@@ -247,7 +256,8 @@ def _verify(similarity: Similarity, batches: Batches) -> Batches:
         for start, end in zip(bounds, bounds[1:]):
             tile = tiles[start:end]
             pairs = np.hstack(list(plausible_pairs(tile, similarity.threshold, required)))
-            pairs = pairs[:, jaccard(tile["shingles"], pairs) >= similarity.threshold]
+            sets = [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in tile["shingles"]]
+            pairs = pairs[:, jaccard(sets, pairs) >= similarity.threshold]
             roots[start:end] = start + component_roots(end - start, pairs)
             np.add.at(linked, start + pairs.ravel(), tile["copies"].to_numpy()[pairs[::-1].ravel()])
         names = tiles["fingerprint"]

@@ -87,12 +87,10 @@ def plausible_pairs(
         yield pairs
 
 
-def jaccard(sets: pa.Array, pairs: np.ndarray) -> np.ndarray:
+def jaccard(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     """The exact similarity of some pairs of one tile, by products of its membership matrix."""
-    sizes = sets.value_lengths().to_numpy()
-    _, shingle, holders = np.unique(
-        sets.flatten().to_numpy(), return_inverse=True, return_counts=True
-    )
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = holders > 1
     rows = owners(bounds_of(sizes))[shared[shingle]]
     part, column = np.divmod(bounds_of(shared)[shingle[shared[shingle]]], _SHINGLES_AT_ONCE)

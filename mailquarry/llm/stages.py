@@ -2,6 +2,10 @@
 
 All but the mix return the columns that they were given. ``data_dir`` is the corpus folder, from
 which they read the labels and the benchmark.
+
+An empty table stays empty, a text of any length is judged whole, and a null text counts as empty.
+Repeated rows fare alike, except that one of them stays as a duplicate. A row without an id is
+scored, redacted and mixed, but is nobody's duplicate and is not searched for benchmark items.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from mailquarry.llm.rows import packed, unpacked
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.sieve import sparse_left_join
+from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import likely_matches, sparse_left_join
 
 _ADDED = ("host", "path", "rule", "rule_kind", "verdict")
 _TOKEN = "[a-z0-9]+"
@@ -67,9 +68,8 @@ def judge_urls(
     rows = pages.select(packed(pages, _ADDED), address.alias("address"))
     addresses = materialize(rows.groupBy("address").agg(F.count("*").alias("pages")))
     winners = materialize(_winning_rules(addresses, materialize(rules)))
-    census = winners.select("address", "pages")
     return unpacked(
-        sparse_left_join(rows, winners.drop("pages"), "address", census),
+        sparse_left_join(rows, winners, "address", census=addresses),
         F.regexp_extract("address", "^[^/?#]*", 0).alias("host"),
         F.regexp_extract("address", "^[^/?#]*([^?#]*)", 1).alias("path"),
         "rule",
@@ -95,18 +95,20 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     own_tokens = F.regexp_extract_all(_lower(F.col("address")), F.lit(_TOKEN), 0)
     each_token = F.explode(F.array_union(own_tokens, F.array(F.lit(_ANY_URL))))
-    tokens = addresses.withColumn("token", each_token)
-    index = materialize(index_rules(rules, tokens.groupBy("token").agg(F.count("*").alias("urls"))))
-    census = index.select("token", "urls").distinct()
-    # Tokens such as "www" that fetch no rule are sieved out before any shuffle.
-    candidates = sparse_left_join(tokens, index.drop("urls"), "token", census)
+    tokens = addresses.select("address", each_token.alias("token"))
+    # Tokens such as "www" that are in no rule are sieved out before any shuffle.
+    in_rules = likely_matches(tokens, rules.select(F.explode("tokens").alias("token")))
+    counts = materialize(in_rules.groupBy("token").agg(F.count("*").alias("urls")))
+    index = materialize(index_rules(rules, counts))
+    fetching = likely_matches(in_rules, index.select("token"))
+    candidates = lookup_join(fetching, index, ["token"], census=counts)
     precedence = F.struct(F.col("rule_kind") == "site", F.length("rule"), "verdict", "rule")
     winner = F.max_by(F.struct("rule", "rule_kind", "verdict"), precedence)
     return (
         candidates.where(F.regexp_like("address", "regex"))
-        .groupBy("address", "pages")
+        .groupBy("address")
         .agg(winner.alias("winner"))
-        .select("address", "pages", "winner.*")
+        .select("address", "winner.*")
     )
 
 

@@ -61,10 +61,10 @@ def write_packages(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.col("url").cast("binary"), payload.alias("payload"))
     rows = with_computed(rows.withColumn("size", F.length("payload")), "digest", F.sha1("payload"))
+    original = F.max(F.when(F.col("size") >= min_revisit_bytes, F.col("page_id")))
     shared = materialize(
-        rows.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.count("*").alias("pages"), F.max("page_id").alias("original"))
+        rows.groupBy("digest")
+        .agg(F.count("*").alias("pages"), original.alias("original"))
         .where("pages > 1")
     )
     records = sparse_left_join(rows, shared, "digest", shared.drop("original")).selectExpr(

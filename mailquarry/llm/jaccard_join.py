@@ -1,8 +1,8 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets collapse into one *text*, known by a 128-bit fingerprint.
-2. Texts that agree on a band of their MinHash signatures share a bucket. A large bucket is cut
-   into blocks, and every two of its blocks form a *tile* of bounded size.
+2. Texts that agree on a band of their MinHash signatures share a bucket, which ``buckets`` cuts
+   into *tiles* of bounded size.
 3. Within a tile, signatures are compared step by step. A pair is dropped once the posterior
    probability that it reaches the threshold is below the tolerance.
 4. Only the texts that are left fetch their shingles, and their pairs are measured exactly.
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailquarry.llm import buckets
 from mailquarry.llm.batches import group_bounds, small_batches, text_slices, whole_groups
 from mailquarry.llm.minhash import (
     BANDS,
@@ -33,7 +34,7 @@ from mailquarry.llm.minhash import (
     signatures,
 )
 from mailquarry.llm.rows import packed, unpacked, whole_text
-from mailquarry.llm.words import as_lists
+from mailquarry.llm.words import as_lists, bounds_of, owners
 from mailquarry.plans.checkpoints import materialize, materialize_only, release
 from mailquarry.plans.graphs import connected_components
 from mailquarry.plans.joins import lookup_join
@@ -42,8 +43,7 @@ from mailquarry.plans.sizing import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-# A block is full at this many shingles for each text that it may hold.
-_SHINGLES_PER_TEXT = 512
+_HELD = "fingerprint BINARY, size BIGINT, shingle BIGINT"
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,17 @@ class Similarity:
     hashes. A shorter text is one shingle, so null, empty and blank texts are copies of each other.
     No link is false. With the defaults, a pair right at the threshold is missed about once in
     100,000 times, and one at 0.85 less than once in ten million. The bands suit thresholds from 0.7
-    up. ``block_texts`` bounds a task's memory and has no effect on the result.
+    up.
+
+    The other two have no effect on the result. A block of ``block_texts`` bounds a task's memory,
+    and a bucket of over ``crowd_blocks`` blocks is worth the extra passes that thin it out.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     tolerance: float = 1e-6
     block_texts: int = 1024
+    crowd_blocks: int = 8
 
 
 def duplicate_classes(
@@ -76,7 +80,7 @@ def duplicate_classes(
     rows are among them. ``class_id`` is the smallest key that a chain of links leads to. An empty
     table gives no rows.
     """
-    classes = _classify(_identified(docs, key, text), similarity)
+    classes = _classify(_identified(docs, key, text), similarity, every_link=True)
     return classes.select(
         F.col("doc.id").alias(key), F.col("first.id").alias("class_id"), "n_links"
     )
@@ -89,8 +93,13 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep one row of each class, the one with the smallest key. Rows without a key all stay."""
-    linked = _classify(_identified(docs, key, text), similarity).where("n_links > 0")
+    """Keep one row of each class, the one with the smallest key. Rows without a key all stay.
+
+    The classes are those of ``duplicate_classes``. As links need not be counted here, texts of a
+    crowd that are known to be connected are not compared with each other.
+    """
+    classes = _classify(_identified(docs, key, text), similarity, every_link=False)
+    linked = classes.where("n_links > 0")
     verdicts = materialize(linked.groupBy("doc", F.expr("doc = first AS stays")).count())
     rows = docs.select(packed(docs), _identity(key, text))
     judged = sparse_left_join(rows, verdicts, "doc", verdicts.select("doc", "count"))
@@ -111,8 +120,8 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     return with_key.select(_identity(key, text), whole_text(text).alias("text"))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every row, its ``doc``, the ``first`` doc of its class and ``n_links``."""
+def _classify(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """For every row, its ``doc``, the ``first`` doc of its class and the ``n_links`` found."""
     doc_type = docs.schema["doc"].dataType.simpleString()
     schema = f"doc {doc_type}, fingerprint BINARY, size BIGINT, signature ARRAY<BIGINT>"
     sketches = materialize(docs.mapInArrow(partial(_sketch, similarity), schema))
@@ -125,7 +134,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     with small_batches(docs.sparkSession):
-        links = materialize_only(lambda: _link_texts(docs, texts, similarity))
+        links = materialize_only(lambda: _link_texts(docs, texts, similarity, every_link))
     classes = materialize_only(lambda: _name_classes(texts, links))
     release(texts, links)
     rows = sketches.select("doc", "fingerprint")
@@ -135,45 +144,49 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _link_texts(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_texts(
+    docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool
+) -> DataFrame:
+    """``_link_tiles`` of enough tiles to find every link, or else every class."""
+    link = partial(_link_tiles, docs, texts, similarity)
+    members = buckets.bucket_members(texts, similarity.block_texts)
+    shared, is_crowded = buckets.shared_buckets(members), F.col("blocks") > similarity.crowd_blocks
+    tiles = buckets.all_tiles(buckets.members_of(members, shared.where(~is_crowded)))
+    if shared.where(is_crowded).isEmpty():
+        return link(tiles)
+
+    crowd = materialize(buckets.members_of(members, shared.where(is_crowded)))
+    crowd_texts = materialize(texts.join(crowd, "fingerprint", "semi").select("doc"))
+    held = _fetch_shingles(docs, crowd_texts, similarity).mapInArrow(_spell_out, _HELD)
+    crowd = buckets.split_by_family(crowd, materialize(held), similarity.threshold)
+    if every_link:
+        return link(tiles.union(buckets.all_tiles(crowd)))
+
+    links = materialize(link(tiles.union(buckets.own_tiles(crowd))))
+    placed = crowd.where("blocks > 1").join(_connect(links), "fingerprint", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
+    return links.union(link(buckets.outsider_tiles(placed)))
+
+
+def _link_tiles(
+    docs: DataFrame, texts: DataFrame, similarity: Similarity, tiles: DataFrame
+) -> DataFrame:
     """Per tile and linked text, the number of ``linked`` documents and a connected ``root``."""
-    tiles = _tile_members(texts, similarity.block_texts).join(texts.hint("merge"), "fingerprint")
+    tiles = tiles.join(texts.hint("merge"), "fingerprint")
     suspects = materialize(_by_tile(tiles).mapInArrow(partial(_prune, similarity), tiles.schema))
-    shingles = (
-        likely_matches(docs, suspects.select("doc"))
-        .select("text")
-        .mapInArrow(partial(_shingle, similarity), "fingerprint BINARY, shingles BINARY")
-        .dropDuplicates(["fingerprint"])
-    )
+    shingles = _fetch_shingles(docs, suspects.select("doc"), similarity)
     return _by_tile(suspects.drop("doc").join(shingles.hint("merge"), "fingerprint")).mapInArrow(
         partial(_verify, similarity), "fingerprint BINARY, root BINARY, linked BIGINT"
     )
 
 
-def _tile_members(texts: DataFrame, block_texts: int) -> DataFrame:
-    """Put each text of a shared bucket in one block, and so in every tile of that block."""
-    bands = texts.select("fingerprint", "size", F.posexplode("signature").alias("band", "bucket"))
-    # However long a text is, it takes no more room than one block.
-    room = F.least(F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)), F.lit(block_texts))
-    blocks = F.ceil(F.sum(room) / block_texts).cast("int")
-    buckets = materialize(
-        bands.groupBy("band", "bucket")
-        .agg(F.count("*").alias("texts"), blocks.alias("blocks"))
-        .where("texts > 1")
-    )
-    shared = likely_matches(bands, buckets.select("band", "bucket"))
+def _fetch_shingles(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingle sets of at least the ``wanted`` docs. No text is shuffled for them."""
     return (
-        lookup_join(shared, buckets, ["band", "bucket"], census=buckets.drop("blocks"))
-        .withColumn("block", F.pmod(F.hash("fingerprint"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "fingerprint",
-            "band",
-            "bucket",
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-            "block",
-        )
+        likely_matches(docs, wanted)
+        .select("text")
+        .mapInArrow(partial(_shingle, similarity), "fingerprint BINARY, shingles BINARY")
+        .dropDuplicates(["fingerprint"])
     )
 
 
@@ -183,8 +196,8 @@ def _by_tile(members: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions(*TILE, "block")
 
 
-def _name_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """``(fingerprint, copies, first, n_links)`` for the texts that have a copy or a link."""
+def _connect(links: DataFrame) -> DataFrame:
+    """``(fingerprint, linked, component)`` for the texts that have a link."""
     # Each text stands behind one of its roots, which leaves only the far fewer roots to connect.
     per_text = materialize(
         links.groupBy("fingerprint").agg(
@@ -195,13 +208,18 @@ def _name_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     )
     components = connected_components(per_text.selectExpr("root AS a", "explode(roots) AS b"))
     linked = lookup_join(per_text, components.toDF("root", "component"), ["root"], "left")
+    return linked.selectExpr("fingerprint", "linked", "coalesce(component, root) AS component")
+
+
+def _name_classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``(fingerprint, copies, first, n_links)`` for the texts that have a copy or a link."""
     members = materialize(
-        texts.join(linked, "fingerprint", "left")
+        texts.join(_connect(links), "fingerprint", "left")
         .selectExpr(
             "fingerprint",
             "doc",
             "copies",
-            "coalesce(component, root, fingerprint) AS component",
+            "coalesce(component, fingerprint) AS component",
             "coalesce(linked, 0) + copies - 1 AS n_links",
         )
         .where("n_links > 0")
@@ -233,6 +251,19 @@ def _shingle(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"fingerprint": _fingerprints(sets), "shingles": shingles})
 
 
+def _spell_out(batches: Batches) -> Batches:
+    for texts in batches:
+        sets = _sets_of(texts)
+        sizes = np.array([len(shingles) for shingles in sets])
+        owner = owners(bounds_of(sizes))
+        columns = [texts["fingerprint"].take(owner), sizes[owner], np.concatenate(sets)]
+        yield pa.record_batch(columns, ["fingerprint", "size", "shingle"])
+
+
+def _sets_of(texts: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(hashes.as_buffer(), np.int64) for hashes in texts["shingles"]]
+
+
 def _fingerprints(sets: list[np.ndarray]) -> list[bytes]:
     return [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
 
@@ -256,8 +287,7 @@ def _verify(similarity: Similarity, batches: Batches) -> Batches:
         for start, end in zip(bounds, bounds[1:]):
             tile = tiles[start:end]
             pairs = np.hstack(list(plausible_pairs(tile, similarity.threshold, required)))
-            sets = [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in tile["shingles"]]
-            pairs = pairs[:, jaccard(sets, pairs) >= similarity.threshold]
+            pairs = pairs[:, jaccard(_sets_of(tile), pairs) >= similarity.threshold]
             roots[start:end] = start + component_roots(end - start, pairs)
             np.add.at(linked, start + pairs.ravel(), tile["copies"].to_numpy()[pairs[::-1].ravel()])
         names = tiles["fingerprint"]

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.functions.lists import listed_by
@@ -105,19 +105,15 @@ def _update(
 
 
 def _with_evidence(counted: DataFrame, model: DataFrame) -> DataFrame:
-    """Per message, its ``terms`` in order, each with the model's row as shares of the topics."""
-    shares = [
+    """Each message's terms in a row, from ``place`` 1 on, with their shares of the topics."""
+    shares = (
         (F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()
-    ]
+    )
     held = counted.select("uuid", "token_counts.term").repartition("uuid")
     held = held.withColumn("term", F.explode("term"))
-    return (
-        split_join(held, model, ["term"], "df", partitioned_by="uuid")
-        .groupBy("uuid")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("term", "df", "emphasis", *shares))).alias("terms")
-        )
-    )
+    place = F.row_number().over(Window.partitionBy("uuid").orderBy("term")).alias("place")
+    joined = split_join(held, model, ["term"], "df", partitioned_by="uuid")
+    return joined.select("uuid", place, "term", "df", "emphasis", *shares)
 
 
 def _topic_columns(model: DataFrame) -> list[str]:
@@ -130,11 +126,26 @@ def _sizes(model: DataFrame) -> dict[str, int]:
     return {name: size or 1 for name, size in zip(names, sizes)}
 
 
-def _infer(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _whole_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches so that no message straddles two."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        if last := _message_starts(batch)[-1]:
+            yield batch.slice(0, last)
+        unfinished = [batch.slice(last)]
+    yield from unfinished
+
+
+def _message_starts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(batch["place"].to_numpy() == 1)
+
+
+def _infer(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """One row per topic of each message's mix, and of each term use's weight in the topics."""
-    lengths = messages.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    _, *numbers = messages.flatten().flatten()
+    starts = _message_starts(batch)
+    lengths = np.diff(starts, append=batch.num_rows)
+    numbers = batch.drop_columns(["uuid", "place", "term"]).columns
     df, emphasis, *shares = (column.to_numpy().astype(np.float32) for column in numbers)
     affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
     message_emphasis = np.add.reduceat(emphasis, starts).repeat(lengths)
@@ -148,15 +159,16 @@ def _infer(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _attributed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms = batch["terms"].flatten().field("term").dictionary_encode()
+    for batch in _whole_messages(batches):
+        terms = batch["term"].dictionary_encode()
         uses = {
             f"new_topic_{j}": np.bincount(terms.indices, np.ceil(part * _UNIT)).astype(np.int64)
-            for j, part in enumerate(_infer(batch["terms"])[1])
+            for j, part in enumerate(_infer(batch)[1])
         }
         yield pa.record_batch({"term": terms.dictionary, **uses})
 
 
 def _mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"uuid": batch["uuid"], "mix": list(_infer(batch["terms"])[0].T)})
+    for batch in _whole_messages(batches):
+        uuids = batch["uuid"].take(_message_starts(batch))
+        yield pa.record_batch({"uuid": uuids, "mix": list(_infer(batch)[0].T)})

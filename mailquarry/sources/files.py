@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_run_folders: set[str] = set()
+
 
 def child(location: str, name: str) -> str:
     """The location of ``name`` inside a folder."""
@@ -39,16 +41,22 @@ def holds(spark: SparkSession, location: str, suffix: str) -> bool:
 
 
 def make_run_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed again when the application exits."""
+    """Create a new folder, unless this run already has. It is removed at exit."""
+    if location in _run_folders:
+        return
     system, path = _resolve(spark, location)
     if system.exists(path):
         raise FileExistsError(location)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _run_folders.add(location)
 
 
 def remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Remove a folder that this run has made inside its ``make_run_folder``."""
+    """Remove a folder that this run has made in its run folder, and refuse any other."""
+    parent, _, name = location.rpartition("/")
+    if parent not in _run_folders or not name.isalnum():
+        raise PermissionError(f"{location} was not made by this run")
     system, path = _resolve(spark, location)
     system.delete(path, True)
 

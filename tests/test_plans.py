@@ -49,6 +49,8 @@ def test_only_superseded_tables_and_by_products_are_released(spark, tmp_path):
     result = checkpoints.materialize_only(build)
     assert all(map(is_there, [given, second, result])) and result.count() == 3
     assert not any(map(is_there, [first, *by_products]))
+    with pytest.raises(PermissionError):
+        files.remove_own_folder(spark, str(tmp_path / "given"))
 
 
 def test_small_files_that_decode_to_a_large_table_are_not_broadcast(spark):

@@ -17,7 +17,15 @@ from mailquarry.sources.tables import read_table, table_location
 from tests import brute_force
 from tests.awkward import DAY, HOUR
 from tests.brute_force import best
-from tests.support import NO_BROADCAST, assert_same_rows, final_plan, rows, settings, write_archive
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    final_plan,
+    logical_plan,
+    rows,
+    settings,
+    write_archive,
+)
 
 WORDS = [
     *SUBJECT, *"gas gap oil price prize meter valve court flight hotel audit lease our the".split()
@@ -150,15 +158,15 @@ def test_bodies_are_shuffled_and_tokenised_once_across_fit_and_score(
     spark, archive, as_on_a_cluster, monkeypatch
 ):
     def recorded(table):
-        plans.append(final_plan(table))
+        steps.append(table)
         return materialize(table)
 
-    plans = []
+    steps = []
     monkeypatch.setattr(tfidf, "materialize", recorded)
-    plans.append(final_plan(tfidf.count_mail(read_table(spark, archive, "mail_records")).scores()))
-    (with_bodies,) = (plan for plan in plans if "body" in plan)
-    assert len(plans) == 3
-    assert with_bodies.count("Exchange") == with_bodies.count("lower(") == 1
+    steps.append(tfidf.count_mail(read_table(spark, archive, "mail_records")).scores())
+    (with_bodies,) = (plan for plan in map(final_plan, steps) if "body" in plan)
+    assert len(steps) == 3 and with_bodies.count("Exchange") == 1
+    assert sum(logical_plan(step).count("lower(") for step in steps) == 1
 
 
 def test_hits_bring_every_copy_of_their_mail(spark, archive):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A slice holds at most this much text, plus one text of any length.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,6 +21,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     def apply(*columns: pa.Array) -> pa.Array:
         slices = _slice_rows(columns[0])
         results = [compute(*(column.take(rows) for column in columns)) for rows in slices]
+        _give_back_memory()
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(slices)))
 
     return F.arrow_udf(apply, result_type)
@@ -30,7 +31,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Have Spark hand over a few slices at a time in this block, for jobs whose rows are large."""
     before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
     try:
         yield
     finally:
@@ -42,6 +43,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             yield from map(batch.take, _slice_rows(batch["text"]))
+        _give_back_memory()
 
 
 def whole_groups(
@@ -71,3 +73,8 @@ def _slice_rows(texts: pa.Array) -> list[np.ndarray]:
     order = np.argsort(sizes, kind="stable")
     slice_number = np.cumsum(sizes[order], dtype=np.int64) // SLICE_BYTES
     return np.split(order, np.flatnonzero(np.diff(slice_number)) + 1)
+
+
+def _give_back_memory() -> None:
+    """Python workers outlive their tasks, and an executor may keep several idle ones."""
+    pa.default_memory_pool().release_unused()

@@ -5,6 +5,7 @@ and a document that has too little left is rejected.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -152,17 +153,30 @@ def _repeated_words(words: Column, width: int) -> Column:
         )
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        repeats = _given(_given(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
-
     def window_at(start: Column) -> Column:
         # Inside a lambda, ``slice`` would copy the whole array for every window.
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        joined = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at))
+    exact = _given(_given(windows, repeated_starts), covered)
+    return F.when((F.size(words) > width) & _may_repeat(words, width), exact).otherwise(0)
+
+
+def _may_repeat(words: Column, width: int) -> Column:
+    """Whether any two runs of words have equal hashes. Most texts have none, and need no sort.
+
+    Each pass hashes two runs into one twice as long, as long as that fits the ``width``.
+    """
+
+    def doubled(length: int, runs: Column) -> Column:
+        following = F.slice(runs, length + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda first, second: F.xxhash64(first, second))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at)
-    return F.when(F.size(words) > width, _given(windows, count)).otherwise(0)
+    runs = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(width.bit_length() - 1):
+        runs = _given(runs, partial(doubled, 2**power))
+    return F.size(F.array_distinct(runs)) < F.size(words)
 
 
 def _words(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 The lexer knows the forms that common languages and formats share: ``name = value``,
 ``name: value``, ``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value``
-and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` references.
+and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables.
 """
 
 import math
@@ -33,7 +33,7 @@ _OPERAND = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'])""")
-_REFERENCE = re.compile(r"\$?\{(\w+)\}|\$([A-Z][A-Z0-9_]+)\b")
+_VARIABLE = re.compile(r"\$?\{(\w+)\}|\$([A-Z][A-Z0-9_]+)\b")
 _PLACEHOLDER = re.compile(
     r"\W*|<.*>|\[.*\]|\{.*\}|%.*[%s]|x+|none|null|nil|true|false|todo|change_?me|your[-_ ].*",
     re.IGNORECASE,
@@ -108,12 +108,12 @@ def _expression(text: str, at: int, shell_style: bool, constants: dict) -> tuple
 
 
 def _template(text: str, start: int, end: int, constants: dict) -> _Value:
-    """The value of a literal in which references are replaced by what is known of them."""
+    """The value of a literal in which variables are replaced by what is known of them."""
     parts = []
-    for reference in _REFERENCE.finditer(text, start, end):
-        known = constants.get(reference[reference.lastindex], _Value())
-        parts += [_literal(text, start, reference.start()), known]
-        start = reference.end()
+    for variable in _VARIABLE.finditer(text, start, end):
+        known = constants.get(variable[variable.lastindex], _Value())
+        parts += [_literal(text, start, variable.start()), known]
+        start = variable.end()
     return _join([*parts, _literal(text, start, end)])
 
 

@@ -188,7 +188,8 @@ def _candidate_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
 def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Per candidate pair with enough of them, the document's ``windows`` that the item has too.
 
-    So a document that lists a whole benchmark is not copied once for every item.
+    So a document that lists a whole benchmark is not copied once for every item. A pair does get
+    every occurrence of the seeds that it shares, as any of them may be part of the longest match.
     """
     pairs = materialize(_candidate_pairs(windows, items))
     with_item = partial(lookup_join, keys=["item"], census=pairs.select("item", F.lit(1)))

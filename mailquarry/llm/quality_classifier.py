@@ -49,7 +49,7 @@ class Training(NamedTuple):
 
     max_examples: int = 24_000
     rank: int = 8
-    rounds: int = 3
+    epochs: int = 3
     learning_rate: float = 0.3
     penalty: float = 0.003
     seed: int = 0
@@ -83,7 +83,7 @@ def fit_quality_model(
     """Learn from ``labels`` ``(key, label)``, where 1 is good and 0 is bad.
 
     The features are the text's hashed words, statistics of its structure, and the ``metadata``
-    columns, in which null is a value like any other. Each round, tasks improve the model on shards
+    columns, in which null is a value like any other. Each epoch, tasks improve the model on shards
     of the examples, and their results are averaged.
 
     Null keys and labels are skipped, a repeated document counts once, and several labels of one
@@ -108,7 +108,7 @@ def fit_quality_model(
     )
     parameters[1:] = np.random.default_rng(training.seed).normal(0, 0.02, parameters[1:].shape)
     with cached(examples):
-        for number in range(training.rounds):
+        for number in range(training.epochs):
             rate = training.learning_rate / (number + 1)
             parameters = _average_descent(examples, parameters, rate, training.penalty)
     return QualityModel(parameters, tuple(metadata))

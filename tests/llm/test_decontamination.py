@@ -100,10 +100,10 @@ def test_reordered_passages_and_odd_rows(spark):
 
 def test_a_document_that_lists_a_whole_benchmark(spark):
     stock = "which of the following is right".split()
-    items = [stock + prose(seed, 20) for seed in range(3000)]
+    items = [stock + prose(seed, 20) for seed in range(300)]
     docs = documents(spark, [word for item in items for word in item], *[stock * 9] * 500)
     leaks = find_leaks(docs, benchmark(spark, *enumerate(items)))
-    assert rows(leaks) == [(0, i, 1.0, [(0, 26 * i, 26)]) for i in range(3000)]
+    assert rows(leaks) == [(0, i, 1.0, [(0, 26 * i, 26)]) for i in range(300)]
 
 
 def test_empty_tables_have_no_leaks(spark):

@@ -8,8 +8,6 @@ may be seeds of the benchmark leave the scan, and each item is tiled with just t
 shares.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mailquarry.llm.batches import text_slices
 from mailquarry.llm.rows import packed, unpacked, whole_text
+from mailquarry.llm.tiling import greedy_tiles
 from mailquarry.llm.words import as_lists, bounds_of, owners, ranges, split_terms, window_hashes
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
@@ -32,7 +31,7 @@ _ADDED = ("contaminated", "leaked_items", "item_id", "coverage")
 _TILE = pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")])
 _TILED = "coverage DOUBLE, tiles ARRAY<STRUCT<item_start BIGINT, doc_start BIGINT, length BIGINT>>"
 _SEEDED = "tokens ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
-_WINDOWS = "windows ARRAY<STRUCT<seed BIGINT, place BIGINT, window ARRAY<BIGINT>>>"
+_WINDOWS = "windows ARRAY<STRUCT<seed BIGINT, places ARRAY<BIGINT>, window ARRAY<BIGINT>>>"
 
 
 class Tiling(NamedTuple):
@@ -120,46 +119,6 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id")
     return unpacked(mark_contaminated(rows, leaks, key=key).where("NOT contaminated"))
 
 
-def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
-    """Tiles ``(item_start, text_start, length)`` of two arrays of unsigned token hashes.
-
-    The longest free match is laid first; among equals, the earliest in the item and then in the
-    text. A match that a tile has cut into goes back into the queue as its free stretches.
-    """
-    queue = [(-length, i, j) for i, j, length in _maximal_matches(item, text, min_tile)]
-    heapq.heapify(queue)
-    item_used, text_used, tiles = np.zeros(len(item), bool), np.zeros(len(text), bool), []
-    uncovered = len(item)
-    while queue and uncovered >= min_tile:
-        negated, i, j = heapq.heappop(queue)
-        length = -negated
-        used = item_used[i : i + length] | text_used[j : j + length]
-        if not used.any():
-            item_used[i : i + length] = text_used[j : j + length] = True
-            tiles.append((i, j, length))
-            uncovered -= length
-            continue
-        for start, end in np.flatnonzero(np.diff(used, prepend=True, append=True)).reshape(-1, 2):
-            if end - start >= min_tile:
-                heapq.heappush(queue, (int(start - end), int(i + start), int(j + start)))
-    return tiles
-
-
-def _maximal_matches(item: np.ndarray, text: np.ndarray, width: int) -> Iterator[tuple]:
-    """Common runs that cannot be extended, found by the Karp-Rabin hashes of their starts."""
-    starts = defaultdict(list)
-    for i, fingerprint in enumerate(window_hashes(item, width).tolist()):
-        starts[fingerprint].append(i)
-    a, b = item.tolist(), text.tolist()
-    for j, fingerprint in enumerate(window_hashes(text, width).tolist()):
-        for i in starts.get(fingerprint, ()):
-            if i == 0 or j == 0 or a[i - 1] != b[j - 1]:
-                room = min(len(a) - i, len(b) - j)
-                length = next((k for k in range(room) if a[i + k] != b[j + k]), room)
-                if length >= width:
-                    yield i, j, length
-
-
 def _seeds_needed(tiling: Tiling) -> Column:
     """Tiles that cover c tokens hold at least c / min_tile windows of the item and the document."""
     covered = F.floor(F.size("tokens") * tiling.min_coverage)
@@ -188,8 +147,9 @@ def _candidate_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
 def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Per candidate pair with enough of them, the document's ``windows`` that the item has too.
 
-    So a document that lists a whole benchmark is not copied once for every item. A pair does get
-    every occurrence of the seeds that it shares, as any of them may be part of the longest match.
+    So a document that lists a whole benchmark is not copied once for every item, and a pair gathers
+    at most one row per seed of its item. That row has all the seed's ``places`` in the document, as
+    any of them may be part of the longest match.
     """
     pairs = materialize(_candidate_pairs(windows, items))
     with_item = partial(lookup_join, keys=["item"], census=pairs.select("item", F.lit(1)))
@@ -198,10 +158,12 @@ def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
         asked.select("doc", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(windows.hint("merge"), ["doc", "seed"])
         .groupBy("doc", "id", "item")
-        .agg(F.collect_list(F.struct("place", "window")).alias("windows"))
+        .agg(
+            F.collect_list(F.struct("places", "window")).alias("windows"),
+            F.sum(F.size("places")).alias("occurrences"),
+        )
     )
-    both = with_item(shared, items.drop("seeds"), row_id="doc")
-    return both.where("size(windows) >= needed")
+    return with_item(shared, items.drop("seeds"), row_id="doc").where("occurrences >= needed")
 
 
 def _seed_items(width: int, batches: Batches) -> Batches:
@@ -219,23 +181,28 @@ def _seed_items(width: int, batches: Batches) -> Batches:
 
 
 def _find_windows(width: int, is_seed: Callable, fewest: int, batches: Batches) -> Batches:
-    """Each document's windows that pass for seeds, if it has at least the ``fewest``."""
+    """Each document's distinct windows that pass for seeds, if it has the ``fewest`` places."""
     for docs in text_slices(batches):
         terms = split_terms(docs["text"])
         tokens, owner = terms.hashes(), owners(terms.bounds)
         seeds = window_hashes(tokens, width)
         starts = np.flatnonzero(is_seed(seeds))
         starts = starts[owner[starts] == owner[starts + width - 1]]
-        inside = tokens[starts[:, None] + np.arange(width)].view(np.int64)
+        starts = starts[np.lexsort((seeds[starts], owner[starts]))]
+        is_first = np.ones(len(starts), bool)
+        is_first[1:] = (np.diff(owner[starts]) != 0) | (np.diff(seeds[starts]) != 0)
+        firsts = starts[is_first]
+        inside = tokens[firsts[:, None] + np.arange(width)].view(np.int64)
+        places = starts - terms.bounds[owner[starts]]
         fields = {
-            "seed": seeds[starts].view(np.int64),
-            "place": starts - terms.bounds[owner[starts]],
-            "window": as_lists(inside.ravel(), width * np.arange(len(starts) + 1)),
+            "seed": seeds[firsts].view(np.int64),
+            "places": as_lists(places, np.append(np.flatnonzero(is_first), len(starts))),
+            "window": as_lists(inside.ravel(), width * np.arange(len(firsts) + 1)),
         }
-        bounds = np.searchsorted(starts, terms.bounds)
+        bounds = np.searchsorted(owner[firsts], np.arange(docs.num_rows + 1))
         windows = as_lists(pa.record_batch(fields).to_struct_array(), bounds)
         found = pa.record_batch({"id": docs["id"], "windows": windows})
-        yield found.filter(np.diff(bounds) >= fewest)
+        yield found.filter(np.bincount(owner[starts], minlength=docs.num_rows) >= fewest)
 
 
 def _tile_pairs(width: int, batches: Batches) -> Batches:
@@ -253,7 +220,9 @@ def _tile_pairs(width: int, batches: Batches) -> Batches:
 def _excerpt(windows: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens inside the windows and their places, with a filler token in each gap."""
     starts, tokens = windows.flatten()
-    places, first = np.unique(starts.to_numpy()[:, None] + np.arange(width), return_index=True)
+    inside = tokens.flatten().to_numpy().view(np.uint64).reshape(-1, width)
+    covered = starts.flatten().to_numpy()[:, None] + np.arange(width)
+    places, first = np.unique(covered, return_index=True)
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    in_order = tokens.flatten().to_numpy().view(np.uint64)[first]
+    in_order = inside.repeat(starts.value_lengths().to_numpy(), axis=0).ravel()[first]
     return np.insert(in_order, gaps, 0), np.insert(places, gaps, 0)

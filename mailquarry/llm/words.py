@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # An odd number with well-spread bits: the base of Karp-Rabin fingerprints modulo 2^64.
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -53,7 +53,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     windows = np.zeros(count, np.uint64)
     for shift in range(width):
         windows += hashes[shift : shift + count]
-        windows *= _BASE
+        windows *= BASE
     return windows
 
 

@@ -4,14 +4,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailquarry.llm.decontamination import (
-    Tiling,
-    drop_contaminated,
-    find_leaks,
-    greedy_tiles,
-    mark_contaminated,
-)
+from mailquarry.llm.decontamination import Tiling, drop_contaminated, find_leaks, mark_contaminated
 from mailquarry.llm.tables import SCHEMAS
+from mailquarry.llm.tiling import greedy_tiles
 from mailquarry.plans.checkpoints import materialize
 from tests.llm.corpus import documents, prose, with_clashes, without_clashes
 from tests.support import frame, rows
@@ -49,6 +44,18 @@ def test_tiling_matches_the_exhaustive_search(item, text, min_tile):
     assert tiles == plain_tiles(item, text, min_tile)
 
 
+def test_a_token_that_both_sides_repeat_is_tiled_without_listing_its_matches():
+    item, text = np.ones(20_000, np.uint64), np.ones(300_000, np.uint64)
+    item[12_000] = 2
+    assert greedy_tiles(item, text, 4) == [(0, 0, 12_000), (12_001, 12_000, 7_999)]
+
+
+def test_colliding_fingerprints_lay_no_false_tile():
+    # A Thue-Morse word of this length and its complement have the same fingerprint modulo 2^64.
+    item = np.array([1 + place.bit_count() % 2 for place in range(2048)], np.uint64)
+    assert greedy_tiles(item, 3 - item, 4) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
 def test_the_seed_join_loses_no_leak_of_all_pairs(spark, as_on_a_cluster):
     chance = random.Random(6)
     items = [chance.choices("abcde", k=chance.randint(2, 16)) for _ in range(12)]

@@ -82,7 +82,7 @@ def find_leaks(
     schema = f"id {key_type}, item_id {item_type}, {_TILED}"
     return (
         _shared_windows(windows, items)
-        .mapInArrow(partial(_tile_pairs, tiling.min_tile), schema)
+        .mapInArrow(partial(_tile_pairs, tiling), schema)
         .where(F.col("coverage") >= tiling.min_coverage)
         .groupBy("id", "item_id")
         .agg(F.max(F.struct("coverage", "tiles")).alias("best"))
@@ -205,12 +205,15 @@ def _find_windows(width: int, is_seed: Callable, fewest: int, batches: Batches)
         yield found.filter(np.bincount(owner[starts], minlength=docs.num_rows) >= fewest)
 
 
-def _tile_pairs(width: int, batches: Batches) -> Batches:
+def _tile_pairs(tiling: Tiling, batches: Batches) -> Batches:
+    """Each pair's tiles. It gets none if all the tokens that it shares could not make a leak."""
     for pairs in batches:
         coverage, tiles = [], []
         for item, windows in zip(pairs["tokens"], pairs["windows"]):
-            tokens, places = _excerpt(windows.values, width)
-            laid = greedy_tiles(item.values.to_numpy().view(np.uint64), tokens, width)
+            tokens, places = _excerpt(windows.values, tiling.min_tile)
+            laid = []
+            if np.count_nonzero(tokens) / len(item) >= tiling.min_coverage:
+                laid = greedy_tiles(item.values.to_numpy().view(np.uint64), tokens, tiling.min_tile)
             tiles.append([(i, int(places[j]), length) for i, j, length in laid])
             coverage.append(sum(length for *_, length in laid) / len(item))
         columns = [pairs["id"], pairs["item_id"], coverage, pa.array(tiles, pa.list_(_TILE))]

@@ -1,7 +1,7 @@
 """Greedy string tiling of one item with one text by running Karp-Rabin (Wise, 1993).
 
-The search length runs down from the whole item. At each length, the fingerprints of the unmarked
-windows of both sides are compared, and those of the longest length with a match are marked. No step
+The search length runs down from the longest unmarked stretch. At each length, the fingerprints of
+the unmarked windows of both sides are compared, and the longest that match are marked. No step
 lists all matches, so a phrase that both sides repeat costs the sum of its uses, not their product.
 """
 
@@ -20,13 +20,17 @@ _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 class _Side:
     """Tokens, which of them are ``marked``, and running sums that fingerprint any window."""
 
-    def __init__(self, tokens: np.ndarray) -> None:
-        self.tokens = tokens
-        self.marked = np.zeros(len(tokens), bool)
+    def __init__(self, tokens: np.ndarray, marked: np.ndarray) -> None:
+        self.tokens, self.marked = tokens, marked
         self._sums = np.zeros(len(tokens) + 1, np.uint64)
         np.cumsum(tokens * np.full(len(tokens), BASE).cumprod(), out=self._sums[1:])
         self._shifts = np.full(len(tokens), _INVERSE).cumprod()
 
+    def longest_free(self) -> int:
+        """The length of the longest stretch without a marked token."""
+        stops = np.concatenate([[-1], np.flatnonzero(self.marked), [len(self.marked)]])
+        return int((stops[1:] - stops[:-1]).max()) - 1
+
     def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and fingerprints of the windows that have no marked token."""
         marks = bounds_of(self.marked)
@@ -34,7 +38,7 @@ class _Side:
         return starts, (self._sums[starts + length] - self._sums[starts]) * self._shifts[starts]
 
     def is_free(self, start: int, length: int) -> bool:
-        """No tile is shorter than the search length, so one that meets a window covers an end."""
+        """Whether a free window still is. A tile of its length that meets it covers an end."""
         return not (self.marked[start] or self.marked[start + length - 1])
 
 
@@ -44,22 +48,20 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[Tile
     The longest free match is laid first; among equals, the earliest in the item and then in the
     text. Tokens are compared before a tile is laid, so colliding fingerprints change nothing.
     """
-    sides, tiles = (_Side(item), _Side(text)), []
-    length = uncovered = min(len(item), len(text))
-    while (length := _search_length(*sides, min_tile, length)) >= min_tile:
-        laid = list(_mark_matches(*sides, length))
-        tiles += laid
-        uncovered -= length * len(laid)
-        length = min(length - 1, uncovered)
+    sides = _Side(item, np.zeros(len(item), bool)), _Side(text, ~_among(text, item))
+    tiles, length = [], len(item) + 1
+    while (length := _search_length(*sides, min_tile, length - 1)) >= min_tile:
+        tiles += _mark_matches(*sides, length)
     return tiles
 
 
 def _search_length(item: _Side, text: _Side, shortest: int, longest: int) -> int:
     """The greatest length at which free windows share a fingerprint, or less than ``shortest``."""
-    # Most leaks are whole items, so the longest length is tried before any halving.
+    # A free stretch mostly matches as a whole, so its length is tried before any halving.
+    longest = min(longest, item.longest_free(), text.longest_free())
     found, length = shortest - 1, longest
     while found < longest:
-        if np.isin(text.free_windows(length)[1], item.free_windows(length)[1]).any():
+        if _among(text.free_windows(length)[1], item.free_windows(length)[1]).any():
             found = length
         else:
             longest = length - 1
@@ -71,7 +73,7 @@ def _mark_matches(item: _Side, text: _Side, length: int) -> Iterator[Tile]:
     """Lay every tile of one length."""
     item_starts, item_prints = item.free_windows(length)
     text_starts, text_prints = text.free_windows(length)
-    shared, places = np.isin(text_prints, item_prints), defaultdict(deque)
+    shared, places = _among(text_prints, item_prints), defaultdict(deque)
     for j, fingerprint in zip(text_starts[shared].tolist(), text_prints[shared].tolist()):
         places[fingerprint].append(j)
     for i, fingerprint in zip(item_starts.tolist(), item_prints.tolist()):
@@ -85,3 +87,9 @@ def _mark_matches(item: _Side, text: _Side, length: int) -> Iterator[Tile]:
                 item.marked[i : i + length] = text.marked[j : j + length] = True
                 yield i, j, length
                 break
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, which takes far longer to get going on short arrays."""
+    wanted = np.sort(wanted)
+    return wanted.searchsorted(values, "left") < wanted.searchsorted(values, "right")

@@ -2,7 +2,9 @@
 
 The lexer knows the forms that common languages and formats share: ``name = value``,
 ``name: value``, ``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value``
-and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables.
+and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables. Literals
+may span lines, as in triple quotes and YAML blocks, and their quotes may be escaped, as in the JSON
+of notebooks and logs.
 """
 
 import math
@@ -21,17 +23,18 @@ NAME_WEIGHTS = {
 NAME_STEMS = "pass|pwd|secret|credential|key|token|auth|salt"
 
 _TARGET = re.compile(
-    r"""(?<![\w.-]) (?P<name>[\w.-]+) ["']? \]?
+    r"""(?<![\w.-]) (?P<name>[\w.-]+) (?:\\?["'])? \]?
         (?: :[ ][A-Za-z][\w\[\]]* (?=[ ]=[ ]) )?
         (?P<sign> [ \t]* (?: := | => | \+= | =(?!=) | :(?![:/]) ) [ \t]* )
       | <(?P<tag>[\w.-]+)> (?= (?P<content>[^<\n]+) </ )""",
     re.VERBOSE,
 )
 _OPERAND = re.compile(
-    r"""[rbfu]{0,2} (?P<quote>"{3}|'{3}|["'`]) (?P<quoted>(?:\\.|[^\\\n])*?) (?P=quote)
-      | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])+) (?P<call>[(\[])?""",
+    r"""[rbfu]{0,2} (?P<quote> (?P<multiline>"{3}|'{3}|`) | \\?["'] )
+      | (?P<bare>(?: \$\{\w+\} | \\(?!["']) | [^\s"'`,;&<>(){}\[\]\\]+ )+) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
+_BLOCK_HEAD = re.compile(r"[|>][+-]?[ \t]*\r?\n(?P<indent> +)(?=\S)")
 _JOINER = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'])""")
 _VARIABLE = re.compile(r"\$?\{(\w+)\}|\$([A-Z][A-Z0-9_]+)\b")
 _PLACEHOLDER = re.compile(
@@ -70,6 +73,8 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[str, int,
             continue
         if target["tag"]:
             value, end = _template(text, *target.span("content"), constants), target.end()
+        elif weight and (block := _block_span(text, target)):
+            value, end = _template(text, *block, constants), block[1]
         else:
             value, end = _expression(text, target.end(), target["sign"] == "=", constants)
             if "+" in target["sign"]:
@@ -95,7 +100,10 @@ def _expression(text: str, at: int, shell_style: bool, constants: dict) -> tuple
         if operand["call"]:
             break
         if bare is None:
-            parts.append(_template(text, *operand.span("quoted"), constants))
+            if not (closing := _closing_quote(text, operand)):
+                break
+            parts.append(_template(text, end, closing.start(), constants))
+            end = closing.end()
         elif all(name.lstrip("$") in constants for name in bare.split("+") if name):
             parts += [constants[name.lstrip("$")] for name in bare.split("+") if name]
         # Plain words are prose or unknown names, except in NAME=value.
@@ -107,6 +115,28 @@ def _expression(text: str, at: int, shell_style: bool, constants: dict) -> tuple
     return _join(parts), end
 
 
+def _closing_quote(text: str, opening: re.Match) -> re.Match | None:
+    """The quote that ends a string, unless the text or a one-line string's line ends first."""
+    stops = re.compile(rf"{re.escape(opening['quote'])}|\\.|\n", re.DOTALL)
+    for stop in stops.finditer(text, opening.end()):
+        if stop[0] == opening["quote"]:
+            return stop
+        if stop[0] == "\n" and not opening["multiline"]:
+            break
+    return None
+
+
+def _block_span(text: str, target: re.Match) -> tuple[int, int] | None:
+    """The lines of a YAML block after ``name: |`` or ``name: >``, indented beyond the name."""
+    if not (head := _BLOCK_HEAD.match(text, target.end())):
+        return None
+    indent = len(head["indent"])
+    if indent < target.start() - text.rfind("\n", 0, target.start()):
+        return None
+    outdented = re.compile(rf"\n {{0,{indent - 1}}}\S|\Z").search(text, head.end())
+    return head.end(), head.end() + len(text[head.end() : outdented.start()].rstrip())
+
+
 def _template(text: str, start: int, end: int, constants: dict) -> _Value:
     """The value of a literal in which variables are replaced by what is known of them."""
     parts = []

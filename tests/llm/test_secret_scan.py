@@ -36,12 +36,29 @@ def lexed(text: str) -> list[tuple]:
         "<password>@</password>",
         'dsn = "Server=db;Pwd=@;Port=1"',
         'secret = b"""@"""',
+        r'"source": ["db_password = \"@\"\n", "port = \"5432\"\n"]',
+        r'{"body": "{\"pwd\": \"@\", \"user\": \"ann-1984\"}"}',
+        "db:\r\n  password: >-\r\n    @\r\n  port: 5432",
     ],
 )
 def test_assignment_forms(form):
     assert lexed(form.replace("@", FAKE)) == [("literal", FAKE)]
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        'PRIVATE_KEY = """@"""\nname = """other-1234"""',
+        "signingKey := `@`",
+        "tls:\n  private_key: |\n    @\n\n  port: 8443",
+        "private_key: |\n    @",
+    ],
+)
+def test_a_literal_may_span_lines(form):
+    key = f"{FAKE}\n    bWFkZSB1cA==\n\n    {FAKE}"
+    assert lexed(form.replace("@", key)) == [("literal", key)]
+
+
 @pytest.mark.parametrize(
     ("text", "propagated", "direct"),
     [
@@ -71,6 +88,8 @@ def test_constants_are_followed_to_their_literals(text, propagated, direct):
         'token = "changeme"',
         '"password": "Please enter it again"',
         "It was no secret: everybody knew.",
+        f'password = "never closed\ngreeting = "{FAKE}"',
+        f"db:\n  password: |\n  greeting: {FAKE}",
     ],
 )
 def test_harmless_text_is_left_alone(text):
@@ -86,6 +105,13 @@ def test_hostile_text_takes_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("unit", ['a=\\"', 'pwd=x\\"""\n', "pwd=`", "  pwd: |\n", "pwd=\\\\'"])
+def test_unclosed_strings_and_blocks_take_linear_time(unit):
+    started = time.process_time()
+    lexed(unit * 40_000)
+    assert time.process_time() - started < 10
+
+
 def plain_spans(text: str) -> list[str]:
     names = "(?:password|passwd|secret|token|api_?key)"
     either_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", names)

@@ -4,6 +4,7 @@ There are three tables, and each can be filtered before the next is read: the pa
 the entries of their indexes, and the records that those entries point at.
 """
 
+import itertools
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mailquarry.llm.warc_records import BLANK_LINE, GZIP, MAGIC, parse_headers, walk_records
 from mailquarry.llm.warc_writer import MANIFEST
 from mailquarry.llm.zip_directory import (
     DEFLATED,
@@ -40,7 +42,10 @@ _HEADERS = {
 }
 _RECORDS = pa.schema([*((name, pa.string()) for name in _HEADERS), ("payload", pa.binary())])
 _CDXJ = "url STRING, mime STRING, status STRING, filename STRING, offset STRING, length STRING"
-_GZIP = 16 + zlib.MAX_WBITS
+_ENTRIES = pa.schema(
+    dict.fromkeys(("url", "timestamp", "mime", "status", "package"), pa.string())
+    | dict.fromkeys(("start", "length"), pa.int64())
+)
 # A package is dealt out in stretches. Within one, records closer than the gap share a read.
 _STRETCH_BYTES, _GAP_BYTES = 4 << 20, 64 << 10
 
@@ -55,34 +60,23 @@ def find_packages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """``(url, timestamp, mime, status, package, start, length)`` for each indexed record.
+    """``(url, timestamp, mime, status, package, start, length)`` for each record.
 
     Indexes are the CDXJ members under ``indexes/``, which may be gzipped or deflated. An entry
     fails the job unless it lies within a member under ``archive/`` that is stored uncompressed.
+
+    A package without any index is walked instead, one task to each stored .warc or .warc.gz member.
+    Its entries have no ``mime`` or ``status``.
     """
     members = materialize(list_members(packages))
     indexes = members.where(F.col("member").rlike(r"^indexes/.*\.cdxj?(\.gz)?$"))
-    lines = (
-        _dealt(indexes, "package", "member").mapInArrow(_read_lines, "package STRING, line STRING")
-    )
-    parts = F.split("line", " ", 3)
-    entries = (
-        lines.where(F.col("line").rlike(r"^[^!\s]"))
-        .select(
-            "package", parts[1].alias("timestamp"), F.inline(F.array(F.from_json(parts[2], _CDXJ)))
-        )
-        .withColumn("member", F.concat(F.lit("archive/"), "filename"))
-    )
-    offset, length = F.col("offset").cast("long"), F.col("length").cast("long")
-    sound = (F.col("method") == STORED) & (offset + length <= F.col("stored_size"))
-    complaint = F.format_string("%s indexes what no stored member %s holds", "package", "member")
-    start = F.when(sound, F.col("start") + offset).otherwise(F.raise_error(complaint))
-    census = members.select("package", "member", "stored_size")
-    located = lookup_join(
-        entries, members, ["package", "member"], "left", census=census, row_id="offset"
-    )
-    ranges = located.withColumns({"start": start, "length": length})
-    return ranges.select("url", "timestamp", "mime", "status", "package", "start", "length")
+    archives = members.where(F.col("member").rlike(r"\.warc(\.gz)?$"))
+    unindexed = archives.join(indexes, "package", "anti")
+    entries = _listed_entries(members, indexes)
+    if unindexed.isEmpty():
+        return entries
+    dealt = _dealt(unindexed, "package", "member")
+    return entries.union(dealt.mapInArrow(_walk_members, from_arrow_schema(_ENTRIES)))
 
 
 def read_records(entries: DataFrame) -> DataFrame:
@@ -112,6 +106,31 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(lookup_join(revisits, originals, ["digest"], "left", census=census))
 
 
+def _listed_entries(members: DataFrame, indexes: DataFrame) -> DataFrame:
+    """The lines of the ``indexes``, with their offsets turned into places in the package."""
+    lines = (
+        _dealt(indexes, "package", "member").mapInArrow(_read_lines, "package STRING, line STRING")
+    )
+    parts = F.split("line", " ", 3)
+    entries = (
+        lines.where(F.col("line").rlike(r"^[^!\s]"))
+        .select(
+            "package", parts[1].alias("timestamp"), F.inline(F.array(F.from_json(parts[2], _CDXJ)))
+        )
+        .withColumn("member", F.concat(F.lit("archive/"), "filename"))
+    )
+    offset, length = F.col("offset").cast("long"), F.col("length").cast("long")
+    sound = (F.col("method") == STORED) & (offset + length <= F.col("stored_size"))
+    complaint = F.format_string("%s indexes what no stored member %s holds", "package", "member")
+    start = F.when(sound, F.col("start") + offset).otherwise(F.raise_error(complaint))
+    census = members.select("package", "member", "stored_size")
+    located = lookup_join(
+        entries, members, ["package", "member"], "left", census=census, row_id="offset"
+    )
+    ranges = located.withColumns({"start": start, "length": length})
+    return ranges.select("url", "timestamp", "mime", "status", "package", "start", "length")
+
+
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:
     """Spread small rows that stand for large reads, which Spark would otherwise merge by size."""
     return work.repartition(shuffle_partitions(work), *keys)
@@ -133,10 +152,36 @@ def _member_chunks(member: dict) -> Iterator[bytes]:
         chunks = iter(lambda: stream.read(_STRETCH_BYTES), b"")
         if member["method"] == DEFLATED:
             chunks = inflate(chunks, -zlib.MAX_WBITS)
-        yield from inflate(chunks, _GZIP) if member["member"].endswith(".gz") else chunks
+        yield from inflate(chunks, GZIP) if member["member"].endswith(".gz") else chunks
     yield b"\n"
 
 
+def _walk_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for row in batch.to_pylist() for entry in _walk(row))
+    while some := list(itertools.islice(entries, 4096)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRIES)
+
+
+def _walk(member: dict) -> Iterator[dict]:
+    package, start = member["package"], member["start"]
+    if member["method"] != STORED:
+        raise DamagedPackageError(f"{package} does not store {member['member']} uncompressed")
+    with open_package(package) as file:
+        stream = file.get_stream(start, member["stored_size"])
+        try:
+            for headers, length in walk_records(pa.BufferedInputStream(stream, _STRETCH_BYTES)):
+                yield {
+                    "url": headers.get("warc-target-uri"),
+                    "timestamp": re.sub(r"\D", "", headers.get("warc-date", ""))[:14] or None,
+                    "package": package,
+                    "start": start,
+                    "length": length,
+                }
+                start += length
+        except (zlib.error, KeyError, ValueError) as error:
+            raise DamagedPackageError(f"{package} has a bad record: {error}") from error
+
+
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         package, start, length, stretch = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
@@ -156,17 +201,13 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parse(stored: bytes) -> dict:
-    record = stored if stored.startswith(b"WARC/") else zlib.decompress(stored, _GZIP)
-    head, _, rest = record.partition(b"\r\n\r\n")
-    fields = re.findall(r"\r\n([^:\s]+):[ \t]*([^\r]*)", head.decode(errors="replace"))
-    headers = {
-        name.lower(): value[1:-1] if value[:1] + value[-1:] == "<>" else value
-        for name, value in fields
-    }
+    record = stored if stored.startswith(MAGIC) else zlib.decompress(stored, GZIP)
+    head, _, rest = record.partition(BLANK_LINE)
+    headers = parse_headers(head)
     size = int(headers["content-length"])
     if len(rest) < size:
         raise ValueError("its block is cut off")
     payload = rest[:size]
     if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(b"\r\n\r\n")[2]
+        payload = payload.partition(BLANK_LINE)[2]
     return {column: headers.get(name) for column, name in _HEADERS.items()} | {"payload": payload}

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailquarry.llm.warc_records import GZIP
 from mailquarry.llm.zip_directory import locate
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.evaluation import with_computed
@@ -33,7 +34,6 @@ _ARCHIVE, _INDEX = "data.warc.gz", "index.cdxj"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
-_GZIP = 16 + zlib.MAX_WBITS
 # A task holds a package's index in memory, and ends the package when the index has this size.
 _INDEX_BYTES = 32 << 20
 
@@ -104,7 +104,7 @@ def _fill(package: zipfile.ZipFile, rows: Iterable[dict], moment: datetime, limi
         offset = index_size = 0
         for row in rows:
             url = quote(row["url"] or "about:blank", safe=string.punctuation)
-            record = zlib.compress(_record(row, url, date), 1, _GZIP)
+            record = zlib.compress(_record(row, url, date), 1, GZIP)
             index.append(_index_line(row, url, stamp, offset, len(record)))
             yield record
             offset, index_size = offset + len(record), index_size + len(index[-1])

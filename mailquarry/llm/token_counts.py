@@ -51,9 +51,12 @@ class Automaton(NamedTuple):
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a vocabulary file, with a space before those that start a word.
 
-    It reads tiktoken rank files, tokenizer JSON files of WordPiece or byte-level models, and
-    WordPiece lists of one piece per line. Only the pieces are used, not merges or normalisers.
+    It reads tiktoken rank files, tokenizer JSON files of WordPiece or byte-level models,
+    SentencePiece models (which need that package), and WordPiece lists of one piece per line. Only
+    the pieces are used, not merges or normalisers.
     """
+    if path.endswith(".model"):
+        return _sentence_pieces(path)
     content = Path(path).read_text(encoding="utf-8")
     if path.endswith(".tiktoken"):
         return [base64.b64decode(line.split()[0]) for line in content.splitlines() if line]
@@ -122,5 +125,19 @@ def _count_slice(automaton: Automaton, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(counts, _ADDED)
 
 
+def _sentence_pieces(path: str) -> list[bytes]:
+    from sentencepiece import SentencePieceProcessor
+
+    model, pieces = SentencePieceProcessor(model_file=path), []
+    for number in range(model.get_piece_size()):
+        piece = model.id_to_piece(number)
+        # A single byte is written like <0x41>, and the start of a word as U+2581.
+        if model.is_byte(number):
+            pieces.append(bytes.fromhex(piece[3:5]))
+        elif not (model.is_control(number) or model.is_unknown(number)):
+            pieces.append(piece.replace("\u2581", " ").encode())
+    return pieces
+
+
 def _word_pieces(pieces: Iterable[str], continuation: str) -> list[bytes]:
     return [f" {piece}".removeprefix(f" {continuation}").encode() for piece in pieces]

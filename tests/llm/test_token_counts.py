@@ -80,3 +80,11 @@ def test_the_query_matches_brute_force(spark, tiny_archive):
         (doc_id, len(own), sum(greedy_pieces(word.encode(), pieces) for word in own), 0)
         for doc_id, own in sorted(words.items())
     ]
+
+
+def test_a_sentence_piece_model_covers_any_word_with_its_bytes():
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    automaton = build_automaton(pieces)
+    assert len(pieces) == 32_000 - 3 and b"<s>" not in pieces
+    assert automaton.count(b"the") == 1
+    assert automaton.count("the\U0010fffd".encode()) == 1 + 4

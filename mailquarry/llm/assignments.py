@@ -2,9 +2,9 @@
 
 The lexer knows the forms that common languages and formats share: ``name = value``,
 ``name: value``, ``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value``
-and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables. Literals
-may span lines, as in triple quotes and YAML blocks, and their quotes may be escaped, as in the JSON
-of notebooks and logs.
+and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables.
+Literals may span lines, as in triple quotes and YAML blocks, and their quotes may be escaped, as in
+the JSON of notebooks and logs.
 """
 
 import math

@@ -28,16 +28,20 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-_FINDINGS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, name STRING, score DOUBLE>>"
-_ARROW_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.float64())
+_FINDING = "kind STRING, start BIGINT, end BIGINT, secret_start BIGINT, name STRING, score DOUBLE"
+_ARROW_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64())
 
 
 class Finding(NamedTuple):
-    """A secret from ``start`` up to ``end`` in code points. The lexer's have a name and a score."""
+    """A match from ``start`` up to ``end`` in code points. The lexer's have a name and a score.
+
+    The secret itself runs from ``secret_start``, which in ``token=...`` lies behind the sign.
+    """
 
     kind: str
     start: int
     end: int
+    secret_start: int
     name: str | None = None
     score: float | None = None
 
@@ -47,9 +51,9 @@ def scan_secrets(docs: DataFrame, *, text: str = "text", min_score: float = 0.5)
 
     At one start the kinds of ``PATTERNS`` come first, in that order. Their matches are leftmost and
     do not overlap within a kind. The lexer's findings need ``min_score``, and are left out where a
-    pattern has the same span. Null and empty texts have an empty list.
+    pattern has the same secret. Null and empty texts have an empty list.
     """
-    scan = text_function(partial(_scan_slice, min_score), _FINDINGS)
+    scan = text_function(partial(_scan_slice, min_score), f"ARRAY<STRUCT<{_FINDING}>>")
     return docs.withColumn("findings", scan(whole_text(text)))
 
 
@@ -61,7 +65,7 @@ def redact_secrets(
     min_score: float = 0.5,
     marker: str = "[REDACTED]",
 ) -> DataFrame:
-    """Replace each finding by ``marker``, and overlapping ones by a single marker.
+    """Replace each secret by ``marker``, and overlapping ones by a single marker. Names stay.
 
     A changed text's new length goes into the column ``length``, if one is named. A row without
     findings stays as it is, also where its text is null.
@@ -81,10 +85,10 @@ def _redact_slice(min_score: float, marker: str, texts: pa.Array) -> pa.Array:
 
     def redacted(text: str, findings: list[Finding]) -> str:
         kept, done = [], 0
-        for finding in findings:
-            if finding.start >= done:
-                kept.append(text[done : finding.start])
-            done = max(done, finding.end)
+        for start, end in sorted((finding.secret_start, finding.end) for finding in findings):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
         return marker.join([*kept, text[done:]])
 
     pairs = zip(texts, _find(texts, min_score))
@@ -97,14 +101,18 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         for row, text in _holding(texts, pattern):
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
             found[row] += [
-                Finding(kind, start, end) for start, end in spans if end - start >= shortest
+                Finding(kind, *match.span(), match.start(match.lastindex))
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[match.lastindex]) >= shortest
             ]
     for row, text in _holding(texts, f"(?i){NAME_STEMS}"):
-        known = {(finding.start, finding.end) for finding in found[row]}
-        lexed = map(Finding._make, sensitive_literals(text, min_score))
-        found[row] += [finding for finding in lexed if (finding.start, finding.end) not in known]
+        known = {(finding.secret_start, finding.end) for finding in found[row]}
+        found[row] += [
+            Finding(kind, start, end, start, name, score)
+            for kind, start, end, name, score in sensitive_literals(text, min_score)
+            if (start, end) not in known
+        ]
     return [sorted(findings, key=lambda finding: finding.start) for findings in found]
 
 

@@ -121,7 +121,7 @@ def plain_spans(text: str) -> list[str]:
         ("hex", "([0-9a-f]+)", 16),
     ]
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest
@@ -145,6 +145,13 @@ def test_the_query_matches_plain_patterns(spark, tmp_path):
         assert re.sub(r"(literal|propagated):\d+:\d+,?", "", spans).rstrip(",") == base
 
 
+def test_a_finding_spans_its_whole_match_and_marks_the_secret_within(spark):
+    docs = documents(spark, "😀 token = 0123456789abcdef;")
+    (row,) = scan_secrets(docs).collect()
+    assert [finding[:4] for finding in row.findings] == [("assign", 2, 26, 10), ("hex", 10, 26, 10)]
+    assert redact_secrets(docs).first().text == "😀 token = [REDACTED];"
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
     filler, leak = "é word " * 300_000, f"token = zz{'ab12' * 5}zz, pwd: '{FAKE}'"
     docs = documents(

@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.llm import buckets
@@ -33,7 +33,7 @@ from mailquarry.llm.minhash import (
     shingle_sets,
     signatures,
 )
-from mailquarry.llm.rows import packed, unpacked, whole_text
+from mailquarry.llm.rows import identity, packed, unpacked, whole_text
 from mailquarry.llm.words import as_lists, bounds_of, owners
 from mailquarry.plans.checkpoints import materialize, materialize_only, release
 from mailquarry.plans.graphs import connected_components
@@ -53,8 +53,8 @@ class Similarity:
     Shingles are runs of ``shingle_words`` lower-cased words between white space, compared by 64-bit
     hashes. A shorter text is one shingle, so null, empty and blank texts are copies of each other.
     No link is false. With the defaults, a pair right at the threshold is missed about once in
-    100,000 times, and one at 0.85 less than once in ten million. The bands suit thresholds from 0.7
-    up.
+    100,000 times, and one at 0.85 less than once in ten million. Thresholds below 0.7 are refused,
+    because the bands would miss too many of their pairs.
 
     The other two have no effect on the result. A block of ``block_texts`` bounds a task's memory,
     and a bucket of over ``crowd_blocks`` blocks is worth the extra passes that thin it out.
@@ -66,6 +66,10 @@ class Similarity:
     block_texts: int = 1024
     crowd_blocks: int = 8
 
+    def __post_init__(self) -> None:
+        if not 0.7 <= self.threshold <= 1:
+            raise ValueError(f"The threshold must lie between 0.7 and 1, not at {self.threshold}")
+
 
 def duplicate_classes(
     docs: DataFrame,
@@ -74,11 +78,11 @@ def duplicate_classes(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``(key, class_id, n_links)`` for every row that has a key.
+    """``(key, class_id, n_links)`` for every row.
 
     ``n_links`` counts the other rows that reach the threshold with this one; copies and repeated
-    rows are among them. ``class_id`` is the smallest key that a chain of links leads to. An empty
-    table gives no rows.
+    rows are among them. ``class_id`` is the smallest key that a chain of links leads to, and null
+    if no row of the class has a key. An empty table gives no rows.
     """
     classes = _classify(_identified(docs, key, text), similarity, every_link=True)
     return classes.select(
@@ -93,7 +97,7 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep one row of each class, the one with the smallest key. Rows without a key all stay.
+    """Keep one row of each class, the one with the smallest key. A null key counts as largest.
 
     The classes are those of ``duplicate_classes``. As links need not be counted here, texts of a
     crowd that are known to be connected are not compared with each other.
@@ -101,7 +105,7 @@ def drop_near_duplicates(
     classes = _classify(_identified(docs, key, text), similarity, every_link=False)
     linked = classes.where("n_links > 0")
     verdicts = materialize(linked.groupBy("doc", F.expr("doc = first AS stays")).count())
-    rows = docs.select(packed(docs), _identity(key, text))
+    rows = docs.select(packed(docs), identity(key, text))
     judged = sparse_left_join(rows, verdicts, "doc", verdicts.select("doc", "count"))
     kept = judged.where("stays IS NULL OR stays AND count = 1")
     repeated = F.expr("stays AND count > 1")
@@ -110,14 +114,8 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
-def _identity(key: str, text: str) -> Column:
-    """Tells documents apart even where different texts were given the same key."""
-    return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("checksum")).alias("doc")
-
-
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    with_key = docs.where(F.col(key).isNotNull())
-    return with_key.select(_identity(key, text), whole_text(text).alias("text"))
+    return docs.select(identity(key, text), whole_text(text).alias("text"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:

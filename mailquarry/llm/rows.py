@@ -22,6 +22,16 @@ def unpacked(table: DataFrame, *added: Column | str) -> DataFrame:
     return finished.select("row.*", *finished.columns[1:])
 
 
+def identity(key: str, text: str) -> Column:
+    """A struct ``doc`` that tells different texts apart, also if they share a key or have none.
+
+    It is never null and sorts by its ``id``, with the rows that have no key last.
+    """
+    return F.struct(
+        F.isnull(key).alias("keyless"), F.col(key).alias("id"), F.xxhash64(text).alias("checksum")
+    ).alias("doc")
+
+
 def whole_text(column: str) -> Column:
     """A text column with null made empty and invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.llm.batches import text_slices
-from mailquarry.llm.rows import packed, unpacked, whole_text
+from mailquarry.llm.rows import identity, packed, unpacked, whole_text
 from mailquarry.llm.tiling import greedy_tiles
 from mailquarry.llm.words import as_lists, bounds_of, owners, ranges, split_terms, window_hashes
 from mailquarry.plans.checkpoints import materialize
@@ -113,10 +113,34 @@ def mark_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id")
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, key: str = "doc_id") -> DataFrame:
-    """Keep the rows whose key has no leak."""
-    rows = docs.select(packed(docs), key)
-    return unpacked(mark_contaminated(rows, leaks, key=key).where("NOT contaminated"))
+def screen_documents(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tiling: Tiling = Tiling(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Find the leaks and ``mark_contaminated``, judging each row by its own text.
+
+    So rows without a key are searched too, and a clean row stays clean if a leak has the same key.
+    """
+    rows = docs.select(packed(docs, _ADDED), identity(key, text), F.col(text).alias("text"))
+    leaks = find_leaks(rows, benchmark, tiling, key="doc")
+    return unpacked(mark_contaminated(rows.drop("text"), leaks, key="doc"), *_ADDED)
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tiling: Tiling = Tiling(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Keep the rows that ``screen_documents`` finds clean, with just their own columns."""
+    rows = docs.select(packed(docs), F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    return unpacked(screen_documents(rows, benchmark, tiling).where("NOT contaminated"))
 
 
 def _seeds_needed(tiling: Tiling) -> Column:

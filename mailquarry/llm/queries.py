@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.llm import settings, stages
-from mailquarry.llm.decontamination import find_leaks, mark_contaminated
+from mailquarry.llm.decontamination import screen_documents
 from mailquarry.llm.jaccard_join import duplicate_classes
 from mailquarry.llm.language_id import count_grams, identify_languages, language_model
 from mailquarry.llm.quality_classifier import score_quality
@@ -114,8 +114,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which one most completely."""
-    leaks = find_leaks(_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return mark_contaminated(read_corpus(spark, data_dir, "documents").select("doc_id"), leaks)
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return screen_documents(docs, read_corpus(spark, data_dir, "benchmark")).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ All but the mix return the columns that they were given. ``data_dir`` is the cor
 which they read the labels and the benchmark.
 
 An empty table stays empty, a text of any length is judged whole, and a null text counts as empty.
-Repeated rows fare alike, except that one of them stays as a duplicate. A row without an id is
-scored, redacted and mixed, but is nobody's duplicate and is not searched for benchmark items.
+Repeated rows fare alike, except that one of them stays as a duplicate. Rows that have no id
+or share one are each judged by their own text, and of two copies one with an id stays.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.llm import settings
-from mailquarry.llm.decontamination import drop_contaminated, find_leaks
+from mailquarry.llm.decontamination import decontaminate
 from mailquarry.llm.jaccard_join import drop_near_duplicates
 from mailquarry.llm.mixing import mix_sources
 from mailquarry.llm.quality_classifier import QualityModel, drop_low_quality, fit_quality_model
@@ -34,8 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more, in any order."""
-    leaks = find_leaks(spread(docs), read_corpus(spark, data_dir, "benchmark"))
-    return drop_contaminated(docs, leaks)
+    return decontaminate(spread(docs), read_corpus(spark, data_dir, "benchmark"))
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

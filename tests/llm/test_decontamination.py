@@ -1,15 +1,23 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailquarry.llm.decontamination import Tiling, drop_contaminated, find_leaks, mark_contaminated
+from mailquarry.llm.decontamination import (
+    Tiling,
+    decontaminate,
+    find_leaks,
+    mark_contaminated,
+    screen_documents,
+)
 from mailquarry.llm.tables import SCHEMAS
 from mailquarry.llm.tiling import greedy_tiles
 from mailquarry.plans.checkpoints import materialize
 from tests.llm.corpus import documents, prose, with_clashes, without_clashes
-from tests.support import frame, rows
+from tests.support import NO_BROADCAST, assert_same_rows, frame, rows
+from tests.support import settings as session_settings
 
 TOKENS = st.lists(st.integers(1, 3), max_size=30)
 
@@ -100,9 +108,19 @@ def test_reordered_passages_and_odd_rows(spark):
         if r["contaminated"]
     ]
     assert sorted(found) == [(0, 1, 7, 1.0), (0, 1, 7, 1.0), (1, 2, 5, 1.0), (2, 1, 7, 0.5)]
-    kept = drop_contaminated(docs, leaks)
+    kept = decontaminate(docs, items)
     assert kept.columns == docs.columns
-    assert rows(kept.select("doc_id", "coverage")) == [(i, "mine") for i in (3, 4, 5, 6, None)]
+    assert rows(kept.select("doc_id", "coverage")) == [(i, "mine") for i in (3, 4, 5, 6)]
+
+
+@pytest.mark.parametrize("overrides", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_rows_that_share_a_key_or_have_none_are_judged_by_their_own_text(spark, overrides):
+    leak, clean = (" ".join(prose(seed, 20)) for seed in (1, 2))
+    cases = [(1, leak, 7), (1, clean, None), (None, leak, 7), (None, clean, None), (None, leak, 7)]
+    docs = documents(spark, *({"doc_id": key, "text": text} for key, text, _ in cases))
+    with session_settings(spark, overrides):
+        screened = screen_documents(docs, benchmark(spark, (7, leak.split())))
+        assert_same_rows(rows(screened.select("doc_id", "text", "item_id")), cases)
 
 
 def test_a_document_that_lists_a_whole_benchmark(spark):

@@ -32,9 +32,10 @@ def outputs(spark, tmp_path_factory) -> list[list[dict]]:
         (i, " ".join(words), "en" if i else None, f"src{i % 6}" if i else None)
         for i, words in texts.items()
     ]
+    keyless = [(None, " ".join(words)) for words in (texts[4], prose(61, 50) + item)]
     folder = write_corpus(
         tmp_path_factory.mktemp("corpus"),
-        documents=[*docs, docs[3], (91, None), (92, "")],
+        documents=[*docs, docs[3], *keyless, (91, None), (92, "")],
         labels=[(i, int(i < 100)) for i in [*texts, 91, 92] if i is not None],
         benchmark=[(0, " ".join(item)), (None, None)],
     )
@@ -50,8 +51,8 @@ def outputs(spark, tmp_path_factory) -> list[list[dict]]:
 def test_each_stage_removes_just_its_own_cases(outputs):
     clean = [-1, *range(40), 70, 80, 91]
     ids = [sorted(-1 if row["doc_id"] is None else row["doc_id"] for row in out) for out in outputs]
-    assert ids[0] == sorted([*clean, 3, 50, 51, 60, 92])
-    assert ids[1] == sorted([*clean, 60])
+    assert ids[0] == sorted([*clean, -1, -1, 3, 50, 51, 60, 92])
+    assert ids[1] == sorted([*clean, -1, 60])
     assert ids[2] == ids[3] == clean
 
 

@@ -18,6 +18,7 @@ from mailquarry.llm import (
     warc_reader,
     warc_writer,
 )
+from mailquarry.plans.checkpoints import materialize
 from mailquarry.sources import store
 
 
@@ -37,9 +38,10 @@ def archive_pages(spark: SparkSession, pages: str, archive: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, archive: str, url_prefix: str = "") -> DataFrame:
-    """Fetch the WARC records whose URL has a prefix from a folder of ZIP packages."""
-    index = warc_reader.read_index(warc_reader.find_packages(spark, archive))
-    return warc_reader.read_records(index.where(F.col("url").startswith(url_prefix)))
+    """Fetch the WARC records whose URL has a prefix from ZIP packages, with revisits filled in."""
+    index = materialize(warc_reader.read_index(warc_reader.find_packages(spark, archive)))
+    chosen = index.where(F.coalesce("url", F.lit("")).startswith(url_prefix))
+    return warc_reader.read_with_payloads(chosen, index)
 
 
 def clean_lines(spark: SparkSession, documents: str, host: str = "source") -> DataFrame:

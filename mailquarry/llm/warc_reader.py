@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mailquarry.llm.warc_records import BLANK_LINE, GZIP, MAGIC, parse_headers, walk_records
-from mailquarry.llm.warc_writer import MANIFEST
+from mailquarry.llm.warc_records import (
+    BLANK_LINE,
+    GZIP,
+    MAGIC,
+    http_payload,
+    parse_headers,
+    walk_records,
+)
+from mailquarry.llm.warc_writer import MANIFEST, REVISIT_MIME
 from mailquarry.llm.zip_directory import (
     DEFLATED,
     STORED,
@@ -41,9 +48,11 @@ _HEADERS = {
     "refers_to": "warc-refers-to",
 }
 _RECORDS = pa.schema([*((name, pa.string()) for name in _HEADERS), ("payload", pa.binary())])
-_CDXJ = "url STRING, mime STRING, status STRING, filename STRING, offset STRING, length STRING"
+_CDXJ = ", ".join(
+    f"{name} STRING" for name in ("url", "mime", "status", "digest", "filename", "offset", "length")
+)
 _ENTRIES = pa.schema(
-    dict.fromkeys(("url", "timestamp", "mime", "status", "package"), pa.string())
+    dict.fromkeys(("url", "timestamp", "mime", "status", "digest", "package"), pa.string())
     | dict.fromkeys(("start", "length"), pa.int64())
 )
 # A package is dealt out in stretches. Within one, records closer than the gap share a read.
@@ -60,13 +69,13 @@ def find_packages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """``(url, timestamp, mime, status, package, start, length)`` for each record.
+    """``(url, timestamp, mime, status, digest, package, start, length)`` for each record.
 
     Indexes are the CDXJ members under ``indexes/``, which may be gzipped or deflated. An entry
     fails the job unless it lies within a member under ``archive/`` that is stored uncompressed.
 
     A package without any index is walked instead, one task to each stored .warc or .warc.gz member.
-    Its entries have no ``mime`` or ``status``.
+    Its entries have no ``status``, and only revisits have a ``mime``.
     """
     members = materialize(list_members(packages))
     indexes = members.where(F.col("member").rlike(r"^indexes/.*\.cdxj?(\.gz)?$"))
@@ -93,15 +102,30 @@ def read_records(entries: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
-def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+def read_with_payloads(entries: DataFrame, index: DataFrame) -> DataFrame:
+    """As ``read_records``, but a revisit gets its payload from anywhere in the whole ``index``.
+
+    That takes one more record for each digest, however many revisits have it.
+    """
+    records = materialize(read_records(entries))
+    wanted = materialize(records.where("record_type = 'revisit'").select("digest").distinct())
+    holders = likely_matches(index.where(~F.col("mime").eqNullSafe(REVISIT_MIME)), wanted)
+    return resolve_revisits(records, among=read_records(holders.dropDuplicates(["digest"])))
+
+
+def resolve_revisits(
+    records: DataFrame, columns: Sequence[str] = ("payload",), among: DataFrame | None = None
+) -> DataFrame:
     """In a stored table of records, give each revisit those ``columns`` of its payload's record.
 
-    That record is found by the payload's ``digest``. If there is none, the columns are null.
+    That record is found by the payload's ``digest``, in the same table or ``among`` other records.
+    If there is none, the columns are null.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit).drop(*columns), records.where(~is_revisit)
     census = materialize(revisits.groupBy("digest").count())
-    wanted = likely_matches(others.select("digest", *columns), census.select("digest"))
+    holders = others if among is None else among.where(~is_revisit)
+    wanted = likely_matches(holders.select("digest", *columns), census.select("digest"))
     originals = materialize(wanted.dropDuplicates(["digest"]))
     return others.unionByName(lookup_join(revisits, originals, ["digest"], "left", census=census))
 
@@ -128,7 +152,7 @@ def _listed_entries(members: DataFrame, indexes: DataFrame) -> DataFrame:
         entries, members, ["package", "member"], "left", census=census, row_id="offset"
     )
     ranges = located.withColumns({"start": start, "length": length})
-    return ranges.select("url", "timestamp", "mime", "status", "package", "start", "length")
+    return ranges.select(*_ENTRIES.names)
 
 
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:
@@ -173,6 +197,8 @@ def _walk(member: dict) -> Iterator[dict]:
                 yield {
                     "url": headers.get("warc-target-uri"),
                     "timestamp": re.sub(r"\D", "", headers.get("warc-date", ""))[:14] or None,
+                    "mime": REVISIT_MIME if headers.get("warc-type") == "revisit" else None,
+                    "digest": headers.get("warc-payload-digest"),
                     "package": package,
                     "start": start,
                     "length": length,
@@ -209,5 +235,5 @@ def _parse(stored: bytes) -> dict:
         raise ValueError("its block is cut off")
     payload = rest[:size]
     if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(BLANK_LINE)[2]
+        payload = http_payload(payload)
     return {column: headers.get(name) for column, name in _HEADERS.items()} | {"payload": payload}

@@ -10,6 +10,7 @@ MAGIC, BLANK_LINE = b"WARC/", b"\r\n\r\n"
 
 # Records are passed over in steps of this size, and their headers must lie within the first.
 _STEP_BYTES = 64 << 10
+_CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def parse_headers(head: bytes) -> dict[str, str]:
@@ -21,6 +22,27 @@ def parse_headers(head: bytes) -> dict[str, str]:
     }
 
 
+def http_payload(block: bytes) -> bytes:
+    """What follows the HTTP headers, with a chunked transfer joined up.
+
+    Some crawlers join the chunks and keep the header, so a body that is not whole chunks stays as
+    it is. So does any content encoding, which payload digests cover.
+    """
+    head, _, body = block.partition(BLANK_LINE)
+    if not re.search(rb"(?i)\ntransfer-encoding:[^\n]*chunked", head):
+        return body
+    chunks, at = [], 0
+    while chunk := _CHUNK_HEAD.match(body, at):
+        end = chunk.end() + int(chunk[1], 16)
+        if end == chunk.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[chunk.end() : end])
+        at = end + 2
+    return body
+
+
 def walk_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], int]]:
     """Each record's headers and the bytes that it takes in the stream. No payload is kept."""
     ahead = b""

@@ -29,6 +29,7 @@ from mailquarry.sources import files, store
 
 MANIFEST = "manifest"
 RECORD_PREFIX = "urn:page:"
+REVISIT_MIME = "warc/revisit"
 
 _ARCHIVE, _INDEX = "data.warc.gz", "index.cdxj"
 _HTTP_HEAD = (
@@ -152,7 +153,7 @@ def _index_line(row: dict, url: str, stamp: str, offset: int, length: int) -> by
     host, _, path = url.lower().split("://", 1)[-1].partition("/")
     fields = {
         "url": url,
-        "mime": "text/html" if row["original"] is None else "warc/revisit",
+        "mime": "text/html" if row["original"] is None else REVISIT_MIME,
         "status": "200",
         "digest": f"sha1:{row['digest']}",
         "filename": _ARCHIVE,

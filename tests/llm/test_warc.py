@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from mailquarry.llm import queries
+from mailquarry.llm import jobs, queries
 from mailquarry.llm.tables import SCHEMAS
 from mailquarry.llm.warc_reader import find_packages, read_index, read_records, resolve_revisits
+from mailquarry.llm.warc_records import http_payload
 from mailquarry.llm.warc_writer import write_packages
 from mailquarry.llm.zip_directory import list_members
 from mailquarry.plans.checkpoints import materialize
@@ -83,6 +84,29 @@ def test_the_largest_page_id_is_the_response_of_a_large_payload(spark, tmp_path,
     assert_same_rows(rows(queries.warc_round_trip(spark, str(tmp_path))), expected)
 
 
+def test_a_revisit_fetched_without_its_response_has_the_payload(spark, tmp_path):
+    write_packages(frame(spark, SCHEMAS["pages"], PAGES[:4]), str(tmp_path))
+    fetched = jobs.read_archive(spark, str(tmp_path), "http://a.example/1")
+    assert rows(fetched.selectExpr("record_type", "string(payload)")) == [("revisit", SHARED)]
+
+
+@pytest.mark.parametrize(
+    ("body", "joined"),
+    [
+        (b"3\r\nabc\r\nA;x=1\r\n\r\n0\r\n56789\r\n0\r\nExpires: 0\r\n\r\n", b"abc\r\n0\r\n56789"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined already</p>", None),
+        (b"face\r\nvalue", None),
+        (b"3\r\nabc\r\n", None),
+    ],
+)
+def test_only_whole_chunks_of_a_chunked_transfer_are_joined(body, joined):
+    head = b"HTTP/1.1 200 OK\r\n"
+    expected = body if joined is None else joined
+    assert http_payload(head + b"Transfer-Encoding: Chunked\r\n\r\n" + body) == expected
+    assert http_payload(head + b"\r\n" + body) == body
+
+
 def test_zip64_and_plain_directories_locate_the_same_records(spark, tmp_path, monkeypatch):
     foreign_package(tmp_path / "plain one.zip")
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)

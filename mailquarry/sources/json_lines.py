@@ -19,6 +19,13 @@ _MESSAGE = "headers: STRUCT<From: STRING>, payload: STRING"
 _RECORD = "headers: STRUCT<`Message-ID`: STRING, From: STRING, Date: STRING>, payload: STRING"
 # Any JSON string. Group 1 is a member's name without its last quote, and group 2 a value's first.
 _STRING = r'''("(?:[^"\\]++|\\.)*+)"(?=\s*+:)|(")(?:[^"\\]++|\\.)*+"'''
+# No option lifts the parser's limit on the length of a member's name.
+_MAX_NAME_LENGTH = 50_000
+# Groups 1 and 2 are the quotes of a sound name longer than any wanted, and 3 is any other string.
+_LONG_NAME = (
+    r'''(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}){64,}+(")(?=\s*+:)'''
+    r'''|("(?:[^"\\]++|\\.)*+"?)'''
+)
 
 
 def read_json_files(spark: SparkSession, location: str) -> DataFrame:
@@ -61,7 +68,7 @@ def parse_json_records(lines: DataFrame) -> DataFrame:
     that member is no string or the line is not one JSON object. An empty id is null too.
     """
     # Spark reads any value as text. With all strings emptied, only what was a string is empty.
-    emptied = F.when(F.col("message").isNotNull(), F.regexp_replace("json_text", _STRING, '$1$2"'))
+    emptied = F.when(F.col("message").isNotNull(), F.regexp_replace(_parsable(), _STRING, '$1$2"'))
     parsed = _with_message(lines, _RECORD)
     parsed = with_computed(parsed, "shape", F.from_json(emptied, f"STRUCT<{_RECORD}>", STRICT_JSON))
 
@@ -77,6 +84,13 @@ def parse_json_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parsable() -> Column:
+    """The line, with long member names emptied if it has room for one that the parser refuses."""
+    is_long = F.octet_length("json_text") > _MAX_NAME_LENGTH
+    shortened = F.regexp_replace("json_text", _LONG_NAME, "$1$2$3")
+    return F.when(is_long, shortened).otherwise(F.col("json_text"))
+
+
 def _with_message(lines: DataFrame, members: str) -> DataFrame:
     """Add ``message``, the wanted members of a sound line, to the lines that are not blank.
 
@@ -84,7 +98,7 @@ def _with_message(lines: DataFrame, members: str) -> DataFrame:
     that ends with a seal, the line's own hash. The seal comes out second only for a sound line.
     """
     seal = F.xxhash64("json_text")
-    envelope = F.concat(F.lit('{"items":['), "json_text", F.lit(',{"seal":'), seal, F.lit("}]}"))
+    envelope = F.concat(F.lit('{"items":['), _parsable(), F.lit(',{"seal":'), seal, F.lit("}]}"))
     items = F.from_json(envelope, f"items ARRAY<STRUCT<{members}, seal: BIGINT>>", STRICT_JSON)
     parsed = with_computed(lines.where(has_content("json_text")), "items", items["items"])
     return parsed.withColumn(

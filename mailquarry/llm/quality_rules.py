@@ -25,13 +25,18 @@ class LineLimits(NamedTuple):
     """When a line is boilerplate, and when a document is depleted.
 
     A line may be in ``max_documents`` of a host's documents plus ``max_share`` of all that have a
-    word. A document that loses a line must keep ``min_words`` words and ``min_share`` of its words.
+    word. That share raises the limit no higher than ``ceiling`` documents, except for lines of at
+    most ``short_words`` words, which recur by chance more often the larger a host is.
+
+    A document that loses a line must keep ``min_words`` words and ``min_share`` of its words.
     """
 
     max_documents: int = 3
     max_share: float = 0.005
     min_words: int = 10
     min_share: float = 0.25
+    ceiling: int = 5
+    short_words: int = 2
 
 
 def remove_boilerplate(
@@ -119,14 +124,23 @@ def _frequent_lines(documents: DataFrame, limits: LineLimits) -> DataFrame:
     hosts = materialize(
         documents.groupBy("host").agg(F.count("*").alias("n"), limit.alias("limit"))
     )
+    # Bare hashes are made distinct in linear time, which structs are not.
+    short_lines = F.filter("lines", lambda line: line["words"] <= limits.short_words)
+    long_lines = F.filter("lines", lambda line: line["words"] > limits.short_words)
+    kinds = (
+        F.struct(F.lit(long).alias("long"), F.array_distinct(lines["line"]).alias("hashes"))
+        for long, lines in ((False, short_lines), (True, long_lines))
+    )
     counts = (
-        documents.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-        .groupBy("host", "line")
+        documents.select("host", F.inline(F.array(*kinds)))
+        .select("host", "long", F.explode("hashes").alias("line"))
+        .groupBy("host", "line", "long")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
     )
     limited = lookup_join(counts, hosts, ["host"], census=hosts.drop("limit"))
-    return limited.where(F.col("documents") > F.col("limit")).select("host", "line", "documents")
+    allowed = F.least("limit", F.when(F.col("long"), limits.ceiling))
+    return limited.where(F.col("documents") > allowed).select("host", "line", "documents")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -176,7 +176,8 @@ WITH docs AS (
     WHERE len(plain) > 0
 ), judged AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, plain)
-              > 3 + 0.005 * count(DISTINCT doc_id) OVER (PARTITION BY source) AS frequent
+              > least(3 + 0.005 * count(DISTINCT doc_id) OVER (PARTITION BY source),
+                      CASE WHEN len(plain) > 2 THEN 5 END) AS frequent
     FROM lines
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS again, count_if(frequent) AS gone,

@@ -35,7 +35,8 @@ _WINDOWS = "windows ARRAY<STRUCT<seed BIGINT, places ARRAY<BIGINT>, window ARRAY
 
 
 class Tiling(NamedTuple):
-    """Tiles have ``min_tile`` tokens or more, and must cover ``min_coverage`` of an item.
+    """Tiles have ``min_tile`` tokens or more. They make a leak if together they cover
+    ``min_coverage`` of an item, or ``min_tokens`` of its tokens however long it is.
 
     Tokens are lower-cased runs of letters and digits, compared by 64-bit hashes. An item shorter
     than a tile, such as a null or empty one, never leaks.
@@ -43,6 +44,7 @@ class Tiling(NamedTuple):
 
     min_tile: int = 4
     min_coverage: float = 0.5
+    min_tokens: int = 25
 
 
 def find_leaks(
@@ -80,10 +82,11 @@ def find_leaks(
         .select("id", "doc", F.inline("windows"))
     )
     schema = f"id {key_type}, item_id {item_type}, {_TILED}"
+    covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, more: total + more)
     return (
         _shared_windows(windows, items)
         .mapInArrow(partial(_tile_pairs, tiling), schema)
-        .where(F.col("coverage") >= tiling.min_coverage)
+        .where((F.col("coverage") >= tiling.min_coverage) | (covered >= tiling.min_tokens))
         .groupBy("id", "item_id")
         .agg(F.max(F.struct("coverage", "tiles")).alias("best"))
         .select(F.col("id").alias(key), "item_id", "best.*")
@@ -145,7 +148,7 @@ def decontaminate(
 
 def _seeds_needed(tiling: Tiling) -> Column:
     """Tiles that cover c tokens hold at least c / min_tile windows of the item and the document."""
-    covered = F.floor(F.size("tokens") * tiling.min_coverage)
+    covered = F.least(F.floor(F.size("tokens") * tiling.min_coverage), F.lit(tiling.min_tokens))
     return F.greatest(F.ceil(covered / tiling.min_tile), F.lit(1))
 
 
@@ -235,8 +238,8 @@ def _tile_pairs(tiling: Tiling, batches: Batches) -> Batches:
         coverage, tiles = [], []
         for item, windows in zip(pairs["tokens"], pairs["windows"]):
             tokens, places = _excerpt(windows.values, tiling.min_tile)
-            laid = []
-            if np.count_nonzero(tokens) / len(item) >= tiling.min_coverage:
+            shared, laid = np.count_nonzero(tokens), []
+            if shared / len(item) >= tiling.min_coverage or shared >= tiling.min_tokens:
                 laid = greedy_tiles(item.values.to_numpy().view(np.uint64), tokens, tiling.min_tile)
             tiles.append([(i, int(places[j]), length) for i, j, length in laid])
             coverage.append(sum(length for *_, length in laid) / len(item))

@@ -83,11 +83,12 @@ def find_duplicates(spark: SparkSession, documents: str, threshold: float = 0.8)
 
 
 def find_leaks(
-    spark: SparkSession, documents: str, benchmark: str, coverage: float = 0.5
+    spark: SparkSession, documents: str, benchmark: str, coverage: float = 0.5, tokens: int = 25
 ) -> DataFrame:
     """List the benchmark items in each document, with the tiles that cover them."""
     tables = store.load(spark, documents), store.load(spark, benchmark)
-    return decontamination.find_leaks(*tables, decontamination.Tiling(min_coverage=coverage))
+    tiling = decontamination.Tiling(min_coverage=coverage, min_tokens=tokens)
+    return decontamination.find_leaks(*tables, tiling)
 
 
 def redact_secrets(spark: SparkSession, documents: str) -> DataFrame:

@@ -84,6 +84,19 @@ def test_the_seed_join_loses_no_leak_of_all_pairs(spark, as_on_a_cluster):
     assert rows(leaks) == expected
 
 
+def test_a_long_excerpt_leaks_however_little_of_its_item_it_is(spark):
+    short, long = prose(1, 59), prose(2, 300)
+    scattered = [word for at in range(0, 280, 40) for word in long[at : at + 4] + ["and"]]
+    docs = documents(
+        spark, short[:29], long[80:220], long[-25:], scattered, long[-24:], long[:24] * 3
+    )
+    leaks = find_leaks(docs, benchmark(spark, (1, short), (2, long)))
+    expected = [(0, 1, 29 / 59), (1, 2, 140 / 300), (2, 2, 25 / 300), (3, 2, 28 / 300)]
+    assert rows(leaks.drop("tiles")) == expected
+    kept = decontaminate(docs, benchmark(spark, (2, long)))
+    assert rows(kept.select("doc_id")) == [(0,), (4,), (5,)]
+
+
 def test_reordered_passages_and_odd_rows(spark):
     item, other = prose(1, 20), prose(2, 30)
     docs = documents(

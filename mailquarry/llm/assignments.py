@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 # How sensitive a name is that ends in these words.
 NAME_WEIGHTS = {
-    r"password|passwd|passphrase|(?<![a-z])pass|pwd|secret|credentials?": 1.0,
+    r"password|passwd|pass_?phrase|(?<![a-z])pass|pwd|secret|credentials?": 1.0,
     r"(?:api|access|auth|encryption|master|private|secret|signing)_?key": 1.0,
     r"token": 0.9,
     r"(?<![a-z])(?:auth|authorization|salt)": 0.7,
@@ -43,6 +43,17 @@ _PLACEHOLDER = re.compile(
 )
 # A value with this many bits, going by its length and its own alphabet, is a full-strength secret.
 _FULL_BITS = 24
+# A plain phrase needs this many characters to count as a secret.
+_LONG_PHRASE = 20
+# What marks a phrase as a label or a message.
+_LABEL_SIGNS = {
+    "sentence": re.compile(r"^[A-Z][a-z]|[.:!?…] ?$"),
+    "prompt": re.compile(
+        r"\b(?:please|enter|confirm|your|must|required|missing|invalid|incorrect)\b", re.IGNORECASE
+    ),
+    "credential": re.compile(r"\b(?:pass ?(?:word|phrase)|secret|key|token)s?\b", re.IGNORECASE),
+}
+_PHRASE_NAME = re.compile(r"phrase[-_.\d]*$", re.IGNORECASE)
 
 
 @dataclass(eq=False)
@@ -53,6 +64,7 @@ class _Value:
     alphabet: frozenset[str] = frozenset()
     span: tuple[int, int] | None = None
     parts: tuple["_Value", ...] = ()
+    label_signs: frozenset[str] = frozenset()
     reported: bool = False
 
 
@@ -81,7 +93,7 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[str, int,
                 value = _join([constants.get(name, _Value()), value])
         constants[name], lexed_to = value, max(lexed_to, end)
         scored_to = end if weight else scored_to
-        if weight and (score := weight * _strength(value)) >= min_score:
+        if weight and (score := weight * _strength(value, name)) >= min_score:
             for start, stop in _unreported_spans(value):
                 yield "literal" if start >= target.end() else "propagated", start, stop, name, score
 
@@ -150,20 +162,30 @@ def _template(text: str, start: int, end: int, constants: dict) -> _Value:
 def _literal(text: str, start: int, end: int) -> _Value:
     if _PLACEHOLDER.fullmatch(text, start, end):
         return _Value()
-    return _Value(end - start, frozenset(text[start:end]), (start, end))
+    literal = text[start:end]
+    signs = frozenset(sign for sign, form in _LABEL_SIGNS.items() if form.search(literal))
+    return _Value(end - start, frozenset(literal), (start, end), label_signs=signs)
 
 
 def _join(parts: list[_Value]) -> _Value:
     # Longer values are no stronger, and a name that keeps doubling itself must not grow for ever.
     length = min(sum(part.length for part in parts), _FULL_BITS)
-    return _Value(length, frozenset().union(*(part.alphabet for part in parts)), parts=tuple(parts))
+    alphabet = frozenset().union(*(part.alphabet for part in parts))
+    signs = frozenset().union(*(part.label_signs for part in parts))
+    return _Value(length, alphabet, parts=tuple(parts), label_signs=signs)
 
 
-def _strength(value: _Value) -> float:
-    """From 0 to 1. Plain phrases are labels more often than secrets, and count much less."""
+def _strength(value: _Value, name: str) -> float:
+    """From 0 to 1. Plain phrases are labels more often than secrets, and count less."""
     bits = value.length * math.log2(max(len(value.alphabet), 1))
     is_phrase = " " in value.alphabet and not any(map(str.isdigit, value.alphabet))
-    return min(bits / _FULL_BITS, 1) * (0.4 if is_phrase else 1)
+    return min(bits / _FULL_BITS, 1) * (_phrase_weight(value, name) if is_phrase else 1)
+
+
+def _phrase_weight(value: _Value, name: str) -> float:
+    """More for a long phrase with no sign of a label, or just one if the name asks for a phrase."""
+    allowed_signs = 1 if _PHRASE_NAME.search(name) else 0
+    return 0.6 if value.length >= _LONG_PHRASE and len(value.label_signs) <= allowed_signs else 0.4
 
 
 def _unreported_spans(value: _Value) -> Iterator[tuple[int, int]]:

@@ -96,6 +96,36 @@ def test_harmless_text_is_left_alone(text):
     assert lexed(text) == []
 
 
+@pytest.mark.parametrize(
+    ("form", "phrase"),
+    [
+        ('passphrase = "@"', "correct horse battery staple"),
+        ('{"db_password": "@"}', "correct horse battery staple"),
+        ("sshPassPhrase: '@'", "My dog eats purple socks."),
+        ("<passphrase>@</passphrase>", "nobody guesses this secret"),
+    ],
+)
+def test_a_long_phrase_is_a_secret(spark, form, phrase):
+    text = form.replace("@", phrase)
+    assert lexed(text) == [("literal", phrase)]
+    assert redact_secrets(documents(spark, text)).first().text == form.replace("@", "[REDACTED]")
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'passphrase = "not set yet"',
+        '"passphrase": "Please enter it once more"',
+        '"passphrase": "Passphrase of the private key"',
+        'a = "enter the "\npassphrase = a + "passphrase once more"',
+        '"password": "Introduzca su contraseña de nuevo"',
+        'It was no secret: "everybody in the village knew."',
+    ],
+)
+def test_labels_and_short_phrases_are_left_alone(text):
+    assert lexed(text) == []
+
+
 @pytest.mark.parametrize(
     "unit", ["a=", "pwd=", 'pwd="', "a = a + a\npwd = a\n", "<pwd>", "a", " ", "pwd = 'x1' + "]
 )

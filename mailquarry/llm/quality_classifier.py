@@ -185,7 +185,8 @@ def _average_descent(
 ) -> np.ndarray:
     def descend(shard: pa.Table) -> pa.Table:
         shard, parameters = shard.sort_by("draw"), start.copy()
-        for step in np.arange(_SHARD_EXAMPLES).reshape(-1, _STEP_EXAMPLES) % shard.num_rows:
+        steps = math.ceil(max(shard.num_rows, _SHARD_EXAMPLES) / _STEP_EXAMPLES)
+        for step in np.arange(steps * _STEP_EXAMPLES).reshape(steps, -1) % shard.num_rows:
             _gradient_step(parameters, shard.take(step).to_batches()[0], rate)
             parameters *= 1 - rate * penalty
         return pa.table({"parameters": [parameters.tobytes()]})

@@ -91,6 +91,17 @@ def test_no_more_than_the_bound_of_examples_is_used(examples):
     assert score_quality(docs, one_sided).select(F.col("score") > 0.5).distinct().count() == 1
 
 
+@pytest.mark.parametrize("size", [50, 4001, 4100])
+def test_an_epoch_visits_every_example_of_a_shard(spark, size):
+    """Each example has a feature of its own, whose weight moves only if it is visited."""
+    shard = spark.range(size).selectExpr(
+        "id AS draw", "1D AS target", "array(int(id)) AS slots", "array(1F) AS values", "0 AS shard"
+    )
+    start = np.zeros((2, size), np.float32)
+    weights, _ = quality_classifier._average_descent(shard, start, rate=0.3, penalty=0.003)
+    assert np.count_nonzero(weights) == size
+
+
 def test_without_labels_nothing_is_rejected(spark, examples):
     docs, _ = examples
     undecided = fit_quality_model(docs, labels(spark, []))

@@ -113,6 +113,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     kind = parameter.annotation
     numbers = [number for number in (int, float) if number in (kind, *typing.get_args(kind))]
     options = {"type": numbers[0] if numbers else str}
+    if kind is bool:
+        options = {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is Sequence:
         options["nargs"] = "+"
     if parameter.default is parameter.empty:

@@ -1,5 +1,7 @@
 """File system calls through Hadoop, so that a location can be on any store Spark can read."""
 
+import contextlib
+
 from pyspark.sql import SparkSession
 
 _run_folders: set[str] = set()
@@ -40,6 +42,15 @@ def holds(spark: SparkSession, location: str, suffix: str) -> bool:
     return location.rstrip("/").endswith(suffix) or bool(system.globStatus(path))
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file, such as a vocabulary."""
+    system, path = _resolve(spark, location)
+    if not system.isFile(path):
+        raise FileNotFoundError(f"There is no file at {location}")
+    with contextlib.closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def make_run_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder, unless this run already has. It is removed at exit."""
     if location in _run_folders:

@@ -9,6 +9,7 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 

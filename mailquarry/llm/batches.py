@@ -46,6 +46,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _give_back_memory()
 
 
+def runs_within(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows, in their order, into runs whose sizes add up to at most the limit plus one row."""
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(sizes)]))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

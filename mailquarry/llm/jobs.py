@@ -1,25 +1,29 @@
 """Jobs that apply one operator to stored tables. ``python -m mailquarry.llm`` calls these."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.llm import (
     decontamination,
+    hard_negatives,
     jaccard_join,
     language_id,
+    merkle,
     mixing,
     quality_classifier,
     quality_rules,
     secret_scan,
     token_counts,
+    token_files,
     url_filter,
     warc_reader,
     warc_writer,
 )
+from mailquarry.llm.token_ids import Encoding
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.sources import store
+from mailquarry.sources import files, store
 
 
 def filter_urls(
@@ -111,6 +115,65 @@ def mix_sources(
     )
 
 
+def mine_negatives(
+    spark: SparkSession, embeddings: str, anchors: str, positives: int = 5, negatives: int = 10
+) -> DataFrame:
+    """Find positives and hard negatives for the embeddings that meet a SQL condition."""
+    mining = hard_negatives.Mining(positives, negatives)
+    return hard_negatives.mine_negatives(store.load(spark, embeddings), F.expr(anchors), mining)
+
+
+def build_manifest(
+    spark: SparkSession,
+    dataset: str,
+    manifest: str,
+    fields: Sequence[str] = merkle.Layout.fields,
+    key: str = merkle.Layout.key,
+    group: str = merkle.Layout.group,
+) -> str | None:
+    """Store the Merkle manifest of a dataset, and return its root."""
+    built = merkle.build_manifest(store.load(spark, dataset), merkle.Layout(fields, key, group))
+    merkle.store_manifest(built, manifest)
+    return built.root
+
+
+def prove_rows(spark: SparkSession, manifest: str, keys: Sequence[str]) -> DataFrame:
+    """Give the proofs that the rows with some keys belong to a manifest's dataset."""
+    stored = merkle.load_manifest(spark, manifest)
+    wanted = [F.lit(key).cast(stored.leaves.schema["id"].dataType) for key in keys]
+    return merkle.inclusion_proofs(stored, stored.leaves.where(F.col("id").isin(wanted)))
+
+
+def audit_dataset(spark: SparkSession, dataset: str, manifest: str) -> DataFrame:
+    """List the rows in which a copy of a dataset differs from its stored manifest."""
+    audit = merkle.audit_rows(store.load(spark, dataset), merkle.load_manifest(spark, manifest))
+    return audit.where("NOT verified OR copies != listed").drop("proof")
+
+
+def write_tokens(
+    spark: SparkSession,
+    documents: str,
+    tokenizer: str,
+    end_id: int,
+    tokens: str,
+    by_words: bool = False,
+) -> DataFrame:
+    """Store the documents as token ids by a tokenizer's JSON file, and list the segments."""
+    encoding = Encoding(files.read_bytes(spark, tokenizer).decode(), end_id, by_words)
+    return token_files.write_token_files(store.load(spark, documents), encoding, tokens)
+
+
+def read_tokens(spark: SparkSession, tokens: str) -> DataFrame:
+    """Read stored token ids back, one row per document."""
+    return token_files.read_documents(token_files.find_segments(spark, tokens))
+
+
+def read_token_spans(spark: SparkSession, tokens: str, spans: str) -> DataFrame:
+    """Fetch a table of spans (start, length) from stored token ids, reading nothing else."""
+    segments = token_files.find_segments(spark, tokens)
+    return token_files.read_spans(store.load(spark, spans), segments)
+
+
 COMMANDS: dict[str, Callable] = {
     "filter-urls": filter_urls,
     "archive-pages": archive_pages,
@@ -125,4 +188,11 @@ COMMANDS: dict[str, Callable] = {
     "redact-secrets": redact_secrets,
     "count-tokens": count_tokens,
     "mix-sources": mix_sources,
+    "mine-negatives": mine_negatives,
+    "build-manifest": build_manifest,
+    "prove-rows": prove_rows,
+    "audit-dataset": audit_dataset,
+    "write-tokens": write_tokens,
+    "read-tokens": read_tokens,
+    "read-token-spans": read_token_spans,
 }

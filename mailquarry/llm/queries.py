@@ -18,11 +18,14 @@ from mailquarry.llm.quality_rules import remove_boilerplate, text_statistics
 from mailquarry.llm.secret_scan import PATTERNS, scan_secrets
 from mailquarry.llm.tables import read_corpus
 from mailquarry.llm.token_counts import build_automaton, count_tokens, read_pieces
+from mailquarry.llm.token_files import read_documents, write_token_files
+from mailquarry.llm.token_ids import Encoding
 from mailquarry.llm.url_filter import judge_urls, pattern_rules, site_rules
 from mailquarry.llm.warc_reader import read_index, read_records, resolve_revisits
 from mailquarry.llm.warc_writer import RECORD_PREFIX, write_packages
 from mailquarry.plans.checkpoints import materialize, scratch_location
 from mailquarry.plans.sizing import spread
+from mailquarry.sources import files
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +206,25 @@ FROM docs LEFT JOIN by_line USING (doc_id) LEFT JOIN repeats USING (doc_id)
 """
 
 
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, and read back where each starts and what it holds."""
+    definition = files.read_bytes(spark, _public_vocabulary(settings.TOKENIZER_FILE)).decode()
+    encoding = Encoding(definition, settings.END_OF_DOCUMENT, by_words=True)
+    docs = read_corpus(spark, data_dir, "documents")
+    segments = write_token_files(docs, encoding, scratch_location(spark))
+    return read_documents(segments, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def _public_vocabulary(name: str) -> str:
+    variable = settings.VOCABULARY_FOLDER_VARIABLE
+    if not os.environ.get(variable):
+        raise FileNotFoundError(f"Set {variable} to the folder that holds {name}")
+    folder = os.environ[variable]
+    return files.child(f"file:{os.path.abspath(folder)}" if os.path.isdir(folder) else folder, name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"))
 

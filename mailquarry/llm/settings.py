@@ -33,7 +33,11 @@ LANGUAGE_HOLDOUT = (3, 1)
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# Files in the folder that the environment variable names.
+VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 VOCABULARY_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 # Sources that are not listed belong to the default domain.
 DEFAULT_DOMAIN = "web"

@@ -38,6 +38,11 @@ def split_words(texts: pa.Array) -> Words:
     return _encode(pc.utf8_split_whitespace(texts))
 
 
+def split_ascii_words(texts: pa.Array) -> Words:
+    """Split texts at ASCII white space only."""
+    return _encode(pc.ascii_split_whitespace(texts))
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Split texts into runs of letters and digits, which leaves out punctuation."""
     words = split_words(texts)

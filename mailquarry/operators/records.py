@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.positions import distinct_portions, has_positions
 from mailquarry.plans.sieve import likely_matches
+from mailquarry.plans.sizing import broadcast_limit, stored_bytes
 
 
 def distinct_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -> DataFrame:
@@ -18,6 +20,17 @@ def distinct_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -
     )
 
 
+def message_portions(mail: DataFrame, *columns: str) -> list[DataFrame]:
+    """``distinct_messages`` of a whole archive, in portions to be computed one after another.
+
+    Parquet mail loses its surplus copies by their position, so that only ids are shuffled. Other
+    mail is grouped by id, and so is mail small enough to broadcast, which that spreads over cores.
+    """
+    if stored_bytes(mail) > broadcast_limit(mail) and has_positions(mail):
+        return distinct_portions(mail.select("uuid", *columns), "uuid")
+    return [distinct_messages(mail, *columns)]
+
+
 def fetch_messages(requests: DataFrame, mail: DataFrame, *columns: str) -> DataFrame:
     """Answer every ``(lookup_id, uuid)`` with its ``copies``, 0 if unknown, and the columns."""
     wanted = requests.select("uuid")

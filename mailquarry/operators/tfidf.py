@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.functions.text import longest_run, tokens
-from mailquarry.operators.records import distinct_messages
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.operators.records import distinct_messages, message_portions
+from mailquarry.plans.checkpoints import in_turn, materialize
 from mailquarry.plans.joins import split_join
 from mailquarry.plans.sizing import spread
 
@@ -54,11 +54,16 @@ class CountedMail(NamedTuple):
 def count_mail(
     mail: DataFrame, *columns: str, stop_words: Collection[str] = STOP_WORDS
 ) -> CountedMail:
-    """Shuffle and tokenise each body once. The counts keep ``copies`` and the given columns."""
-    counted = materialize(count_tokens(distinct_messages(mail, *columns, "body")))
+    """``count_archive``, with the weights fitted to it."""
+    counted = count_archive(mail, *columns)
     return CountedMail(counted, fit_weights_to_counts(counted, stop_words))
 
 
+def count_archive(mail: DataFrame, *columns: str) -> DataFrame:
+    """Tokenise each message once, where it is read, and store its counts, copies and columns."""
+    return materialize(*map(count_tokens, message_portions(mail, *columns, "body")))
+
+
 def each_distinct_token(min_length: int = MIN_TERM_LENGTH) -> Column:
     """Generator: one ``term`` row for each distinct token of ``body``."""
     return F.explode(F.array_distinct(tokens("body", min_length))).alias("term")
@@ -94,8 +99,8 @@ def fit_weights(mail: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> Da
     Stop words and other rejected tokens have a null ``idf``. They stay in the table because they
     are among the hottest keys, which joins on ``term`` need to know.
     """
-    held = distinct_messages(mail, "body").select("copies", each_distinct_token())
-    return _fit(held, _row_count(mail), stop_words)
+    held = (part.select("copies", each_distinct_token()) for part in message_portions(mail, "body"))
+    return _fit(in_turn(list(map(_tally, held))), _row_count(mail), stop_words)
 
 
 def fit_weights_to_counts(
@@ -103,7 +108,7 @@ def fit_weights_to_counts(
 ) -> DataFrame:
     """As ``fit_weights``, from the stored ``token_counts`` and ``copies`` of distinct messages."""
     held = counted.select("copies", F.explode("token_counts.term").alias("term"))
-    return _fit(held, counted.agg(F.sum("copies")).scalar(), stop_words)
+    return _fit(_tally(held), counted.agg(F.sum("copies")).scalar(), stop_words)
 
 
 def vocabulary(weights: DataFrame) -> DataFrame:
@@ -170,11 +175,16 @@ def count_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -> D
     return count_tokens(messages.drop("copies"))
 
 
-def _fit(held: DataFrame, records: Column, stop_words: Collection[str]) -> DataFrame:
-    """The weights from one ``(term, copies)`` row per message and token."""
+def _tally(held: DataFrame) -> DataFrame:
+    """``(term, records, df)`` from one ``(term, copies)`` row per message and token."""
+    return held.groupBy("term").agg(F.sum("copies").alias("records"), F.count("*").alias("df"))
+
+
+def _fit(tallies: DataFrame, records: Column, stop_words: Collection[str]) -> DataFrame:
+    """The weights from the ``_tally`` of each portion of an archive."""
     term = F.col("term")
     wordlike = ~term.isin(list(stop_words)) & ~term.rlike(rf"(.)\1{{{MAX_LETTER_RUN}}}")
-    counts = held.groupBy("term").agg(F.sum("copies").alias("records"), F.count("*").alias("df"))
+    counts = tallies.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("records", "df")))
     idf = F.when(wordlike, F.log(records / F.col("df"))).alias("idf")
     return materialize(counts.where(F.col("records") >= MIN_RECORDS).select("term", "df", idf))
 

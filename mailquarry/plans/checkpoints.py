@@ -5,7 +5,7 @@ Only folders that ``materialize`` made in this run are ever removed, and all of
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -20,21 +20,29 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _by_products: ContextVar[list[DataFrame]] = ContextVar("by_products")
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, *more: DataFrame) -> DataFrame:
     """Compute a table now, write it to the checkpoint folder and return a scan of the files.
 
     This cuts the lineage like ``checkpoint()``. Written files also give the planner the table's
-    real size, where a checkpoint keeps an estimate that grows with every join behind it.
+    real size, where a checkpoint keeps an estimate that grows with every join behind it. Any
+    ``more`` tables are computed one after another, and their rows added.
     """
     spark = table.sparkSession
     location = scratch_location(spark)
     table.write.parquet(location)
+    for portion in more:
+        portion.write.parquet(location, mode="append")
     stored = spark.read.schema(table.schema).parquet(location)
     _folders[stored] = location
     _by_products.get([]).append(stored)
     return stored
 
 
+def in_turn(portions: Sequence[DataFrame]) -> DataFrame:
+    """The rows of tables that must not be computed at the same time. A single one stays lazy."""
+    return portions[0] if len(portions) == 1 else materialize(*portions)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned. Any other table is left alone."""
     for table in tables:

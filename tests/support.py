@@ -111,6 +111,39 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial")[0]
 
 
+def shuffled_columns(table: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle of a query's plan carries."""
+
+    def walk(node) -> Iterator[str]:
+        if node.nodeName() == "Exchange":
+            yield from node.schema().fieldNames()
+        children = node.children()
+        for place in range(children.size()):
+            yield from walk(children.apply(place))
+
+    plan = table._jdf.queryExecution().executedPlan()
+    return set(walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
+@contextlib.contextmanager
+def only_readable(folder: str, column: str, is_wanted: Callable) -> Iterator[float]:
+    """Spoil a table's files that have no wanted value for a block, and give the share left."""
+    paths = list(Path(folder).glob("*.parquet"))
+    spoilt = {
+        path: path.read_bytes()
+        for path in paths
+        if not any(map(is_wanted, pq.read_table(path)[column].drop_null().to_pylist()))
+    }
+    for path, content in spoilt.items():
+        # Deliberately corrupted, so that any attempt to read the file fails.
+        path.write_bytes(b"x" * len(content))
+    try:
+        yield 1 - len(spoilt) / len(paths)
+    finally:
+        for path, content in spoilt.items():
+            path.write_bytes(content)
+
+
 def logical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().optimizedPlan().toString()
 

@@ -5,35 +5,70 @@ the row came from (``arrived_at``, ``arrival_id``; null for an archived record)
 message was ``in_archive``. That makes a merge repeatable and independent of order.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.operators.records import message_portions
+from mailquarry.plans.checkpoints import in_turn, materialize
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.ordering import running_sum
-from mailquarry.plans.sieve import build_sieve
+
+
+class Merge(NamedTuple):
+    """A merged table in two parts: the stored rows that are ``kept``, and the ``winners``."""
+
+    kept: DataFrame
+    winners: DataFrame
 
 
 def from_archive(mail: DataFrame) -> DataFrame:
     """Start a versioned table from archived records, of which those sharing an id are copies."""
-    return mail.dropDuplicates(["uuid"]).withColumns(
-        {
-            "arrival_id": F.lit(None).cast("long"),
-            "arrived_at": F.lit(None).cast("timestamp_ntz"),
-            "in_archive": F.lit(True),
-        }
+    content = (name for name in mail.columns if name != "uuid")
+    return in_turn(message_portions(mail, *content)).select(
+        *mail.columns,
+        F.lit(None).cast("long").alias("arrival_id"),
+        F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
+        F.lit(True).alias("in_archive"),
     )
 
 
-def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+def merge_deliveries(stored: DataFrame, deliveries: DataFrame, buckets: int) -> Merge:
     """Merge deliveries into a versioned table. The latest wins whole; ties go to the higher id.
 
-    Only the rows that pass a filter of the delivered ids are shuffled. The rest go straight on.
+    ``stored`` lies in so many ``buckets`` by id. Its ids and times decide which rows are replaced,
+    and its other columns never leave the task that reads them, however much is delivered.
     """
-    delivered = deliveries.withColumn("in_archive", F.lit(False)).select(*stored.columns)
-    marked = build_sieve(deliveries, F.xxhash64("uuid")).mark(stored, F.xxhash64("uuid"), "touched")
-    touched, untouched = (marked.where(test).drop("touched") for test in ("touched", "NOT touched"))
-    return untouched.unionByName(_newest(touched.unionByName(delivered)))
+    held = stored.select("uuid", "in_archive", _arrival().alias("held"))
+    contested = newest(deliveries).drop("in_archive").join(held, "uuid", "left")
+    winners = contested.where(F.isnull("held") | (_arrival() > F.col("held")))
+
+    latest = deliveries.groupBy("uuid").agg(F.max(_arrival()).alias("delivered"))
+    replaced = latest.join(held, "uuid").where("delivered > held")
+    return Merge(
+        _join_in_place(stored, replaced, buckets, "anti"),
+        winners.fillna({"in_archive": False}).select(*stored.columns),
+    )
+
+
+def delivered_again(stored: DataFrame, deliveries: DataFrame, buckets: int) -> DataFrame:
+    """The rows of a table in ``buckets`` whose message has a delivery, found without moving any."""
+    ids = stored.select("uuid").join(deliveries.select("uuid").distinct(), "uuid", "semi")
+    return _join_in_place(stored, ids, buckets, "semi")
+
+
+def newest(versions: DataFrame) -> DataFrame:
+    """The latest of each message's versions, and whether any of them was ``in_archive``."""
+    content = [name for name in versions.columns if name not in ("uuid", "in_archive")]
+    return (
+        versions.groupBy("uuid")
+        .agg(
+            F.max_by(F.struct(*content), _arrival()).alias("winner"),
+            F.bool_or("in_archive").alias("in_archive"),
+        )
+        .select("uuid", "winner.*", "in_archive")
+    )
 
 
 def answer_with_history(requests: DataFrame, found: DataFrame, *columns: Column | str) -> DataFrame:
@@ -65,13 +100,12 @@ def outcome() -> Column:
     )
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    content = [name for name in versions.columns if name not in ("uuid", "in_archive")]
-    return (
-        versions.groupBy("uuid")
-        .agg(
-            F.max_by(F.struct(*content), F.struct("arrived_at", "arrival_id")).alias("winner"),
-            F.bool_or("in_archive").alias("in_archive"),
-        )
-        .select("uuid", "winner.*", "in_archive")
-    )
+def _arrival() -> Column:
+    """What orders versions. The nulls of an archived record come first."""
+    return F.struct("arrived_at", "arrival_id")
+
+
+def _join_in_place(stored: DataFrame, ids: DataFrame, buckets: int, how: str) -> DataFrame:
+    """Bring some of a table's own ids to its buckets, so no task gets more than it has rows."""
+    aligned = ids.select("uuid").repartition(buckets, "uuid").hint("shuffle_hash")
+    return stored.join(aligned, "uuid", how).select(*stored.columns)

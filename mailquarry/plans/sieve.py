@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.sizing import fits_broadcast
 
-# A filter has between 2^16 and 2^22 words of 64 bits, so at most 32 MB of bits.
+# A filter has between 2^16 and 2^22 words of 64 bits. That is at most 32 MB of bits, which take
+# about 160 MB as a broadcast table.
 _MIN_WORDS, _MAX_WORDS = 1 << 16, 1 << 22
 # The low bits of a hash pick a word. These six-bit fields of it pick the bits within that word.
 _BIT_FIELDS = (34, 40, 46, 52, 58)
+# Up to this many keys are handed to a Parquet scan, which then skips pages too.
+_PUSHED_KEYS = 200
 
 
 class Sieve(NamedTuple):
@@ -67,6 +70,14 @@ def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return build_sieve(keys, hashed).mark(rows, hashed, "_passes").where("_passes").drop("_passes")
 
 
+def scan_for(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``likely_matches`` for keys of one column, which are pushed into the scan if they are few."""
+    (name,), listed = keys.columns, keys.take(_PUSHED_KEYS + 1)
+    if len(listed) > _PUSHED_KEYS:
+        return likely_matches(rows, keys).select(*rows.columns)
+    return rows.where(F.col(name).isin([key for (key,) in listed]))
+
+
 def sparse_left_join(
     rows: DataFrame, lookup: DataFrame, key: str, census: DataFrame | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Messages stored by id, in Parquet folders that are written once and never changed.
 
 Adding deliveries writes a folder of just those deliveries, and reading applies them. The whole
-table is rewritten only once they have grown to a fair share of it. A folder is named by its number,
-its role and its count of id buckets, and counts only once Spark has marked it complete:
+table is rewritten only once they have grown to a fair share of it. Folders have Spark's bucketed
+layout, so neither step shuffles a stored message. A folder is named by its number, its role and its
+count of id buckets, and counts only once Spark has marked it complete:
 
 * ``base`` starts the store afresh, and ``merged`` is a base with all earlier deliveries applied.
 * ``delta`` holds deliveries, and ``folded`` stands for all the deltas before it.
@@ -13,19 +14,18 @@ import functools
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.operators import versions
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.sieve import likely_matches
+from mailquarry.plans.sieve import scan_for
 from mailquarry.plans.sizing import stored_bytes
 from mailquarry.sources import files, store
+from mailquarry.sources.buckets import bucket_of, in_buckets, read_buckets, write_buckets
 
 _VERSION_COLUMNS = "arrival_id BIGINT, arrived_at TIMESTAMP_NTZ, in_archive BOOLEAN"
 _MAX_BUCKETS = 1 << 16
-# Up to this many ids are handed to the Parquet scan, which then skips pages within a bucket too.
-_PUSHED_IDS = 1000
 
 
 class _Segment(NamedTuple):
@@ -71,20 +71,24 @@ class MessageStore:
     def latest(self) -> DataFrame:
         """The newest version of every message."""
         base, *deltas = self._live()
-        stored = self._read([base])
-        return versions.merge_deliveries(stored, self._read(deltas)) if deltas else stored
+        stored = self._read_in_place(base)
+        if not deltas:
+            return stored
+        return DataFrame.union(*versions.merge_deliveries(stored, self._read(deltas), base.buckets))
+
+    def latest_of(self, ids: DataFrame) -> DataFrame:
+        """The newest record for each ``uuid`` in ``ids``, from their buckets alone."""
+        wanted = materialize(ids.select("uuid").dropna().distinct())
+        base, *deltas = self._live()
+        found = self._look_up([base, *deltas], wanted)
+        records = (versions.newest(found) if deltas else found).join(wanted, "uuid", "semi")
+        return records.drop("arrival_id", "arrived_at", "in_archive")
 
     def versions_of(self, ids: DataFrame) -> DataFrame:
         """Every version of the messages with a ``uuid`` in ``ids``, from their buckets alone."""
         wanted = materialize(ids.select("uuid").dropna().distinct())
-        segments = self._live() + self._history()
-        finest = _bucket(max(segment.buckets for segment in segments))
-        rows = self._read(segments, [row[0] for row in wanted.select(finest).distinct().collect()])
-        listed = [row.uuid for row in wanted.take(_PUSHED_IDS + 1)]
-        if len(listed) <= _PUSHED_IDS:
-            rows = rows.where(F.col("uuid").isin(listed))
-        distinct = likely_matches(rows, wanted).dropDuplicates(["uuid", "arrival_id"])
-        return distinct.join(wanted, "uuid", "semi")
+        found = self._look_up(self._live() + self._history(), wanted)
+        return found.dropDuplicates(["uuid", "arrival_id"]).join(wanted, "uuid", "semi")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, for a retention job to expire."""
@@ -94,16 +98,25 @@ class MessageStore:
 
     def _compact(self) -> None:
         base, *deltas = self._live()
-        stored, delivered = self._read([base]), self._read(deltas)
-        size, added = stored_bytes(stored), stored_bytes(delivered)
+        delivered = self._read(deltas)
+        size, added = stored_bytes(self._read([base])), stored_bytes(delivered)
         if added > self.merge_share * size:
-            if self.keeps_history:
-                replaced = stored.join(delivered.select("uuid").distinct(), "uuid", "semi")
-                self._write(replaced.union(delivered), "history", added)
-            self._write(self.latest(), "merged", size + added)
+            self._merge(base, delivered, max(base.buckets, self._buckets_for(size + added)))
         elif len(deltas) > self.max_deltas:
             self._write(delivered.dropDuplicates(["arrival_id"]), "folded", added)
 
+    def _merge(self, base: _Segment, delivered: DataFrame, buckets: int) -> None:
+        """Each task that reads a bucket of the base writes the finer buckets that lie within it."""
+
+        def write(role: str, in_place: DataFrame, added: DataFrame) -> None:
+            rows = in_place.union(added.repartition(buckets, "uuid"))
+            write_buckets(rows, self._next_folder(role, buckets), "uuid", buckets)
+
+        stored = self._read_in_place(base)
+        if self.keeps_history:
+            write("history", versions.delivered_again(stored, delivered, base.buckets), delivered)
+        write("merged", *versions.merge_deliveries(stored, delivered, base.buckets))
+
     def _live(self) -> list[_Segment]:
         """The base in force, followed by the deliveries that have not been merged into it."""
         live = []
@@ -130,29 +143,35 @@ class MessageStore:
             for name, number, role, buckets in parts
         ]
 
-    def _write(self, rows: DataFrame, role: str, size: int) -> str:
-        buckets = min(1 << (size // self.bucket_bytes).bit_length(), _MAX_BUCKETS)
+    def _buckets_for(self, size: int) -> int:
+        """Bucket counts are powers of two, so a fine bucket lies within one coarser bucket."""
+        return min(1 << (size // self.bucket_bytes).bit_length(), _MAX_BUCKETS)
+
+    def _next_folder(self, role: str, buckets: int) -> str:
         number = max((segment.number for segment in self._segments()), default=0) + 1
-        folder = files.child(self.location, f"s{number:08d}-{role}-{buckets}")
-        rows = rows.withColumn("bucket", _bucket(buckets))
-        if buckets > 1:
-            rows = rows.hint("rebalance", "bucket")
-        store.write_folder(
-            rows.sortWithinPartitions("bucket", "uuid"), folder, partition_by=["bucket"]
-        )
+        return files.child(self.location, f"s{number:08d}-{role}-{buckets}")
+
+    def _write(self, rows: DataFrame, role: str, size: int) -> str:
+        buckets = self._buckets_for(size)
+        folder = self._next_folder(role, buckets)
+        dealt = rows.repartition(buckets, "uuid") if buckets > 1 else rows
+        write_buckets(dealt, folder, "uuid", buckets)
         return folder
 
-    def _read(self, segments: list[_Segment], buckets: list[int] | None = None) -> DataFrame:
-        """Bucket counts are powers of two, so a fine bucket lies within one coarser bucket."""
-        tables = []
-        for segment in segments:
-            reader = self.spark.read.schema(f"{self.schema}, {_VERSION_COLUMNS}, bucket INT")
-            rows = reader.parquet(segment.folder)
-            if buckets is not None:
-                rows = rows.where(F.col("bucket").isin({b % segment.buckets for b in buckets}))
-            tables.append(rows.drop("bucket"))
-        return functools.reduce(DataFrame.union, tables)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("uuid"), buckets).cast("int")
+    def _read(self, segments: list[_Segment]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {_VERSION_COLUMNS}")
+        return reader.parquet(*(segment.folder for segment in segments))
+
+    def _read_in_place(self, segment: _Segment) -> DataFrame:
+        schema = f"{self.schema}, {_VERSION_COLUMNS}"
+        return read_buckets(self.spark, segment.folder, schema, "uuid", segment.buckets)
+
+    def _look_up(self, segments: list[_Segment], ids: DataFrame) -> DataFrame:
+        """The segments' rows with some stored ids, and maybe a few more."""
+        finest = bucket_of("uuid", max(segment.buckets for segment in segments))
+        wanted = [bucket for (bucket,) in ids.select(finest).distinct().collect()]
+        tables = (
+            self._read([segment]).where(in_buckets({bucket % segment.buckets for bucket in wanted}))
+            for segment in segments
+        )
+        return scan_for(functools.reduce(DataFrame.union, tables), ids)

@@ -6,10 +6,11 @@ the table, a job may read the table that it is rewriting, a job stopped midway l
 table in force, and nothing at a caller's location is ever deleted.
 """
 
+import contextlib
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from mailquarry.sources import files
@@ -34,23 +35,31 @@ def publish(
 def publish_together(tables: Mapping[str, DataFrame], location: str) -> str:
     """Store several tables as named folders of one version, which counts once all are written."""
     spark = next(iter(tables.values())).sparkSession
-    folder = _next_version(spark, location)
-    for name, table in tables.items():
-        write_folder(table, files.child(folder, name))
-    files.make_marker(spark, files.child(folder, _COMPLETE))
+    with new_version(spark, location) as folder:
+        for name, table in tables.items():
+            write_folder(table, files.child(folder, name))
     return folder
 
 
+@contextlib.contextmanager
+def new_version(spark: SparkSession, location: str) -> Iterator[str]:
+    """The folder for a block to write a version in. It is marked complete if the block succeeds."""
+    folder = _next_version(spark, location)
+    yield folder
+    if not is_complete(spark, folder):
+        files.make_marker(spark, files.child(folder, _COMPLETE))
+
+
 def write_folder(
     table: DataFrame, folder: str, *, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Write a table to a new folder, and have Spark mark it complete."""
-    (
-        table.write.format(file_format)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .save(folder)
-    )
+    marking_writer(table).format(file_format).partitionBy(*partition_by).save(folder)
+
+
+def marking_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder complete, whatever the cluster's default is."""
+    return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -4,10 +4,11 @@ import random
 import pytest
 
 from mailquarry.operators import spelling
+from mailquarry.operators.spelling_index import SpellingIndex, index_entries
 from mailquarry.queries.index import vocabulary
 from mailquarry.queries.spelling import spelling_variant_groups
 from tests import brute_force
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_columns
 
 
 def random_words(seed, alphabet, lengths, n):
@@ -39,6 +40,39 @@ def test_the_join_finds_exactly_the_near_pairs(tables, max_edits):
     assert rows(matches.select("probe_id", "term", "distance")) == expected
 
 
+def mistyped(word: str, edits: int, chance: random.Random) -> str:
+    for _ in range(edits):
+        at = chance.randint(0, len(word))
+        word = word[:at] + chance.choice(["", "a", "é"]) + word[at + chance.randint(0, 1) :]
+    return word
+
+
+@pytest.mark.parametrize(("indexed", "max_edits"), [(1, 1), (2, 2), (3, 3), (3, 1)])
+def test_segments_miss_no_long_term_and_a_common_one_is_split(
+    spark, as_on_a_cluster, indexed, max_edits
+):
+    chance = random.Random(indexed)
+    terms = {*random_words(3, "ab", range(1, 22), 60)}
+    terms |= {stem + "ization" for stem in random_words(4, "abc", [5], 60)}
+    probes = {mistyped(term, chance.randint(0, 4), chance) for term in sorted(terms)}
+    index = SpellingIndex.of(frame(spark, "term STRING", [(term,) for term in terms]), indexed)
+    near = index.near_terms(frame(spark, "probe STRING", [(word,) for word in probes]), max_edits)
+    assert set(rows(near.select("probe", "term", "distance"))) == {
+        (probe, term, distance)
+        for probe, term in itertools.product(probes, terms)
+        if abs(len(probe) - len(term)) <= max_edits
+        and (distance := brute_force.edit_distance(probe, term)) <= max_edits
+    }
+    assert "_salt" in shuffled_columns(near)
+
+
+def test_a_long_term_has_one_entry_more_than_there_are_edits(spark):
+    vocabulary = frame(spark, "term STRING", [("ab" * 38,)])
+    assert index_entries(vocabulary, 2).count() == 3
+    with pytest.raises(ValueError, match="edits"):
+        SpellingIndex.of(vocabulary, 2).near_terms(vocabulary.toDF("probe"), 3)
+
+
 def test_suggestions_prefer_near_then_common_then_first(tables):
     expected = [(PROBES[-1][0], None, None)]
     for probe_id, probe in PROBES[:-1]:

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-DAY_MILLIS = 24 * 60 * 60 * 1000
+HOUR_MILLIS = 60 * 60 * 1000
+DAY_MILLIS = 24 * HOUR_MILLIS
 
 # After 400 years, dates fall on the same weekdays again.
 _CYCLE_MILLIS = 146_097 * DAY_MILLIS

@@ -17,10 +17,14 @@ def stored_bytes(table: DataFrame) -> int:
 
     It costs no Spark job. Nothing is taken off for filters or unused columns, which are guesses.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    scanned = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    return max(scanned, plan.stats().sizeInBytes())
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(scanned_bytes(table), estimate)
+
+
+def scanned_bytes(table: DataFrame) -> int:
+    """The size of the files that a table reads, which unlike an estimate no join multiplies."""
+    scans = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
 
 
 def broadcast_limit(table: DataFrame) -> int:

@@ -1,14 +1,18 @@
-"""Open mail at a location, whichever of the supported formats it is in."""
+"""Open mail at a location, whichever of the supported formats it is in, and store it by time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailquarry.functions.fields import sent_at
 from mailquarry.sources import files, store
 from mailquarry.sources.avro import read_avro_mail
-from mailquarry.sources.json_lines import read_numbered_json_files
+from mailquarry.sources.json_lines import read_json_files, read_numbered_json_files
 from mailquarry.sources.message_store import MessageStore
+from mailquarry.sources.sorted_table import FILE_BYTES, SortedTable, write_sorted
 from mailquarry.sources.tables import MAIL_SCHEMA, SCHEMAS, read_checked
 
+_TIME_ORDER = ("date_utc_epoch", "uuid")
+
 
 def read_mail(spark: SparkSession, location: str) -> DataFrame:
     """The mail table, from Avro files, Parquet files, a stored table or a message store."""
@@ -20,8 +24,48 @@ def read_mail(spark: SparkSession, location: str) -> DataFrame:
     return read_checked(spark, location, MAIL_SCHEMA)
 
 
+def publish_by_time(mail: DataFrame, location: str, file_bytes: int = FILE_BYTES) -> str:
+    """Store mail with one stretch of time in each file, and return the new version's folder.
+
+    Undated mail and wrong clocks are kept like any other, in the first and last files.
+    """
+    with store.new_version(mail.sparkSession, location) as folder:
+        write_sorted(mail, folder, _TIME_ORDER, file_bytes)
+    return folder
+
+
+def read_mail_between(
+    spark: SparkSession, location: str, first: int | None, last: int | None
+) -> DataFrame:
+    """The mail sent from one time to another. If it is stored by time, only its files are read."""
+    if (table := _by_time(spark, location)).has_ranges():
+        return table.between(first, last)
+    return read_mail(spark, location).where(sent_at().between(first, last))
+
+
+def read_mail_touching(spark: SparkSession, location: str, spans: DataFrame) -> DataFrame:
+    """At least the mail sent within a table of ``(first, last)`` times, from as few files."""
+    table = _by_time(spark, location)
+    return table.touching(spans) if table.has_ranges() else read_mail(spark, location)
+
+
 def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     """Unparsed JSON mail ``(line_id, json_text)``, from JSON-lines files or a table of lines."""
-    if files.holds(spark, store.resolve(spark, location), ".parquet"):
+    if _is_table(spark, location):
         return read_checked(spark, location, SCHEMAS["mail_json"])
     return read_numbered_json_files(spark, location)
+
+
+def read_json_text(spark: SparkSession, location: str) -> DataFrame:
+    """The same without ``line_id``, which saves sorting the lines of files."""
+    if _is_table(spark, location):
+        return read_checked(spark, location, "json_text STRING")
+    return read_json_files(spark, location)
+
+
+def _is_table(spark: SparkSession, location: str) -> bool:
+    return files.holds(spark, store.resolve(spark, location), ".parquet")
+
+
+def _by_time(spark: SparkSession, location: str) -> SortedTable:
+    return SortedTable(spark, store.resolve(spark, location), MAIL_SCHEMA, _TIME_ORDER[0])

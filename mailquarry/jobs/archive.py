@@ -2,26 +2,43 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.functions.fields import folder_name
-from mailquarry.operators import folders, timeline, versions
+from mailquarry.operators import folders, headers, timeline, versions
 from mailquarry.operators.records import unify_exports
 from mailquarry.plans.checkpoints import materialize, release
 from mailquarry.plans.sizing import spread
 from mailquarry.sources import files, store
 from mailquarry.sources.avro import read_avro_mail
-from mailquarry.sources.json_lines import parse_json_mail, parse_json_records, read_json_files
-from mailquarry.sources.mail import read_json_lines, read_mail
+from mailquarry.sources.json_lines import (
+    parse_json_envelopes,
+    parse_json_headers,
+    parse_json_records,
+    read_json_files,
+)
+from mailquarry.sources.mail import (
+    publish_by_time,
+    read_json_lines,
+    read_json_text,
+    read_mail,
+    read_mail_between,
+)
 from mailquarry.sources.message_store import MessageStore
+from mailquarry.sources.sorted_table import FILE_BYTES
 from mailquarry.sources.tables import MAIL_SCHEMA, SCHEMAS, read_checked
 from mailquarry.sources.text_export import write_mail_text
 
 log = logging.getLogger(__name__)
 
+_JSON_LOAD_SCHEMA = (
+    "sender STRING, body STRING, headers MAP<STRING, STRING>, bad_line STRING, kind STRING"
+)
 _REPORT_SCHEMA = (
     "min_folders BIGINT, max_folders BIGINT, total_folders BIGINT, total_users BIGINT, "
     "avg_folders DOUBLE"
@@ -35,23 +52,29 @@ class LoadCounts(NamedTuple):
     quarantined: int
 
 
-def load_avro(spark: SparkSession, input_folder: str, output_location: str) -> int:
-    """Replace the mail table by the records in a folder of Avro files, and return their number."""
-    store.publish(read_avro_mail(spark, input_folder), output_location)
+def load_avro(
+    spark: SparkSession, input_folder: str, output_location: str, file_bytes: int = FILE_BYTES
+) -> int:
+    """Replace the mail table by the records in a folder of Avro files, and return their number.
+
+    The table is stored by time, so that jobs about a span read only its files.
+    """
+    publish_by_time(read_avro_mail(spark, input_folder), output_location, file_bytes)
     records = store.load(spark, output_location, MAIL_SCHEMA).count()
     log.info("Stored %d mail records at %s", records, output_location)
     return records
 
 
 def load_json(spark: SparkSession, input_folder: str, output_location: str) -> LoadCounts:
-    """Load plain or gzipped JSON-lines mail, setting unreadable lines aside.
+    """Load plain or gzipped JSON-lines mail with all its headers, setting unreadable lines aside.
 
     One pass writes the folders ``kind=records`` and ``kind=quarantine``, which replace those of an
     earlier load together.
     """
-    lines = parse_json_mail(read_json_files(spark, input_folder)).select(
+    lines = parse_json_headers(read_json_files(spark, input_folder)).select(
         "sender",
         "body",
+        "headers",
         F.when(~F.col("ok"), F.col("json_text")).alias("bad_line"),
         F.when(F.col("ok"), "records").otherwise("quarantine").alias("kind"),
     )
@@ -66,7 +89,26 @@ def load_json(spark: SparkSession, input_folder: str, output_location: str) -> L
 
 def read_json_records(spark: SparkSession, location: str) -> DataFrame:
     """The ``(sender, body)`` records that ``load_json`` stored."""
-    return _read_json_load(spark, location).where("kind = 'records'").select("sender", "body")
+    return read_json_messages(spark, location).drop("headers")
+
+
+def read_json_messages(spark: SparkSession, location: str) -> DataFrame:
+    """The same with the map of all ``headers``, in which ``headers.To`` and the like select one."""
+    return _read_json_load(spark, location).where("kind = 'records'").drop("bad_line", "kind")
+
+
+def count_headers(spark: SparkSession, location: str, names: Sequence[str] = ()) -> DataFrame:
+    """Count loaded JSON mail by the values of every header, or of the named ones."""
+    mail = read_json_messages(spark, location)
+    if names:
+        mail = mail.withColumn("headers", F.map_filter("headers", lambda key, _: key.isin(*names)))
+    return headers.header_counts(mail)
+
+
+def find_correspondents(spark: SparkSession, json_location: str) -> DataFrame:
+    """Find who writes to whom in JSON mail: how often, over what time and how much comes back."""
+    lines = spread(read_json_text(spark, json_location))
+    return headers.correspondent_pairs(parse_json_envelopes(lines))
 
 
 def read_json_quarantine(spark: SparkSession, location: str) -> DataFrame:
@@ -74,6 +116,22 @@ def read_json_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return _read_json_load(spark, location).where("kind = 'quarantine'").select("bad_line")
 
 
+def store_by_time(
+    spark: SparkSession, mail_location: str, output_location: str, file_bytes: int = FILE_BYTES
+) -> str:
+    """Store any mail by time, so that jobs about a span read only its files."""
+    return publish_by_time(read_mail(spark, mail_location), output_location, file_bytes)
+
+
+def mail_of_days(
+    spark: SparkSession, mail_location: str, first_day: str, days: int = 1, zone: str = "UTC"
+) -> DataFrame:
+    """List the mail sent on some days, from a date such as 2019-03-05 on."""
+    start = datetime.combine(date.fromisoformat(first_day), time(), ZoneInfo(zone))
+    first, end = (1000 * int(at.timestamp()) for at in (start, start + timedelta(days)))
+    return read_mail_between(spark, mail_location, first, end - 1)
+
+
 def export_text(spark: SparkSession, mail_location: str, output_location: str) -> str:
     """Export the mail with one line per record, and return the folder of the text files."""
     return write_mail_text(read_mail(spark, mail_location), output_location)
@@ -92,7 +150,7 @@ def unify_mail(
     unusable = lines.where("uuid IS NULL").select("line_id", "json_text")
     store.publish(unusable, files.child(output_location, "quarantine"))
     unified = unify_exports(read_mail(spark, mail_location), lines.where("uuid IS NOT NULL"))
-    folder = store.publish(unified, output_location)
+    folder = publish_by_time(unified, output_location)
     release(lines)
     return folder
 
@@ -175,4 +233,4 @@ def _history(messages: MessageStore, requests: DataFrame) -> DataFrame:
 
 
 def _read_json_load(spark: SparkSession, location: str) -> DataFrame:
-    return store.load(spark, location, "sender STRING, body STRING, bad_line STRING, kind STRING")
+    return store.load(spark, location, _JSON_LOAD_SCHEMA)

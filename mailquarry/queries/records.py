@@ -6,7 +6,7 @@ from mailquarry.functions.fields import folder_name
 from mailquarry.jobs import archive
 from mailquarry.operators import json_profile, records, versions
 from mailquarry.plans.checkpoints import scratch_location
-from mailquarry.queries.sql_fragments import FOLDER_NAME, JSON_MAIL
+from mailquarry.queries.sql_fragments import FOLDER_NAME, JSON_MAIL, SPACE
 from mailquarry.sources import store
 from mailquarry.sources.tables import read_table, table_location
 from mailquarry.sources.text_export import read_mail_text
@@ -122,6 +122,35 @@ QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY line_id) = 1
 """
 
 
+def correspondent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who writes to whom in the JSON mail: how often, over what time and how much comes back."""
+    return archive.find_correspondents(spark, table_location(data_dir, "mail_json"))
+
+
+def _addresses_at(path: str) -> str:
+    return f"""list_transform(string_split(coalesce({_string_at(path)}, ''), ','),
+        lambda piece: regexp_replace(piece, '^{SPACE}+|{SPACE}+$', '', 'g'))"""
+
+
+CORRESPONDENT_PAIRS_SQL = f"""
+WITH {JSON_MAIL},
+objects AS MATERIALIZED (SELECT json_text FROM json_mail WHERE ok),
+envelopes AS (
+    SELECT {_string_at("/headers/From")} AS sender, {_addresses_at("/headers/To")} AS direct,
+           {_addresses_at("/headers/Cc")} AS copied,
+           epoch_ms(try_strptime(json_text ->> '/headers/Date', '%a, %d %b %Y %H:%M:%S %z')) AS sent
+    FROM objects),
+pairs AS (
+    SELECT sender, recipient, count(*) AS messages,
+           count(*) FILTER (NOT list_contains(direct, recipient)) AS cc_only,
+           min(sent) AS first_sent, max(sent) AS last_sent
+    FROM (SELECT *, unnest(list_distinct(direct || copied)) AS recipient FROM envelopes)
+    WHERE sender <> '' AND recipient <> '' GROUP BY sender, recipient)
+SELECT pairs.*, coalesce(back.messages, 0) AS messages_back
+FROM pairs LEFT JOIN pairs back ON back.sender = pairs.recipient AND back.recipient = pairs.sender
+"""
+
+
 def export_mail_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as text files with one line per record, and read the lines back."""
     location = scratch_location(spark)

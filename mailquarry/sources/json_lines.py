@@ -16,14 +16,18 @@ STRICT_JSON = {
 }
 
 _MESSAGE = "headers: STRUCT<From: STRING>, payload: STRING"
+_ALL_HEADERS = "headers: MAP<STRING, STRING>, payload: STRING"
+_ENVELOPE = "headers: STRUCT<From: STRING, To: STRING, Cc: STRING, Date: STRING>"
 _RECORD = "headers: STRUCT<`Message-ID`: STRING, From: STRING, Date: STRING>, payload: STRING"
 # Any JSON string. Group 1 is a member's name without its last quote, and group 2 a value's first.
 _STRING = r'''("(?:[^"\\]++|\\.)*+)"(?=\s*+:)|(")(?:[^"\\]++|\\.)*+"'''
+# How the text of any other value begins.
+_OTHER_VALUE = r"^(?:[-0-9\[{]|true|false)"
 # No option lifts the parser's limit on the length of a member's name.
 _MAX_NAME_LENGTH = 50_000
-# Groups 1 and 2 are the quotes of a sound name longer than any wanted, and 3 is any other string.
+# Groups 1 and 2 are the quotes of a sound name that may be too long, and 3 is any other string.
 _LONG_NAME = (
-    r'''(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}){64,}+(")(?=\s*+:)'''
+    r'''(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}){25000,}+(")(?=\s*+:)'''
     r'''|("(?:[^"\\]++|\\.)*+"?)'''
 )
 
@@ -61,27 +65,68 @@ def parse_json_mail(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_json_headers(lines: DataFrame) -> DataFrame:
+    """As ``parse_json_mail``, with a map of all ``headers`` that is null unless they are an object.
+
+    Names keep their case. Values are text whatever their JSON type, and only null stays null. Of a
+    repeated name the last value counts. A name of 25,000 characters or more may be read as empty.
+    """
+    given, names = F.col("message.headers"), F.col("names")
+
+    def last_value(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(given)), name).cast("int")
+        return F.element_at(F.map_values(given), -from_end)
+
+    once_each = F.map_from_arrays(names, F.transform(names, last_value))
+    parsed = (
+        _with_message(lines, _ALL_HEADERS)
+        .withColumn("names", F.array_distinct(F.map_keys(given)))
+        .withColumn("headers", F.when(F.size(names) < F.size(given), once_each).otherwise(given))
+    )
+    return parsed.select(
+        *lines.columns,
+        F.col("message").isNotNull().alias("ok"),
+        F.col("headers")["From"].alias("sender"),
+        F.col("message.payload").alias("body"),
+        "headers",
+    )
+
+
 def parse_json_records(lines: DataFrame) -> DataFrame:
     """Add ``uuid``, ``sender``, ``date_utc_epoch`` and ``body`` to every line that is not blank.
 
     They come from the headers Message-ID, From and Date and from the payload, and are null where
     that member is no string or the line is not one JSON object. An empty id is null too.
     """
-    # Spark reads any value as text. With all strings emptied, only what was a string is empty.
-    emptied = F.when(F.col("message").isNotNull(), F.regexp_replace(_parsable(), _STRING, '$1$2"'))
-    parsed = _with_message(lines, _RECORD)
-    parsed = with_computed(parsed, "shape", F.from_json(emptied, f"STRUCT<{_RECORD}>", STRICT_JSON))
+    paths = {"uuid": "headers.`Message-ID`", "sender": "headers.From", "body": "payload"}
+    return _with_strings(lines, _RECORD, paths).select(
+        *lines.columns, F.expr("nullif(uuid, '') AS uuid"), "sender", "date_utc_epoch", "body"
+    )
 
-    def string_at(path: str) -> Column:
-        return F.when(F.col(f"shape.{path}") == "", F.col(f"message.{path}"))
 
-    return parsed.select(
-        *lines.columns,
-        F.nullif(string_at("headers.`Message-ID`"), F.lit("")).alias("uuid"),
-        string_at("headers.From").alias("sender"),
-        header_millis(F.col("message.headers.Date")).alias("date_utc_epoch"),
-        string_at("payload").alias("body"),
+def parse_json_envelopes(lines: DataFrame) -> DataFrame:
+    """As ``parse_json_records``, but adding ``sender``, ``to``, ``cc`` and ``date_utc_epoch``."""
+    paths = {"sender": "headers.From", "to": "headers.To", "cc": "headers.Cc"}
+    return _with_strings(lines, _ENVELOPE, paths)
+
+
+def _with_strings(lines: DataFrame, members: str, paths: dict[str, str]) -> DataFrame:
+    """Add the sending time, and under each name the member at its path if that is a string.
+
+    Spark reads any value as text. So a line with a text that might be of another type is parsed
+    again with all its strings emptied, after which only what was a string is empty.
+    """
+    texts = {name: F.col(f"message.{path}") for name, path in paths.items()}
+    in_doubt = F.array_contains(F.array(*(t.rlike(_OTHER_VALUE) for t in texts.values())), True)
+    emptied = F.when(in_doubt, F.regexp_replace(_parsable(), _STRING, '$1$2"'))
+    shape = F.from_json(emptied, f"STRUCT<{members}>", STRICT_JSON)
+    strings = (
+        F.when(F.isnull("shape") | (F.col(f"shape.{path}") == ""), texts[name]).alias(name)
+        for name, path in paths.items()
     )
+    sent = header_millis(F.col("message.headers.Date")).alias("date_utc_epoch")
+    parsed = with_computed(_with_message(lines, members), "shape", shape)
+    return parsed.select(*lines.columns, *strings, sent)
 
 
 def _parsable() -> Column:

@@ -96,7 +96,8 @@ def _mail_records():
 
 def _mail_json():
     def line(sender, body):
-        return json.dumps({"headers": {"From": sender, "X-Priority": 1}, "payload": body})
+        headers = {"From": sender, "To": f" {AUTHOR},,", "Cc": AUTHOR.upper(), "X-Priority": 1}
+        return json.dumps({"headers": headers, "payload": body})
 
     good = line(AUTHOR, "Trailing text spoils this line Ulvan")
     lines = [line(AUTHOR, body) for body in SIGNED_BODIES] + [

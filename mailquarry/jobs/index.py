@@ -1,7 +1,7 @@
 """Jobs that store TF-IDF scores, keep them up to date and search the archive.
 
 A job with a plain ``location`` takes raw mail there, or a stored search index, from which it works
-without reading a body or fitting the weights again.
+without reading a body or fitting the weights again, and opens only the files that it needs.
 """
 
 import logging
@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailquarry.jobs.search_index import open_search_index
+from mailquarry.jobs.search_index import SPELLING_EDITS, open_search_index
 from mailquarry.operators import bulk_search, keywords, search, spelling, tfidf
-from mailquarry.plans.checkpoints import release
+from mailquarry.plans.checkpoints import materialize, release
 from mailquarry.sources import store
 from mailquarry.sources.mail import read_mail
 from mailquarry.sources.message_store import MessageStore
@@ -44,17 +44,18 @@ def build_scores(
 
 def read_scores(spark: SparkSession, scores_location: str) -> DataFrame:
     """The ``(uuid, term, tfidf)`` scores that are stored by themselves or in a search index."""
-    index = open_search_index(spark, scores_location)
-    return index.scores if index else read_checked(spark, scores_location, tfidf.SCORES_SCHEMA)
+    if index := open_search_index(spark, scores_location):
+        return index.scores.rows()
+    return read_checked(spark, scores_location, tfidf.SCORES_SCHEMA)
 
 
 def search_scores(spark: SparkSession, scores_location: str, terms: Sequence[str]) -> DataFrame:
     """Find the messages whose summary holds all the terms, from stored scores alone."""
     if index := open_search_index(spark, scores_location):
-        summaries = index.summaries
+        hits = index.with_summaries(materialize(index.hits(terms)))
     else:
-        summaries = keywords.summaries(read_scores(spark, scores_location))
-    return keywords.as_text(search.matching(summaries.select("uuid", "summary"), terms))
+        hits = search.matching(keywords.summaries(read_scores(spark, scores_location)), terms)
+    return keywords.as_text(hits.select("uuid", "summary"))
 
 
 def build_index(
@@ -65,8 +66,9 @@ def build_index(
     stop_words: Sequence[str] = tfidf.STOP_WORDS,
 ) -> str:
     """Store each distinct message's token counts as an index to refresh, and their scores."""
-    counted = tfidf.count_messages(read_mail(spark, mail_location))
-    _token_index(spark, index_location).create(counted)
+    counted = tfidf.count_archive(read_mail(spark, mail_location))
+    _token_index(spark, index_location).create(counted.drop("copies"))
+    release(counted)
     return _score_index(spark, index_location, scores_location, stop_words)
 
 
@@ -93,8 +95,9 @@ def first_day_digest(
 ) -> Digest:
     """Summarise what followed the first hit for the terms on the same day."""
     if index := open_search_index(spark, location):
-        span = search.HitSpan.of(search.matching(index.summaries, terms))
-        rows = search.digest_of_summaries(search.first_day_mail(index.summaries, span, zone))
+        span = search.HitSpan.of(index.hits(terms))
+        around = index.timeline.between(*span.first_days())
+        rows = search.digest_of_summaries(search.first_day_mail(around, span, zone))
     else:
         mail = read_mail(spark, location)
         weights = tfidf.fit_weights(mail)
@@ -110,7 +113,9 @@ def rank_searches(
     """Find the best messages for every search request."""
     requests = read_checked(spark, requests_location, SCHEMAS["search_requests"])
     if index := open_search_index(spark, location):
-        return bulk_search.ranked_search(requests, index.scores, index.weights, results)
+        weights = index.weights_for(requests)
+        scores = index.scores.holding(weights.select("term"))
+        return bulk_search.ranked_search(requests, scores, weights, results)
     mail = tfidf.count_mail(read_mail(spark, location))
     return bulk_search.ranked_search(requests, mail.scores(), mail.weights, results)
 
@@ -121,7 +126,9 @@ def suggest_spellings(
     """Suggest the nearest term of the archive's vocabulary for every probe word."""
     probes = read_checked(spark, probes_location, SCHEMAS["term_probes"])
     index = open_search_index(spark, location)
-    weights = index.weights if index else tfidf.fit_weights(read_mail(spark, location))
+    if index and max_edits <= SPELLING_EDITS:
+        return spelling.suggest_spellings(probes, index.speller(), max_edits)
+    weights = index.weights.rows() if index else tfidf.fit_weights(read_mail(spark, location))
     return spelling.suggest_spellings(probes, tfidf.vocabulary(weights), max_edits)
 
 

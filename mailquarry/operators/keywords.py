@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailquarry.functions.calendar import month_of
 from mailquarry.functions.fields import sent_at
 from mailquarry.functions.lists import listed_by
-from mailquarry.functions.numbers import best_first
+from mailquarry.functions.numbers import best_first, rounded
 from mailquarry.plans.ordering import top_per_group
 
 SUMMARY_SIZE = 10
@@ -19,19 +19,27 @@ def top_terms(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE)
 
 def summaries(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
     """One row per message: its own columns in ``scores``, and its ``summary`` as a list."""
-    return scored_summaries(scores, id_column, n).drop("summary_scores")
+    own = [name for name in scores.columns if name not in ("term", "tfidf")]
+    best = top_terms(scores, id_column, n)
+    return best.groupBy(*own).agg(listed_by("term", "rank").alias("summary"))
 
 
-def scored_summaries(
-    scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE
-) -> DataFrame:
-    """``summaries`` with the ``summary_scores`` of their terms, in the same order."""
+def ranked_terms(scores: DataFrame) -> DataFrame:
+    """One row per message with all its ``(term, tfidf)`` as the list ``ranked``, best first."""
     own = [name for name in scores.columns if name not in ("term", "tfidf")]
-    lists = (
-        listed_by("term", "rank").alias("summary"),
-        listed_by("tfidf", "rank").alias("summary_scores"),
-    )
-    return top_terms(scores, id_column, n).groupBy(*own).agg(*lists)
+    paired = scores.withColumn("scored", F.struct("term", "tfidf"))
+    return paired.groupBy(*own).agg(listed_by("scored", -rounded("tfidf")).alias("ranked"))
+
+
+def partial_summaries(postings: DataFrame) -> DataFrame:
+    """From the summary postings of some terms, each message's ``summary`` as far as those go.
+
+    The list is in no order, and ``summary_scores`` maps its terms to their scores. That is all it
+    takes to tell the hits of searches for these terms.
+    """
+    own = [name for name in postings.columns if name not in ("term", "tfidf")]
+    scores = F.map_from_entries(F.collect_list(F.struct("term", "tfidf"))).alias("summary_scores")
+    return postings.groupBy(*own).agg(scores).withColumn("summary", F.map_keys("summary_scores"))
 
 
 def as_text(summarised: DataFrame) -> DataFrame:

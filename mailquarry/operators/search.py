@@ -20,7 +20,7 @@ from mailquarry.operators.keywords import summaries, top_terms
 from mailquarry.operators.timeline import in_time_order
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
-from mailquarry.plans.ordering import top_rows
+from mailquarry.plans.ordering import running_max, top_rows
 
 _COPIES_AT_ONCE = 100_000
 
@@ -42,20 +42,33 @@ class HitSpan:
         """The first and last time as constants, which a Parquet scan can filter on."""
         return F.lit(self.first_hit).cast("long"), F.lit(self.last_hit).cast("long")
 
+    def first_days(self) -> tuple[int | None, int | None]:
+        """Two times between which all of ``first_day_mail`` lies, in any time zone."""
+        if self.first_hit is None:
+            return None, None
+        return self.first_hit, min(self.first_hit + 2 * DAY_MILLIS, self.last_hit)
+
     def surrounds(self, millis: Column) -> Column:
         """Whether a time lies strictly between the first and the last hit."""
         first, last = self.bounds()
         return (millis > first) & (millis < last)
 
 
+def lowered(terms: Collection[str]) -> list[str]:
+    """A search's distinct terms in lower case."""
+    if isinstance(terms, str) or not terms:
+        raise ValueError("A search needs a list of at least one term")
+    return sorted({term.lower() for term in terms})
+
+
 def mentioning(mail: DataFrame, terms: Collection[str]) -> DataFrame:
     """The mail whose body contains all the terms anywhere. No other mail can be a hit."""
-    return mail.where(_all(F.lower("body").contains(term) for term in _lowered(terms)))
+    return mail.where(_all(F.lower("body").contains(term) for term in lowered(terms)))
 
 
 def matching(summarised: DataFrame, terms: Collection[str]) -> DataFrame:
     """The rows whose ``summary`` list holds all the terms."""
-    return summarised.where(_all(F.array_contains("summary", term) for term in _lowered(terms)))
+    return summarised.where(_all(F.array_contains("summary", term) for term in lowered(terms)))
 
 
 def find_hits(
@@ -105,11 +118,25 @@ def first_day_mail(mail: DataFrame, span: HitSpan, zone: str = "UTC") -> DataFra
     """The mail inside the span that was sent on the date of the first hit."""
     first, _ = span.bounds()
     # Implied by the dates, but in a form that lets the scan skip files.
-    soon_after = sent_at() < F.try_add(first, F.lit(2 * DAY_MILLIS))
+    soon_after = sent_at().between(*span.first_days())
     same_date = date_of(sent_at(), zone) == date_of(first, zone)
     return mail.where(span.surrounds(sent_at()) & soon_after & same_date)
 
 
+def mail_after(mail: DataFrame, hits: DataFrame, millis: int) -> DataFrame:
+    """The mail sent at most so long after a hit, with the ``hit_time`` and ``hit_uuid`` before it.
+
+    That is the latest hit sent strictly earlier, and of simultaneous ones the last by id. Mail and
+    hits are sorted into one timeline, so a burst of both costs their sum and not their product.
+    """
+    hit = F.struct(sent_at().alias("hit_time"), F.col("uuid").alias("hit_uuid"))
+    timeline = mail.unionByName(hits.select(sent_at(), hit.alias("hit")), allowMissingColumns=True)
+    dated = timeline.where(sent_at().isNotNull())
+    followed = running_max(dated, [], [sent_at(), F.isnotnull("hit")], F.col("hit"), "latest")
+    is_soon = F.try_subtract(sent_at(), "latest.hit_time") <= millis
+    return followed.where(F.isnull("hit") & is_soon).select(*mail.columns, "latest.*")
+
+
 def digest(mail: DataFrame, weights: DataFrame) -> DataFrame:
     """``(pos, uuid, date_utc_epoch, summary)`` of the records that have a summary, by time."""
     summarised = materialize(summaries(tfidf.score(mail, weights)))
@@ -173,15 +200,9 @@ def similar_to_hits(mail: tfidf.CountedMail, terms: Collection[str], n: int = 10
 
 def _holding(mail: tfidf.CountedMail, terms: Collection[str]) -> tfidf.CountedMail:
     """The counted messages that have all the terms among their tokens."""
-    has_all = _all(F.array_contains("token_counts.term", term) for term in _lowered(terms))
+    has_all = _all(F.array_contains("token_counts.term", term) for term in lowered(terms))
     return mail._replace(counted=mail.counted.where(has_all))
 
 
-def _lowered(terms: Collection[str]) -> list[str]:
-    if isinstance(terms, str) or not terms:
-        raise ValueError("A search needs a list of at least one term")
-    return sorted({term.lower() for term in terms})
-
-
 def _all(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)

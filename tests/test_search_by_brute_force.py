@@ -10,21 +10,23 @@ import pytest
 from mailquarry.jobs import index as index_jobs
 from mailquarry.jobs import search_index
 from mailquarry.operators import tfidf
+from mailquarry.plans import positions
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.queries import index, search
 from mailquarry.queries.parameters import EXTRA_STOP_WORDS, SUBJECT
-from mailquarry.sources.tables import read_table, table_location
+from mailquarry.sources.tables import MAIL_SCHEMA, table_location
 from tests import brute_force
 from tests.awkward import DAY, HOUR
 from tests.brute_force import best
 from tests.support import (
     NO_BROADCAST,
     assert_same_rows,
-    final_plan,
     logical_plan,
     rows,
     settings,
+    shuffled_columns,
     write_archive,
+    write_parquet,
 )
 
 WORDS = [
@@ -154,19 +156,47 @@ def test_jobs_give_the_same_from_a_stored_index_as_from_raw_mail(spark, archive,
     assert index_jobs.search_scores(spark, stored, SUBJECT).count() == len(HITS)
 
 
-def test_bodies_are_shuffled_and_tokenised_once_across_fit_and_score(
-    spark, archive, as_on_a_cluster, monkeypatch
+def test_bodies_are_tokenised_once_and_never_shuffled(
+    spark, tmp_path, as_on_a_cluster, monkeypatch
 ):
     def recorded(table):
         steps.append(table)
         return materialize(table)
 
-    steps = []
+    hot = next(record for record in RECORDS if record["uuid"] in HITS)
+    steps, records = [], RECORDS + [hot] * (len(RECORDS) // 2)
+    mail = spark.read.parquet(write_parquet(tmp_path / "mail", MAIL_SCHEMA, records))
     monkeypatch.setattr(tfidf, "materialize", recorded)
-    steps.append(tfidf.count_mail(read_table(spark, archive, "mail_records")).scores())
-    (with_bodies,) = (plan for plan in map(final_plan, steps) if "body" in plan)
-    assert len(steps) == 3 and with_bodies.count("Exchange") == 1
+    monkeypatch.setattr(positions, "materialize", recorded)
+    counted = tfidf.count_mail(mail)
+    steps.append(counted.scores())
+    plain = brute_force.Index(records, tfidf.STOP_WORDS).scores
+    assert_same_rows(rows(steps[-1]), [(u, *score) for u in plain for score in plain[u].items()])
     assert sum(logical_plan(step).count("lower(") for step in steps) == 1
+    assert rows(tfidf.fit_weights(mail)) == rows(counted.weights)
+    shuffled = set().union(*map(shuffled_columns, steps))
+    assert "uuid" in shuffled and "body" not in shuffled
+
+
+def test_search_review_set(spark, archive, either_plan):
+    asked_by, copies = defaultdict(list), Counter(record["uuid"] for record in RECORDS)
+    for number, request in enumerate(REQUESTS):
+        for uuid in PLAIN.totals(terms_of(request), PLAIN.summaries):
+            asked_by[uuid].append(number)
+    expected = [
+        (uuid, len(numbers), min(numbers), copies[uuid], " ".join(PLAIN.summaries[uuid]), *rest)
+        for uuid, *rest in map(dict.values, PLAIN.messages.values())
+        if (numbers := asked_by[uuid])
+    ]
+    assert_same_rows(rows(search.search_review_set(spark, archive)), expected)
+
+
+def test_mail_after_hits(spark, archive):
+    moments, expected = [(time, uuid) for uuid in HITS for time in PLAIN.times([uuid])], []
+    for uuid, sender, sent, _ in map(dict.values, RECORDS):
+        if earlier := [hit for hit in moments if sent is not None and 0 < sent - hit[0] <= DAY]:
+            expected.append((uuid, sender, sent, *max(earlier)))
+    assert_same_rows(rows(search.mail_after_hits(spark, archive)), expected)
 
 
 def test_hits_bring_every_copy_of_their_mail(spark, archive):

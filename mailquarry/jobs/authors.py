@@ -1,10 +1,12 @@
 """Jobs that extract authors' sentences, store trigram models of them and put those to use."""
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.functions.sql import register_sql_functions
-from mailquarry.operators import corpus, generation, scoring, trigrams, voices
+from mailquarry.operators import corpus, generation, scoring, step_rules, trigrams, voices
 from mailquarry.plans.sizing import spread
 from mailquarry.sources import store
 from mailquarry.sources.json_lines import parse_json_mail
@@ -108,6 +110,24 @@ def generate_greedy(
     return generation.greedy_sentences(prompts, read_model(spark, model_location), max_words)
 
 
+def generate_with_rule(
+    spark: SparkSession,
+    model_location: str,
+    prompts_location: str,
+    rule: step_rules.Rule | str,
+    max_words: int = generation.MAX_WORDS,
+) -> DataFrame:
+    """Generate a sentence from a stored model for every prompt, under a rule for the next word.
+
+    The rule is never-reuse-trigram, likeliest-new-word, or a function of your own, which may be
+    given by name as module:function.
+    """
+    if isinstance(rule, str):
+        rule = step_rules.RULES.get(rule) or pkgutil.resolve_name(rule)
+    prompts = read_checked(spark, prompts_location, SCHEMAS["sentence_prompts"])
+    return step_rules.sentences_by_rule(prompts, read_model(spark, model_location), rule, max_words)
+
+
 def score_sentences(spark: SparkSession, model_location: str, sentences_location: str) -> DataFrame:
     """Compute the probability of every candidate sentence under a stored model."""
     sentences = read_checked(spark, sentences_location, SCHEMAS["candidate_sentences"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.jobs import authors
-from mailquarry.operators import chains, generation, scoring, trigrams, voices
+from mailquarry.operators import chains, generation, scoring, step_rules, trigrams, voices
 from mailquarry.plans.checkpoints import scratch_location
 from mailquarry.queries import prose
 from mailquarry.queries.parameters import AUTHOR, AUTHOR_PREFIX, SEED, SIGNATURE
@@ -169,6 +169,32 @@ FROM sentence_prompts LEFT JOIN walks USING (prompt_id) GROUP BY prompt_id
 """
 
 
+def generate_with_step_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentence for every prompt, by a repeatable weighted pick that never reuses a trigram."""
+    model, prompts = _train(spark, data_dir), table_location(data_dir, "sentence_prompts")
+    generated = authors.generate_with_rule(spark, model, prompts, step_rules.never_reuse_trigram)
+    return generated.drop(*trigrams.STATE)
+
+
+GENERATE_WITH_STEP_RULE_SQL = f"""{_AUTHOR_MODEL},
+walks AS (
+    SELECT prompt_id, w1, w2, w2 AS sentence, 0 AS n_words, []::VARCHAR[][] AS taken, false AS ended
+    FROM sentence_prompts SEMI JOIN model USING (w1, w2)
+    UNION ALL
+    SELECT prompt_id, w2, w3, concat_ws(' ', nullif(sentence, ''), nullif(w3, '')),
+           n_words + (w3 <> '')::INT, list_append(taken, [w1, w2, w3]), w3 = ''
+    FROM (SELECT *, sum(n) OVER (PARTITION BY prompt_id ORDER BY w3) AS high,
+                 sum(n) OVER (PARTITION BY prompt_id) AS total
+          FROM walks JOIN model USING (w1, w2)
+          WHERE NOT ended AND n_words < 30 AND NOT list_contains(taken, [w1, w2, w3]))
+    WHERE (prompt_id % total + total) % total BETWEEN high - n AND high - 1)
+SELECT prompt_id, arg_max(sentence, n_words) AS sentence, coalesce(max(n_words), 0) AS n_words,
+       CASE WHEN bool_or(ended) THEN 'end' WHEN max(n_words) = 30 THEN 'limit'
+            WHEN max(n_words) < 30 THEN 'stuck' ELSE 'unknown_state' END AS stop_reason
+FROM sentence_prompts LEFT JOIN walks USING (prompt_id) GROUP BY prompt_id
+"""
+
+
 def most_probable_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most probable whole completion of every prompt, which greedy choice can miss."""
     prompts = read_table(spark, data_dir, "sentence_prompts")

@@ -136,10 +136,10 @@ def test_a_large_model_gives_the_same_long_sentences_in_few_jobs(spark):
 
 
 def test_a_crowd_of_prompts_on_a_rare_way_is_foreseen(spark):
-    states, moves = generation._lottery(train(spark, *["usual"] * 99, "a rare way out"))
+    states, moves = generation.lottery(train(spark, *["usual"] * 99, "a rare way out"))
     asked = prompts(spark, *[("a", "rare")] * 5, *[("", "")] * 5)
     starts = generation.start_walks(asked).join(states, ["w1", "w2"])
-    crowded = F.xxhash64("w1", "w2").isin(generation._crowded_states(starts, states, moves, 30))
+    crowded = F.xxhash64("w1", "w2").isin(generation.crowded_states(starts, states, moves, 30))
     usual = [("", ""), ("", "usual"), ("usual", "")]
     rare = [("a", "rare"), ("rare", "way"), ("way", "out")]
     assert rows(states.where(crowded).select("w1", "w2")) == sorted(usual + rare)

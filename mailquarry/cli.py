@@ -32,6 +32,10 @@ def digest(
 COMMANDS: dict[str, Callable] = {
     "load-avro": archive.load_avro,
     "load-json": archive.load_json,
+    "count-headers": archive.count_headers,
+    "find-correspondents": archive.find_correspondents,
+    "store-by-time": archive.store_by_time,
+    "mail-of-days": archive.mail_of_days,
     "unify-mail": archive.unify_mail,
     "export-text": archive.export_text,
     "store-archive": archive.store_archive,
@@ -46,6 +50,10 @@ COMMANDS: dict[str, Callable] = {
     "refresh-index": index.refresh_index,
     "build-search-index": search_index.build_search_index,
     "answer-searches": search_index.answer_searches,
+    "find-mail": search_index.find_mail,
+    "review-set": search_index.review_set,
+    "mail-during": search_index.mail_during_subject,
+    "mail-after-hits": search_index.mail_after_hits,
     "digest": digest,
     "rank-searches": index.rank_searches,
     "suggest-spellings": index.suggest_spellings,
@@ -56,6 +64,7 @@ COMMANDS: dict[str, Callable] = {
     "train-owners": authors.train_owners,
     "generate-random": authors.generate_random,
     "generate-greedy": authors.generate_greedy,
+    "generate-with-rule": authors.generate_with_rule,
     "score-sentences": authors.score_sentences,
     "learn-authors": learning.learn_authors,
     "learn-folders": learning.learn_folders,

@@ -1,12 +1,13 @@
 """Queries on a few made-up rows, with results worked out by hand."""
 
+import json
 import math
 from datetime import datetime
 
 import pytest
 
 from mailquarry.jobs import archive as archive_jobs
-from mailquarry.queries import folders, markov, prose, records, senders, words
+from mailquarry.queries import folders, markov, prose, records, senders, timeline, words
 from mailquarry.queries.parameters import AUTHOR
 from mailquarry.sources import store
 from mailquarry.sources.tables import table_location
@@ -155,3 +156,28 @@ def test_drilling_down_keeps_the_chosen_users_rows_unchanged(
     hours, series = (rows(store.load(spark, f"{tmp_path}/report/{t}")) for t in ("hours", "series"))
     assert sum(row[2] for row in hours) == sum(sum(row[4]) for row in expected)
     assert [row[3] for row in series] == mondays
+
+
+def test_the_earliest_mail_breaks_ties_by_id_and_puts_undated_mail_last(spark, tmp_path):
+    times = [("z", -1), ("b", 5), ("B", 5), ("b", 5), ("a", None), ("A", None), ("é", None)]
+    times += [(f"m{time}", time) for time in (9, 8, 7, 10)]
+    mail = [{"uuid": uuid, "date_utc_epoch": time, "body": uuid} for uuid, time in times]
+    first = timeline.earliest_mail(spark, write_archive(tmp_path, mail_records=mail))
+    order = ["z", "B", "b", "b", "m7", "m8", "m9", "m10", "A", "a"]
+    assert rows(first) == [(pos, u, None, dict(times)[u], u) for pos, u in enumerate(order, 1)]
+
+
+def test_the_likeliest_word_is_the_most_frequent_and_then_the_first(spark, tmp_path):
+    bodies = ["Go on Ulvan", "Go Up Ulvan", "Be Ulvan", None]
+    lines = [json.dumps({"headers": {"From": AUTHOR}, "payload": body}) for body in bodies]
+    archive = write_archive(tmp_path, mail_json=list(enumerate([*lines, None])))
+    assert rows(markov.most_likely_next_word(spark, archive)) == [
+        ("", "", "Go", 2, 3),
+        ("", "Be", "", 1, 1),
+        ("", "Go", "Up", 1, 2),
+        ("Be", "", "", 1, 1),
+        ("Go", "Up", "", 1, 1),
+        ("Go", "on", "", 1, 1),
+        ("Up", "", "", 1, 1),
+        ("on", "", "", 1, 1),
+    ]

@@ -4,25 +4,19 @@ There are three tables, and each can be filtered before the next is read: the pa
 the entries of their indexes, and the records that those entries point at.
 """
 
+import contextlib
+import io
 import itertools
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mailquarry.llm.warc_records import (
-    BLANK_LINE,
-    GZIP,
-    MAGIC,
-    http_payload,
-    parse_headers,
-    walk_records,
-)
+from mailquarry.llm.warc_records import GZIP, Record, http_payload, walk_records
 from mailquarry.llm.warc_writer import MANIFEST, REVISIT_MIME
 from mailquarry.llm.zip_directory import (
     DEFLATED,
@@ -53,7 +47,7 @@ _CDXJ = ", ".join(
 )
 _ENTRIES = pa.schema(
     dict.fromkeys(("url", "timestamp", "mime", "status", "digest", "package"), pa.string())
-    | dict.fromkeys(("start", "length"), pa.int64())
+    | dict.fromkeys(("start", "length", "ordinal"), pa.int64())
 )
 # A package is dealt out in stretches. Within one, records closer than the gap share a read.
 _STRETCH_BYTES, _GAP_BYTES = 4 << 20, 64 << 10
@@ -69,19 +63,21 @@ def find_packages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """``(url, timestamp, mime, status, digest, package, start, length)`` for each record.
+    """``(url, timestamp, mime, status, digest, package, start, length, ordinal)`` for each record.
 
     Indexes are the CDXJ members under ``indexes/``, which may be gzipped or deflated. An entry
     fails the job unless it lies within a member under ``archive/`` that is stored uncompressed.
 
-    A package without any index is walked instead, one task to each stored .warc or .warc.gz member.
-    Its entries have no ``status``, and only revisits have a ``mime``.
+    Each stored .warc or .warc.gz member that no index mentions is walked instead, by one task. Its
+    entries have no ``status``, and only revisits have a ``mime``. Records that were gzipped
+    together share their ``start``, and only they have an ``ordinal``.
     """
     members = materialize(list_members(packages))
     indexes = members.where(F.col("member").rlike(r"^indexes/.*\.cdxj?(\.gz)?$"))
     archives = members.where(F.col("member").rlike(r"\.warc(\.gz)?$"))
-    unindexed = archives.join(indexes, "package", "anti")
-    entries = _listed_entries(members, indexes)
+    listed = materialize(_listed_entries(members, indexes))
+    mentioned, entries = listed.select("package", "member").distinct(), listed.drop("member")
+    unindexed = archives.join(mentioned, mentioned.columns, "anti")
     if unindexed.isEmpty():
         return entries
     dealt = _dealt(unindexed, "package", "member")
@@ -93,12 +89,14 @@ def read_records(entries: DataFrame) -> DataFrame:
 
     The columns are ``record_id``, ``record_type``, ``url``, ``date``, ``digest``, ``refers_to`` and
     ``payload``, which is what follows any HTTP headers. A missing header is null, and a repeated
-    entry gives its record again. Many tasks share a large package.
+    entry gives its record again. Many tasks share a large package, but one reads all records that
+    were gzipped together. An index entry whose range holds more than one record fails the job.
     """
     ranges = entries.selectExpr(
-        "package", "start", "length", f"start div {_STRETCH_BYTES} AS stretch"
+        "package", "start", "length", "ordinal", f"start div {_STRETCH_BYTES} AS stretch"
     )
-    in_order = _dealt(ranges, "package", "stretch").sortWithinPartitions("package", "start")
+    dealt = _dealt(ranges, "package", "stretch")
+    in_order = dealt.sortWithinPartitions("package", "start", "ordinal")
     return in_order.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
@@ -151,8 +149,9 @@ def _listed_entries(members: DataFrame, indexes: DataFrame) -> DataFrame:
     located = lookup_join(
         entries, members, ["package", "member"], "left", census=census, row_id="offset"
     )
-    ranges = located.withColumns({"start": start, "length": length})
-    return ranges.select(*_ENTRIES.names)
+    alone = F.lit(None).cast("long")
+    ranges = located.withColumns({"start": start, "length": length, "ordinal": alone})
+    return ranges.select(*_ENTRIES.names, "member")
 
 
 def _dealt(work: DataFrame, *keys: str) -> DataFrame:
@@ -187,53 +186,83 @@ def _walk_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _walk(member: dict) -> Iterator[dict]:
-    package, start = member["package"], member["start"]
+    package = member["package"]
     if member["method"] != STORED:
         raise DamagedPackageError(f"{package} does not store {member['member']} uncompressed")
-    with open_package(package) as file:
-        stream = file.get_stream(start, member["stored_size"])
-        try:
-            for headers, length in walk_records(pa.BufferedInputStream(stream, _STRETCH_BYTES)):
-                yield {
-                    "url": headers.get("warc-target-uri"),
-                    "timestamp": re.sub(r"\D", "", headers.get("warc-date", ""))[:14] or None,
-                    "mime": REVISIT_MIME if headers.get("warc-type") == "revisit" else None,
-                    "digest": headers.get("warc-payload-digest"),
-                    "package": package,
-                    "start": start,
-                    "length": length,
-                }
-                start += length
-        except (zlib.error, KeyError, ValueError) as error:
-            raise DamagedPackageError(f"{package} has a bad record: {error}") from error
+    with open_package(package) as file, _naming(package):
+        stream = file.get_stream(member["start"], member["stored_size"])
+        for record in walk_records(pa.BufferedInputStream(stream, _STRETCH_BYTES)):
+            headers = record.headers
+            yield {
+                "url": headers.get("warc-target-uri"),
+                "timestamp": re.sub(r"\D", "", headers.get("warc-date", ""))[:14] or None,
+                "mime": REVISIT_MIME if headers.get("warc-type") == "revisit" else None,
+                "digest": headers.get("warc-payload-digest"),
+                "package": package,
+                "start": member["start"] + record.start,
+                "length": record.length,
+                "ordinal": record.ordinal,
+            }
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        package, start, length, stretch = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        end = start + length
-        apart = (package[1:] != package[:-1]) | (stretch[1:] != stretch[:-1])
-        apart |= start[1:] > end[:-1] + _GAP_BYTES
-        for run in np.split(np.arange(batch.num_rows), np.flatnonzero(apart) + 1):
-            location, base = package[run[0]], start[run[0]]
-            with open_package(location) as file:
-                data = file.read_at(end[run].max() - base, base)
-            for rows in np.array_split(run, len(run) // 256 + 1):
-                try:
-                    records = [_parse(data[start[row] - base : end[row] - base]) for row in rows]
-                except (zlib.error, KeyError, ValueError) as error:
-                    raise DamagedPackageError(f"{location} has a bad record: {error}") from error
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
-
-
-def _parse(stored: bytes) -> dict:
-    record = stored if stored.startswith(MAGIC) else zlib.decompress(stored, GZIP)
-    head, _, rest = record.partition(BLANK_LINE)
-    headers = parse_headers(head)
-    size = int(headers["content-length"])
-    if len(rest) < size:
-        raise ValueError("its block is cut off")
-    payload = rest[:size]
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = http_payload(payload)
-    return {column: headers.get(name) for column, name in _HEADERS.items()} | {"payload": payload}
+    rows, size = [], 0
+    for headers, block, *_ in _fetch(row for batch in batches for row in batch.to_pylist()):
+        is_http = headers.get("content-type", "").startswith("application/http")
+        columns = {column: headers.get(name) for column, name in _HEADERS.items()}
+        rows.append(columns | {"payload": http_payload(block) if is_http else block})
+        size += len(block)
+        if size >= _STRETCH_BYTES or len(rows) == 256:
+            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+
+
+def _fetch(entries: Iterable[dict]) -> Iterator[Record]:
+    def place(entry: dict) -> tuple:
+        shared_start = None if entry["ordinal"] is None else entry["start"]
+        return entry["package"], entry["stretch"], shared_start
+
+    for (package, _, shared_start), near in itertools.groupby(entries, place):
+        with open_package(package) as file, _naming(package):
+            if shared_start is None:
+                yield from _fetch_ranges(file, near)
+            else:
+                yield from _fetch_shared(file, shared_start, near)
+
+
+def _fetch_ranges(file: pa.NativeFile, entries: Iterable[dict]) -> Iterator[Record]:
+    """Read records that each have a range of their own."""
+    runs = []
+    for start, end in ((entry["start"], entry["start"] + entry["length"]) for entry in entries):
+        if not runs or start > runs[-1][-1][1] + _GAP_BYTES:
+            runs.append([])
+        runs[-1].append((start, end))
+    for run in runs:
+        base = run[0][0]
+        data = file.read_at(max(end for _, end in run) - base, base)
+        for start, end in run:
+            held = list(walk_records(io.BytesIO(data[start - base : end - base]), with_blocks=True))
+            if len(held) != 1:
+                raise ValueError(f"its index entry spans {len(held)} records")
+            yield from held
+
+
+def _fetch_shared(file: pa.NativeFile, start: int, entries: Iterable[dict]) -> Iterator[Record]:
+    """Inflate a shared gzip member once, as far as its last wanted record."""
+    stream = pa.BufferedInputStream(file.get_stream(start, file.size() - start), _STRETCH_BYTES)
+    records, record = walk_records(stream, with_blocks=True), None
+    for entry in entries:
+        while record is None or record.ordinal != entry["ordinal"]:
+            if (record := next(records, None)) is None or record.start > 0:
+                raise ValueError("its gzip member ends before it")
+        yield record
+
+
+@contextlib.contextmanager
+def _naming(package: str) -> Iterator[None]:
+    try:
+        yield
+    except (zlib.error, ValueError) as error:
+        raise DamagedPackageError(f"{package} has a bad record: {error}") from error

@@ -1,18 +1,31 @@
-"""The framing of WARC records, each of which is either plain or gzipped by itself."""
+"""The framing of WARC records: plain, each gzipped by itself, or many gzipped together."""
 
 import re
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 GZIP = 16 + zlib.MAX_WBITS
 MAGIC, BLANK_LINE = b"WARC/", b"\r\n\r\n"
 
-# Records are passed over in steps of this size, and their headers must lie within the first.
+# Streams are read and inflated in steps of this size.
 _STEP_BYTES = 64 << 10
 _CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
+class Record(NamedTuple):
+    """A record, and the ``length`` bytes of its stream from ``start`` on that it takes to read it.
+
+    If it shares a gzip member with others, ``ordinal`` is its place among them, from 0.
+    """
+
+    headers: dict[str, str]
+    block: bytes
+    start: int
+    length: int
+    ordinal: int | None
+
+
 def parse_headers(head: bytes) -> dict[str, str]:
     """A record's headers by lower-case name, without the angle brackets around ids and URLs."""
     fields = re.findall(r"\r\n([^:\s]+):[ \t]*([^\r]*)", head.decode(errors="replace"))
@@ -43,38 +56,73 @@ def http_payload(block: bytes) -> bytes:
     return body
 
 
-def walk_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], int]]:
-    """Each record's headers and the bytes that it takes in the stream. No payload is kept."""
-    ahead = b""
-    while ahead := ahead + stream.read(_STEP_BYTES - len(ahead)):
-        pass_over = _pass_plain if ahead.startswith(MAGIC) else _pass_gzipped
-        headers, length, ahead = pass_over(ahead, stream)
-        yield headers, length
-
-
-def _pass_plain(ahead: bytes, stream: BinaryIO) -> tuple[dict[str, str], int, bytes]:
-    head = ahead.partition(BLANK_LINE)[0]
-    headers = parse_headers(head)
-    if not headers["content-length"].strip().isdigit():
+def walk_records(stream: BinaryIO, *, with_blocks: bool = False) -> Iterator[Record]:
+    """Every record of a stream. Blocks are passed over and left empty, unless they are wanted."""
+    source = _Cursor(iter(lambda: stream.read(_STEP_BYTES), b""))
+    while source.peek(1):
+        start = source.position
+        if source.peek(len(MAGIC)) == MAGIC:
+            yield Record(*_next_record(source, with_blocks), start, source.position - start, None)
+            continue
+        member, ordinal = _Cursor(_inflate_member(source)), 0
+        while member.peek(1):
+            content = _next_record(member, with_blocks)
+            place = ordinal if ordinal or member.peek(1) else None
+            yield Record(*content, start, source.position - start, place)
+            ordinal += 1
+
+
+class _Cursor:
+    """A position in the bytes of some chunks, which are fetched as they are needed."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks, self._ahead, self._at, self.position = chunks, b"", 0, 0
+
+    def peek(self, size: int) -> bytes:
+        """The next bytes, which are fewer only at the end."""
+        while len(self._ahead) - self._at < size and (chunk := next(self._chunks, b"")):
+            self._ahead, self._at = self._ahead[self._at :] + chunk, 0
+        return self._ahead[self._at : self._at + size]
+
+    def take(self, most: int) -> bytes:
+        """Move over at least one byte."""
+        if not self.peek(1):
+            raise ValueError("its block is cut off")
+        taken = self._ahead[self._at : self._at + most]
+        self.move(len(taken))
+        return taken
+
+    def move(self, step: int) -> None:
+        """Go on over bytes that were peeked at, or back into those that were last taken."""
+        self._at, self.position = self._at + step, self.position + step
+
+
+def _next_record(source: _Cursor, with_block: bool) -> tuple[dict[str, str], bytes]:
+    if source.peek(len(MAGIC)) != MAGIC:
+        raise ValueError("it does not begin as a record does")
+    size = 1024
+    while (end := source.peek(size).find(BLANK_LINE)) < 0:
+        if len(source.peek(size)) < size:
+            raise ValueError("its headers are cut off")
+        size *= 2
+    headers = parse_headers(source.take(end + len(BLANK_LINE)))
+    if not headers.get("content-length", "").strip().isdigit():
         raise ValueError("its length is not a number")
-    length = len(head) + int(headers["content-length"]) + 2 * len(BLANK_LINE)
-    missing = length - len(ahead)
-    while missing > 0:
-        missing -= len(_read_more(stream, min(missing, _STEP_BYTES)))
-    return headers, length, ahead[length:]
-
-
-def _pass_gzipped(ahead: bytes, stream: BinaryIO) -> tuple[dict[str, str], int, bytes]:
-    inflater, fed = zlib.decompressobj(GZIP), len(ahead)
-    headers = parse_headers(inflater.decompress(ahead).partition(BLANK_LINE)[0])
+    missing, block = int(headers["content-length"]), []
+    while missing:
+        missing -= len(piece := source.take(missing))
+        if with_block:
+            block.append(piece)
+    while (ahead := source.peek(len(BLANK_LINE))).startswith((b"\r", b"\n")):
+        source.move(len(ahead) - len(ahead.lstrip(b"\r\n")))
+    return headers, b"".join(block)
+
+
+def _inflate_member(source: _Cursor) -> Iterator[bytes]:
+    """The content of one gzip member in chunks that are not empty, leaving the source behind it."""
+    inflater = zlib.decompressobj(GZIP)
     while not inflater.eof:
-        step = _read_more(stream, _STEP_BYTES)
-        inflater.decompress(step)
-        fed += len(step)
-    return headers, fed - len(inflater.unused_data), inflater.unused_data
-
-
-def _read_more(stream: BinaryIO, size: int) -> bytes:
-    if not (step := stream.read(size)):
-        raise ValueError("its block is cut off")
-    return step
+        chunk = inflater.decompress(source.take(_STEP_BYTES), _STEP_BYTES)
+        source.move(-len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail))
+        if chunk:
+            yield chunk

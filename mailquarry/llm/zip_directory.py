@@ -30,7 +30,7 @@ class _Record(NamedTuple):
 
     def unpack(self, data: bytes) -> tuple:
         if not data.startswith(self.signature):
-            raise ValueError(f"a record {self.signature!r} is missing")
+            raise DamagedPackageError(f"a record {self.signature!r} is missing")
         return struct.unpack_from(self.layout, data, len(self.signature))
 
 
@@ -84,7 +84,7 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             with open_package(package) as file:
                 try:
                     members = [{"package": package, **member} for member in _members(file)]
-                except (struct.error, DamagedPackageError) as error:
+                except (struct.error, OverflowError, ValueError) as error:
                     raise DamagedPackageError(f"{package} is no whole ZIP file: {error}") from error
             if members:
                 yield pa.RecordBatch.from_pylist(members)

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import json
+import random
 import zipfile
 from pathlib import Path
 
@@ -73,13 +74,22 @@ def test_pages_come_back_whole_from_packages_that_zip_tools_accept(
                 )
 
 
-@pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])
+def random_pages() -> list[tuple]:
+    chance = random.Random(3)
+    bodies = [letter * size for letter in "aé" for size in (0, 499, 500, 999, 1000, 1001)]
+    keys = chance.sample(range(11, 999), 60)
+    return [(key, None, chance.choice([*bodies, None])) for key in keys]
+
+
+@pytest.mark.parametrize("pages", [PAGES + random_pages(), []], ids=["odd", "empty"])
 def test_the_largest_page_id_is_the_response_of_a_large_payload(spark, tmp_path, pages):
     write_parquet(tmp_path / "pages.parquet", SCHEMAS["pages"], pages)
     expected = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        role = ("revisit", 10) if page_id in (9, -3) else ("response", None)
+        holder = max(key for key, _, other in pages if other == html and key is not None)
+        is_revisit = len(payload) >= 1000 and page_id not in (holder, None)
+        role = ("revisit", holder) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *role))
     assert_same_rows(rows(queries.warc_round_trip(spark, str(tmp_path))), expected)
 

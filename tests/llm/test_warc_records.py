@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import json
 import random
 import zipfile
 
@@ -29,7 +30,7 @@ def record(url: str, payload: bytes) -> bytes:
 def test_the_walk_finds_every_record_and_its_length(pack):
     stored = [pack(record(f"urn:{i}", payload)) for i, payload in enumerate(PAYLOADS)]
     walked = walk_records(io.BytesIO(b"".join(stored)))
-    found = [(headers["warc-target-uri"], length) for headers, length in walked]
+    found = [(found.headers["warc-target-uri"], found.length) for found in walked]
     assert found == [(f"urn:{i}", len(packed)) for i, packed in enumerate(stored)]
 
 
@@ -39,6 +40,13 @@ def test_a_cut_off_record_is_an_error(pack):
         list(walk_records(io.BytesIO(pack(record("urn:0", PAYLOADS[2]))[:-20])))
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_headers_may_have_any_length(pack):
+    url = "urn:" + random.Random(2).randbytes(200_000).hex()
+    (found,) = walk_records(io.BytesIO(pack(record(url, b"block"))), with_blocks=True)
+    assert (found.headers["warc-target-uri"], found.block, found.ordinal) == (url, b"block", None)
+
+
 def test_a_negative_length_is_an_error():
     with pytest.raises(ValueError, match="length"):
         list(walk_records(io.BytesIO(b"WARC/1.1\r\nContent-Length: -37\r\n\r\n")))
@@ -61,3 +69,34 @@ def test_packages_with_and_without_an_index_are_read_together(spark, tmp_path):
     assert sorted((url, bytes(payload)) for url, payload in found) == sorted(expected)
     stamps = entries.where("mime IS NULL").select("timestamp").distinct()
     assert rows(stamps) == [("20200102030405",)]
+
+
+def mixed_package(path, listed: bytes) -> list[tuple]:
+    """One member with an index entry for all of it, and one gzipped whole that has no index."""
+    pages = [(f"urn:whole:{i}", payload) for i, payload in enumerate(PAYLOADS)]
+    entry = {"url": "urn:listed", "filename": "a.warc.gz", "offset": 0, "length": len(listed)}
+    together = gzip.compress(b"".join(record(*page) for page in pages))
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/a.warc.gz", listed)
+        package.writestr("indexes/index.cdxj", f"key 2020 {json.dumps(entry)}")
+        package.writestr("archive/b.warc.gz", together + gzip.compress(record("urn:last", b"z")))
+    return [*pages, ("urn:last", b"z")]
+
+
+def test_no_record_is_lost_beside_an_index_or_in_a_shared_gzip_member(spark, tmp_path):
+    pages = mixed_package(tmp_path / "mixed.zip", gzip.compress(record("urn:listed", b"a")))
+    entries = materialize(read_index(find_packages(spark, str(tmp_path))))
+    found = read_records(entries).select("url", "payload")
+    assert rows(found) == sorted([*pages, ("urn:listed", b"a")])
+    some = entries.where("ordinal IN (1, 4)")
+    assert rows(read_records(some.union(some)).select("url", "payload")) == sorted(pages[1:5:3] * 2)
+
+
+def test_an_entry_that_spans_records_and_a_broken_header_name_their_package(spark, tmp_path):
+    path = tmp_path / "bad.zip"
+    mixed_package(path, gzip.compress(record("urn:listed", b"a") * 2))
+    with pytest.raises(Exception, match="bad.zip has a bad record: its index entry spans 2"):
+        read_records(read_index(find_packages(spark, str(tmp_path)))).collect()
+    path.write_bytes(b"XX" + path.read_bytes()[2:])
+    with pytest.raises(Exception, match="bad.zip is no whole ZIP file"):
+        read_index(find_packages(spark, str(tmp_path)))

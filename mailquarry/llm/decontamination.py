@@ -36,7 +36,8 @@ _WINDOWS = "windows ARRAY<STRUCT<seed BIGINT, places ARRAY<BIGINT>, window ARRAY
 
 class Tiling(NamedTuple):
     """Tiles have ``min_tile`` tokens or more. They make a leak if together they cover
-    ``min_coverage`` of an item, or ``min_tokens`` of its tokens however long it is.
+    ``min_coverage`` of an item. So do excerpts of ``min_tokens`` in all, however long the item is.
+    Only a ``long_tile`` is an excerpt, as two long texts share many short phrases by chance.
 
     Tokens are lower-cased runs of letters and digits, compared by 64-bit hashes. An item shorter
     than a tile, such as a null or empty one, never leaks.
@@ -45,6 +46,7 @@ class Tiling(NamedTuple):
     min_tile: int = 4
     min_coverage: float = 0.5
     min_tokens: int = 25
+    long_tile: int = 13
 
 
 def find_leaks(
@@ -82,7 +84,8 @@ def find_leaks(
         .select("id", "doc", F.inline("windows"))
     )
     schema = f"id {key_type}, item_id {item_type}, {_TILED}"
-    covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, more: total + more)
+    excerpts = F.filter("tiles.length", lambda length: length >= tiling.long_tile)
+    covered = F.aggregate(excerpts, F.lit(0).cast("long"), lambda total, more: total + more)
     return (
         _shared_windows(windows, items)
         .mapInArrow(partial(_tile_pairs, tiling), schema)
@@ -147,42 +150,66 @@ def decontaminate(
 
 
 def _seeds_needed(tiling: Tiling) -> Column:
-    """Tiles that cover c tokens hold at least c / min_tile windows of the item and the document."""
-    covered = F.least(F.floor(F.size("tokens") * tiling.min_coverage), F.lit(tiling.min_tokens))
-    return F.greatest(F.ceil(covered / tiling.min_tile), F.lit(1))
+    """The fewest windows in the tiles of a leak. A tile of n tokens has n - min_tile + 1."""
+    long = max(tiling.long_tile, tiling.min_tile)
+    for_excerpts = min(
+        max(tiling.min_tokens, tiles * long) - tiles * (tiling.min_tile - 1)
+        for tiles in {max(tiling.min_tokens // long, 1), tiling.min_tokens // long + 1}
+    )
+    for_coverage = F.ceil(F.floor(F.size("tokens") * tiling.min_coverage) / tiling.min_tile)
+    return F.greatest(F.least(for_coverage, F.lit(for_excerpts)), F.lit(1))
 
 
-def _candidate_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Each ``(doc, item)`` that shares a seed, leaving out seeds that no leak depends on.
+def _index_seeds(items: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(item, seed, uses, is_spared, lacking)`` for the seeds of items that may have leaked.
 
-    An item can spare one seed fewer than it needs. Sparing those that the most items have keeps
-    stock phrases from pairing every item with every document.
+    The join can spare an item one window fewer than it needs, as a leak is then still ``lacking``
+    some of the others. It spares those that the most documents hold: half as many as are needed,
+    which leaves a count to prune pairs by, and beyond that any phrase that outweighs the rest.
     """
     seeds = items.select("item", "needed", F.explode("seeds").alias("seed"))
-    uses = materialize(seeds.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
-    most_used_first = Window.partitionBy("item").orderBy(F.desc("uses"), "seed")
-    index = materialize(
-        lookup_join(seeds, uses, ["seed"], "left", census=uses)
-        .withColumn("rank", F.row_number().over(most_used_first))
-        .where("rank >= needed")
-        .select("item", "seed")
-        .distinct()
+    uses = seeds.groupBy(*seeds.columns).agg(F.count("*").alias("uses"))
+    item = Window.partitionBy("item")
+    is_spared = "so_far < needed AND (2 * so_far <= needed OR holders > unspared)"
+    return (
+        lookup_join(uses, holders, ["seed"], row_id="item")
+        .withColumn("so_far", F.sum("uses").over(item.orderBy(F.desc("holders"), "seed")))
+        .withColumn("unspared", F.sum(F.expr("if(so_far >= needed, holders, 0)")).over(item))
+        .where("unspared > 0")
+        .withColumn("is_spared", F.expr(is_spared))
+        .withColumn("spared", F.sum(F.expr("if(is_spared, uses, 0)")).over(item))
+        .selectExpr("item", "seed", "uses", "is_spared", "needed - spared AS lacking")
+    )
+
+
+def _candidate_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc, item, seeds)`` for the pairs that may leak, with the seeds that they may share."""
+    holders = materialize(windows.groupBy("seed").agg(F.count("*").alias("holders")))
+    index = materialize(_index_seeds(items, holders))
+    held = windows.select("doc", "seed", F.size("places").alias("places"))
+    shared = F.sum(F.least("uses", "places"))
+    pairs = materialize(
+        lookup_join(held, index.where("NOT is_spared"), ["seed"], census=holders, row_id="doc")
+        .groupBy("doc", "item", "lacking")
+        .agg(F.collect_list("seed").alias("seeds"), shared.alias("shared"))
+        .where("shared >= lacking")
+    )
+    spared = index.where("is_spared").groupBy("item").agg(F.collect_list("seed").alias("spared"))
+    return lookup_join(pairs, materialize(spared), ["item"], "left", row_id="doc").selectExpr(
+        "doc", "item", "concat(seeds, coalesce(spared, array())) AS seeds"
     )
-    return lookup_join(windows, index, ["seed"], row_id="doc").select("doc", "item").distinct()
 
 
 def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Per candidate pair with enough of them, the document's ``windows`` that the item has too.
 
     So a document that lists a whole benchmark is not copied once for every item, and a pair gathers
-    at most one row per seed of its item. That row has all the seed's ``places`` in the document, as
-    any of them may be part of the longest match.
+    one row per seed that it shares. That row has all the seed's ``places`` in the document, as any
+    of them may be part of the longest match.
     """
-    pairs = materialize(_candidate_pairs(windows, items))
-    with_item = partial(lookup_join, keys=["item"], census=pairs.select("item", F.lit(1)))
-    asked = with_item(pairs, items.select("item", "seeds"), row_id="doc")
+    pairs = _candidate_pairs(windows, items)
     shared = (
-        asked.select("doc", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+        pairs.select("doc", "item", F.explode("seeds").alias("seed"))
         .join(windows.hint("merge"), ["doc", "seed"])
         .groupBy("doc", "id", "item")
         .agg(
@@ -190,7 +217,9 @@ def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
             F.sum(F.size("places")).alias("occurrences"),
         )
     )
-    return with_item(shared, items.drop("seeds"), row_id="doc").where("occurrences >= needed")
+    census = pairs.select("item", F.lit(1))
+    paired = lookup_join(shared, items.drop("seeds"), ["item"], census=census, row_id="doc")
+    return paired.where("occurrences >= needed")
 
 
 def _seed_items(width: int, batches: Batches) -> Batches:

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mailquarry.llm import decontamination
 from mailquarry.llm.decontamination import (
     Tiling,
     decontaminate,
@@ -87,14 +89,46 @@ def test_the_seed_join_loses_no_leak_of_all_pairs(spark, as_on_a_cluster):
 def test_a_long_excerpt_leaks_however_little_of_its_item_it_is(spark):
     short, long = prose(1, 59), prose(2, 300)
     scattered = [word for at in range(0, 280, 40) for word in long[at : at + 4] + ["and"]]
+    halves = [long[100 : 100 + size] + ["and"] + long[:13] for size in (13, 12)]
     docs = documents(
-        spark, short[:29], long[80:220], long[-25:], scattered, long[-24:], long[:24] * 3
+        spark, short[:29], long[80:220], long[-25:], scattered, long[-24:], long[:24] * 3, *halves
     )
     leaks = find_leaks(docs, benchmark(spark, (1, short), (2, long)))
-    expected = [(0, 1, 29 / 59), (1, 2, 140 / 300), (2, 2, 25 / 300), (3, 2, 28 / 300)]
+    expected = [(0, 1, 29 / 59), (1, 2, 140 / 300), (2, 2, 25 / 300), (6, 2, 26 / 300)]
     assert rows(leaks.drop("tiles")) == expected
     kept = decontaminate(docs, benchmark(spark, (2, long)))
-    assert rows(kept.select("doc_id")) == [(0,), (4,), (5,)]
+    assert rows(kept.select("doc_id")) == [(0,), (3,), (4,), (5,), (7,)]
+
+
+def test_long_items_match_all_pairs_and_only_shared_seeds_are_fetched(spark, monkeypatch):
+    def excerpt(item: list[str], size: int) -> list[str]:
+        start = chance.randrange(len(item) - size)
+        return [*item[start : start + size], "and"]
+
+    def recorded(windows, items):
+        candidates.append(candidate_pairs(windows, items))
+        return candidates[0]
+
+    chance, candidates, candidate_pairs = random.Random(8), [], decontamination._candidate_pairs
+    items = [prose(seed, 110 + 90 * seed) + ["ha"] * 30 * (seed == 1) for seed in range(6)]
+    texts = [["ha"] * 24, ["ha"] * 25]
+    for _ in range(150):
+        own, sizes = chance.choice(items), chance.choice([[12] * 9, [13, 13], [24], [25], [5], [9]])
+        stock = [excerpt(item, 4) for item in items for _ in range(3)]
+        texts.append(sum([*stock, *(excerpt(own, size) for size in sizes)], []))
+    numbers, expected = {word: n for n, word in enumerate(sum(items, ["", "and"]))}, []
+    for (d, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        sides = (np.array([numbers[word] for word in side], np.uint64) for side in (item, text))
+        tiles = greedy_tiles(*sides, 4)
+        covered, quoted = (sum(n for *_, n in tiles if n >= least) for least in (4, 13))
+        if 2 * covered >= len(item) or quoted >= 25:
+            expected.append((d, i, covered / len(item), tiles))
+
+    monkeypatch.setattr(decontamination, "_candidate_pairs", recorded)
+    leaks = find_leaks(documents(spark, *texts), benchmark(spark, *enumerate(items)))
+    assert rows(leaks) == expected
+    pairs, seeds = candidates[0].selectExpr("count(*)", "sum(size(seeds))").first()
+    assert 40 < len(expected) < pairs < len(texts) and seeds < 60 * pairs
 
 
 def test_reordered_passages_and_odd_rows(spark):

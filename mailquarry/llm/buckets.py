@@ -19,10 +19,10 @@ BUCKET = ["band", "bucket"]
 _SHINGLES_PER_TEXT = 512
 
 
-def bucket_members(texts: DataFrame, block_texts: int) -> DataFrame:
+def bucket_members(texts: DataFrame, block_texts: int, band_values: int) -> DataFrame:
     """One member per text and band, with its ``room`` as a share of a block."""
     room = F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)) / block_texts
-    bands = F.posexplode("signature").alias(*BUCKET)
+    bands = F.posexplode(_bands(band_values)).alias(*BUCKET)
     return texts.select("fingerprint", F.least(room, F.lit(1)).alias("room"), bands)
 
 
@@ -95,6 +95,19 @@ def split_by_family(members: DataFrame, held: DataFrame, threshold: float) -> Da
     return members_of(split, shared_buckets(split))
 
 
+def _bands(band_values: int) -> Column:
+    """The signature as one number per band."""
+    bits = 16 * band_values
+    if bits == 64:
+        return F.col("signature")
+
+    def cut(number: Column) -> Column:
+        shifted = (F.shiftright(number, shift) for shift in range(0, 64, bits))
+        return F.array(*(part.bitwiseAND(2**bits - 1) for part in shifted))
+
+    return F.flatten(F.transform("signature", cut))
+
+
 def _dealt(blocks: str) -> Column:
     """A member's block. Every band deals its texts differently."""
     return F.pmod(F.hash("fingerprint", "band"), blocks)

@@ -8,7 +8,7 @@
 4. Only the texts that are left fetch their shingles, and their pairs are measured exactly.
 
 Pairs exist only inside a tile's task. A tile reports one row per text, with its number of links and
-one text that it is connected to.
+one text that it is connected to. Large groups of near copies are left to ``crowds``.
 """
 
 import hashlib
@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm import buckets
+from mailquarry.llm import buckets, crowds
 from mailquarry.llm.batches import group_bounds, small_batches, text_slices, whole_groups
 from mailquarry.llm.minhash import (
     BANDS,
     TILE,
+    band_values,
     component_roots,
     jaccard,
     plausible_pairs,
@@ -53,8 +54,8 @@ class Similarity:
     Shingles are runs of ``shingle_words`` lower-cased words between white space, compared by 64-bit
     hashes. A shorter text is one shingle, so null, empty and blank texts are copies of each other.
     No link is false. With the defaults, a pair right at the threshold is missed about once in
-    100,000 times, and one at 0.85 less than once in ten million. Thresholds below 0.7 are refused,
-    because the bands would miss too many of their pairs.
+    100,000 times, and one at 0.85 less than once in ten million. Lower thresholds get narrower
+    bands, so that none misses more than one such pair in 4,000. Below 0.07 no width does that.
 
     The other two have no effect on the result. A block of ``block_texts`` bounds a task's memory,
     and a bucket of over ``crowd_blocks`` blocks is worth the extra passes that thin it out.
@@ -67,8 +68,7 @@ class Similarity:
     crowd_blocks: int = 8
 
     def __post_init__(self) -> None:
-        if not 0.7 <= self.threshold <= 1:
-            raise ValueError(f"The threshold must lie between 0.7 and 1, not at {self.threshold}")
+        band_values(self.threshold)
 
 
 def duplicate_classes(
@@ -146,8 +146,13 @@ def _link_texts(
     docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool
 ) -> DataFrame:
     """``_link_tiles`` of enough tiles to find every link, or else every class."""
-    link = partial(_link_tiles, docs, texts, similarity)
-    members = buckets.bucket_members(texts, similarity.block_texts)
+
+    def link(tiles: DataFrame, settled: str = "0L") -> DataFrame:
+        marked = tiles.selectExpr("fingerprint", *TILE, "block", f"{settled} AS settled")
+        return _link_tiles(docs, texts, similarity, marked)
+
+    width = band_values(similarity.threshold)
+    members = buckets.bucket_members(texts, similarity.block_texts, width)
     shared, is_crowded = buckets.shared_buckets(members), F.col("blocks") > similarity.crowd_blocks
     tiles = buckets.all_tiles(buckets.members_of(members, shared.where(~is_crowded)))
     if shared.where(is_crowded).isEmpty():
@@ -155,10 +160,15 @@ def _link_texts(
 
     crowd = materialize(buckets.members_of(members, shared.where(is_crowded)))
     crowd_texts = materialize(texts.join(crowd, "fingerprint", "semi").select("doc"))
-    held = _fetch_shingles(docs, crowd_texts, similarity).mapInArrow(_spell_out, _HELD)
-    crowd = buckets.split_by_family(crowd, materialize(held), similarity.threshold)
+    held = materialize(_fetch_shingles(docs, crowd_texts, similarity).mapInArrow(_spell_out, _HELD))
+    crowd = buckets.split_by_family(crowd, held, similarity.threshold)
     if every_link:
-        return link(tiles.union(buckets.all_tiles(crowd)))
+        tiles = tiles.union(buckets.all_tiles(crowd.where(~is_crowded)))
+        crowd = materialize(crowd.where(is_crowded))
+        found = materialize(crowds.find_crowds(crowd, held, similarity.threshold))
+        tiles = tiles.union(crowds.remaining_tiles(crowd, found)).join(found, "fingerprint", "left")
+        settled = f"if(is_inner OR band != {crowds.OWN_BAND}, coalesce(crowd, 0), 0)"
+        return link(tiles, settled).union(crowds.inner_links(found, texts))
 
     links = materialize(link(tiles.union(buckets.own_tiles(crowd))))
     placed = crowd.where("blocks > 1").join(_connect(links), "fingerprint", "left")

@@ -13,11 +13,14 @@ import pyarrow as pa
 from mailquarry.llm.batches import group_bounds
 from mailquarry.llm.words import bounds_of, owners, ranges, split_words, window_hashes
 
-# A signature has 32 bands of four 16-bit MinHash values, so each band is one 64-bit number.
+# A signature is 32 64-bit numbers of four 16-bit MinHash values each. At high thresholds each
+# number is one band, and at lower ones two or four.
 BANDS, BAND_VALUES = 32, 4
 # The columns that name a tile: the texts of one bucket that lie in two blocks of it.
 TILE = ("band", "bucket", "low_block", "high_block")
 
+# The largest accepted chance that a pair right at the threshold agrees on no band.
+_MAX_MISS = 2e-4
 _STEP_BANDS = 8
 _STEP_VALUES = _STEP_BANDS * BAND_VALUES
 _MULTIPLIERS = np.random.RandomState(0).randint(1 << 32, size=BANDS * BAND_VALUES, dtype="u4") | 1
@@ -47,6 +50,15 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack(minima, axis=1).astype(np.uint16).view(np.int64)
 
 
+def band_values(threshold: float) -> int:
+    """The most MinHash values in a band with which pairs at a threshold still share a bucket."""
+    for width in (BAND_VALUES, 2, 1):
+        bands = BANDS * BAND_VALUES // width
+        if 0 < threshold <= 1 and (1 - threshold**width) ** bands <= _MAX_MISS:
+            return width
+    raise ValueError(f"The threshold must lie between 0.07 and 1, not at {threshold}")
+
+
 def required_matches(threshold: float, tolerance: float) -> list[int]:
     """After each step of a comparison, the fewest equal values with which a pair goes on.
 
@@ -69,19 +81,23 @@ def plausible_pairs(
     """Pairs of row numbers, as arrays of two rows, that may still reach the threshold.
 
     Signatures are compared a step at a time, and a pair goes as soon as it has too few matches. It
-    also goes if it agrees on an earlier band, because that band's tile has it.
+    also goes if it agrees on an earlier band, because that band's tile has it, or if both rows are
+    ``settled`` elsewhere under the same number other than 0.
     """
-    band, size = tiles["band"].to_numpy(), tiles["size"].to_numpy()
+    band, size, settled = (tiles[name].to_numpy() for name in ("band", "size", "settled"))
+    width = band_values(threshold)
+    all_equal = np.ones(width, bool).view(f"u{width}")
     values = tiles["signature"].flatten().to_numpy().view(np.uint16)
     steps = values.reshape(tiles.num_rows, -1, _STEP_VALUES).swapaxes(0, 1).copy()
     for pairs in _candidates(tiles):
+        pairs = pairs[:, (settled[pairs[0]] != settled[pairs[1]]) | (settled[pairs[0]] == 0)]
         pairs = pairs[:, size[pairs].min(axis=0) / size[pairs].max(axis=0) >= threshold]
         matches = np.zeros(pairs.shape[1], np.int64)
         for number, (step, fewest) in enumerate(zip(steps, required)):
             equal = step.take(pairs[0], axis=0) == step.take(pairs[1], axis=0)
             matches += equal.sum(axis=1)
-            agrees = equal.view(np.uint32) == 0x01010101
-            first_band = number * _STEP_BANDS + agrees.argmax(axis=1)
+            agrees = equal.view(all_equal.dtype) == all_equal
+            first_band = number * agrees.shape[1] + agrees.argmax(axis=1)
             stays = (matches >= fewest) & ~(agrees.any(axis=1) & (first_band < band[pairs[0]]))
             pairs, matches = pairs[:, stays], matches[stays]
         yield pairs

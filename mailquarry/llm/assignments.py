@@ -4,7 +4,8 @@ The lexer knows the forms that common languages and formats share: ``name = valu
 ``name: value``, ``"name" => value``, ``table["name"] = value``, ``name += value``, ``--name=value``
 and ``<name>value</name>``. A value joins literals, earlier names and ``${name}`` variables.
 Literals may span lines, as in triple quotes and YAML blocks, and their quotes may be escaped, as in
-the JSON of notebooks and logs.
+the JSON of notebooks and logs. Within a call a bare word is a name, and the value of a lookup such
+as ``getenv("NAME", "default")`` is its default.
 """
 
 import math
@@ -34,6 +35,17 @@ _OPERAND = re.compile(
       | (?P<bare>(?: \$\{\w+\} | \\(?!["']) | [^\s"'`,;&<>(){}\[\]\\]+ )+) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
+_NAME = r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*"
+# Escapes and one-line strings, which hide brackets, then what opens, closes or lies in a call.
+_CALL_SYNTAX = re.compile(
+    rf"""\\. | "[^"\\\n]*(?:\\.[^"\\\n]*)*" | (?<!\w)[rbfu]{{0,2}}'[^'\\\n]*(?:\\.[^'\\\n]*)*'
+      | (?P<call>(?<=[\w)\]])\() | [()] | (?P<paragraph>\n\r?\n)
+      | (?<=[\s(,]) \w+ = (?P<passed>{_NAME}) (?=[\s,)])""",
+    re.VERBOSE,
+)
+_LOOKUP = re.compile(r"(?i)(?:^|\.)(?:get(?:env|property|ordefault)?|env|fetch|setdefault)$")
+# A lookup's key. Group 1 is a quoted word after it, which may be a second key and not a default.
+_UP_TO_DEFAULT = re.compile(r"""\s*[\w."'-]+\s*,\s*(?:\w+\s*=\s*|(?=["'](\w+)["']))?""")
 _BLOCK_HEAD = re.compile(r"[|>][+-]?[ \t]*\r?\n(?P<indent> +)(?=\S)")
 _JOINER = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'])""")
 _VARIABLE = re.compile(r"\$?\{(\w+)\}|\$([A-Z][A-Z0-9_]+)\b")
@@ -77,6 +89,7 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[str, int,
     """
     constants: dict[str, _Value] = {}
     lexed_to = scored_to = 0
+    passed = passed_names(text)
     for target in _TARGET.finditer(text):
         name = target["name"] or target["tag"]
         weight = name_weight(name)
@@ -89,6 +102,9 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[str, int,
             value, end = _template(text, *block, constants), block[1]
         else:
             value, end = _expression(text, target.end(), target["sign"] == "=", constants)
+            passed_name = text[target.end() : passed.get(target.end(), 0)]
+            if passed_name and passed_name not in constants:
+                value = _join(value.parts[1:])
             if "+" in target["sign"]:
                 value = _join([constants.get(name, _Value()), value])
         constants[name], lexed_to = value, max(lexed_to, end)
@@ -98,6 +114,28 @@ def sensitive_literals(text: str, min_score: float) -> Iterator[tuple[str, int,
                 yield "literal" if start >= target.end() else "propagated", start, stop, name, score
 
 
+def passed_names(text: str) -> dict[int, int]:
+    """The start and end of each name that is passed by keyword, as in ``f(token=args.token)``."""
+    if not re.search(r"\((?<=[\w)\]]\()", text):
+        return {}
+    spans, is_call = {}, []
+    for token in _CALL_SYNTAX.finditer(text):
+        if token[0] == "(":
+            is_call.append(bool(token["call"]))
+        elif token[0] == ")":
+            del is_call[-1:]
+        elif token["paragraph"]:
+            is_call.clear()
+        elif token["passed"] and is_call[-1:] == [True]:
+            spans[token.start("passed")] = token.end("passed")
+    return spans
+
+
+def reads_like_a_name(word: str) -> bool:
+    """Whether a passed word is surely a name, and not a secret that a log left unquoted."""
+    return name_weight(word) > 0 or bool(re.search("[._]", word) and not re.search(r"\d", word))
+
+
 def name_weight(name: str) -> float:
     """How sensitive a name is, from 0 to 1. ``dbPassword2`` is, ``password_file`` is not."""
     words = re.sub(r"(?<=[a-z])(?=[A-Z])|[.-]", "_", name).lower().rstrip("_0123456789")
@@ -110,7 +148,11 @@ def _expression(text: str, at: int, shell_style: bool, constants: dict) -> tuple
     while operand := _OPERAND.match(text, at):
         bare, end = operand["bare"], operand.end()
         if operand["call"]:
-            break
+            default = _LOOKUP.search(bare) and _UP_TO_DEFAULT.match(text, end)
+            if not default or name_weight(default[1] or ""):
+                break
+            at, shell_style = default.end(), False
+            continue
         if bare is None:
             if not (closing := _closing_quote(text, operand)):
                 break

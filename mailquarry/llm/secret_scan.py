@@ -14,7 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailquarry.llm.assignments import NAME_STEMS, sensitive_literals
+from mailquarry.llm.assignments import (
+    NAME_STEMS,
+    passed_names,
+    reads_like_a_name,
+    sensitive_literals,
+)
 from mailquarry.llm.batches import text_function
 from mailquarry.llm.rows import whole_text
 
@@ -35,7 +40,8 @@ _ARROW_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa
 class Finding(NamedTuple):
     """A match from ``start`` up to ``end`` in code points. The lexer's have a name and a score.
 
-    The secret itself runs from ``secret_start``, which in ``token=...`` lies behind the sign.
+    The secret itself runs from ``secret_start``, which in ``token=...`` lies behind the sign. A
+    pattern's match has a score of 0 if that is just a name passed in a call, and is not redacted.
     """
 
     kind: str
@@ -51,7 +57,8 @@ def scan_secrets(docs: DataFrame, *, text: str = "text", min_score: float = 0.5)
 
     At one start the kinds of ``PATTERNS`` come first, in that order. Their matches are leftmost and
     do not overlap within a kind. The lexer's findings need ``min_score``, and are left out where a
-    pattern has the same secret. Null and empty texts have an empty list.
+    pattern has the same secret. Null and empty texts have an empty list, and an empty table has
+    no rows.
     """
     scan = text_function(partial(_scan_slice, min_score), f"ARRAY<STRUCT<{_FINDING}>>")
     return docs.withColumn("findings", scan(whole_text(text)))
@@ -91,7 +98,8 @@ def _redact_slice(min_score: float, marker: str, texts: pa.Array) -> pa.Array:
             done = max(done, end)
         return marker.join([*kept, text[done:]])
 
-    pairs = zip(texts, _find(texts, min_score))
+    secrets = ([f for f in found if f.score != 0] for found in _find(texts, min_score))
+    pairs = zip(texts, secrets)
     return pa.array(
         [redacted(t.as_py(), found) if found else None for t, found in pairs], pa.string()
     )
@@ -107,6 +115,7 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
                 if len(match[match.lastindex]) >= shortest
             ]
     for row, text in _holding(texts, f"(?i){NAME_STEMS}"):
+        found[row] = _clear_names(text, found[row])
         known = {(finding.secret_start, finding.end) for finding in found[row]}
         found[row] += [
             Finding(kind, start, end, start, name, score)
@@ -116,6 +125,17 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Finding]]:
     return [sorted(findings, key=lambda finding: finding.start) for findings in found]
 
 
+def _clear_names(text: str, matches: list[Finding]) -> list[Finding]:
+    passed = passed_names(text) if matches else {}
+    return [
+        match._replace(score=0.0)
+        if passed.get(match.secret_start) == match.end
+        and reads_like_a_name(text[match.secret_start : match.end])
+        else match
+        for match in matches
+    ]
+
+
 def _holding(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     """The few texts in which a pattern occurs, with their rows. Only these are decoded."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))

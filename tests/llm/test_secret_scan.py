@@ -36,6 +36,9 @@ def lexed(text: str) -> list[tuple]:
         "<password>@</password>",
         'dsn = "Server=db;Pwd=@;Port=1"',
         'secret = b"""@"""',
+        'password = os.getenv("DB_PW", "@")',
+        "connect(pwd=os.environ.get(NAME, default='@'))",
+        'String token = System.getProperty(\n    "app.token",\n    "@");',
         r'"source": ["db_password = \"@\"\n", "port = \"5432\"\n"]',
         r'{"body": "{\"pwd\": \"@\", \"user\": \"ann-1984\"}"}',
         "db:\r\n  password: >-\r\n    @\r\n  port: 5432",
@@ -83,6 +86,8 @@ def test_constants_are_followed_to_their_literals(text, propagated, direct):
         f'if password == "{FAKE}":',
         'password = os.environ["DB_PASSWORD"]',
         "password = read_secret2(path)",
+        'password = parser.get("database", "db_password")',
+        'password = os.getenv("DB_PW", fallback)',
         "password: ${DB_PASSWORD}",
         'password = "<your password 1>"',
         'token = "changeme"',
@@ -96,6 +101,26 @@ def test_harmless_text_is_left_alone(text):
     assert lexed(text) == []
 
 
+def test_a_name_that_is_passed_in_a_call_is_no_secret(spark):
+    harmless = [
+        "Client(api_key=self.api_key)",
+        "connect(password=password)",
+        "login(token=args.token)",
+        'connect(\n    host(1),  # it\'s near\n    ")", secret=settings.S3_SECRET or other,\n)',
+    ]
+    secret = [
+        "PASSWORD=@",
+        "start()\n(cd app; PASSWORD=@ run)",
+        'connect("host=db,password=@ user=ann")',
+        'pw = "@"\nconnect(password=pw)',
+        "Session(token=@12345678)",
+    ]
+    docs = documents(spark, *harmless, *(form.replace("@", "vexolimtrap") for form in secret))
+    expected = harmless + [re.sub(r"@\d*", "[REDACTED]", form) for form in secret]
+    assert rows(redact_secrets(docs).select("doc_id", "text")) == list(enumerate(expected))
+    assert scan_secrets(docs).first().findings == [("assign", 7, 27, 15, None, 0.0)]
+
+
 @pytest.mark.parametrize(
     ("form", "phrase"),
     [

@@ -101,9 +101,9 @@ def redact_secrets(spark: SparkSession, documents: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, documents: str, vocabulary: str) -> DataFrame:
-    """Count each document's word pieces by a vocabulary file on this machine."""
-    automaton = token_counts.build_automaton(token_counts.read_pieces(vocabulary))
-    return token_counts.count_tokens(store.load(spark, documents), automaton)
+    """Count each document's word pieces by a vocabulary file."""
+    compiled = token_counts.read_vocabulary(spark, vocabulary)
+    return token_counts.count_tokens(store.load(spark, documents), *compiled)
 
 
 def mix_sources(

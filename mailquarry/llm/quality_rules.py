@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.llm.rows import packed, unpacked, whole_text
-from mailquarry.plans.checkpoints import materialize
+from mailquarry.plans.checkpoints import materialize, materialize_only
 from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.sieve import sparse_left_join
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
@@ -24,18 +25,16 @@ _CLEANED = ("clean_text", "removed_lines", "removed_words", "depleted")
 class LineLimits(NamedTuple):
     """When a line is boilerplate, and when a document is depleted.
 
-    A line may be in ``max_documents`` of a host's documents plus ``max_share`` of all that have a
-    word. That share raises the limit no higher than ``ceiling`` documents, except for lines of at
-    most ``short_words`` words, which recur by chance more often the larger a host is.
+    A line may be in ``max_documents`` of a host's documents, however large the host is. Lines of at
+    most ``short_words`` words recur by chance. So they count only together with the line before or
+    after them, as the entries of a menu do, and go if either pair is over the limit.
 
     A document that loses a line must keep ``min_words`` words and ``min_share`` of its words.
     """
 
-    max_documents: int = 3
-    max_share: float = 0.005
+    max_documents: int = 5
     min_words: int = 10
     min_share: float = 0.25
-    ceiling: int = 5
     short_words: int = 2
 
 
@@ -50,39 +49,40 @@ def remove_boilerplate(
     """Add ``clean_text``, the numbers of ``removed_lines`` and ``removed_words``, and ``depleted``.
 
     Lines end at line feeds. They are compared by a 64-bit hash after lower-casing, turning each
-    number into 0 and evening out white space. Lines without a word always stay, so null and empty
-    texts are unchanged and not depleted. Rows that are equal in key, host and text are one
-    document, and each gets its result. Null is a key and a host like any other.
+    number into 0 and evening out white space. Lines without a word always stay and are nobody's
+    neighbours, so null and empty texts are unchanged and not depleted. An empty table stays empty.
 
-    Only hashes are shuffled for counting. Texts are shuffled once, if the caller keeps any.
+    Rows that are equal in key, host and text are one document, and each gets its result. Null is a
+    key and a host like any other. Of a host's copies of one text, that with the smallest key keeps
+    the lines that only copies put over the limit, so a repeated article survives once.
+
+    Only hashes are shuffled for counting. At most the texts that lose a line are shuffled.
     """
-    doc = F.struct(F.col(key).alias("id"), F.xxhash64(host, F.lit(0), text).alias("checksum"))
+    checksums = F.struct(F.xxhash64(host, F.lit(0), text).alias("a"), F.hash(text).alias("b"))
     rows = docs.select(
         packed(docs, _CLEANED),
-        doc.alias("doc"),
+        F.col(key).alias("id"),
+        checksums.alias("content"),
         F.xxhash64(host).alias("host"),
         F.col(text).alias("text"),
     )
-    hashed = rows.select("doc", "host", _hashed_lines(F.col("text")).alias("lines"))
-    documents = materialize(hashed.dropDuplicates(["doc"]))
-    frequent = materialize(_frequent_lines(documents, limits))
-    n_words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, words: total + words)
-    sized = documents.withColumn("n_words", n_words)
-    lines = sized.select("doc", "host", "n_words", F.inline("lines"))
-    losses = (
-        lookup_join(lines, frequent, ["host", "line"], "semi", census=frequent)
-        .groupBy("doc", "n_words")
-        .agg(F.collect_list("number").alias("gone"), F.sum("words").alias("lost"))
+    losses = materialize_only(lambda: _losses(rows, limits))
+    is_first = F.col("id").eqNullSafe(F.col("first"))
+    gone = F.coalesce(F.when(is_first, F.col("from_first")), "from_copies", F.array())
+    judged = (
+        sparse_left_join(rows, losses, "content", losses.select("content", "rows"))
+        .withColumn("gone", gone)
+        .withColumn("lost", _total("gone.words"))
     )
-    left = F.col("n_words") - F.col("lost")
+    is_changed, left = F.size("gone") > 0, F.col("n_words") - F.col("lost")
     depleted = (left < limits.min_words) | (left < limits.min_share * F.col("n_words"))
-    cleaned = F.when(F.col("gone").isNotNull(), _without_lines(F.col("text"), F.col("gone")))
+    cleaned = F.when(is_changed, _without_lines(F.col("text"), F.col("gone.number")))
     return unpacked(
-        rows.join(losses.hint("merge"), "doc", "left"),
+        judged,
         cleaned.otherwise(F.col("text")).alias("clean_text"),
-        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("removed_lines"),
-        F.coalesce("lost", F.lit(0)).alias("removed_words"),
-        F.coalesce(depleted, F.lit(False)).alias("depleted"),
+        F.size("gone").cast("long").alias("removed_lines"),
+        F.col("lost").alias("removed_words"),
+        (is_changed & depleted).alias("depleted"),
     )
 
 
@@ -118,29 +118,59 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(described, lambda line: line["words"] > 0)
 
 
-def _frequent_lines(documents: DataFrame, limits: LineLimits) -> DataFrame:
-    """``(host, line, documents)`` for the lines above their host's limit."""
-    limit = limits.max_documents + limits.max_share * F.count_if(F.array_size("lines") > 0)
-    hosts = materialize(
-        documents.groupBy("host").agg(F.count("*").alias("n"), limit.alias("limit"))
+def _losses(rows: DataFrame, limits: LineLimits) -> DataFrame:
+    """Per ``content`` that loses any, the lines that go ``from_first`` and ``from_copies``."""
+    texts = materialize(
+        rows.withColumn("lines", _hashed_lines(F.col("text")))
+        .groupBy("content", "host")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_distinct(F.xxhash64("id")).alias("copies"),
+            F.min("id").alias("first"),
+            F.first("lines").alias("lines"),
+        )
     )
-    # Bare hashes are made distinct in linear time, which structs are not.
-    short_lines = F.filter("lines", lambda line: line["words"] <= limits.short_words)
-    long_lines = F.filter("lines", lambda line: line["words"] > limits.short_words)
-    kinds = (
-        F.struct(F.lit(long).alias("long"), F.array_distinct(lines["line"]).alias("hashes"))
-        for long, lines in ((False, short_lines), (True, long_lines))
+    texts = texts.withColumns(
+        {"n_words": _total("lines.words"), "lines": _with_keys(F.col("lines"), limits.short_words)}
     )
-    counts = (
-        documents.select("host", F.inline(F.array(*kinds)))
-        .select("host", "long", F.explode("hashes").alias("line"))
-        .groupBy("host", "line", "long")
-        .agg(F.count("*").alias("documents"))
+    each_key = F.explode(F.array_distinct(F.flatten("lines.keys")))
+    frequent = materialize(
+        texts.select("host", "copies", each_key.alias("key"))
+        .groupBy("host", "key")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
+        .drop("documents")
     )
-    limited = lookup_join(counts, hosts, ["host"], census=hosts.drop("limit"))
-    allowed = F.least("limit", F.when(F.col("long"), limits.ceiling))
-    return limited.where(F.col("documents") > allowed).select("host", "line", "documents")
+    own = ["content", "rows", "first", "n_words"]
+    lines = texts.select(*own, "host", F.inline_outer("lines")).withColumn("key", F.explode("keys"))
+    line, is_shared = F.struct("number", "words"), F.col("texts") > limits.max_documents
+    return (
+        lookup_join(lines.drop("keys"), frequent, ["host", "key"], census=frequent)
+        .groupBy(*own)
+        .agg(
+            F.collect_set(F.when(is_shared, line)).alias("from_first"),
+            F.collect_set(line).alias("from_copies"),
+        )
+    )
+
+
+def _with_keys(lines: Column, short_words: int) -> Column:
+    """Add the ``keys`` that a line counts under: its own hash, or for a short one its pairs'."""
+
+    def pair(place: Column) -> Column:
+        hashes = F.get(lines, place)["line"], F.get(lines, place + 1)["line"]
+        return F.when((place >= 0) & (place + 1 < F.size(lines)), F.xxhash64(*hashes))
+
+    def keyed(line: Column, place: Column) -> Column:
+        pairs = F.filter(F.array(pair(place - 1), pair(place)), lambda key: key.isNotNull())
+        keys = F.when(line["words"] > short_words, F.array(line["line"])).otherwise(pairs)
+        return line.withField("keys", keys)
+
+    return F.transform(lines, keyed)
+
+
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, more: total + more)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

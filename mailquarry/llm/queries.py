@@ -17,7 +17,7 @@ from mailquarry.llm.quality_classifier import score_quality
 from mailquarry.llm.quality_rules import remove_boilerplate, text_statistics
 from mailquarry.llm.secret_scan import PATTERNS, scan_secrets
 from mailquarry.llm.tables import read_corpus
-from mailquarry.llm.token_counts import build_automaton, count_tokens, read_pieces
+from mailquarry.llm.token_counts import count_tokens, read_vocabulary
 from mailquarry.llm.token_files import read_documents, write_token_files
 from mailquarry.llm.token_ids import Encoding
 from mailquarry.llm.url_filter import judge_urls, pattern_rules, site_rules
@@ -90,8 +90,8 @@ def word_piece_counts(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """Every document's words and tokens. The default vocabulary is in the folder TOKENIZER_DIR."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], settings.VOCABULARY_FILE)
-    counted = count_tokens(_documents(spark, data_dir), build_automaton(read_pieces(path)))
+    location = vocabulary or _public_vocabulary(settings.VOCABULARY_FILE)
+    counted = count_tokens(_documents(spark, data_dir), *read_vocabulary(spark, location))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
@@ -152,7 +152,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each document unless it is too short, repeats itself or is mostly boilerplate."""
     too_short = F.col("n_words") < settings.MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > settings.MAX_REPEAT_PERCENT * F.col("n_words")
-    return remove_boilerplate(text_statistics(_documents(spark, data_dir))).select(
+    return text_statistics(remove_boilerplate(_documents(spark, data_dir))).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -169,19 +169,26 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_VERDICTS_SQL = r"""
 WITH docs AS (
     SELECT doc_id, source, coalesce(text, '') AS body,
-           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           doc_id = min(doc_id) OVER (PARTITION BY source, text) AS is_first
     FROM documents
 ), lines AS (
-    SELECT doc_id, source, line,
+    SELECT doc_id, source, md5(body) AS content, is_first, number, line,
            regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'),
                               '[^\x20\x09-\x0D]+') AS plain
-    FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS line FROM docs)
+    FROM (SELECT *, unnest(string_split(body, chr(10))) AS line,
+                 generate_subscripts(string_split(body, chr(10)), 1) AS number FROM docs)
     WHERE len(plain) > 0
+), keyed AS (
+    SELECT *, unnest(if(len(plain) > 2, [[plain]], [[before, plain], [plain, behind]])) AS key
+    FROM (SELECT *, lag(plain) OVER own AS before, lead(plain) OVER own AS behind
+          FROM lines WINDOW own AS (PARTITION BY doc_id ORDER BY number))
+), over_limit AS (
+    SELECT DISTINCT doc_id, number, true AS frequent FROM keyed WHERE list_count(key) = len(key)
+    WINDOW alike AS (PARTITION BY source, key)
+    QUALIFY if(is_first, count(DISTINCT content) OVER alike, count(DISTINCT doc_id) OVER alike) > 5
 ), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, plain)
-              > least(3 + 0.005 * count(DISTINCT doc_id) OVER (PARTITION BY source),
-                      CASE WHEN len(plain) > 2 THEN 5 END) AS frequent
-    FROM lines
+    FROM lines LEFT JOIN over_limit USING (doc_id, number)
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS again, count_if(frequent) AS gone,
            sum(len(plain)) FILTER (frequent) AS lost

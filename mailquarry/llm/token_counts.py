@@ -10,20 +10,43 @@ import json
 from collections import deque
 from collections.abc import Iterable
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.llm.batches import text_function
 from mailquarry.llm.rows import packed, unpacked, whole_text
 from mailquarry.llm.words import split_words
+from mailquarry.sources import files
 
 _ADDED = ("n_words", "n_tokens", "n_unknown")
 _WORD_START = b" "
 _ROOT, _NO_LINK = 0, -1
+# What the pre-tokenizers of WordPiece files make a word of its own.
+_PUNCTUATION = {
+    "BertPreTokenizer": r"[[:punct:]\pP]",
+    "Punctuation": r"[[:punct:]\pP]",
+    "Whitespace": r"[^\pL\pM\pN_\s]+",
+}
+
+
+class Splitting(NamedTuple):
+    """What is done to a text before it is cut at white space. ``isolated`` is a pattern."""
+
+    lower_case: bool = False
+    strip_accents: bool = False
+    isolated: str | None = None
+
+    def apply(self, texts: pa.Array) -> pa.Array:
+        """The texts as the vocabulary expects them."""
+        if self.strip_accents:
+            texts = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{Mn}", "")
+        if self.isolated:
+            texts = pc.replace_substring_regex(texts, self.isolated, r" \0 ")
+        return pc.utf8_lower(texts) if self.lower_case else texts
 
 
 class Automaton(NamedTuple):
@@ -48,16 +71,27 @@ class Automaton(NamedTuple):
         return pieces if node == _ROOT else 0
 
 
-def read_pieces(path: str) -> list[bytes]:
+def read_vocabulary(spark: SparkSession, location: str) -> tuple[Automaton, Splitting]:
+    """Compile a vocabulary file from any store that Spark can read.
+
+    A WordPiece model's JSON file also says whether to lower-case, strip accents and split off
+    punctuation. Other files leave the text as it is.
+    """
+    data = files.read_bytes(spark, location)
+    splitting = _splitting(json.loads(data)) if location.endswith(".json") else Splitting()
+    return build_automaton(parse_pieces(location, data)), splitting
+
+
+def parse_pieces(path: str, data: bytes) -> list[bytes]:
     """The pieces of a vocabulary file, with a space before those that start a word.
 
     It reads tiktoken rank files, tokenizer JSON files of WordPiece or byte-level models,
     SentencePiece models (which need that package), and WordPiece lists of one piece per line. Only
-    the pieces are used, not merges or normalisers.
+    the pieces are used, not merges.
     """
     if path.endswith(".model"):
-        return _sentence_pieces(path)
-    content = Path(path).read_text(encoding="utf-8")
+        return _sentence_pieces(data)
+    content = data.decode()
     if path.endswith(".tiktoken"):
         return [base64.b64decode(line.split()[0]) for line in content.splitlines() if line]
     if not path.endswith(".json"):
@@ -75,7 +109,7 @@ def read_pieces(path: str) -> list[bytes]:
 
 
 def build_automaton(pieces: Iterable[bytes]) -> Automaton:
-    """Compile pieces as ``read_pieces`` gives them. The size follows the vocabulary alone."""
+    """Compile pieces as ``parse_pieces`` gives them. The size follows the vocabulary alone."""
     children: list[dict[int, int]] = [{}]
     complete = set()
     for piece in pieces:
@@ -104,7 +138,9 @@ def build_automaton(pieces: Iterable[bytes]) -> Automaton:
     return Automaton(children, link, popped)
 
 
-def count_tokens(docs: DataFrame, automaton: Automaton, *, text: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, automaton: Automaton, splitting: Splitting = Splitting(), *, text: str = "text"
+) -> DataFrame:
     """Add each row's ``n_words``, ``n_tokens`` and ``n_unknown``. Nothing is shuffled.
 
     Words lie between white space and may have any length. A word that the pieces cannot cover is
@@ -112,23 +148,40 @@ def count_tokens(docs: DataFrame, automaton: Automaton, *, text: str = "text") -
     gives one row, repeated or not.
     """
     counts = ", ".join(f"{name} BIGINT" for name in _ADDED)
-    counter = text_function(partial(_count_slice, automaton), counts)
+    counter = text_function(partial(_count_slice, automaton, splitting), counts)
     counted = docs.select(packed(docs, _ADDED), counter(whole_text(text)).alias("counts"))
     return unpacked(counted, "counts.*")
 
 
-def _count_slice(automaton: Automaton, texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
+def _count_slice(automaton: Automaton, splitting: Splitting, texts: pa.Array) -> pa.Array:
+    words = split_words(splitting.apply(texts))
     entries = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     pieces = np.fromiter(map(automaton.count, entries), np.int64)
     counts = [words.counts, words.total(np.maximum(pieces, 1)), words.total(pieces == 0)]
     return pa.StructArray.from_arrays(counts, _ADDED)
 
 
-def _sentence_pieces(path: str) -> list[bytes]:
+def _splitting(tokenizer: dict) -> Splitting:
+    def steps(stage: str) -> dict[str, dict]:
+        given = tokenizer[stage] or {"type": None}
+        return {step["type"]: step for step in given.get(stage.replace("_", "") + "s", [given])}
+
+    if tokenizer["model"]["type"] != "WordPiece":
+        return Splitting()
+    normalizers = steps("normalizer")
+    bert = normalizers.get("BertNormalizer", {"lowercase": False, "strip_accents": False})
+    bert_strips = bert["lowercase"] if bert["strip_accents"] is None else bert["strip_accents"]
+    return Splitting(
+        bert["lowercase"] or "Lowercase" in normalizers,
+        bert_strips or "StripAccents" in normalizers,
+        next((_PUNCTUATION[kind] for kind in steps("pre_tokenizer") if kind in _PUNCTUATION), None),
+    )
+
+
+def _sentence_pieces(data: bytes) -> list[bytes]:
     from sentencepiece import SentencePieceProcessor
 
-    model, pieces = SentencePieceProcessor(model_file=path), []
+    model, pieces = SentencePieceProcessor(model_proto=data), []
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number)
         # A single byte is written like <0x41>, and the start of a word as U+2581.

@@ -1,12 +1,13 @@
 import os
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from mailquarry.llm import queries
-from mailquarry.llm.token_counts import build_automaton, count_tokens, read_pieces
+from mailquarry.llm.token_counts import build_automaton, count_tokens, parse_pieces, read_vocabulary
 from tests.llm.corpus import documents, prose, with_clashes, without_clashes
 from tests.support import read_rows, rows
 
@@ -21,6 +22,10 @@ def greedy_pieces(word: bytes, pieces: set[bytes]) -> int:
     return count
 
 
+def read_pieces(path: str) -> list[bytes]:
+    return parse_pieces(path, Path(path).read_bytes())
+
+
 def public_vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -53,6 +58,34 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
     assert rows(counted.select("doc_id", "n_tokens", "n_unknown")) == expected
 
 
+@pytest.mark.parametrize(
+    ("normalizer", "splitter"),
+    [
+        (normalizers.BertNormalizer(), pre_tokenizers.BertPreTokenizer()),
+        (normalizers.Sequence([normalizers.Lowercase()]), pre_tokenizers.Whitespace()),
+    ],
+    ids=["bert", "sequence"],
+)
+def test_a_word_piece_files_case_and_punctuation_rules_apply(spark, tmp_path, normalizer, splitter):
+    pieces = ["[UNK]", "hello", "world", "cafe", "##s", ",", "!", "$", "—"]
+    tokenizer = Tokenizer(models.WordPiece({p: i for i, p in enumerate(pieces)}, unk_token="[UNK]"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizer, splitter
+    tokenizer.save(location := str(tmp_path / "pieces.json"))
+    texts = ["hello, world!", "HELLO—Worlds!! $Cafés?"]
+    counted = count_tokens(documents(spark, *texts), *read_vocabulary(spark, f"file:{location}"))
+    ids = [tokenizer.encode(text).ids for text in texts]
+    expected = [(i, len(found), found.count(0)) for i, found in enumerate(ids)]
+    assert rows(counted.select("doc_id", "n_tokens", "n_unknown")) == expected
+
+
+def test_a_missing_vocabulary_is_named(spark, tiny_archive, monkeypatch):
+    with pytest.raises(FileNotFoundError, match="nowhere.json"):
+        read_vocabulary(spark, f"{tiny_archive}/nowhere.json")
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="Set TOKENIZER_DIR"):
+        queries.word_piece_counts(spark, tiny_archive)
+
+
 def test_odd_rows_and_a_word_that_would_make_backtracking_quadratic(spark):
     automaton = build_automaton([b" ", b"a", b"a" * 2000 + b"b"])
     docs = documents(spark, None, "", " \n", "a" * 1_000_000, "aa z", {"doc_id": 4, "text": "aa z"})

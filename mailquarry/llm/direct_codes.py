@@ -113,7 +113,7 @@ def encode(numbers: np.ndarray) -> Iterator[bytes]:
 
 
 def best_widths(reaching: list[int]) -> list[int]:
-    """The chunk widths of the smallest code, given how many numbers need each bit or a later one."""
+    """The chunk widths of the smallest code, given how many numbers reach each bit."""
     flag, top = 1 + 8 * _RANK_BYTES / _RANK_BITS, len(reaching)
     best = {top: (0.0, [])}
     for low in reversed(range(top)):

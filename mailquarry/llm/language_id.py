@@ -89,7 +89,8 @@ def identify_languages(
     is its share of the letters, each weighted by the posterior probability of its span's language.
 
     A text without a letter, or any text if the model has no language, is ``und`` with a score of 0
-    and no span. In a script that no language is written in, all languages are candidates.
+    and no span. In a script that no language is written in, all languages are candidates. Repeated
+    rows fare alike, and an empty table stays empty.
     """
     label = text_function(partial(_label_slice, model, switch_penalty), _RESULT)
     labelled = docs.select(packed(docs, _ADDED), label(whole_text(text)).alias("result"))

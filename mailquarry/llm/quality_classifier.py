@@ -117,7 +117,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
     """Add each row's ``score`` from 0 to 1, the chance that it is good. Nothing is shuffled.
 
-    Empty texts get a score too, and equal texts with equal metadata get the same one.
+    Empty texts get a score too, and equal texts with equal metadata get the same one. An empty
+    table stays empty.
     """
     return docs.withColumn("score", _score(docs, model, text))
 

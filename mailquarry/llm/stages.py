@@ -33,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more, in any order."""
+    """Drop the documents that hold half of a benchmark item in any order, or long excerpts."""
     return decontaminate(spread(docs), read_corpus(spark, data_dir, "benchmark"))
 
 
@@ -45,13 +45,15 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def draw_training_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until the words follow the recipe's weights.
 
-    It adds ``domain``, ``n_tokens``, ``epoch`` and ``shuffle_key``. Texts without a word go.
+    It adds ``n_tokens``, ``epoch`` and ``shuffle_key``. Texts without a word go. Documents that
+    have no ``domain`` column of their own get one by their source.
     """
     domain = F.lit(settings.DEFAULT_DOMAIN)
     for name, sources in settings.DOMAIN_SOURCES.items():
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
-    words = F.regexp_count("text", F.lit(r"\S+"))
-    return mix_sources(spread(docs).withColumn("domain", domain), settings.RECIPE, words)
+    if "domain" not in map(str.lower, docs.columns):
+        docs = docs.withColumn("domain", domain)
+    return mix_sources(spread(docs), settings.RECIPE, F.regexp_count("text", F.lit(r"\S+")))
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:

@@ -1,5 +1,8 @@
 import itertools
+import math
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,3 +93,54 @@ def test_held_out_accuracy(spark, small_archive):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
     assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
+
+
+def plain_grams(word: str) -> list[int]:
+    points, mixer, slots = [*map(ord, word.lower()), 0], 0x9E3779B1, []
+    history = [0] * len(points)
+    for length in (1, 2, 3):
+        grams = [((h + length) * mixer ^ p) * mixer % 2**32 for h, p in zip(history, points)]
+        slots, history = slots + [gram >> 16 for gram in grams], [0, *grams]
+    return slots
+
+
+def plain_margins(word: str) -> dict[str, float]:
+    scores = {}
+    for lang in ["ru"] if word in SAMPLES["ru"] else ["de", "en"]:
+        seen = Counter(slot for known in SAMPLES[lang].split() for slot in plain_grams(known))
+        shares = (0.99 * seen[slot] / seen.total() + 0.01 / 2**16 for slot in plain_grams(word))
+        scores[lang] = sum(map(math.log, shares)) / 3
+    return {lang: max(score - max(scores.values()), -6) for lang, score in scores.items()}
+
+
+def plain_result(words: list[str]) -> tuple | None:
+    """The language, score and spans by trying every labelling, or None if the best two tie."""
+
+    def total(path: tuple) -> float:
+        switches = sum(a != b for a, b in itertools.pairwise(path))
+        return sum(own[lang] for own, lang in zip(margins, path)) - 10 * switches
+
+    margins = list(map(plain_margins, words))
+    best, *others = sorted(itertools.product(*margins), key=total, reverse=True)
+    if others and total(best) - total(others[0]) < 1e-3:
+        return None
+    starts = list(itertools.accumulate((len(word) + 1 for word in words), initial=0))
+    spans, letters, sure = [], Counter(), Counter()
+    for lang, run in itertools.groupby(range(len(words)), best.__getitem__):
+        run = list(run)
+        odds = {c: math.exp(sum(margins[i].get(c, -math.inf) for i in run)) for c in SAMPLES}
+        spans.append((starts[run[0]], starts[run[-1] + 1] - 1, lang))
+        letters[lang] += (size := sum(len(words[i]) for i in run))
+        sure[lang] += size * odds[lang] / sum(odds.values())
+    winner = min(letters, key=lambda lang: (-letters[lang], lang))
+    return winner, pytest.approx(sure[winner] / letters.total(), abs=1e-4), spans
+
+
+def test_labels_scores_and_spans_match_brute_force(spark, model):
+    chance = random.Random(2)
+    pool = f"{SAMPLES['en']} {SAMPLES['de']} они что thing schlecht Wasser other".split()
+    texts = [chance.choices(pool, k=chance.randint(1, 8)) for _ in range(150)] + [["the", "они"]]
+    labelled = rows(identify_languages(documents(spark, *texts), model))
+    results = zip(labelled, map(plain_result, texts))
+    compared = [(row[-3:], plain) for row, plain in results if plain]
+    assert len(compared) > 100 and all(found == plain for found, plain in compared)

@@ -1,14 +1,18 @@
 import itertools
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from mailquarry.llm import queries, settings, stages
 from mailquarry.llm.mixing import Level, Recipe, leaf_budgets, mix_sources
+from mailquarry.llm.tables import read_corpus
 from tests.llm.corpus import documents, with_clashes, without_clashes
-from tests.support import frame, rows
+from tests.support import frame, read_rows, rows
 
 TREE = [Level("domain", {"web": 3, "spam": 0}), Level("lang"), Level("source")]
 LEAVES = {"web en a": 10, "web en b": 1000, "web de c": 1000, "books en d": 1000, "spam en e": 99}
@@ -70,3 +74,56 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_weights_must_not_be_negative():
     with pytest.raises(ValueError, match="lang"):
         Level("lang", {"en": -1})
+
+
+def plain_budgets(leaves: dict[tuple, int], recipe: Recipe, total, path: tuple = ()) -> dict:
+    """Give every child its share, cap those that cannot supply it, and share out the rest again."""
+    if len(path) == len(recipe.levels):
+        return {path: math.floor(round(total, 6))}
+    level, capacity, given = recipe.levels[len(path)], Counter(), {}
+    for leaf, tokens in leaves.items():
+        if leaf[: len(path)] == path:
+            capacity[leaf[len(path)]] += tokens * recipe.max_epochs
+    while open_ := {c: level.weights.get(c, level.default) for c in capacity if c not in given}:
+        rate = (total - sum(given.values())) / sum(open_.values())
+        full = {c: capacity[c] for c, weight in open_.items() if capacity[c] <= rate * weight}
+        given |= full or {child: rate * weight for child, weight in open_.items()}
+    below = (plain_budgets(leaves, recipe, share, (*path, child)) for child, share in given.items())
+    return {leaf: budget for budgets in below for leaf, budget in budgets.items()}
+
+
+@pytest.mark.parametrize("share", [0.3, 1.2, 1.9])
+def test_budgets_of_a_random_tree_match_brute_force(spark, share):
+    chance = random.Random(share)
+    paths = chance.sample(list(itertools.product(["a", "b", "c", None], repeat=3)), 40)
+    leaves = {path: chance.choice([100, 100, chance.randint(1, 50_000)]) for path in paths}
+    levels = [Level(name, {"a": chance.random(), "b": 2}) for name in ("domain", "lang", "source")]
+    recipe = Recipe(levels, corpus_share=share, max_epochs=2)
+    table = frame(spark, "path ARRAY<STRING>, tokens LONG", list(leaves.items()))
+    found = {tuple(row.path): row.budget for row in leaf_budgets(table, recipe).collect()}
+    assert found == plain_budgets(leaves, recipe, share * sum(leaves.values()))
+
+
+def test_the_query_matches_brute_force(spark, small_archive):
+    domains = {source: name for name, own in settings.DOMAIN_SOURCES.items() for source in own}
+    sizes, recipe = defaultdict(dict), settings.RECIPE
+    for row in read_rows(small_archive, "documents"):
+        path = domains.get(row["source"], settings.DEFAULT_DOMAIN), row["lang"], row["source"]
+        sizes[path][row["doc_id"]] = len(re.findall(r"\S+", row["text"], re.ASCII))
+    leaves = {path: sum(own.values()) for path, own in sizes.items()}
+    docs = read_corpus(spark, small_archive, "documents")
+    uses = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    order, expected = rows(uses.selectExpr("epoch", "xxhash64(1, epoch, doc_id)", "doc_id")), []
+    for path, budget in plain_budgets(leaves, recipe, 0.8 * sum(leaves.values())).items():
+        stream = [(doc, epoch) for epoch, _, doc in order if sizes[path].get(doc)]
+        totals = itertools.accumulate(sizes[path][doc] for doc, _ in stream)
+        expected += [use for use, total in zip(stream, totals) if total <= budget]
+    mixed = queries.training_mix(spark, small_archive)
+    assert rows(mixed.select("doc_id", "epoch")) == sorted(expected)
+
+
+def test_the_mixing_stage_goes_by_the_callers_own_domains(spark):
+    docs = documents(spark, *[{"text": "word", "source": "src1"}] * 700)
+    own = docs.withColumn("Domain", F.expr("if(doc_id < 350, 'web', 'books')"))
+    mixed = stages.draw_training_mix(spark, own, "")
+    assert rows(mixed.groupBy("Domain").count()) == [("books", 160), ("web", 400)]

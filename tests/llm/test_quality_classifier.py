@@ -1,8 +1,14 @@
 import itertools
+import math
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from mailquarry.llm import quality_classifier, queries
@@ -106,3 +112,56 @@ def test_without_labels_nothing_is_rejected(spark, examples):
     docs, _ = examples
     undecided = fit_quality_model(docs, labels(spark, []))
     assert set(rows(score_quality(docs, undecided).select("score"))) == {(0.5,)}
+
+
+def plain_features(text: str, metadata: list[int]) -> dict[int, float]:
+    words, kinds, first = text.split(), quality_classifier._WORD_KINDS, 2**16 + 2**12
+    lowered = np.array([word.lower().encode() for word in words], object)
+    slots = Counter((pd.util.hash_array(lowered, categorize=False) % 2**16).tolist())
+    counts = [
+        *(sum(bool(regex.search(kind, w)) for w in words) for kind in kinds),
+        len(words) - len(slots),
+        sum(a == b for a, b in itertools.pairwise(words)),
+        text.count("\n"),
+        sum(map(len, words)) / 16,
+    ]
+    shares = [min(n / max(len(words), 1), 1) for n in counts] + [math.log2(1 + len(words)) / 16]
+    bins = (first + 12 + 8 * i + min(int(8 * share**0.5), 7) for i, share in enumerate(shares))
+    return (
+        {slot: (n / len(words)) ** 0.5 for slot, n in slots.items()}
+        | {first + i: 3 * share for i, share in enumerate(shares)}
+        | dict.fromkeys([*bins, *metadata, first + 12 * 9], 1)
+    )
+
+
+def test_features_match_brute_force():
+    chance = random.Random(1)
+    pool = ["the", "The", "THE", "é.", "x1", "$$", "what?!", "a" * 25, "\n", "42", "end."]
+    texts = ["", " \n", *(" ".join(chance.choices(pool, k=n)) for n in range(1, 40))]
+    slots, values, bounds = quality_classifier._features(
+        pa.array(texts), pa.array([[2**16 + i] for i in range(len(texts))])
+    )
+    for i, (start, end) in enumerate(itertools.pairwise(bounds)):
+        found = dict(zip(slots[start:end].tolist(), values[start:end].tolist()))
+        assert found == pytest.approx(plain_features(texts[i], [2**16 + i]))
+
+
+def test_a_step_follows_the_numeric_gradient_of_the_loss():
+    batch = {"slots": [[0, 1, 3], [1, 2], [3]], "values": [[1.0, 0.5, 2.0], [0.3, 1.0], [1.0]]}
+    batch["target"] = [1.0, 0.0, 0.5]
+
+    def loss(parameters: np.ndarray) -> float:
+        losses = []
+        for slots, values, target in zip(*batch.values()):
+            terms = [parameters[:, slot] * value for slot, value in zip(slots, values)]
+            pairs = sum(a[1:] @ b[1:] for a, b in itertools.combinations(terms, 2))
+            margin = sum(term[0] for term in terms) + pairs
+            losses.append(math.log1p(math.exp(margin)) - target * margin)
+        return np.mean(losses)
+
+    start = np.random.default_rng(3).normal(0, 0.7, (4, 5))
+    nudges = 1e-5 * np.eye(start.size).reshape(-1, *start.shape)
+    gradient = [(loss(start + nudge) - loss(start - nudge)) / 2e-5 for nudge in nudges]
+    moved = start.astype(np.float32)
+    quality_classifier._gradient_step(moved, pa.record_batch(batch), 1.0)
+    assert (start - moved).ravel() == pytest.approx(gradient, abs=1e-5)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from mailquarry.operators import chains, generation, scoring, trigrams, voices
+from mailquarry.operators import chains, generation, phrases, scoring, trigrams, voices
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.queries import markov
 from tests.brute_force import Model
@@ -135,6 +135,28 @@ def test_a_large_model_gives_the_same_long_sentences_in_few_jobs(spark):
         assert [rows(generation.greedy_sentences(asked, model, n)) for n in (1, 30)] == greedy
 
 
+def test_runs_without_a_choice_are_taken_in_one_step(spark, monkeypatch):
+    def run(name: str, words: int) -> str:
+        return " ".join(f"{name}{number}" for number in range(words))
+
+    def counted(*arguments):
+        steps.append(say_phrase(*arguments))
+        return steps[-1]
+
+    texts = [f"{run(a, 12)} and then {run(f'to{n}.', n)}" for a in "xy" for n in (15, 16, 17)]
+    cycle = frame(spark, trigrams.MODEL_SCHEMA, [("on", "and", "on", 2), ("and", "on", "and", 1)])
+    model = materialize(train(spark, *texts).union(cycle))
+    asked = prompts(spark, *[("", "")] * 30, ("x3", "x4"), ("on", "and"), ("to15.14", ""))
+    word_by_word = rows(generation.random_sentences(asked, model, seed=3))
+    assert {row[-2:] for row in word_by_word} >= {(29, "end"), (30, "limit"), (0, "end")}
+
+    steps, say_phrase = [], phrases.say_phrase
+    monkeypatch.setattr(phrases, "say_phrase", counted)
+    with settings(spark, NO_BROADCAST):
+        assert rows(generation.random_sentences(asked, model, seed=3)) == word_by_word
+    assert 0 < len(steps) <= 5
+
+
 def test_a_crowd_of_prompts_on_a_rare_way_is_foreseen(spark):
     states, moves = generation.lottery(train(spark, *["usual"] * 99, "a rare way out"))
     asked = prompts(spark, *[("a", "rare")] * 5, *[("", "")] * 5)

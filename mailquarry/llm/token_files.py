@@ -92,7 +92,8 @@ def write_token_files(
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
-    tasks = max(stored_bytes(docs) // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(stored_bytes(docs) // (cores * _TASK_BYTES), 1)
     in_order = (
         # Where a row was read breaks the last ties, so that a much repeated one is split too.
         rows.withColumn("origin", F.spark_partition_id())
@@ -193,7 +194,7 @@ def _encode(encoding: Encoding, batches: Batches) -> Batches:
     encode = None
     for batch in batches:
         encode = encode or encoding.encoder()
-        for rows in runs_within(pc.binary_length(batch["text"]).to_numpy(), 2 * SLICE_BYTES):
+        for rows in runs_within(pc.binary_length(batch["text"]).to_numpy(), 4 * SLICE_BYTES):
             docs = batch[rows]
             yield pa.record_batch({"id": docs["id"], "ids": as_lists(*encode(docs["text"]))})
 

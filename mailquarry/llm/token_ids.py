@@ -1,8 +1,8 @@
 """Turning slices of texts into token ids with the ``tokenizers`` library."""
 
 import array
-import functools
 import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,11 +15,11 @@ from mailquarry.llm.words import bounds_of, ranges, split_ascii_words
 # All ids of a slice's texts, and where each text's ids start, followed by their total.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_REMEMBERED_WORDS = 1 << 19
-# The Latin letters of the first 256 code points, none of which combines with its neighbours.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
-_TRIAL_TEXT = " The quick,\tÉtude  über\r\nit's 1234 (é). McDonald! x y\n\nend. "
+# These take about 150 MB in a task.
+_REMEMBERED_WORDS = 1 << 20
+# The alphabets below this code point, Latin, Greek and Cyrillic, have no letters that combine.
+_ALPHABETS_END = 0x530
+_TRIAL_TEXT = " The quick,\tÉtude  über\r\nit's 1234 (é). McDonald! x\u00a0y\n\nend. "
 
 
 @dataclass(frozen=True)
@@ -66,39 +66,63 @@ def _whole_texts(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
 
 
 def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
-    spellings, model = _model_spellings(tokenizer), tokenizer.model
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    has_plain_additions = any(re.fullmatch(f"[{_LETTERS}.,;:!?]+", token) for token in added)
-
-    @functools.lru_cache(_REMEMBERED_WORDS)
-    def ids_of_word(word: str) -> bytes:
-        if has_plain_additions or not (plain := _PLAIN_WORD.fullmatch(word)):
-            return _ids_of(tokenizer, word)
-        if plain[2]:
-            return ids_of_word(plain[1]) + ids_of_word(plain[2])
-        # Normalising and splitting cost more than the model does, and here only respell letters.
-        tokens = model.tokenize(word.translate(spellings))
-        return array.array("I", [token.id for token in tokens]).tobytes()
+    remembered = _WordIds(tokenizer)
 
     def encode(texts: pa.Array) -> Encoded:
         words = split_ascii_words(texts)
         entries = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids, starts = _joined(list(map(ids_of_word, entries)))
+        ids, starts = _joined(list(map(remembered.__getitem__, entries)))
+        remembered.trim()
         sizes = np.diff(starts)[words.ids]
         return ids[ranges(starts[words.ids], sizes)], bounds_of(sizes)[words.bounds]
 
     return encode
 
 
-def _model_spellings(tokenizer: Tokenizer) -> list[str]:
-    """What the model gets to see of each of the first 256 characters."""
+class _WordIds(dict):
+    """The packed ids of words, which are tokenised when they are first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = _letter_spellings(tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        ends = "".join(c for c in string.punctuation if _pieces(tokenizer, f"a{c}")[:1] == ["a"])
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        has_runs = letters and ends and not any(token[:1].isalpha() for token in added)
+        # A run of letters, and whatever follows it from a sign that ends the run.
+        self._split = has_runs and re.compile(f"([{letters}]+)([{re.escape(ends)}].*)?")
+
+    def __missing__(self, word: str) -> bytes:
+        if not (parts := self._split and self._split.fullmatch(word)):
+            ids = _ids_of(self._tokenizer, word)
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            # Normalising and splitting cost more than the model does, and here only respell.
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = array.array("I", [token.id for token in tokens]).tobytes()
+        self[word] = ids
+        return ids
+
+    def trim(self) -> None:
+        """When there are too many words, forget the later half. Common words came early."""
+        if len(self) > _REMEMBERED_WORDS:
+            for _ in range(len(self) - _REMEMBERED_WORDS // 2):
+                self.popitem()
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each letter that stays within a run of letters."""
+    letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+    spelt = {letter: "".join(_pieces(tokenizer, letter)) for letter in letters}
+    return {ord(c): own for c, own in spelt.items() if _pieces(tokenizer, f"a{c}a") == [f"a{own}a"]}
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model."""
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-    spellings = [chr(code) for code in range(256)]
-    if normalizer is not None:
-        spellings = [normalizer.normalize_str(text) for text in spellings]
-    if splitter is not None:
-        spellings = ["".join(part for part, _ in splitter.pre_tokenize_str(s)) for s in spellings]
-    return spellings
+    text = text if normalizer is None else normalizer.normalize_str(text)
+    return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:

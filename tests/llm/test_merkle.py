@@ -22,7 +22,7 @@ ODD = [
     {"doc_id": 2, "text": "", "lang": ""},
     {"doc_id": -3, "text": "-", "lang": "en", "source": "1:a", "n_chars": -1},
     {"doc_id": 4, "text": "é😀" * 400_000, "lang": "😀"},
-    {"doc_id": 5, "text": "after the surrogates", "lang": "￮"},
+    {"doc_id": 5, "text": "after the surrogates", "lang": "\uffee"},
     *[{"doc_id": 10, "text": "repeated", "lang": "en"}] * 2,
     {"doc_id": 10, "text": "same key", "lang": "en"},
     {"doc_id": 9, "text": "nine", "lang": "en"},

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mailquarry.llm import direct_codes, queries
+from mailquarry.llm import direct_codes, queries, token_ids
 from mailquarry.llm.token_files import find_segments, read_documents, read_spans, write_token_files
 from mailquarry.llm.token_ids import Encoding
 from tests.llm.corpus import documents, prose, with_clashes
@@ -25,7 +25,7 @@ TOKENIZER, END = Tokenizer.from_str(WORDS), 2
 BY_WORDS = Encoding(WORDS, END, by_words=True)
 ENCODE = BY_WORDS.encoder()
 TRICKY = [
-    *"aJzÉßÿ×İΣ中😀1.,!?'<-_ \t\n\r\x0b\x0c\x1c\x00\x85  ​̸́̌",
+    *"aJzÉßÿ×İΣ中😀1.,!?'<-_ \t\n\r\x0b\x0c\x1c\x00\x85\u00a0\u2028\u200b\u0301\u030c\u0338",
     *("'s", "'LL", "word", "<|endoftext|>"),
 ]
 
@@ -86,9 +86,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
 
 
-def test_every_pair_of_latin_characters_is_encoded_as_the_tokenizer_does():
-    text = " ".join(chr(a) + chr(b) for a in range(256) for b in range(256))
-    assert ENCODE(pa.array([text]))[0].tolist() == plain_ids(text)
+def test_every_alphabetic_character_is_encoded_as_the_tokenizer_does(monkeypatch):
+    monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 1000)
+    pairs = " ".join(chr(a) + chr(b) for a in range(256) for b in range(256))
+    others = " ".join(f"{c} {c}{c} A{c} {c}e. e{c}'S" for c in map(chr, range(256, 0x600)))
+    for text in (pairs, others):
+        assert ENCODE(pa.array([text]))[0].tolist() == plain_ids(text)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tmp_path):

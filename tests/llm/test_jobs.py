@@ -1,4 +1,7 @@
 import json
+import os
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -65,3 +68,19 @@ def test_judged_pages_are_archived_and_fetched_by_url(spark, tiny_archive, run,
     )
     pages = spark.read.parquet(f"{tiny_archive}/pages.parquet").where("url LIKE 'https://m.%'")
     assert rows(records.selectExpr("url", "string(payload)")) == rows(pages.drop("page_id")) != []
+
+
+def test_stored_tokens_are_fetched_by_span(run, tmp_path):
+    shutil.copy(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), tmp_path / "words.json")
+    stored = run(
+        "write-tokens IN/documents.parquet OUT/words.json 2 OUT/tokens --by-words",
+        "read-tokens OUT/tokens --save OUT/documents",
+    )
+    stored.selectExpr("start", "n_tokens AS length").write.parquet(str(tmp_path / "spans"))
+    fetched = run("read-token-spans OUT/tokens OUT/spans --save OUT/fetched")
+    assert rows(fetched) == rows(stored.drop("doc_id")) != []
+
+
+def test_negatives_are_mined_for_the_anchors_of_a_condition(run):
+    mined = run("mine-negatives IN/embeddings.parquet vec_id=7 --positives 2 --save OUT/mined")
+    assert rows(mined.groupBy("anchor_id").count()) == [(7, 20)]

@@ -19,7 +19,7 @@ from mailquarry.plans.sieve import sparse_left_join
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_CLEANED = ("clean_text", "removed_lines", "removed_words", "depleted")
+_VERDICT = ("removed_lines", "removed_words", "depleted")
 
 
 class LineLimits(NamedTuple):
@@ -58,32 +58,27 @@ def remove_boilerplate(
 
     Only hashes are shuffled for counting. At most the texts that lose a line are shuffled.
     """
-    checksums = F.struct(F.xxhash64(host, F.lit(0), text).alias("a"), F.hash(text).alias("b"))
-    rows = docs.select(
-        packed(docs, _CLEANED),
-        F.col(key).alias("id"),
-        checksums.alias("content"),
-        F.xxhash64(host).alias("host"),
-        F.col(text).alias("text"),
-    )
+    rows = _with_contents(docs, ("clean_text", *_VERDICT), key, text, host)
     losses = materialize_only(lambda: _losses(rows, limits))
-    is_first = F.col("id").eqNullSafe(F.col("first"))
-    gone = F.coalesce(F.when(is_first, F.col("from_first")), "from_copies", F.array())
-    judged = (
-        sparse_left_join(rows, losses, "content", losses.select("content", "rows"))
-        .withColumn("gone", gone)
-        .withColumn("lost", _total("gone.words"))
-    )
-    is_changed, left = F.size("gone") > 0, F.col("n_words") - F.col("lost")
-    depleted = (left < limits.min_words) | (left < limits.min_share * F.col("n_words"))
-    cleaned = F.when(is_changed, _without_lines(F.col("text"), F.col("gone.number")))
-    return unpacked(
-        judged,
-        cleaned.otherwise(F.col("text")).alias("clean_text"),
-        F.size("gone").cast("long").alias("removed_lines"),
-        F.col("lost").alias("removed_words"),
-        (is_changed & depleted).alias("depleted"),
-    )
+    joined = sparse_left_join(rows, losses, "content", _census(losses))
+    gone = _own_loss()["gone"]
+    cleaned = F.when(F.array_size(gone) > 0, _without_lines(F.col("text"), gone))
+    return unpacked(joined, cleaned.otherwise(F.col("text")).alias("clean_text"), *_verdict())
+
+
+def measure_boilerplate(
+    docs: DataFrame,
+    limits: LineLimits = LineLimits(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
+) -> DataFrame:
+    """``remove_boilerplate`` without ``clean_text``. A report that keeps no text shuffles none."""
+    rows = _with_contents(docs, _VERDICT, key, text, host)
+    losses = materialize_only(lambda: _losses(rows, limits))
+    joined = lookup_join(rows, losses, ["content"], "left", census=_census(losses))
+    return unpacked(joined, *_verdict())
 
 
 def text_statistics(docs: DataFrame, *, text: str = "text", window: int = 8) -> DataFrame:
@@ -106,6 +101,36 @@ def text_statistics(docs: DataFrame, *, text: str = "text", window: int = 8) ->
     return unpacked(rows, *(n.cast("long").alias(name) for n, name in zip(counts, _STATISTICS)))
 
 
+def _with_contents(docs: DataFrame, added: tuple, key: str, text: str, host: str) -> DataFrame:
+    """The packed rows with a ``content`` that is equal for a host's copies of one text."""
+    checksums = F.struct(F.xxhash64(host, F.lit(0), text).alias("a"), F.hash(text).alias("b"))
+    return docs.select(
+        packed(docs, added),
+        F.col(key).alias("id"),
+        checksums.alias("content"),
+        F.xxhash64(host).alias("host"),
+        F.col(text).alias("text"),
+    )
+
+
+def _own_loss() -> Column:
+    """Of a content's ``_losses``, the one that applies to a row; null if it has none."""
+    return F.expr("if(id <=> first, from_first, from_copies)")
+
+
+def _verdict() -> list[Column]:
+    loss = _own_loss()
+    values = F.array_size(loss["gone"]).cast("long"), loss["words"], loss["depleted"]
+    return [
+        F.coalesce(value, F.lit(unchanged)).alias(name)
+        for name, value, unchanged in zip(_VERDICT, values, (0, 0, False))
+    ]
+
+
+def _census(losses: DataFrame) -> DataFrame:
+    return losses.select("content", "rows")
+
+
 def _hashed_lines(text: Column) -> Column:
     """``(number, line, words)`` for the lines that have a word, where ``line`` is the hash."""
 
@@ -119,7 +144,7 @@ def _hashed_lines(text: Column) -> Column:
 
 
 def _losses(rows: DataFrame, limits: LineLimits) -> DataFrame:
-    """Per ``content`` that loses any, the lines that go ``from_first`` and ``from_copies``."""
+    """Per ``content`` that loses any line, the ``_loss`` ``from_first`` and ``from_copies``."""
     texts = materialize(
         rows.withColumn("lines", _hashed_lines(F.col("text")))
         .groupBy("content", "host")
@@ -148,12 +173,21 @@ def _losses(rows: DataFrame, limits: LineLimits) -> DataFrame:
         lookup_join(lines.drop("keys"), frequent, ["host", "key"], census=frequent)
         .groupBy(*own)
         .agg(
-            F.collect_set(F.when(is_shared, line)).alias("from_first"),
-            F.collect_set(line).alias("from_copies"),
+            _loss(F.collect_set(F.when(is_shared, line)), limits).alias("from_first"),
+            _loss(F.collect_set(line), limits).alias("from_copies"),
         )
     )
 
 
+def _loss(lines: Column, limits: LineLimits) -> Column:
+    """The numbers of the lines that are ``gone``, their ``words``, and whether that depletes."""
+    lost = _total(lines["words"])
+    left = F.col("n_words") - lost
+    too_little = (left < limits.min_words) | (left < limits.min_share * F.col("n_words"))
+    depleted = (lost > 0) & too_little
+    return F.struct(lines["number"].alias("gone"), lost.alias("words"), depleted.alias("depleted"))
+
+
 def _with_keys(lines: Column, short_words: int) -> Column:
     """Add the ``keys`` that a line counts under: its own hash, or for a short one its pairs'."""
 
@@ -169,7 +203,7 @@ def _with_keys(lines: Column, short_words: int) -> Column:
     return F.transform(lines, keyed)
 
 
-def _total(numbers: str) -> Column:
+def _total(numbers: Column | str) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, more: total + more)
 
 

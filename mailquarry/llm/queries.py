@@ -14,7 +14,7 @@ from mailquarry.llm.decontamination import screen_documents
 from mailquarry.llm.jaccard_join import duplicate_classes
 from mailquarry.llm.language_id import count_grams, identify_languages, language_model
 from mailquarry.llm.quality_classifier import score_quality
-from mailquarry.llm.quality_rules import remove_boilerplate, text_statistics
+from mailquarry.llm.quality_rules import measure_boilerplate, text_statistics
 from mailquarry.llm.secret_scan import PATTERNS, scan_secrets
 from mailquarry.llm.tables import read_corpus
 from mailquarry.llm.token_counts import count_tokens, read_vocabulary
@@ -152,7 +152,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each document unless it is too short, repeats itself or is mostly boilerplate."""
     too_short = F.col("n_words") < settings.MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > settings.MAX_REPEAT_PERCENT * F.col("n_words")
-    return text_statistics(remove_boilerplate(_documents(spark, data_dir))).select(
+    return measure_boilerplate(text_statistics(_documents(spark, data_dir))).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -37,7 +37,7 @@ def build_scores(
 ) -> str:
     """Score every vocabulary term of every message, replacing the stored scores."""
     mail = tfidf.count_mail(read_mail(spark, mail_location), stop_words=stop_words)
-    folder = store.publish(mail.scores(), scores_location)
+    folder = store.publish(mail.scores_in_place(), scores_location)
     release(*mail)
     return folder
 
@@ -117,7 +117,7 @@ def rank_searches(
         scores = index.scores.holding(weights.select("term"))
         return bulk_search.ranked_search(requests, scores, weights, results)
     mail = tfidf.count_mail(read_mail(spark, location))
-    return bulk_search.ranked_search(requests, mail.scores(), mail.weights, results)
+    return bulk_search.ranked_search(requests, mail.scores_in_place(), mail.weights, results)
 
 
 def suggest_spellings(
@@ -141,4 +141,4 @@ def _score_index(
 ) -> str:
     counted = _token_index(spark, index_location).latest().withColumn("copies", F.lit(1))
     mail = tfidf.CountedMail(counted, tfidf.fit_weights_to_counts(counted, stop_words))
-    return store.publish(mail.scores(), scores_location)
+    return store.publish(mail.scores_in_place(), scores_location)

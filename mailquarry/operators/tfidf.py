@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailquarry.functions.text import longest_run, tokens
 from mailquarry.operators.records import distinct_messages, message_portions
 from mailquarry.plans.checkpoints import in_turn, materialize
-from mailquarry.plans.joins import split_join
+from mailquarry.plans.joins import common_keys, split_join
 from mailquarry.plans.sizing import spread
 
 WEIGHTS_SCHEMA = "term STRING, df BIGINT, idf DOUBLE"
@@ -31,6 +31,9 @@ MIN_TERM_LENGTH = 3
 MAX_LETTER_RUN = 4
 MIN_RECORDS = 2
 
+# So many of the commonest rejected tokens are passed over in the search for a message's leader.
+_PASSED_OVER = 1000
+
 
 class CountedMail(NamedTuple):
     """One stored row per message with its ``token_counts``, and the ``weights`` fitted to them."""
@@ -40,15 +43,20 @@ class CountedMail(NamedTuple):
 
     def postings(self) -> DataFrame:
         """The ``postings`` of all messages."""
-        return postings(self._by_message(), self.weights)
+        return postings_in_place(self._counts_with(), self.weights)
 
     def scores(self, *columns: str) -> DataFrame:
-        """``uuid``, the given columns, ``term`` and ``tfidf`` for every message and term."""
-        return score_counts(self._by_message(*columns), self.weights)
-
-    def _by_message(self, *columns: str) -> DataFrame:
+        """``uuid``, the given columns, ``term`` and ``tfidf``, partitioned by message."""
         # One row per message is shuffled here, instead of one per term further on.
-        return self.counted.select("uuid", *columns, "token_counts").repartition("uuid")
+        return score_counts(self._counts_with(*columns).repartition("uuid"), self.weights)
+
+    def scores_in_place(self, *columns: str) -> DataFrame:
+        """The same rows at less cost, for work that does not go on message by message."""
+        found = postings_in_place(self._counts_with(*columns), self.weights)
+        return found.select("uuid", *columns, "term", _tfidf())
+
+    def _counts_with(self, *columns: str) -> DataFrame:
+        return self.counted.select("uuid", *columns, "token_counts")
 
 
 def count_mail(
@@ -149,17 +157,34 @@ def postings(counted: DataFrame, weights: DataFrame, id_column: str = "uuid") ->
     ``counted`` has one row per message, and its other columns are kept. ``max_tf`` is taken over
     vocabulary terms only.
     """
-    # The outer form keeps Spark from counting every body a second time to test for an empty list.
-    counts = counted.select("*", F.inline_outer("token_counts")).drop("token_counts")
-    known = vocabulary(split_join(counts, weights, ["term"], "df", partitioned_by=id_column))
+    known = _known_terms(counted, weights, partitioned_by=id_column)
     return known.withColumn("max_tf", F.max("tf").over(Window.partitionBy(id_column)))
 
 
+def postings_in_place(counted: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``postings`` of stored counts, for which few messages are shuffled or sorted.
+
+    A message's *leader* is its most repeated token, stop words aside. If that is a common
+    vocabulary term, or if no token repeats, the row itself tells ``max_tf``. Only a message with a
+    rare or rejected leader has to wait until all its tokens have been looked up.
+    """
+    common = common_keys(weights, ["term"], "df")
+    rejected = common.where(F.isnull("idf")).orderBy(F.desc("df"), "term").take(_PASSED_OVER)
+    sure_terms = F.broadcast(vocabulary(common).select(F.col("term").alias("_sure")))
+    # As a generator, the leader is found once and not again in each filter.
+    leader = F.inline(F.array(_leader([row.term for row in rejected])))
+    led = counted.select("*", leader).join(sure_terms, F.col("_leader") == F.col("_sure"), "left")
+
+    is_settled = F.col("_leader").eqNullSafe(F.col("_sure"))
+    settled = led.where(is_settled).select(*counted.columns, "max_tf")
+    waiting = led.where(~is_settled).select(*counted.columns).repartition("uuid")
+    return postings(waiting, weights).unionByName(_known_terms(settled, weights))
+
+
 def score_counts(counted: DataFrame, weights: DataFrame, id_column: str = "uuid") -> DataFrame:
     """Replace ``token_counts`` by one row per vocabulary ``term`` with its ``tfidf``."""
-    tfidf = (0.5 + 0.5 * F.col("tf") / F.col("max_tf")) * F.col("idf")
     kept = [name for name in counted.columns if name != "token_counts"]
-    return postings(counted, weights, id_column).select(*kept, "term", tfidf.alias("tfidf"))
+    return postings(counted, weights, id_column).select(*kept, "term", _tfidf())
 
 
 def score(
@@ -175,6 +200,32 @@ def count_messages(mail: DataFrame, *columns: str, id_column: str = "uuid") -> D
     return count_tokens(messages.drop("copies"))
 
 
+def _known_terms(
+    counted: DataFrame, weights: DataFrame, partitioned_by: str | None = None
+) -> DataFrame:
+    """Replace ``token_counts`` by one row per vocabulary term, with its count and weights."""
+    # The outer form keeps Spark from counting every body a second time to test for an empty list.
+    counts = counted.select("*", F.inline_outer("token_counts")).drop("token_counts")
+    return vocabulary(split_join(counts, weights, ["term"], "df", partitioned_by=partitioned_by))
+
+
+def _leader(passed_over: list[str]) -> Column:
+    """``(_leader, max_tf)``: the first of the most repeated tokens, or null and 1 if none is."""
+
+    def lead(term: Column, tf: Column) -> Column:
+        return F.struct(term.alias("_leader"), tf.alias("max_tf"))
+
+    def challenge(best: Column, token: Column) -> Column:
+        wins = (token["tf"] > best["max_tf"]) & ~token["term"].isin(passed_over)
+        return F.when(wins, lead(token["term"], token["tf"])).otherwise(best)
+
+    return F.aggregate("token_counts", lead(F.lit(None).cast("string"), F.lit(1)), challenge)
+
+
+def _tfidf() -> Column:
+    return ((0.5 + 0.5 * F.col("tf") / F.col("max_tf")) * F.col("idf")).alias("tfidf")
+
+
 def _tally(held: DataFrame) -> DataFrame:
     """``(term, records, df)`` from one ``(term, copies)`` row per message and token."""
     return held.groupBy("term").agg(F.sum("copies").alias("records"), F.count("*").alias("df"))

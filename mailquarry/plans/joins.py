@@ -57,8 +57,7 @@ def split_join(
     keys = list(keys)
     if fits_broadcast(lookup, keys):
         return rows.join(F.broadcast(lookup), keys)
-    n = _broadcast_rows(lookup)
-    is_common = F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / n
+    is_common = _is_common(lookup, load)
     common = F.broadcast(lookup.where(is_common))
     rest = rows.join(common, keys, "anti").join(lookup.where(~is_common).hint("merge"), keys)
     if partitioned_by:
@@ -66,6 +65,11 @@ def split_join(
     return rows.join(common, keys).union(rest)
 
 
+def common_keys(lookup: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    """The rows of a stored ``lookup`` that ``split_join`` would broadcast."""
+    return lookup if fits_broadcast(lookup, keys) else lookup.where(_is_common(lookup, load))
+
+
 def narrow_to(lookup: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut a large stored ``lookup`` down to the ``wanted`` keys, if a count shows them to be few.
 
@@ -163,6 +167,11 @@ def _with_every_salt(lookup: DataFrame, is_hot: Column) -> DataFrame:
     return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _is_common(lookup: DataFrame, load: str) -> Column:
+    """A share of the load so large that all rows which have it fit in a broadcast."""
+    return F.col(load) >= (lookup.agg(F.sum(load)).first()[0] or 0) / _broadcast_rows(lookup)
+
+
 def _broadcast_rows(table: DataFrame) -> int:
     """How many rows of a table of short keys and numbers may be broadcast."""
     return max(MAX_HOT_KEYS, broadcast_limit(table) // (_BYTES_PER_COLUMN * len(table.columns)))

@@ -144,7 +144,7 @@ KEYWORD_SUMMARIES_SQL = f"WITH {INDEXED} SELECT * FROM keywords"
 def sender_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's ten terms with the highest total score."""
     mail = tfidf.count_mail(read_table(spark, data_dir, "mail_records"), "sender")
-    return keywords.sender_keywords(mail.scores("sender").dropna(subset="sender"))
+    return keywords.sender_keywords(mail.scores_in_place("sender").dropna(subset="sender"))
 
 
 SENDER_KEYWORDS_SQL = f"""

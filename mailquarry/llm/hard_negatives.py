@@ -1,32 +1,43 @@
 """Mining hard negatives for contrastive training, by an exact search of labelled embeddings.
 
 Vectors are turned into integers, so that scores are exact and ties fall the same way on every
-machine. Anchors and rows are dealt into blocks of bounded size, and each block of anchors meets
-each block of rows in a *tile*, where ``residues`` multiplies them. No score leaves its tile except
-the few best of each *window*, a range of scores in which an anchor looks for partners.
+machine. Anchors are dealt into blocks of bounded size, and the stored rows' files into stripes. A
+*tile* holds one block and streams one stripe past it, while ``residues`` multiplies them. No score
+leaves its tile except the few best of each *window*, a range of scores in which an anchor looks for
+partners. Rows are never copied for a tile, so only the arithmetic grows with anchors times rows.
 
 A first pass finds the positives, in one window without bounds. Their scores set the windows in
 which a second pass finds the negatives.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.llm.residues import MAX_SCORE, ResidueMatrix, longest
+from mailquarry.llm.score_windows import BestInWindows
+from mailquarry.llm.words import bounds_of
+from mailquarry.llm.zip_directory import locate
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.ordering import top_per_group
 
 _FOUND = ("anchor_id", "positive_id", "positive_score", "id", "score")
-_SCORES_AT_ONCE = 1 << 18
+# An anchor is sent to every stripe, and its best rows come back from each.
+_MAX_STRIPES = 32
+# A tile of this many scores takes minutes, which is all that a lost executor then costs.
+_TILE_SCORES = 1 << 34
+_SCORES_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE, _FIRST_ROWS = 2048, 256
+_OUTSIDE_ALL_WINDOWS = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -35,8 +46,8 @@ class Mining:
 
     A negative scores from ``min_percent`` to ``max_percent`` of its positive: high enough to be
     hard, but not so high that it is probably mislabelled. A component x counts as
-    ``floor(scale * x)``. A block has about ``block_components`` of them, which bounds a task's
-    memory and has no effect on the result.
+    ``floor(scale * x)``. A block has about ``block_components`` of them, and no more results,
+    which bounds a task's memory and changes no row.
     """
 
     positives: int = 5
@@ -55,7 +66,7 @@ class Mining:
 
 class _Grid(NamedTuple):
     anchor_blocks: int
-    row_blocks: int
+    stripes: list[list[str]]
 
 
 def mine_negatives(
@@ -78,13 +89,15 @@ def mine_negatives(
     Of rows that share a key, repeated ones included, only the first by label and vector does. A
     short or empty vector counts as padded with zeros. An empty table gives no rows. Vectors so long
     that a score might not fit in 62 bits are an error.
+
+    Tasks read the rows from the checkpoint folder through PyArrow.
     """
     rows = materialize(_quantised(embeddings, is_anchor, mining.scale, key, vector, label))
-    anchors, grid = rows.where("is_anchor"), _plan_grid(rows, mining.block_components)
+    anchors, grid = rows.where("is_anchor"), _plan_grid(rows, mining)
 
     unbounded = _window(F.col("id"), F.lit(0), F.lit(-MAX_SCORE), F.lit(MAX_SCORE))
     searches = anchors.withColumn("windows", F.array(unbounded))
-    positives = _search(searches, rows, grid, mining.positives, same_label=True)
+    positives = _search(searches, grid, mining.positives, same_label=True)
 
     hundredth = F.col("score").cast("decimal(19, 0)") * F.expr("0.01")
     low, high = F.ceil(hundredth * mining.min_percent), F.floor(hundredth * mining.max_percent)
@@ -92,7 +105,7 @@ def mine_negatives(
         F.collect_list(_window(F.col("id"), F.col("score"), low, high)).alias("windows")
     )
     searches = anchors.join(materialize(windows.withColumnRenamed("anchor_id", "id")), "id")
-    return _search(searches, rows, grid, mining.negatives, same_label=False).selectExpr(
+    return _search(searches, grid, mining.negatives, same_label=False).selectExpr(
         "anchor_id",
         "positive_id",
         "rank",
@@ -127,90 +140,101 @@ def _window(positive_id: Column, positive_score: Column, low: Column, high: Colu
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 
-def _plan_grid(rows: DataFrame, block_components: int) -> _Grid:
-    """Enough blocks to keep within their size, and to give every core a tile."""
+def _plan_grid(rows: DataFrame, mining: Mining) -> _Grid:
+    """Enough tiles to keep blocks within their size and tasks short, and to use every core."""
     anchors, count, width = rows.selectExpr(
         "count_if(is_anchor)", "count(*)", "max(size(vector))"
     ).first()
-    per_block = max(block_components // (width or 1), 1)
-    anchor_blocks = max(math.ceil(anchors / per_block), 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _Grid(anchor_blocks, math.ceil(max(count / per_block, cores / anchor_blocks)))
+    paths = sorted(map(unquote, rows.inputFiles()))
+    tiles = max(rows.sparkSession.sparkContext.defaultParallelism, anchors * count / _TILE_SCORES)
+    per_anchor = max(width or 0, mining.positives * mining.negatives)
+    blocks = max(anchors * per_anchor / mining.block_components, 1)
+    stripes = max(min(int(tiles / blocks), len(paths), _MAX_STRIPES), 1)
+    blocks = min(math.ceil(max(blocks, tiles / stripes)), max(anchors, 1))
+    return _Grid(blocks, [paths[first::stripes] for first in range(stripes)])
 
 
-def _search(
-    anchors: DataFrame, rows: DataFrame, grid: _Grid, n: int, *, same_label: bool
-) -> DataFrame:
+def _search(anchors: DataFrame, grid: _Grid, n: int, *, same_label: bool) -> DataFrame:
     """The ``n`` best rows in each of the anchors' ``windows``, with their ``rank``."""
+    stripes = len(grid.stripes)
 
-    def block_of(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), blocks).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def by_tile(table: DataFrame, anchor_block: Column, row_block: Column):
-        blocks = table.select("*", anchor_block.alias("across"), row_block.alias("down"))
-        tiles = blocks.withColumn("tile", F.col("across") * grid.row_blocks + F.col("down"))
-        # Spark prunes a column from one side of a cogroup if both have it from the same table.
-        renamed = tiles.select(*(F.col(name).alias(name) for name in tiles.columns))
-        return renamed.repartitionById(math.prod(grid), "tile").groupBy("tile")
+    def search_tile(block: pa.Table) -> pa.Table:
+        stripe = grid.stripes[block["tile"][0].as_py() % stripes]
+        return _search_stripe(block, stripe, n, same_label)
 
+    first = (F.pmod(F.xxhash64("id"), grid.anchor_blocks) * stripes).cast("int")
     found = (
-        by_tile(anchors, block_of(grid.anchor_blocks), every(grid.row_blocks))
-        .cogroup(by_tile(rows, every(grid.anchor_blocks), block_of(grid.row_blocks)))
-        .applyInArrow(
-            partial(_search_tile, n, same_label), ", ".join(f"{name} BIGINT" for name in _FOUND)
-        )
+        anchors.withColumn("tile", F.explode(F.sequence(first, first + stripes - 1)))
+        .repartitionById(grid.anchor_blocks * stripes, "tile")
+        .groupBy("tile")
+        .applyInArrow(search_tile, ", ".join(f"{name} BIGINT" for name in _FOUND))
     )
     return top_per_group(found, ["anchor_id", "positive_id"], [F.desc("score"), "id"], n)
 
 
-def _search_tile(n: int, same_label: bool, anchors: pa.Table, rows: pa.Table) -> pa.Table:
-    found = [np.empty((len(_FOUND), 0), np.int64)]
-    if anchors.num_rows and rows.num_rows:
-        found += _best_of_tile(anchors, rows.sort_by("id"), n, same_label)
-    return pa.table(list(np.hstack(found)), _FOUND)
-
-
-def _best_of_tile(
-    anchors: pa.Table, rows: pa.Table, n: int, same_label: bool
-) -> Iterator[np.ndarray]:
-    """For each window, the columns ``_FOUND`` of its best rows."""
-    ids, known_labels = rows["id"].to_numpy(), pc.unique(rows["label"])
-    labels, own_labels = (
-        pc.index_in(table["label"], known_labels).fill_null(-1).to_numpy()
-        for table in (rows, anchors)
-    )
-    searches = zip(anchors["id"].to_numpy(), own_labels, anchors["windows"])
-    for (anchor_id, label, windows), scores in zip(searches, _score_rows(anchors, rows)):
-        eligible = ((labels == label) == same_label) & (ids != anchor_id)
-        for window in windows.as_py():
-            inside = eligible & (scores >= window["low"]) & (scores <= window["high"])
-            best = _highest(scores, np.flatnonzero(inside), n)
-            asker = anchor_id, window["positive_id"], window["positive_score"]
-            yield np.stack(np.broadcast_arrays(*asker, ids[best], scores[best]))
-
-
-def _score_rows(anchors: pa.Table, rows: pa.Table) -> Iterator[np.ndarray]:
-    """Each anchor's scores with all rows, computed a bounded number at a time."""
-    width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (anchors, rows))
-    queries = _matrix(anchors["vector"], width)
-    matrix = ResidueMatrix(_matrix(rows["vector"], width), longest(queries))
-    step = max(_SCORES_AT_ONCE // rows.num_rows, 1)
-    for first in range(0, len(queries), step):
-        yield from matrix.scores(queries[first : first + step])
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+def _search_stripe(anchors: pa.Table, stripe: list[str], n: int, same_label: bool) -> pa.Table:
+    """The columns ``_FOUND`` for the best rows of one stripe in each window of a block."""
+    lists = anchors["windows"].combine_chunks()
+    windows = pa.Table.from_struct_array(lists.flatten())
+    best = BestInWindows(windows["low"].to_numpy(), windows["high"].to_numpy(), n)
+    block = _Block(anchors)
+    for rows in _read_stripe(stripe):
+        ids = rows["id"].to_numpy()
+        for some, scores in block.scores_by_window(rows, same_label):
+            best.offer(some, scores, ids)
+    window, ids, scores = best.found()
+    asked = [windows[name].take(window) for name in ("positive_id", "positive_score")]
+    owners = anchors["id"].take(lists.value_parent_indices().take(window))
+    return pa.table([owners, *asked, ids, scores], _FOUND)
+
+
+class _Block:
+    """The anchors of a tile, ready to meet one batch of rows after another."""
+
+    def __init__(self, anchors: pa.Table) -> None:
+        self._ids, self._vectors = anchors["id"].to_numpy(), _matrix(anchors["vector"])
+        self._longest = longest(self._vectors)
+        self._known_labels = pc.unique(anchors["label"])
+        self._labels = self._numbered(anchors["label"])
+        self._windows = pc.list_value_length(anchors["windows"]).to_numpy()
+
+    def scores_by_window(
+        self, rows: pa.RecordBatch, same_label: bool
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few windows at a time, each with its anchor's scores for the rows that it may take."""
+        ids, labels = rows["id"].to_numpy(), self._numbered(rows["label"])
+        vectors = _matrix(rows["vector"])
+        # Beyond the narrower side, every product is zero.
+        width = min(vectors.shape[1], self._vectors.shape[1])
+        matrix = ResidueMatrix(vectors[:, :width], self._longest)
+        bounds, step = bounds_of(self._windows), max(_SCORES_AT_ONCE // len(ids), 1)
+        for first in range(0, len(self._ids), step):
+            some = slice(first, min(first + step, len(self._ids)))
+            eligible = (labels == self._labels[some, None]) == same_label
+            if same_label:
+                eligible &= ids != self._ids[some, None]
+            scores = matrix.scores(self._vectors[some, :width])
+            scores = np.where(eligible, scores, _OUTSIDE_ALL_WINDOWS)
+            yield slice(bounds[first], bounds[some.stop]), scores.repeat(self._windows[some], 0)
+
+    def _numbered(self, labels: pa.Array) -> np.ndarray:
+        return pc.index_in(labels, self._known_labels).fill_null(-1).to_numpy()
+
+
+def _read_stripe(locations: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded size. A small first one fills the windows with little sorting."""
+    size = _FIRST_ROWS
+    for system, path in map(locate, locations):
+        with pq.ParquetFile(path, filesystem=system) as file:
+            columns = ["id", "label", "vector"]
+            for rows in file.iter_batches(_ROWS_AT_ONCE, columns=columns, use_threads=False):
+                yield from filter(len, (rows[:size], rows[size:]))
+                size = _ROWS_AT_ONCE
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors as the lines of a matrix, the shorter ones padded with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
-
-
-def _highest(scores: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
-    """Of ascending ``places``, the ``n`` with the highest scores; ties go to the first."""
-    if len(places) > n:
-        places = places[scores[places] >= np.partition(scores[places], -n)[-n]]
-    return places[np.argsort(-scores[places], kind="stable")[:n]]

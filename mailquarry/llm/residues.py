@@ -2,10 +2,12 @@
 
 A float32 holds every integer up to 2^24. So once all components are reduced modulo a small prime,
 the fast floating-point product makes no rounding error. The products modulo several primes
-determine the true one, which Garner's form of the Chinese remainder theorem recovers with its sign.
+determine the true one, which the Chinese remainder theorem recovers with its sign.
 """
 
+import functools
 import math
+import operator
 
 import numpy as np
 
@@ -26,14 +28,13 @@ class ResidueMatrix:
 
     def scores(self, queries: np.ndarray) -> np.ndarray:
         """The inner product of every query with every vector, one row per query."""
-        known, modulus = np.int64(0), 1
-        for prime, residues in zip(self.primes, self._residues):
-            congruent = _product(_as_residues(queries, prime), residues)
-            # Digits on either side of zero make the mixed-radix sum come out signed.
-            lacking = _centred(congruent - known, prime)
-            digit = _centred(lacking * pow(modulus, -1, prime), prime)
-            known, modulus = known + digit * modulus, modulus * prime
-        return known
+        products = [
+            _product(_as_residues(queries, prime), residues)
+            for prime, residues in zip(self.primes, self._residues)
+        ]
+        largest = len(products) * queries.shape[1] * (PRIMES[0] // 2) ** 2
+        fits = largest * math.prod(self.primes) < 2**62
+        return (_weighted_sum if fits else _digit_by_digit)(products, self.primes)
 
 
 def primes_for(bound: float) -> tuple[int, ...]:
@@ -50,18 +51,35 @@ def longest(vectors: np.ndarray) -> float:
     return float(np.linalg.norm(vectors, axis=1).max(initial=0))
 
 
+def _weighted_sum(products: list[np.ndarray], primes: tuple[int, ...]) -> np.ndarray:
+    """The textbook form, which reduces only once but needs room for its sum in 64 bits."""
+    modulus = math.prod(primes)
+    for product, prime in zip(products, primes):
+        product *= modulus // prime * pow(modulus // prime, -1, prime)
+    return _centred(functools.reduce(operator.iadd, products), modulus)
+
+
+def _digit_by_digit(products: list[np.ndarray], primes: tuple[int, ...]) -> np.ndarray:
+    """Garner's form, in which no value outgrows the product of the primes."""
+    known, modulus = np.int64(0), 1
+    for product, prime in zip(products, primes):
+        # Digits on either side of zero make the mixed-radix sum come out signed.
+        digit = _centred(_centred(product - known, prime) * pow(modulus, -1, prime), prime)
+        known, modulus = known + digit * modulus, modulus * prime
+    return known
+
+
 def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, left.shape[1], _EXACT_TERMS):
-        terms = slice(first, first + _EXACT_TERMS)
-        total += (left[:, terms] @ right[:, terms].T).astype(np.int64)
-    return total
+    starts = range(0, max(left.shape[1], 1), _EXACT_TERMS)
+    parts = (slice(first, first + _EXACT_TERMS) for first in starts)
+    exact = ((left[:, terms] @ right[:, terms].T).astype(np.int64) for terms in parts)
+    return functools.reduce(operator.iadd, exact)
 
 
 def _as_residues(vectors: np.ndarray, prime: int) -> np.ndarray:
     return _centred(vectors, prime).astype(np.float32)
 
 
-def _centred(values: np.ndarray, prime: int) -> np.ndarray:
+def _centred(values: np.ndarray, modulus: int) -> np.ndarray:
     """The residues that lie nearest to zero."""
-    return values - (values + prime // 2) // prime * prime
+    return values - (values + modulus // 2) // modulus * modulus

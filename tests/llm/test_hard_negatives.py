@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from mailquarry.llm import residues
 from mailquarry.llm.hard_negatives import Mining, mine_negatives
+from mailquarry.llm.score_windows import BestInWindows
 from mailquarry.llm.tables import SCHEMAS, read_corpus
 from tests.llm.corpus import with_clashes
 from tests.support import final_plan, frame, read_rows, rows
+from tests.support import settings as session_settings
 
 
 def plain_triples(records: list[tuple], anchors: set, mining: Mining) -> list[tuple]:
@@ -64,6 +66,36 @@ def test_scores_that_might_overflow_are_refused():
         exact_scores(np.array([[2**32]]), np.array([[2**31]]))
 
 
+@given(st.integers(1, 6), st.integers(1, 9), st.integers(0, 2**32))
+@settings(max_examples=200, deadline=None, database=None)
+def test_windows_keep_the_same_rows_however_these_arrive(n, portions, seed):
+    chance = np.random.default_rng(seed)
+    low, high = chance.integers(-4, 5, (2, 7))
+    scores, ids = chance.integers(-5, 6, (7, 40)), chance.permutation(40) - 20
+    best = BestInWindows(low, high, n)
+    for columns in np.array_split(np.arange(40), portions):
+        for some in (slice(0, 3), slice(3, 7)):
+            best.offer(some, scores[some][:, columns], ids[columns])
+    expected = []
+    for window, line in enumerate(scores):
+        inside = sorted((-s, key) for s, key in zip(line, ids) if low[window] <= s <= high[window])
+        expected += [(window, key, -s) for s, key in inside[:n]]
+    assert list(zip(*best.found())) == expected
+
+
+def test_long_stripes_with_a_common_vector_match_brute_force(spark):
+    vectors = np.random.default_rng(4).uniform(-1, 1, (9000, 4)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    records = [(key, vector, key % 5) for key, vector in enumerate(vectors.tolist())]
+    two_files = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, two_files):
+        mined = mine_negatives(frame(spark, SCHEMAS["embeddings"], records), F.expr("vec_id < 9"))
+        assert rows(mined) == plain_triples(records, set(range(9)), Mining())
+
+
 def test_stored_embeddings_match_brute_force(spark, small_archive):
     records = [tuple(row.values()) for row in read_rows(small_archive, "embeddings")]
     mined = mine_negatives(read_corpus(spark, small_archive, "embeddings"), F.expr("vec_id < 20"))

@@ -49,6 +49,8 @@ COMMANDS: dict[str, Callable] = {
     "build-index": index.build_index,
     "refresh-index": index.refresh_index,
     "build-search-index": search_index.build_search_index,
+    "refresh-search-index": search_index.refresh_search_index,
+    "changed-hits": search_index.changed_hits,
     "answer-searches": search_index.answer_searches,
     "find-mail": search_index.find_mail,
     "review-set": search_index.review_set,

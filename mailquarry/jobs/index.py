@@ -54,7 +54,7 @@ def search_scores(spark: SparkSession, scores_location: str, terms: Sequence[str
     if index := open_search_index(spark, scores_location):
         hits = index.with_summaries(materialize(index.hits(terms)))
     else:
-        hits = search.matching(keywords.summaries(read_scores(spark, scores_location)), terms)
+        hits = search.hits_in_scores(read_scores(spark, scores_location), terms)
     return keywords.as_text(hits.select("uuid", "summary"))
 
 

@@ -16,11 +16,12 @@ from mailquarry.functions.calendar import DAY_MILLIS, date_of
 from mailquarry.functions.fields import sent_at
 from mailquarry.functions.numbers import best_first, euclidean_length
 from mailquarry.operators import tfidf
-from mailquarry.operators.keywords import summaries, top_terms
+from mailquarry.operators.keywords import partial_summaries, summaries, top_terms
 from mailquarry.operators.timeline import in_time_order
 from mailquarry.plans.checkpoints import materialize
 from mailquarry.plans.joins import lookup_join
 from mailquarry.plans.ordering import running_max, top_rows
+from mailquarry.plans.sieve import scan_for
 
 _COPIES_AT_ONCE = 100_000
 
@@ -83,6 +84,13 @@ def find_hits(
     return matching(summaries(scores, id_column), terms)
 
 
+def hits_in_scores(scores: DataFrame, terms: Collection[str]) -> DataFrame:
+    """``(uuid, summary)`` of the hits in stored scores. Only messages with all terms are ranked."""
+    mentions = partial_summaries(scores.where(F.col("term").isin(lowered(terms))))
+    holders = materialize(matching(mentions, terms).select("uuid"))
+    return matching(summaries(scan_for(scores, holders)), terms)
+
+
 def hits_with_mail(mail: DataFrame, weights: DataFrame, terms: Collection[str]) -> DataFrame:
     """Every record of a hit, copies included, with its ``summary``."""
     mentions = materialize(mentioning(mail, terms))

@@ -26,8 +26,13 @@ class Merge(NamedTuple):
 def from_archive(mail: DataFrame) -> DataFrame:
     """Start a versioned table from archived records, of which those sharing an id are copies."""
     content = (name for name in mail.columns if name != "uuid")
-    return in_turn(message_portions(mail, *content)).select(
-        *mail.columns,
+    return as_archived(in_turn(message_portions(mail, *content)).select(*mail.columns))
+
+
+def as_archived(messages: DataFrame) -> DataFrame:
+    """Distinct messages as versions that came from no delivery."""
+    return messages.select(
+        "*",
         F.lit(None).cast("long").alias("arrival_id"),
         F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
         F.lit(True).alias("in_archive"),

@@ -50,6 +50,13 @@ INDEXED = f"{_scoring_sql('FROM mail_records')},{_SUMMARISED}"
 ALL_STOP_WORDS = tfidf.STOP_WORDS + EXTRA_STOP_WORDS
 INDEXED_WITH_EXTRA_STOPS = f"{_scoring_sql('FROM mail_records', ALL_STOP_WORDS)},{_SUMMARISED}"
 
+_AFTER_ARRIVALS = """
+    SELECT uuid, body FROM mail_records ANTI JOIN mail_arrivals USING (uuid)
+    UNION ALL
+    SELECT uuid, body FROM mail_arrivals
+    QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY arrived_at DESC, arrival_id DESC) = 1"""
+INDEXED_AFTER_ARRIVALS = f"{_scoring_sql(_AFTER_ARRIVALS)},{_SUMMARISED}"
+
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's lower-cased tokens in order, before any vocabulary rule."""

@@ -11,7 +11,7 @@ count of id buckets, and counts only once Spark has marked it complete:
 """
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,10 @@ class MessageStore:
         """Start afresh with one row per message, and return the new folder."""
         return self._write(versions.from_archive(mail), "base", stored_bytes(mail))
 
+    def create_from_distinct(self, messages: DataFrame) -> str:
+        """The same for a table that has no copies, which saves the search for them."""
+        return self._write(versions.as_archived(messages), "base", stored_bytes(messages))
+
     def add(self, deliveries: DataFrame) -> str:
         """Store deliveries and return their folder. Repeats and order make no difference."""
         self._live()
@@ -68,6 +72,18 @@ class MessageStore:
         self._compact()
         return folder
 
+    def continued_at(self, location: str, deliveries: DataFrame) -> "MessageStore":
+        """A new store without history that has some stored deliveries merged in.
+
+        This store stays as it is, and its messages go from bucket to bucket without a shuffle.
+        """
+        base, *deltas = self._live()
+        added = self._read(deltas).unionByName(deliveries.withColumn("in_archive", F.lit(False)))
+        size = stored_bytes(self._read([base])) + stored_bytes(added)
+        successor = replace(self, location=location, keeps_history=False)
+        successor._merge(base, added, max(base.buckets, self._buckets_for(size)))
+        return successor
+
     def latest(self) -> DataFrame:
         """The newest version of every message."""
         base, *deltas = self._live()

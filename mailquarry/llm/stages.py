@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.llm import settings
+from mailquarry.llm.batches import text_function
 from mailquarry.llm.decontamination import decontaminate
 from mailquarry.llm.jaccard_join import drop_near_duplicates
 from mailquarry.llm.mixing import mix_sources
 from mailquarry.llm.quality_classifier import QualityModel, drop_low_quality, fit_quality_model
+from mailquarry.llm.rows import whole_text
 from mailquarry.llm.secret_scan import redact_secrets
 from mailquarry.llm.tables import read_corpus
+from mailquarry.llm.words import count_ascii_words
 from mailquarry.plans.sizing import spread
 
 
@@ -53,7 +56,9 @@ def draw_training_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
     if "domain" not in map(str.lower, docs.columns):
         docs = docs.withColumn("domain", domain)
-    return mix_sources(spread(docs), settings.RECIPE, F.regexp_count("text", F.lit(r"\S+")))
+    # Spark's regexp_count would put every word on the heap just to count it.
+    n_words = text_function(count_ascii_words, "BIGINT")(whole_text("text"))
+    return mix_sources(spread(docs), settings.RECIPE, n_words)
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:

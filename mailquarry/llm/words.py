@@ -43,6 +43,16 @@ def split_ascii_words(texts: pa.Array) -> Words:
     return _encode(pc.ascii_split_whitespace(texts))
 
 
+def count_ascii_words(texts: pa.Array) -> pa.Array:
+    """How many words ``split_ascii_words`` finds in each text. No word is built to count it."""
+    spaced = b" ".join([*texts.cast(pa.binary()).to_pylist(), b""])
+    codes = np.frombuffer(spaced, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    word_ends = np.flatnonzero(~is_space[:-1] & is_space[1:])
+    bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
+    return pa.array(np.diff(np.searchsorted(word_ends, bounds)), pa.int64())
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Split texts into runs of letters and digits, which leaves out punctuation."""
     words = split_words(texts)

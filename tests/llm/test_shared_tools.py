@@ -27,6 +27,13 @@ def test_words_and_terms_match_plain_splitting(texts):
     assert unpacked(words.split_terms(column)) == [regex.findall(r"[\pL\pN]+", t) for t in texts]
 
 
+@given(st.lists(st.text("aé😀 \t\n\v\f\r\x08\x0e\x1f\x85\u00a0", max_size=30), max_size=6))
+@settings(deadline=None, database=None)
+def test_word_counts_match_splitting_at_ascii_white_space(texts):
+    counts = words.count_ascii_words(pa.array(["skipped", *texts]).slice(1))
+    assert counts.to_pylist() == [len(text.encode().split()) for text in texts]
+
+
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 100)
     texts = ["x" * size for size in (0, 500, 30, 30, 30, 30, 99, 1)]

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mailquarry.llm import stages
+from mailquarry.llm.batches import small_batches
 from mailquarry.llm.tables import read_corpus
 from mailquarry.plans.checkpoints import materialize_only, release
 from mailquarry.session import build_session
@@ -28,12 +29,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read from there by
     the next, so a lost executor never sends work back beyond the current stage. A finished stage
-    frees its working tables and the result before it.
+    frees its working tables and the result before it. The session gets its own size of Arrow
+    batches back at the end.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
-        release(earlier)
+    with small_batches(spark):
+        for _, stage in STAGES:
+            earlier, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
+            release(earlier)
     return docs
 
 

@@ -38,6 +38,15 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over at most two slices at a time from now on. A lower limit stays.
+
+    For results that the caller computes later, when a ``small_batches`` block would have ended.
+    """
+    current = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set(_BATCH_BYTES, min(current, 2 * SLICE_BYTES))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a non-null ``text`` column into slices. The rows change their order."""
     for batch in batches:

@@ -6,13 +6,16 @@ which they read the labels and the benchmark.
 An empty table stays empty, a text of any length is judged whole, and a null text counts as empty.
 Repeated rows fare alike, except that one of them stays as a duplicate. Rows that have no id
 or share one are each judged by their own text, and of two copies one with an id stays.
+
+The steps before the mix lower the session's size of Arrow batches and leave it so, since their
+results are computed after they return. That saves executor memory and changes no row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailquarry.llm import settings
-from mailquarry.llm.batches import text_function
+from mailquarry.llm.batches import limit_batches, text_function
 from mailquarry.llm.decontamination import decontaminate
 from mailquarry.llm.jaccard_join import drop_near_duplicates
 from mailquarry.llm.mixing import mix_sources
@@ -26,22 +29,26 @@ from mailquarry.plans.sizing import spread
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is fitted to these documents. Without labels all stay."""
+    limit_batches(spark)
     docs = spread(docs)
     return drop_low_quality(docs, quality_model(spark, docs, data_dir), settings.MIN_QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of copies, near copies or repeated rows, keep one row with the smallest id."""
+    limit_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item in any order, or long excerpts."""
+    limit_batches(spark)
     return decontaminate(spread(docs), read_corpus(spark, data_dir, "benchmark"))
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a marker and correct ``n_chars``. Other rows stay as they are."""
+    limit_batches(spark)
     return redact_secrets(docs, length="n_chars")
 
 

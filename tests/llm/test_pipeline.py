@@ -1,11 +1,15 @@
 import pytest
 
 import corpus_pipeline
+from mailquarry.llm import stages
+from mailquarry.llm.batches import small_batches
 from mailquarry.llm.tables import SCHEMAS, read_corpus
 from mailquarry.plans.checkpoints import materialize
 from tests.llm.corpus import prose, with_clashes, without_clashes
 from tests.support import rows, write_parquet
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def write_corpus(folder, **tables) -> str:
     for name, schema in SCHEMAS.items():
@@ -71,4 +75,15 @@ def test_the_mix_repeats_what_the_stages_before_kept(outputs):
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+    with small_batches(spark):
+        before = spark.conf.get(BATCH_BYTES)
+        assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+        assert spark.conf.get(BATCH_BYTES) == before
+
+
+@pytest.mark.parametrize("given, expected", [("64m", 2 << 20), ("64k", 64 << 10)])
+def test_a_stage_lowers_the_batch_size_but_never_raises_it(spark, given, expected):
+    with small_batches(spark):
+        spark.conf.set(BATCH_BYTES, given)
+        stages.blank_out_secrets(spark, spark.createDataFrame([], SCHEMAS["documents"]), "")
+        assert spark.conf.get(BATCH_BYTES) == str(expected)

@@ -26,3 +26,8 @@ def test_exploded_rows_are_sorted_in_as_many_tasks_as_they_fill(spark, tmp_path)
     exploded = given.selectExpr("explode(sequence(1, last)) AS key")
     write_sorted(exploded, str(tmp_path / "sorted"), ["key"], FILE_BYTES)
     assert_dealt_out(str(tmp_path / "sorted"), 80_000)
+
+
+def test_mail_is_stored_by_time_according_to_its_decoded_size(spark, tmp_path):
+    mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, CIRCULARS)
+    assert_dealt_out(archive.store_by_time(spark, mail, str(tmp_path / "out"), FILE_BYTES), 400)

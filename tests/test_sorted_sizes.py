@@ -31,3 +31,9 @@ def test_exploded_rows_are_sorted_in_as_many_tasks_as_they_fill(spark, tmp_path)
 def test_mail_is_stored_by_time_according_to_its_decoded_size(spark, tmp_path):
     mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, CIRCULARS)
     assert_dealt_out(archive.store_by_time(spark, mail, str(tmp_path / "out"), FILE_BYTES), 400)
+
+
+def test_the_scores_of_an_index_are_sorted_in_bounded_parts(spark, tmp_path):
+    mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, made_up_mail())
+    folder = search_index.build_search_index(spark, mail, str(tmp_path / "out"), file_bytes=30_000)
+    assert_dealt_out(f"{folder}/scores", len(pq.read_table(f"{folder}/scores")), 30_000)

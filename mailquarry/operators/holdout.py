@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailquarry.operators.corpus import split_sentences
 from mailquarry.operators.trigrams import STATE, TRIGRAM, count_trigrams, explode_trigrams
 from mailquarry.plans.checkpoints import materialize
-from mailquarry.plans.joins import lookup_join
+from mailquarry.plans.joins import hot_keys, lookup_join
+from mailquarry.plans.sizing import tasks_for
+
+# A task sorts the trigrams of about this much text, which take some thirty times its size.
+_TEXT_BYTES = 4 << 20
 
 
 def leave_one_out(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,31 +22,15 @@ def leave_one_out(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``unseen_trigrams`` that no other text has, the ``scored_sentences`` without any of those, and
     the ``perplexity`` of the scored sentences' trigrams, which is null if there are none.
 
-    Only one model is trained per key. A text's own counts are then taken off the model's.
+    Only one model is trained per key. A text's own counts are then taken off the model's. The texts
+    of a key meet in one task, so that no trigram is shuffled, unless it is a hot key.
     """
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    model = materialize(count_trigrams(split_sentences(texts), *keys))
-    state, trigram = [*keys, *STATE], [*keys, *TRIGRAM]
-    totals = materialize(model.groupBy(*state).agg(F.sum("n").alias("total")).where("total > 1"))
-    # A trigram that occurs once is in no other text, and most are like that.
-    shared = materialize(lookup_join(model.where("n > 1"), totals, state, census=totals))
-
-    sentences = split_sentences(texts.repartition("text_id"))
-    own = explode_trigrams(sentences, *keys, "text_id", "pos").withColumns(
-        {
-            "own_n": F.count("*").over(Window.partitionBy("text_id", *TRIGRAM)),
-            "own_total": F.count("*").over(Window.partitionBy("text_id", *STATE)),
-        }
-    )
-    log_chance = F.expr("if(n > own_n, ln((n - own_n) / (total - own_total)), NULL)")
-    per_sentence = (
-        lookup_join(own, shared, trigram, "left", census=shared.select(*trigram, "n"))
-        .groupBy(*keys, "text_id", "pos")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(log_chance.isNull()).alias("unseen"),
-            F.sum(log_chance).alias("log_chance"),
-        )
+    hot = hot_keys(texts.select(*keys, F.octet_length("text").alias("bytes")))
+    is_hot = F.xxhash64(*keys).isin(hot)
+    per_sentence = DataFrame.union(
+        _judge_sentences(_counted_in_place(texts.where(~is_hot), keys), keys),
+        _judge_sentences(_counted_by_join(texts.where(is_hot), keys), keys),
     )
     scored = "FILTER (WHERE unseen = 0)"
     return per_sentence.groupBy(*keys).agg(
@@ -53,3 +41,49 @@ def leave_one_out(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"count(*) {scored} AS scored_sentences"),
         F.expr(f"exp(-sum(log_chance) {scored} / sum(size) {scored}) AS perplexity"),
     )
+
+
+def _counted_in_place(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each trigram with its count ``n`` and its state's ``total``, and the same within its text."""
+    uses = _dealt_trigrams(texts, keys, keys).withColumn("_state", F.xxhash64(*keys, *STATE))
+    # The hash in front makes the sort fast, and that one sort serves the last three counts.
+    state = ["_state", *keys, *STATE]
+    return (
+        uses.withColumn("own_total", _count_by("text_id", *STATE, *keys))
+        .withColumn("own_n", _count_by(*state, "w3", "text_id"))
+        .withColumn("n", _count_by(*state, "w3"))
+        .withColumn("total", _count_by(*state))
+    )
+
+
+def _counted_by_join(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for keys with too much text for one task. A trigram used once has no ``n``."""
+    model = materialize(count_trigrams(split_sentences(texts), *keys))
+    state, trigram = [*keys, *STATE], [*keys, *TRIGRAM]
+    totals = materialize(model.groupBy(*state).agg(F.sum("n").alias("total")).where("total > 1"))
+    # A trigram that occurs once is in no other text, and most are like that.
+    shared = materialize(lookup_join(model.where("n > 1"), totals, state, census=totals))
+    own = _dealt_trigrams(texts, keys, ["text_id"]).withColumns(
+        {"own_n": _count_by("text_id", *TRIGRAM), "own_total": _count_by("text_id", *STATE)}
+    )
+    return lookup_join(own, shared, trigram, "left", census=shared.select(*trigram, "n"))
+
+
+def _dealt_trigrams(texts: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The trigrams of stored texts, which are first dealt to tasks ``by`` some columns."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.repartition(tasks_for(texts, size, _TEXT_BYTES), *by)
+    return explode_trigrams(split_sentences(dealt), *keys, "text_id", "pos")
+
+
+def _count_by(*columns: str) -> Column:
+    return F.count("*").over(Window.partitionBy(*columns))
+
+
+def _judge_sentences(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    log_chance = F.expr("if(n > own_n, ln((n - own_n) / (total - own_total)), NULL)")
+    return counted.groupBy(*keys, "text_id", "pos").agg(
+        F.count("*").alias("size"),
+        F.count_if(log_chance.isNull()).alias("unseen"),
+        F.sum(log_chance).alias("log_chance"),
+    )

@@ -2,23 +2,23 @@
 
 A message is a mix of topics, and each of its distinct terms comes from one of them. The model is a
 table with one row per term, ``(term, df, emphasis, topic_0, topic_1, ...)``, that says how much of
-the term's weighted use each topic explains. Expectation maximisation fits it: a join hands messages
-their terms' rows, each message works out its own mix, and a sum by term gives the next model.
+the term's weighted use each topic explains. Expectation maximisation fits it: a join hands blocks of
+messages their terms' rows, each message works out its mix, and a sum by term gives the next model.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailquarry.functions.lists import listed_by
 from mailquarry.functions.numbers import best_first
 from mailquarry.operators import tfidf
 from mailquarry.plans.checkpoints import materialize, supersede
-from mailquarry.plans.joins import split_join
 from mailquarry.plans.ordering import top_per_group
+from mailquarry.plans.term_blocks import TermBlocks, term_blocks, term_rows
 
 # An epoch visits all messages in this many folds, and the model moves most of the way to each.
 _FOLDS, _STEP = 4, 0.9
@@ -28,6 +28,8 @@ _EVEN_USES = 30
 _REFINEMENTS, _MIX_FLOOR = 30, 0.002
 # Uses are counted in whole parts of this many, which add up the same in any order.
 _UNIT = 100_000
+# Mixes are refined for whole messages with about this many terms at a time.
+_TERMS_AT_ONCE = 10_000
 
 
 def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) -> DataFrame:
@@ -53,11 +55,11 @@ def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) ->
             ),
         )
     )
-    fold = F.pmod(F.xxhash64(F.lit(seed), "uuid"), _FOLDS)
-    for update in range(epochs * _FOLDS):
-        messages = mail.counted.where(fold == update % _FOLDS)
-        model = supersede(model, _update(model, messages, 1 - _STEP, _STEP * _FOLDS))
-    return supersede(model, _update(model, mail.counted, 0, 1))
+    with term_blocks(_held_terms(mail.counted), _FOLDS, F.xxhash64(F.lit(seed), "uuid")) as blocks:
+        for update in range(epochs * _FOLDS):
+            fold = blocks.of_fold(update % _FOLDS)
+            model = supersede(model, _update(model, fold, 1 - _STEP, _STEP * _FOLDS))
+        return supersede(model, _update(model, blocks, 0, 1))
 
 
 def topic_keywords(model: DataFrame, n: int = 10) -> DataFrame:
@@ -76,23 +78,24 @@ def describe_messages(counted: DataFrame, model: DataFrame, keywords: int = 10)
     k = len(_topic_columns(model))
     terms = F.array_join(listed_by("term", "rank"), " ")
     names = topic_keywords(model, keywords).groupBy("topic_id").agg(terms)
-    mixes = _with_evidence(counted, model).mapInArrow(_mixes, "uuid STRING, mix ARRAY<DOUBLE>")
+    with term_blocks(_held_terms(counted)) as blocks:
+        evidence = blocks.rows_of(_evidence(model))
+        mixes = materialize(blocks.apply(_mixes, evidence, "uuid STRING, mix ARRAY<DOUBLE>"))
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / k), k))
     return (
-        counted.join(mixes.hint("merge"), "uuid", "left")
-        .withColumn("main_topic", F.array_position("mix", F.array_max("mix")).cast("int") - 1)
+        mixes.withColumn("main_topic", F.array_position("mix", F.array_max("mix")).cast("int") - 1)
         .join(F.broadcast(names.toDF("main_topic", "topic_terms")), "main_topic", "left")
         .select("uuid", mix.alias("topic_mix"), "main_topic", "topic_terms")
     )
 
 
 def _update(
-    model: DataFrame, counted: DataFrame, old_weight: float, new_weight: float
+    model: DataFrame, blocks: TermBlocks, old_weight: float, new_weight: float
 ) -> DataFrame:
     """Blend the model with the uses that it attributes to each topic in the messages."""
     names = _topic_columns(model)
     schema = ", ".join(["term STRING", *(f"new_{name} BIGINT" for name in names)])
-    uses = _with_evidence(counted, model).mapInArrow(_attributed_uses, schema)
+    uses = blocks.apply(_attributed_uses, blocks.rows_of(_evidence(model)), schema)
     blends = (old_weight * F.sum(n) + new_weight * F.zeroifnull(F.sum(f"new_{n}")) for n in names)
     return (
         model.unionByName(uses, allowMissingColumns=True)
@@ -104,16 +107,16 @@ def _update(
     )
 
 
-def _with_evidence(counted: DataFrame, model: DataFrame) -> DataFrame:
-    """Each message's terms in a row, from ``place`` 1 on, with their shares of the topics."""
+def _held_terms(counted: DataFrame) -> DataFrame:
+    return counted.select("uuid", F.col("token_counts.term").alias("terms"))
+
+
+def _evidence(model: DataFrame) -> DataFrame:
+    """The model with each term's shares of the topics in place of its uses."""
     shares = (
         (F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()
     )
-    held = counted.select("uuid", "token_counts.term").repartition("uuid")
-    held = held.withColumn("term", F.explode("term"))
-    place = F.row_number().over(Window.partitionBy("uuid").orderBy("term")).alias("place")
-    joined = split_join(held, model, ["term"], "df", partitioned_by="uuid")
-    return joined.select("uuid", place, "term", "df", "emphasis", *shares)
+    return model.select("term", "df", F.col("emphasis").cast("float"), *shares)
 
 
 def _topic_columns(model: DataFrame) -> list[str]:
@@ -126,31 +129,30 @@ def _sizes(model: DataFrame) -> dict[str, int]:
     return {name: size or 1 for name, size in zip(names, sizes)}
 
 
-def _whole_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches so that no message straddles two."""
-    unfinished = []
-    for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
-        if last := _message_starts(batch)[-1]:
-            yield batch.slice(0, last)
-        unfinished = [batch.slice(last)]
-    yield from unfinished
-
-
-def _message_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["place"].to_numpy() == 1)
+def _inferred(messages: pa.Table, evidence: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few messages at a time: their rows, their terms' rows, and what ``_infer`` gives."""
+    owners = messages["terms"].combine_chunks().value_parent_indices().to_numpy()
+    terms = term_rows(messages, evidence)
+    owners, terms = owners[terms >= 0], terms[terms >= 0]
+    if not len(terms):
+        return
+    numbers = evidence.drop_columns(["term", "block"]).columns
+    df, emphasis, *shares = (column.to_numpy().astype(np.float32) for column in numbers)
+    affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
+    cuts = np.unique(np.searchsorted(owners, owners[::_TERMS_AT_ONCE]))[1:]
+    for some, rows in zip(np.split(owners, cuts), np.split(terms, cuts)):
+        starts = np.flatnonzero(np.diff(some, prepend=-1))
+        yield some[starts], rows, *_infer(starts, emphasis[rows], affinity.take(rows, axis=1))
 
 
-def _infer(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _infer(
+    starts: np.ndarray, emphasis: np.ndarray, affinity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """One row per topic of each message's mix, and of each term use's weight in the topics."""
-    starts = _message_starts(batch)
-    lengths = np.diff(starts, append=batch.num_rows)
-    numbers = batch.drop_columns(["uuid", "place", "term"]).columns
-    df, emphasis, *shares = (column.to_numpy().astype(np.float32) for column in numbers)
-    affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
+    lengths = np.diff(starts, append=len(emphasis))
     message_emphasis = np.add.reduceat(emphasis, starts).repeat(lengths)
     say = emphasis / message_emphasis
-    mix = np.ones((len(shares), len(lengths)), np.float32)
+    mix = np.ones((len(affinity), len(lengths)), np.float32)
     for _ in range(_REFINEMENTS):
         split = mix.repeat(lengths, axis=1) * affinity
         split /= split.sum(axis=0)
@@ -158,17 +160,18 @@ def _infer(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return mix / mix.sum(axis=0, dtype=np.float64), split * say * np.sqrt(message_emphasis)
 
 
-def _attributed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_messages(batches):
-        terms = batch["term"].dictionary_encode()
-        uses = {
-            f"new_topic_{j}": np.bincount(terms.indices, np.ceil(part * _UNIT)).astype(np.int64)
-            for j, part in enumerate(_infer(batch)[1])
-        }
-        yield pa.record_batch({"term": terms.dictionary, **uses})
+def _attributed_uses(messages: pa.Table, evidence: pa.Table) -> pa.Table:
+    names = [f"new_{name}" for name in evidence.column_names if name.startswith("topic_")]
+    uses = np.zeros((len(names), len(evidence)), np.int64)
+    for _, rows, _, parts in _inferred(messages, evidence):
+        for total, part in zip(uses, parts):
+            np.add.at(total, rows, np.ceil(part * _UNIT).astype(np.int64))
+    return pa.table({"term": evidence["term"], **dict(zip(names, uses))})
 
 
-def _mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_messages(batches):
-        uuids = batch["uuid"].take(_message_starts(batch))
-        yield pa.record_batch({"uuid": uuids, "mix": list(_infer(batch)[0].T)})
+def _mixes(messages: pa.Table, evidence: pa.Table) -> pa.Table:
+    mixes = [None] * len(messages)
+    for owners, _, found, _ in _inferred(messages, evidence):
+        for owner, mix in zip(owners, found.T):
+            mixes[owner] = mix
+    return pa.table({"uuid": messages["uuid"], "mix": pa.array(mixes, pa.list_(pa.float64()))})

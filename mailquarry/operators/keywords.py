@@ -8,12 +8,20 @@ from mailquarry.functions.fields import sent_at
 from mailquarry.functions.lists import listed_by
 from mailquarry.functions.numbers import best_first, rounded
 from mailquarry.plans.ordering import top_per_group
+from mailquarry.plans.positions import has_positions
+from mailquarry.plans.sizing import tasks_for
 
 SUMMARY_SIZE = 10
 
+# One task ranks at most about this many stored scores.
+_SCORES_PER_TASK = 2_000_000
+
 
 def top_terms(scores: DataFrame, id_column: str = "uuid", n: int = SUMMARY_SIZE) -> DataFrame:
     """The rows of each message's summary terms with their ``rank``; ties go to the first term."""
+    # Stored scores are so compact that one split of their files is too much to sort at once.
+    if has_positions(scores) and (size := scores.count()) > _SCORES_PER_TASK:
+        scores = scores.repartition(tasks_for(scores, size, _SCORES_PER_TASK), id_column)
     return top_per_group(scores, [id_column], [best_first("tfidf"), "term"], n)
 
 

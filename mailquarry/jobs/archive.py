@@ -13,7 +13,7 @@ from mailquarry.functions.fields import folder_name
 from mailquarry.operators import folders, headers, timeline, versions
 from mailquarry.operators.records import unify_exports
 from mailquarry.plans.checkpoints import materialize, release
-from mailquarry.plans.sizing import spread
+from mailquarry.plans.sizing import decoded_bytes, spread
 from mailquarry.sources import files, store
 from mailquarry.sources.avro import read_avro_mail
 from mailquarry.sources.json_lines import (
@@ -138,7 +138,11 @@ def export_text(spark: SparkSession, mail_location: str, output_location: str) -
 
 
 def unify_mail(
-    spark: SparkSession, mail_location: str, json_location: str, output_location: str
+    spark: SparkSession,
+    mail_location: str,
+    json_location: str,
+    output_location: str,
+    file_bytes: int = FILE_BYTES,
 ) -> str:
     """Store the records and the JSON mail as one mail table, with one row per message.
 
@@ -149,8 +153,10 @@ def unify_mail(
     lines = materialize(parsed.withColumn("json_text", F.expr("if(uuid IS NULL, json_text, NULL)")))
     unusable = lines.where("uuid IS NULL").select("line_id", "json_text")
     store.publish(unusable, files.child(output_location, "quarantine"))
-    unified = unify_exports(read_mail(spark, mail_location), lines.where("uuid IS NOT NULL"))
-    folder = publish_by_time(unified, output_location)
+    exports = read_mail(spark, mail_location), lines.where("uuid IS NOT NULL")
+    # The exports bound the size of their union, and measuring them takes no shuffle.
+    size = sum(map(decoded_bytes, exports))
+    folder = publish_by_time(unify_exports(*exports), output_location, file_bytes, size)
     release(lines)
     return folder
 

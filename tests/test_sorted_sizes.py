@@ -37,3 +37,10 @@ def test_the_scores_of_an_index_are_sorted_in_bounded_parts(spark, tmp_path):
     mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, made_up_mail())
     folder = search_index.build_search_index(spark, mail, str(tmp_path / "out"), file_bytes=30_000)
     assert_dealt_out(f"{folder}/scores", len(pq.read_table(f"{folder}/scores")), 30_000)
+
+
+def test_unified_mail_is_sorted_in_bounded_parts(spark, tmp_path):
+    mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, CIRCULARS * 2)
+    made_up_lines = [(1, '{"headers": {"Message-ID": "j1"}, "payload": "memo"}')]
+    lines = write_parquet(tmp_path / "lines.parquet", SCHEMAS["mail_json"], made_up_lines)
+    assert_dealt_out(archive.unify_mail(spark, mail, lines, str(tmp_path / "out"), FILE_BYTES), 401)

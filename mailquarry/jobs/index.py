@@ -67,7 +67,7 @@ def build_index(
 ) -> str:
     """Store each distinct message's token counts as an index to refresh, and their scores."""
     counted = tfidf.count_archive(read_mail(spark, mail_location))
-    _token_index(spark, index_location).create(counted.drop("copies"))
+    _token_index(spark, index_location).create_from_distinct(counted.drop("copies"))
     release(counted)
     return _score_index(spark, index_location, scores_location, stop_words)
 
@@ -133,7 +133,13 @@ def suggest_spellings(
 
 
 def _token_index(spark: SparkSession, index_location: str) -> MessageStore:
-    return MessageStore(spark, index_location, tfidf.COUNTS_SCHEMA, keeps_history=False)
+    return MessageStore(
+        spark,
+        index_location,
+        tfidf.COUNTS_SCHEMA,
+        keeps_history=False,
+        bucket_bytes=tfidf.COUNTS_BUCKET_BYTES,
+    )
 
 
 def _score_index(

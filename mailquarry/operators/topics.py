@@ -2,10 +2,12 @@
 
 A message is a mix of topics, and each of its distinct terms comes from one of them. The model is a
 table with one row per term, ``(term, df, emphasis, topic_0, topic_1, ...)``, that says how much of
-the term's weighted use each topic explains. Expectation maximisation fits it: a join hands blocks of
-messages their terms' rows, each message works out its mix, and a sum by term gives the next model.
+the term's weighted use each topic explains. Expectation maximisation fits it: each row goes to the
+blocks of messages that hold its term, each message works out its mix, and a sum by term gives the
+next model.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,22 +46,18 @@ def learn_topics(mail: tfidf.CountedMail, k: int, seed: int, epochs: int = 2) ->
     names = [f"topic_{j}" for j in range(k)]
     emphasis = (F.col("idf") + 0.01) ** 2
     draws = (1 + F.pmod(F.xxhash64(F.lit(seed), F.lit(j), "term"), 100) for j in range(k))
-    model = materialize(
-        tfidf.vocabulary(mail.weights).select(
-            "term",
-            "df",
-            emphasis.alias("emphasis"),
-            *(
-                F.ceil(F.col("df") * emphasis * draw).alias(name)
-                for draw, name in zip(draws, names)
-            ),
-        )
+    start = tfidf.vocabulary(mail.weights).select(
+        "term",
+        "df",
+        emphasis.alias("emphasis"),
+        *(F.ceil(F.col("df") * emphasis * draw).alias(name) for draw, name in zip(draws, names)),
     )
     with term_blocks(_held_terms(mail.counted), _FOLDS, F.xxhash64(F.lit(seed), "uuid")) as blocks:
+        model = materialize(blocks.addressed(start))
         for update in range(epochs * _FOLDS):
             fold = blocks.of_fold(update % _FOLDS)
             model = supersede(model, _update(model, fold, 1 - _STEP, _STEP * _FOLDS))
-        return supersede(model, _update(model, blocks, 0, 1))
+        return supersede(model, _update(model, blocks, 0, 1).drop("blocks"))
 
 
 def topic_keywords(model: DataFrame, n: int = 10) -> DataFrame:
@@ -92,31 +90,38 @@ def describe_messages(counted: DataFrame, model: DataFrame, keywords: int = 10)
 def _update(
     model: DataFrame, blocks: TermBlocks, old_weight: float, new_weight: float
 ) -> DataFrame:
-    """Blend the model with the uses that it attributes to each topic in the messages."""
+    """Blend an ``addressed`` model with the uses that it attributes to each topic in the blocks."""
     names = _topic_columns(model)
-    schema = ", ".join(["term STRING", *(f"new_{name} BIGINT" for name in names)])
-    uses = blocks.apply(_attributed_uses, blocks.rows_of(_evidence(model)), schema)
-    blends = (old_weight * F.sum(n) + new_weight * F.zeroifnull(F.sum(f"new_{n}")) for n in names)
-    return (
-        model.unionByName(uses, allowMissingColumns=True)
-        .groupBy("term")
-        .agg(
-            *(F.max(name).alias(name) for name in ("df", "emphasis")),
-            *(F.ceil(blend).alias(name) for blend, name in zip(blends, names)),
-        )
-    )
+    schema = ", ".join(["term STRING", *(f"{name} BIGINT" for name in names)])
+    evidence = blocks.delivered(_evidence(model, "blocks"))
+    uses = blocks.apply(functools.partial(_attributed_uses, names), evidence, schema)
+    totals = _by_term(uses).groupBy("term").agg(*(F.sum(n).alias(f"new_{n}") for n in names))
+    blends = (old_weight * F.col(n) + new_weight * F.zeroifnull(f"new_{n}") for n in names)
+    blended = (F.ceil(blend).alias(name) for blend, name in zip(blends, names))
+    both = _by_term(model).join(totals.hint("merge"), "term", "left")
+    return both.select("term", "df", "emphasis", *blended, "blocks")
+
+
+def _by_term(table: DataFrame) -> DataFrame:
+    """Deal rows to tasks by term. Most counts of uses have few digits, so they travel as text."""
+    names = _topic_columns(table)
+    moved = table.withColumn("uses", F.concat_ws(" ", *names)).drop(*names).repartition("term")
+    listed = moved.withColumn("uses", F.split("uses", " ").cast("ARRAY<BIGINT>"))
+    return listed.withColumns({name: F.col("uses")[j] for j, name in enumerate(names)}).drop("uses")
 
 
 def _held_terms(counted: DataFrame) -> DataFrame:
     return counted.select("uuid", F.col("token_counts.term").alias("terms"))
 
 
-def _evidence(model: DataFrame) -> DataFrame:
-    """The model with each term's shares of the topics in place of its uses."""
-    shares = (
-        (F.col(name) / size).cast("float").alias(name) for name, size in _sizes(model).items()
-    )
-    return model.select("term", "df", F.col("emphasis").cast("float"), *shares)
+def _evidence(model: DataFrame, *columns: str) -> DataFrame:
+    """Each ``term``, the given columns, and its df, emphasis and shares of topics as ``numbers``.
+
+    In a shuffle, a float takes half as much room in a list as in a column of its own.
+    """
+    shares = (F.col(name) / size for name, size in _sizes(model).items())
+    numbers = F.array("df", "emphasis", *shares).cast("ARRAY<FLOAT>")
+    return model.select("term", *columns, numbers.alias("numbers"))
 
 
 def _topic_columns(model: DataFrame) -> list[str]:
@@ -136,8 +141,8 @@ def _inferred(messages: pa.Table, evidence: pa.Table) -> Iterator[tuple[np.ndarr
     owners, terms = owners[terms >= 0], terms[terms >= 0]
     if not len(terms):
         return
-    numbers = evidence.drop_columns(["term", "block"]).columns
-    df, emphasis, *shares = (column.to_numpy().astype(np.float32) for column in numbers)
+    numbers = evidence["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    df, emphasis, *shares = numbers.reshape(len(evidence), -1).T
     affinity = np.array(shares) / sum(shares) * df + _EVEN_USES / len(shares)
     cuts = np.unique(np.searchsorted(owners, owners[::_TERMS_AT_ONCE]))[1:]
     for some, rows in zip(np.split(owners, cuts), np.split(terms, cuts)):
@@ -160,8 +165,7 @@ def _infer(
     return mix / mix.sum(axis=0, dtype=np.float64), split * say * np.sqrt(message_emphasis)
 
 
-def _attributed_uses(messages: pa.Table, evidence: pa.Table) -> pa.Table:
-    names = [f"new_{name}" for name in evidence.column_names if name.startswith("topic_")]
+def _attributed_uses(names: list[str], messages: pa.Table, evidence: pa.Table) -> pa.Table:
     uses = np.zeros((len(names), len(evidence)), np.int64)
     for _, rows, _, parts in _inferred(messages, evidence):
         for total, part in zip(uses, parts):

@@ -33,6 +33,23 @@ def test_mail_is_stored_by_time_according_to_its_decoded_size(spark, tmp_path):
     assert_dealt_out(archive.store_by_time(spark, mail, str(tmp_path / "out"), FILE_BYTES), 400)
 
 
+def test_a_burst_of_long_mail_is_spread_over_as_many_files_as_it_fills(spark, tmp_path):
+    made_up_notes = [
+        {"uuid": f"n{n}", "date_utc_epoch": 400 + n if n % 9 else None, "body": "ok"}
+        for n in range(4000)
+    ]
+    mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, CIRCULARS + made_up_notes)
+    folder = archive.store_by_time(spark, mail, str(tmp_path / "out"), FILE_BYTES)
+    assert_dealt_out(folder, 4400)
+
+    def place(row: dict) -> tuple:
+        return row["date_utc_epoch"] is not None, row["date_utc_epoch"] or 0, row["uuid"]
+
+    parts = (pq.read_table(path).to_pylist() for path in sorted(Path(folder).glob("*.parquet")))
+    stored = [place(row) for part in parts for row in part]
+    assert stored == sorted(map(place, CIRCULARS + made_up_notes))
+
+
 def test_the_scores_of_an_index_are_sorted_in_bounded_parts(spark, tmp_path):
     mail = write_parquet(tmp_path / "mail", MAIL_SCHEMA, made_up_mail())
     folder = search_index.build_search_index(spark, mail, str(tmp_path / "out"), file_bytes=30_000)
